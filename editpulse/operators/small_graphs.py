@@ -1,0 +1,58 @@
+"""Array versions of the graph operators, for one graph whose size has been checked."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The nodes in sorted order, and both ends of each edge as positions in that order."""
+    nodes = pc.unique(pa.chunked_array(edges["source"].chunks + edges["target"].chunks)).sort()
+    sources, targets = (pc.index_in(edges[end], nodes).to_numpy() for end in ("source", "target"))
+    return nodes, sources, targets
+
+
+def _result(edges: pa.Table, nodes: pa.Array, **columns: pa.Array) -> pa.Table:
+    return pa.table({"graph": pa.repeat(edges["graph"][0], len(nodes)), "node": nodes, **columns})
+
+
+def components(edges: pa.Table) -> pa.Table:
+    """Hook each tree under its least neighbouring tree and flatten, until no edge joins two."""
+    nodes, sources, targets = _numbered(edges)
+    root = np.arange(len(nodes))
+    while (root[sources] != root[targets]).any():
+        lesser, greater = np.sort([root[sources], root[targets]], axis=0)
+        np.minimum.at(root, greater, lesser)
+        while (root[root] != root).any():
+            root = root[root]
+    return _result(edges, nodes, root=nodes.take(root), size=pa.array(np.bincount(root)[root]))
+
+
+def distances(edges: pa.Table) -> pa.Table:
+    """Search breadth first from the source of the edge marked `is_origin`."""
+    nodes, sources, targets = _numbered(edges)
+    by_source = np.argsort(sources)
+    starts = np.searchsorted(sources[by_source], np.arange(len(nodes) + 1))
+    neighbours = pa.LargeListArray.from_arrays(starts, targets[by_source])
+    hops = np.full(len(nodes), -1, np.int32)
+    origin = sources[edges["is_origin"].to_numpy()]
+    frontier, distance = origin, 0
+    while len(frontier):
+        hops[frontier] = distance
+        reached = np.unique(neighbours.take(frontier).flatten().to_numpy())
+        frontier, distance = reached[hops[reached] < 0], distance + 1
+    found = np.flatnonzero(hops >= 0)
+    origins = nodes.take(origin.repeat(len(found)))
+    return _result(edges, nodes.take(found), origin=origins, hops=pa.array(hops[found]))
+
+
+def flows(edges: pa.Table, steps: int) -> pa.Table:
+    """Put one unit on every node and record what each holds after every step along the edges."""
+    nodes, sources, targets = _numbered(edges)
+    weights = edges["weight"].to_numpy()
+    shares = weights / np.bincount(sources, weights)[sources]
+    held = np.ones((len(nodes), steps + 1))
+    for step in range(steps):
+        held[:, step + 1] = np.bincount(targets, held[sources, step] * shares, len(nodes))
+    per_node = pa.FixedSizeListArray.from_arrays(held.ravel(), steps + 1)
+    return _result(edges, nodes, held=per_node.cast(pa.list_(pa.float64())))
