@@ -1,5 +1,8 @@
 """Strict parsing of untrusted JSON text with Spark's own parser."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -8,6 +11,7 @@ from editpulse.schemas import TEXT, record
 
 _STANDARD_JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+_SEAL_ONLY = record(**{_SEAL: TEXT})
 
 _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "'"
@@ -26,16 +30,27 @@ def json_object(text: Column, schema: StructType | MapType) -> Column:
     does not push filters through a generator, so each row is parsed once however many of its
     fields are tested.
     """
-    text = F.try_validate_utf8(text.cast("string"))
     seal = F.xxhash64(text).cast("string")
-    item = record(schema, **{_SEAL: TEXT}) if isinstance(schema, StructType) else schema
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, ArrayType(item), _STANDARD_JSON_ONLY)
-
-    def first_if_sealed(items: Column) -> Column:
-        return F.when(F.get(items, 1)[_SEAL] == seal, F.get(items, 0))
-
-    return F.explode(F.transform(F.array(parsed), first_if_sealed))
+    valid_text = F.try_validate_utf8(text.cast("string"))
+    sealed = F.concat(F.lit("["), valid_text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+
+    def parse(item: StructType | MapType) -> Column:
+        return F.from_json(sealed, ArrayType(item), _STANDARD_JSON_ONLY)
+
+    def is_sealed(items: Column) -> Column:
+        return F.get(items, 1)[_SEAL] == seal
+
+    def first_if_sound(items: Column) -> Column:
+        first, sound = F.get(items, 0), is_sealed(items)
+        if isinstance(schema, StructType):
+            # The parser also steps over a syntax error inside a declared field, leaving it null.
+            # Rows with a null are therefore read again, with no field in which to hide one.
+            is_complete = reduce(and_, (first[name].isNotNull() for name in schema.names))
+            sound &= is_complete | is_sealed(parse(_SEAL_ONLY))
+        return F.when(sound, first)
+
+    items = parse(record(schema, _SEAL_ONLY) if isinstance(schema, StructType) else schema)
+    return F.explode(F.transform(F.array(items), first_if_sound))
 
 
 def json_tokens(text: Column) -> Column:

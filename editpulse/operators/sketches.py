@@ -80,7 +80,8 @@ def heavy_pages(edits: DataFrame, share: float = 0.001, error: float = 0.0002) -
             F.count("*").alias("edits"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row, rather than an invalid sketch, when there are no edits.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("edits").alias("all_edits"),
     )
@@ -88,8 +89,7 @@ def heavy_pages(edits: DataFrame, share: float = 0.001, error: float = 0.0002) -
     parts = F.split("item", ":", 2)
     domain_length, names = parts[0].cast("int"), parts[1]
     return (
-        merged.where(F.col("all_edits") > 0)
-        .select(F.inline(counters), "all_edits")
+        merged.select(F.inline(counters), "all_edits")
         .where(F.col("count") >= F.col("all_edits") * cut)
         .select(
             F.left(names, domain_length).alias("server_name"),

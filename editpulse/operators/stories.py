@@ -8,7 +8,7 @@ forth, are about the same event and form a *story*.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from editpulse.functions.edits import clean_title, has_text, summed
@@ -25,8 +25,8 @@ _SLOT = 10 * MINUTE
 class StoryRules:
     """What counts as a flare, and when two flares belong together."""
 
-    # A topic rises if the next `rise_span` brings `min_edits`, at `rise_factor` times its rate
-    # over the `baseline_span` before.
+    # A topic rises if the next `rise_span` brings it `min_edits`, and `rise_factor` times the
+    # share of all edits that it had over the `baseline_span` before.
     rise_span: timedelta = 30 * MINUTE
     baseline_span: timedelta = 6 * HOUR
     min_edits: int = 5
@@ -79,18 +79,31 @@ def news_stories(edits: DataFrame, rules: StoryRules = StoryRules()) -> DataFram
 
 
 def _flare_slots(topical: DataFrame, rules: StoryRules) -> DataFrame:
-    """Name the `flare` that each slot of a topic belongs to, leaving out the quiet slots."""
+    """Name the `flare` that each slot of a topic belongs to, leaving out the quiet slots.
+
+    A topic's growth is measured against that of all traffic. Otherwise every popular page would
+    seem to flare when the capture begins or an outage ends.
+    """
+
+    def ahead(by_time: WindowSpec) -> Column:
+        return F.sum("count").over(by_time.rangeBetween(0, rules.rise_span // _SLOT - 1))
+
+    def growth(by_time: WindowSpec) -> Column:
+        before = F.sum("count").over(by_time.rangeBetween(-(rules.baseline_span // _SLOT), -1))
+        return ahead(by_time) / (F.zeroifnull(before) + 1)
+
+    traffic = topical.groupBy("slot").count()
+    traffic = traffic.select("slot", growth(Window.orderBy("slot")).alias("general_growth"))
     by_time = Window.partitionBy("topic").orderBy("slot")
-    ahead = F.sum("count").over(by_time.rangeBetween(0, rules.rise_span // _SLOT - 1))
-    before = F.sum("count").over(by_time.rangeBetween(-(rules.baseline_span // _SLOT), -1))
-    usual = F.zeroifnull(before) * (rules.rise_span / rules.baseline_span)
-    rises = (ahead >= rules.min_edits) & (ahead >= usual * rules.rise_factor)
+    stands_out = growth(by_time) >= F.col("general_growth") * rules.rise_factor
+    rises = (ahead(by_time) >= rules.min_edits) & stands_out
 
     slot, glow = F.col("slot"), rules.afterglow // _SLOT
     rose_before = F.max("rise").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
         topical.groupBy("topic", "slot")
         .count()
+        .join(traffic, "slot")
         .withColumn("rise", F.when(rises, slot))
         .withColumn("glowing", F.coalesce(slot - rose_before <= glow, F.lit(False)))
         .where(F.col("glowing") | F.col("rise").isNotNull())

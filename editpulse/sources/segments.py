@@ -7,8 +7,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from editpulse.session import configured
 from editpulse.sources import storage
 
+# Spark's default type for times, INT96, carries no statistics by which readers could skip rows.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SEGMENT_COLUMN = "segment"
 _PREFIX = f"{SEGMENT_COLUMN}="
 
@@ -45,7 +49,8 @@ class Segments:
     def publish(self, label: str = "") -> Iterator[str]:
         """Give a hidden path to write to, and publish it if the block succeeds and wrote to it."""
         draft = f"{self.root}/_draft-{uuid4().hex}"
-        yield draft
+        with configured(self.spark, PARQUET_SETTINGS):
+            yield draft
         if storage.exists(self.spark, draft):
             number = max((int(name.partition("_")[0]) for name in self.names()), default=0) + 1
             storage.rename(self.spark, draft, f"{self.root}/{_PREFIX}{number:010d}_{label}")

@@ -13,14 +13,13 @@ from editpulse import schemas
 from editpulse.functions.times import HOUR, floor_to
 from editpulse.session import configured
 from editpulse.sources import storage
-from editpulse.sources.segments import Segments, empty_table
+from editpulse.sources.segments import PARQUET_SETTINGS, Segments, empty_table
 
 DOMAIN_TABLE = "domain_minutes"
 PAGE_TABLE = "page_minutes"
 
 _WRITE_SETTINGS = {
-    # The default type, INT96, carries no statistics, so readers could not skip by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **PARQUET_SETTINGS,
     # Adaptive execution splits an oversized hour over many tasks. Streams switch it off.
     "spark.sql.adaptive.enabled": "true",
     # Each hour is a file of its own anyway, so putting small hours into one task saves nothing.

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from editpulse.functions.times import as_duration
 from editpulse.session import configured, is_local
 from editpulse.sources import storage
+from editpulse.sources.segments import PARQUET_SETTINGS
 
 # Used unless the session says otherwise. Spark fixes the first of them in a new checkpoint.
 _STREAM_DEFAULTS = {
@@ -22,7 +23,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A busy key then reaches its task as a few partial sessions instead of all its rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **PARQUET_SETTINGS,
 }
 
 

@@ -56,3 +56,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table):
     assert actual.schema.names == expected.schema.names, actual.schema
     assert actual.schema.types == expected.schema.types, f"{actual.schema} != {expected.schema}"
     assert_same_rows(actual, expected)
+
+
+def files_below(folder) -> set[str]:
+    """The Parquet files below a folder. Spark gives every file that it writes a new name."""
+    return {str(path) for path in folder.rglob("*.parquet")}

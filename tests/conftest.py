@@ -27,6 +27,12 @@ def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.001", "sf0.01", "sf0.1"])
+def sized_dir(request):
+    """The sample capture in each of its sizes."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_capture(tmp_path_factory.mktemp("awkward"))
