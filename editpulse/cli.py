@@ -17,6 +17,7 @@ from editpulse.operators.minutes import BY_MINUTE, Windowing
 from editpulse.plans.catalog import all_queries
 from editpulse.session import build_session
 from editpulse.sources.capture import stream_feed_files
+from editpulse.sources.segments import Segments
 from editpulse.sources.tables import SummaryTables
 from editpulse.sources.topics import FolderTopic, KafkaTopic, Topic
 from editpulse.sources.warehouse import WarehouseTable
@@ -91,11 +92,15 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def expired(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders that can be deleted: expired hours and replaced versions of the tables."""
+    """Print the folders of the hours that have expired, for deletion."""
     for table in SummaryTables.under(spark, args.tables):
         maintenance.expire(table, args.as_of or datetime.now(UTC), print, args.keep_days * DAY)
-        for folder in table.versions.paths()[:-1]:
-            print(folder)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of a table's or a dashboard's replaced versions, for deletion."""
+    for folder in Segments(spark, args.folder).superseded():
+        print(folder)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,6 +140,7 @@ _ARGUMENTS = {
     "--keep-days": {"type": float, "default": maintenance.RETENTION / DAY},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "--output": {"help": "new folder to write the whole result to, as Parquet"},
+    "folder": {"help": "folder of one table, or of the saved reports"},
     "report": {"choices": REPORT_COLUMNS},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
 }
@@ -148,6 +154,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     merge: ("--edits", "--tables"),
     compact: ("--tables",),
     expired: ("--tables", "--as-of", "--keep-days"),
+    superseded: ("folder",),
     query: ("name", "--data", "--output", "--rows"),
 }
 

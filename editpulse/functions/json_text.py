@@ -17,69 +17,77 @@ _STRING_LITERAL = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "'"
 
 
+class _SealedText:
+    """A text as the first item of a JSON array whose second item carries the text's own hash.
+
+    `from_json` alone stops reading at an object's closing brace and accepts whatever follows. It
+    reaches the seal only if the text is one value and nothing more.
+    """
+
+    def __init__(self, text: Column, mark: str = "") -> None:
+        body = F.try_validate_utf8(text.cast("string"))
+        if mark:
+            body = F.regexp_replace(body, _STRING_LITERAL, f'"{mark}$1')
+        self._hash = F.xxhash64(text).cast("string")
+        self._array = F.concat(F.lit("["), body, F.lit(f',{{"{_SEAL}":"'), self._hash, F.lit('"}]'))
+
+    def parse(self, item: StructType | MapType) -> Column:
+        return F.from_json(self._array, ArrayType(item), _STANDARD_JSON_ONLY)
+
+    def is_intact(self, items: Column) -> Column:
+        return F.get(items, 1)[_SEAL] == self._hash
+
+
 def json_object(text: Column, schema: StructType | MapType) -> Column:
     """Parse `text` if it is exactly one well-formed UTF-8 JSON object; otherwise give null.
 
     A field of the wrong type becomes null and leaves the others intact.
 
-    `from_json` alone stops reading at the closing brace and accepts whatever follows. So the text
-    is parsed as the first item of an array whose second item carries the text's own hash: the
-    parser reaches that seal only if nothing stands between the two.
-
     The result is a one-row generator, to be used on its own in `select` or `withColumn`. Catalyst
     does not push filters through a generator, so each row is parsed once however many of its
     fields are tested.
     """
-    seal = F.xxhash64(text).cast("string")
-    valid_text = F.try_validate_utf8(text.cast("string"))
-    sealed = F.concat(F.lit("["), valid_text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
-
-    def parse(item: StructType | MapType) -> Column:
-        return F.from_json(sealed, ArrayType(item), _STANDARD_JSON_ONLY)
-
-    def is_sealed(items: Column) -> Column:
-        return F.get(items, 1)[_SEAL] == seal
+    sealed = _SealedText(text)
 
     def first_if_sound(items: Column) -> Column:
-        first, sound = F.get(items, 0), is_sealed(items)
-        if isinstance(schema, StructType):
-            # The parser also steps over a syntax error inside a declared field, leaving it null.
-            # Rows with a null are therefore read again, with no field in which to hide one.
-            is_complete = reduce(and_, (first[name].isNotNull() for name in schema.names))
-            sound &= is_complete | is_sealed(parse(_SEAL_ONLY))
-        return F.when(sound, first)
+        # The parser also steps over a syntax error inside a declared field, leaving it null. Rows
+        # with a null are therefore read again, with no field in which to hide one.
+        is_complete = reduce(and_, (F.get(items, 0)[name].isNotNull() for name in schema.names))
+        is_sound = is_complete | sealed.is_intact(sealed.parse(_SEAL_ONLY))
+        return F.when(sealed.is_intact(items) & is_sound, F.get(items, 0))
 
-    items = parse(record(schema, _SEAL_ONLY) if isinstance(schema, StructType) else schema)
-    return F.explode(F.transform(F.array(items), first_if_sound))
+    return F.explode(F.transform(F.array(sealed.parse(record(schema, _SEAL_ONLY))), first_if_sound))
 
 
 def json_tokens(text: Column) -> Column:
-    """Parse an object of unknown shape for `field_kinds`; null and used like `json_object`.
+    """Parse an object of unknown shape for `json_fields`; null and used like `json_object`.
 
     Every string literal is given a leading mark first, so that `"1"` and `1` stay distinguishable
     once both are read as text.
     """
-    marked = F.regexp_replace(F.try_validate_utf8(text), _STRING_LITERAL, f'"{_STRING_MARK}$1')
-    return json_object(marked, MapType(TEXT, TEXT))
-
-
-def field_kinds(tokens: Column) -> Column:
-    """List `(field_name, json_kind)` for each top-level field; a repeated name counts last."""
-    backwards = F.reverse(F.map_entries(tokens))
-    names = F.reverse(F.map_keys(tokens))
-    latest = F.filter(backwards, lambda field, at: F.array_position(names, field.key) == at + 1)
-    fields = F.when(F.size(F.array_distinct(names)) == F.size(tokens), backwards).otherwise(latest)
-    return F.transform(
-        fields,
-        lambda field: F.struct(
-            F.substr(field.key, F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
-            _kind_of(field.value).alias("json_kind"),
-        ),
-    )
+    sealed = _SealedText(text, mark=_STRING_MARK)
+
+    def first_if_sound(items: Column) -> Column:
+        return F.when(sealed.is_intact(items), F.get(items, 0))
+
+    return F.explode(F.transform(F.array(sealed.parse(MapType(TEXT, TEXT))), first_if_sound))
+
+
+def json_fields(tokens: Column) -> Column:
+    """The top-level fields in `json_tokens`, as an array. Of a repeated name the last counts."""
+    fields, names, size = F.map_entries(tokens), F.map_keys(tokens), F.size(tokens)
+
+    def is_last(field: Column, position: Column) -> Column:
+        return F.array_position(F.reverse(names), field["key"]) == size - position
+
+    has_repeats = F.size(F.array_distinct(names)) < size
+    return F.when(has_repeats, F.filter(fields, is_last)).otherwise(fields)
 
 
-def _kind_of(token: Column) -> Column:
-    return (
+def name_and_kind(field: Column) -> tuple[Column, Column]:
+    """The `field_name` and `json_kind` of an item of `json_fields`."""
+    name, token = F.substr(field["key"], F.lit(len(_STRING_MARK) + 1)), field["value"]
+    kind = (
         F.when(token.isNull(), "null")
         .when(token.startswith(_STRING_MARK), "string")
         .when(token.startswith("{"), "object")
@@ -88,3 +96,4 @@ def _kind_of(token: Column) -> Column:
         .when(token.rlike(r"^-?\d+$"), "integer")
         .otherwise("number")
     )
+    return name.alias("field_name"), kind.alias("json_kind")

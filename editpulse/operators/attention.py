@@ -20,7 +20,7 @@ def _human_edits(edits: DataFrame) -> DataFrame:
 def moves(edits: DataFrame, within: timedelta = 30 * MINUTE) -> DataFrame:
     """One edge for each time a human's next edit on a domain, `within` that time, is elsewhere."""
     steps = with_previous(
-        _human_edits(edits).distinct(),
+        _human_edits(edits),
         keys=["server_name", "user_name"],
         order=["event_time", "edit_id", "title"],
         carry=["title", "event_time"],

@@ -1,23 +1,22 @@
 """Who edits, how they work and how they respond to each other.
 
-A single bot or page may account for a large part of all edits. So no operator here orders an
-editor's or a page's raw edits in one task: they are added up, or cut into slices of time, first.
+A single bot or page may account for a large part of all edits. No operator here orders so many
+edits in one task: they are added up, or cut into slices of time, first.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.edits import BOTS, HUMANS, has_text, is_article_change, sum_or_zero, summed
 from editpulse.functions.times import HOUR, MINUTE, seconds_between, shifted, slot_of
 from editpulse.operators.ranking import greatest_first, top_per_group
-from editpulse.operators.sequences import with_previous
+from editpulse.operators.sequences import BUSY_KEY_ROWS, TIME_SLICE, by_key_size, with_previous
 from editpulse.sources.workspace import Workspace
 
 PAGE = ("server_name", "title")
 
-_SESSION_SLICE = 10 * MINUTE
 _DOMAINS_PER_BLOCK = 200
 
 
@@ -38,32 +37,43 @@ def top_editors(edits: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def sessions(edits: DataFrame, pause: timedelta = 30 * MINUTE) -> DataFrame:
+def sessions(
+    edits: DataFrame, pause: timedelta = 30 * MINUTE, busy_rows: int = BUSY_KEY_ROWS
+) -> DataFrame:
     """Each editor's stretches of work that have no pause longer than `pause`.
 
-    A session cannot end inside a slice of time that is no longer than the pause. So sessions are
-    found from each slice's first and last edit, and edits learn their session from their slice.
+    A session cannot end inside a slice of time that is no longer than the pause. So a very busy
+    editor's sessions are found from the first and last edit of each slice, and the edits learn
+    their session from their slice.
     """
-    timed = edits.where(has_text("user_name") & F.col("event_time").isNotNull())
-    sliced = timed.withColumn("slice", slot_of("event_time", min(pause, _SESSION_SLICE)))
-    by_time = Window.partitionBy("user_name").orderBy("slice")
-    continues = F.col("first") <= shifted(F.lag("last").over(by_time), pause)
-    session_of_slice = (
-        sliced.groupBy("user_name", "slice")
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        .withColumn("opened", F.when(continues, None).otherwise(F.col("first")))
-        .select("user_name", "slice", F.max("opened").over(by_time).alias("session_start"))
-    )
-    return (
-        sliced.join(session_of_slice, ["user_name", "slice"])
-        .groupBy("user_name", "session_start")
-        .agg(
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("edits"),
-            F.count_if("bot").alias("bot_edits"),
+    time = F.col("event_time")
+    measures = {"edits": F.lit(1), "bot_edits": F.col("bot").cast("int")}
+    timed = edits.where(has_text("user_name") & time.isNotNull()).withColumns(measures)
+
+    def session_start(first: str, last: str) -> Column:
+        by_time = Window.partitionBy("user_name").orderBy(first)
+        continues = F.col(first) <= shifted(F.lag(last).over(by_time), pause)
+        return F.max(F.when(continues, None).otherwise(F.col(first))).over(by_time)
+
+    def summarise(visits: DataFrame) -> DataFrame:
+        return visits.groupBy("user_name", "session_start").agg(
+            F.max(time).alias("session_end"),
+            *summed(*measures),
             F.count_distinct(*PAGE).alias("page_count"),
         )
-    )
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return summarise(rows.withColumn("session_start", session_start("event_time", "event_time")))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        key = ["user_name", "slice"]
+        rows = rows.withColumn("slice", slot_of(time, min(pause, TIME_SLICE)))
+        slices = rows.groupBy(*key).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        starts = slices.select(*key, session_start("first", "last").alias("session_start"))
+        visits = rows.groupBy(*key, *PAGE).agg(F.max(time).alias("event_time"), *summed(*measures))
+        return summarise(visits.join(starts, key))
+
+    return by_key_size(timed, ["user_name"], whole, sliced, busy_rows)
 
 
 def attributed_edits(edits: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def edit_wars(edits: DataFrame, within: timedelta = HOUR, min_comebacks: int = 3
     someone else's edit in between. A redelivered edit counts once.
     """
     turns = with_previous(
-        attributed_edits(edits).distinct(),
+        attributed_edits(edits),
         keys=PAGE,
         order=["event_time", "edit_id", "user_name"],
         carry=["user_name", "event_time"],

@@ -1,29 +1,23 @@
 """Components, distances and PageRank over many separate graphs at once.
 
 Edges have the text columns `graph`, `source` and `target`, none of them null. Edges are counted
-per graph first. A graph of at most `task_limit` edges is solved inside one task, which spares the
-long tail of small graphs a shuffle per iteration. Larger graphs are solved by repeated joins, with
-every iteration written to shared storage; adaptive execution splits the joins at their hubs.
+per graph first. Graphs of more than `task_limit` edges are solved by repeated joins. Each of the
+others is solved inside one task, which spares the long tail a shuffle per iteration.
 """
 
 from collections.abc import Callable
-from functools import reduce
-from itertools import count
 
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.operators import small_graphs
+from editpulse.operators import large_graphs, small_graphs
 from editpulse.sources.workspace import Workspace
 
+# About 100 MB of titles.
 TASK_EDGE_LIMIT = 1_000_000
 
-_NODE = ["graph", "node"]
-_FROM = ["graph", "source"]
-_TO = ["graph", "target"]
-_LEVELS_PER_REWRITE = 16
-
 # Tasks receive these few functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(small_graphs)
 
@@ -31,7 +25,8 @@ cloudpickle.register_pickle_by_value(small_graphs)
 def _solve_by_size(
     edges: DataFrame,
     task_limit: int,
-    in_one_task: Callable[[GroupedData], DataFrame],
+    result_columns: str,
+    in_one_task: Callable[[pa.Table], pa.Table],
     by_joins: Callable[[DataFrame, Workspace], DataFrame],
 ) -> DataFrame:
     workspace = Workspace(edges.sparkSession, "graphs")
@@ -39,62 +34,20 @@ def _solve_by_size(
     oversized = edges.groupBy("graph").count().where(F.col("count") > task_limit)
     large = [row.graph for row in oversized.collect()]
     is_large = F.col("graph").isin(large)
-    solved = in_one_task(edges.where(~is_large).groupBy("graph"))
+    schema = f"graph string, node string, {result_columns}"
+    solved = edges.where(~is_large).groupBy("graph").applyInArrow(in_one_task, schema)
     return solved.unionByName(by_joins(edges.where(is_large), workspace)) if large else solved
 
 
 def components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
-    """For each node, the least node of its connected component (`root`) and the component's `size`.
+    """For each node, the least node of its connected component (`root`) and that one's `size`.
 
     The direction of edges is ignored, and so are edges from a node to itself.
     """
-    schema = "graph string, node string, root string, size long"
+    links = edges.where(F.col("source") != F.col("target")).select("graph", "source", "target")
+    columns = "root string, size long"
     return _solve_by_size(
-        edges.where(F.col("source") != F.col("target")).select(*_FROM, "target"),
-        task_limit,
-        lambda graphs: graphs.applyInArrow(small_graphs.components, schema),
-        _components_by_joins,
-    )
-
-
-def _components_by_joins(edges: DataFrame, workspace: Workspace) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star on its root.
-
-    The number of iterations grows with the logarithm of a component's size, however long its
-    paths are (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
-    """
-    ends = ("source", "target")
-    links = edges.select("graph", F.greatest(*ends), F.least(*ends)).toDF("graph", *ends)
-    links = workspace.save(_contract(links))
-    while not links.where("moved").isEmpty():
-        previous, links = links, workspace.save(_contract(links))
-        workspace.discard(previous)
-
-    leaves = links.select("graph", "source", "target").toDF("graph", "node", "root")
-    stars = leaves.groupBy("graph", "root").agg((F.count("*") + 1).alias("size"))
-    return leaves.join(stars, ["graph", "root"]).unionByName(stars.withColumn("node", F.col("root")))
-
-
-def _contract(links: DataFrame) -> DataFrame:
-    """One large-star and one small-star step on links that point from greater to lesser nodes."""
-
-    def least_neighbours(links: DataFrame) -> DataFrame:
-        return links.groupBy(*_FROM).agg(F.min("target").alias("least"))
-
-    least, moved = F.col("least"), F.col("moved")
-    onwards = least_neighbours(links).toDF(*_TO, "least")
-    shortened = links.join(onwards, _TO, "left").select(
-        *_FROM, F.coalesce(least, "target").alias("target"), least.isNotNull().alias("moved")
-    )
-    is_spare = F.col("target") != least
-    return (
-        shortened.join(least_neighbours(shortened), _FROM)
-        .groupBy(
-            "graph",
-            F.when(is_spare, F.col("target")).otherwise(F.col("source")).alias("source"),
-            least.alias("target"),
-        )
-        .agg(F.bool_or(moved | is_spare).alias("moved"))
+        links, task_limit, columns, small_graphs.components, large_graphs.components
     )
 
 
@@ -103,31 +56,14 @@ def distances(edges: DataFrame, origins: DataFrame, task_limit: int = TASK_EDGE_
 
     `origins` names at most one `node` per `graph`.
     """
-    schema = "graph string, node string, origin string, hops int"
     loops = origins.select("graph", "node", "node", F.lit(True))
+    marked = edges.select("graph", "source", "target", F.lit(False).alias("is_origin")).union(loops)
+    columns = "origin string, hops int"
     return _solve_by_size(
-        edges.select(*_FROM, "target", F.lit(False).alias("is_origin")).union(loops),
-        task_limit,
-        lambda graphs: graphs.applyInArrow(small_graphs.distances, schema),
-        _distances_by_joins,
+        marked, task_limit, columns, small_graphs.distances, large_graphs.distances
     )
 
 
-def _distances_by_joins(edges: DataFrame, workspace: Workspace) -> DataFrame:
-    origins = frontier = workspace.save(edges.where("is_origin").select(*_FROM).toDF(*_NODE))
-    reached = frontier.withColumn("hops", F.lit(0))
-    for hops in count(1):
-        onwards = edges.join(frontier.toDF(*_FROM), _FROM, "left_semi")
-        arrivals = onwards.select(*_TO).toDF(*_NODE).distinct()
-        frontier = workspace.save(arrivals.join(reached, _NODE, "left_anti"))
-        if frontier.isEmpty():
-            break
-        reached = reached.union(frontier.withColumn("hops", F.lit(hops)))
-        if hops % _LEVELS_PER_REWRITE == 0:
-            reached = workspace.save(reached)
-    return reached.join(origins.toDF("graph", "origin"), "graph")
-
-
 def page_rank(
     edges: DataFrame, iterations: int = 20, damping: float = 0.85, task_limit: int = TASK_EDGE_LIMIT
 ) -> DataFrame:
@@ -139,24 +75,21 @@ def page_rank(
     after every step, and the scores are a weighted sum of those flows. No iteration has to wait
     for a total over all graphs.
     """
-
-    def in_one_task(graphs: GroupedData) -> DataFrame:
-        schema = "graph string, node string, held array<double>"
-        history = graphs.applyInArrow(lambda graph: small_graphs.flows(graph, iterations), schema)
-        return history.select(*_NODE, F.posexplode("held").alias("step", "held")).where("held > 0")
-
-    def by_joins(large: DataFrame, workspace: Workspace) -> DataFrame:
-        return _flows_by_joins(large, iterations, workspace)
-
-    flows = _solve_by_size(edges, task_limit, in_one_task, by_joins)
-    damped = flows.withColumn("held", F.col("held") * F.pow(damping, F.col("step")))
-    flows = Workspace(edges.sparkSession, "flows").save(damped)
-    totals = dict(flows.groupBy("step").agg(F.sum("held")).collect())
-    weights = F.lit(_step_weights([totals.get(step, 0.0) for step in range(iterations + 1)]))
-    return flows.groupBy(*_NODE).agg(F.sum(F.col("held") * weights[F.col("step")]).alias("score"))
+    flows = _solve_by_size(
+        edges,
+        task_limit,
+        "held array<double>",
+        lambda graph: small_graphs.flows(graph, iterations),
+        lambda large, workspace: large_graphs.flows(large, workspace, iterations),
+    )
+    flows = Workspace(edges.sparkSession, "flows").save(flows)
+    damped = [F.col("held")[step] * damping**step for step in range(iterations + 1)]
+    totals = flows.agg(*(F.zeroifnull(F.sum(held)) for held in damped)).first()
+    score = sum(held * weight for held, weight in zip(damped, _step_weights(totals), strict=True))
+    return flows.select("graph", "node", score.alias("score"))
 
 
-def _step_weights(totals: list[float]) -> list[float]:
+def _step_weights(totals: tuple[float, ...]) -> list[float]:
     """The even amount that every node was given 0, 1, 2, ... iterations before the end.
 
     Each iteration hands out whatever the earlier amounts, having flowed on, fall short of 1.
@@ -167,18 +100,3 @@ def _step_weights(totals: list[float]) -> list[float]:
         flowing = sum(amount * total for amount, total in zip(newest_first, remaining))
         newest_first.insert(0, (1 - flowing) / max(nodes, 1))
     return newest_first
-
-
-def _flows_by_joins(edges: DataFrame, steps: int, workspace: Workspace) -> DataFrame:
-    outgoing = edges.groupBy(*_FROM).agg(F.sum("weight").alias("outgoing"))
-    share = (F.col("weight") / F.col("outgoing")).alias("share")
-    edges = workspace.save(edges.join(outgoing, _FROM).select(*_FROM, "target", share))
-    nodes = edges.select("graph", F.explode(F.array("source", "target")).alias("node")).distinct()
-    history = [workspace.save(nodes.withColumns({"step": F.lit(0), "held": F.lit(1.0)}))]
-    for step in range(1, steps + 1):
-        passed = edges.join(history[-1].withColumnRenamed("node", "source"), _FROM)
-        received = passed.groupBy("graph", F.col("target").alias("node")).agg(
-            F.lit(step).alias("step"), F.sum(F.col("held") * F.col("share")).alias("held")
-        )
-        history.append(workspace.save(received))
-    return reduce(DataFrame.unionByName, history)

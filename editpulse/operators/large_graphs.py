@@ -1,0 +1,105 @@
+"""The graph operators as repeated joins, for graphs of any size.
+
+Nodes are numbered first, so iterations shuffle integers instead of titles. Every iteration is
+written to shared storage, and adaptive execution splits the joins at a graph's hubs.
+"""
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from editpulse.sources.workspace import Workspace
+
+_ENDS = ("source", "target")
+_LEVELS_PER_REWRITE = 8
+
+
+def _numbered(edges: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each `graph` and `node` with an `id`, and the edges with ids at both ends."""
+    names = edges.select("graph", F.explode(F.array(*_ENDS)).alias("node")).distinct()
+    # The names are saved before they are numbered, so that a retried task gives the same ids.
+    nodes = workspace.save(workspace.save(names).withColumn("id", F.monotonically_increasing_id()))
+    for end in _ENDS:
+        named = edges.withColumnRenamed(end, "node")
+        edges = named.join(nodes.withColumnRenamed("id", end), ["graph", "node"]).drop("node")
+    return nodes, workspace.save(edges.drop("graph"))
+
+
+def components(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    """Alternate large-star and small-star steps until every component is a star.
+
+    The number of iterations grows with the logarithm of a component's size, however long its
+    paths are (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    """
+    nodes, edges = _numbered(edges, workspace)
+    links = workspace.save(_contract(edges.select(F.greatest(*_ENDS), F.least(*_ENDS)).toDF(*_ENDS)))
+    while not links.where("moved").isEmpty():
+        previous, links = links, workspace.save(_contract(links))
+        workspace.discard(previous)
+
+    members = nodes.join(links, F.col("id") == F.col("source"), "left")
+    members = members.select("graph", "node", F.coalesce("target", "id").alias("star"))
+    stars = members.groupBy("star").agg(F.min("node").alias("root"), F.count("*").alias("size"))
+    return members.join(stars, "star").drop("star")
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on links that point from greater to lesser ids."""
+
+    def least_neighbours(links: DataFrame) -> DataFrame:
+        return links.groupBy("source").agg(F.min("target").alias("least"))
+
+    least = F.col("least")
+    onwards = least_neighbours(links).withColumnRenamed("source", "target")
+    shortened = links.join(onwards, "target", "left").select(
+        "source", F.coalesce(least, "target").alias("target"), least.isNotNull().alias("moved")
+    )
+    is_spare = F.col("target") != least
+    rehung = F.when(is_spare, F.col("target")).otherwise(F.col("source"))
+    return (
+        shortened.join(least_neighbours(shortened), "source")
+        .groupBy(rehung.alias("source"), least.alias("target"))
+        .agg(F.bool_or(F.col("moved") | is_spare).alias("moved"))
+    )
+
+
+def distances(edges: DataFrame, workspace: Workspace) -> DataFrame:
+    """Search breadth first, all graphs at once, from the sources of edges marked `is_origin`."""
+    origins = edges.where("is_origin").select("graph", F.col("source").alias("origin"))
+    nodes, edges = _numbered(edges, workspace)
+    frontier = workspace.save(edges.where("is_origin").select(F.col("source").alias("id")))
+    reached = frontier.withColumn("hops", F.lit(0))
+    for hops in count(1):
+        onwards = edges.join(frontier, F.col("source") == F.col("id"), "left_semi")
+        arrivals = onwards.select(F.col("target").alias("id")).distinct()
+        frontier = workspace.save(arrivals.join(reached, "id", "left_anti"))
+        if frontier.isEmpty():
+            break
+        reached = reached.union(frontier.withColumn("hops", F.lit(hops)))
+        if hops % _LEVELS_PER_REWRITE == 0:
+            reached = workspace.save(reached)
+    return reached.join(nodes, "id").join(origins, "graph").drop("id")
+
+
+def flows(edges: DataFrame, workspace: Workspace, steps: int) -> DataFrame:
+    """Put one unit on every node and record what each holds after every step along the edges."""
+    nodes, edges = _numbered(edges, workspace)
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    share = (F.col("weight") / F.col("outgoing")).alias("share")
+    edges = workspace.save(edges.join(outgoing, "source").select(*_ENDS, share))
+
+    history = [nodes.select("id", F.lit(0).alias("step"), F.lit(1.0).alias("amount"))]
+    for step in range(1, steps + 1):
+        passed = edges.join(history[-1].withColumnRenamed("id", "source"), "source")
+        received = passed.groupBy(F.col("target").alias("id")).agg(
+            F.lit(step).alias("step"), F.sum(F.col("amount") * F.col("share")).alias("amount")
+        )
+        history.append(workspace.save(received))
+
+    amounts = (F.sum(F.when(F.col("step") == at, F.col("amount"))) for at in range(steps + 1))
+    held = F.array(*map(F.zeroifnull, amounts)).alias("held")
+    # A node has one narrow row per step, which is less to shuffle than its partial arrays.
+    per_node = reduce(DataFrame.union, history).repartition("id").groupBy("id").agg(held)
+    return per_node.join(nodes, "id").drop("id")

@@ -36,9 +36,10 @@ def load(tables: SummaryTables, domain_rows: DataFrame, page_rows: DataFrame) ->
 
 
 def backfill(tables: SummaryTables, edits: DataFrame) -> None:
-    """Recount the hours that `edits` fall into, from all of their edits, and replace those hours.
+    """Count `edits` and, in each table, replace the hours for which that gives rows.
 
-    No watermark applies, so late edits and the newest minutes are counted too.
+    `edits` must therefore hold whole hours. No watermark applies, so late edits and the newest
+    minutes are counted too.
     """
     concurrently(
         edits.sparkSession,

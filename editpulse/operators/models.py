@@ -7,6 +7,7 @@ plain column expressions.
 from collections.abc import Sequence
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -31,6 +32,9 @@ HOURS_PER_DAY = DAY // HOUR
 # Rough counts are good enough for features, and keep an editor's aggregate small.
 _FEATURE_COUNT_ERROR = 0.15
 
+# Clustering ends when no centre's share of any hour moves by more than this.
+_SETTLED_SHARE = 0.001
+
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """Fit a logistic regression and return its prediction as a column over the same features.
@@ -48,7 +52,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
     training = labelled.select(vector, label.cast("double").alias("label"))
     model = LogisticRegression(regParam=0.001, maxIter=20).fit(training)
     # The last digits depend on the order in which tasks finish; without them, reruns agree.
-    intercept, *weights = (round(float(x), 6) for x in (model.intercept, *model.coefficients))
+    intercept, *weights = np.around([model.intercept, *model.coefficients], 6).tolist()
     log_odds = sum((value * weight for value, weight in zip(inputs, weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-log_odds))
 
@@ -206,8 +210,8 @@ def rhythm_clusters(
     cluster, centres = F.floor(F.col("peak_hour") * clusters / HOURS_PER_DAY), []
     for _ in range(max_iterations):
         groups = profiles.groupBy(cluster.alias("cluster")).agg(mean_profile).collect()
-        moved = [[round(share, 12) for share in centre] for _, centre in sorted(groups)]
-        if moved == centres:
+        moved = [centre for _, centre in sorted(groups)]
+        if len(moved) == len(centres) and np.allclose(moved, centres, atol=_SETTLED_SHARE):
             break
         cluster, centres = _nearest(F.col("profile"), moved), moved
     return profiles.withColumn("cluster_no", cluster.cast("int")).drop("profile")

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.edits import COUNT_COLUMNS, sum_or_zero, summed
-from editpulse.functions.json_text import field_kinds, json_tokens
+from editpulse.functions.json_text import json_fields, json_tokens, name_and_kind
 from editpulse.functions.times import (
-    DAY,
     HOUR,
     MINUTE,
     SECOND,
@@ -20,7 +19,6 @@ from editpulse.functions.times import (
 )
 from editpulse.operators import ingest
 from editpulse.operators.minutes import HOT_THRESHOLD
-from editpulse.operators.sequences import with_previous
 from editpulse.schemas import DOMAIN_MINUTE
 from editpulse.sources.workspace import Workspace
 
@@ -44,11 +42,11 @@ def field_inventory(lines: DataFrame) -> DataFrame:
     """How often, and from when to when, the feed sent each top-level field with each JSON kind."""
     events = lines.where(ingest.is_data_line()).withColumn("tokens", json_tokens(ingest.payload()))
     # Each event also gives one field without a name, so that the same pass counts the events.
-    fields = F.explode(F.array_append(field_kinds(F.col("tokens")), None)).alias("field")
+    fields = F.explode(F.array_append(json_fields(F.col("tokens")), None)).alias("field")
     tally = (
         events.where(F.col("tokens").isNotNull())
         .select(fields, "arrived_at")
-        .groupBy("field.field_name", "field.json_kind")
+        .groupBy(*name_and_kind(F.col("field")))
         .agg(
             F.count("*").alias("event_count"),
             F.min("arrived_at").alias("first_seen"),
@@ -67,19 +65,19 @@ def outages(lines: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
     """The pauses between lines that last longer than `tolerance`.
 
     Such a pause cannot lie inside a slot of that length, so only each slot's first and last
-    arrival are compared.
+    arrival are compared. Their number depends on the length of the period, not on the traffic.
     """
     slots = lines.groupBy(slot_of("arrived_at", tolerance).alias("slot")).agg(
         F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
     )
-    neighbours = with_previous(slots, keys=[], order=["first"], carry=["last"], slice_length=DAY)
-    start, end = F.col("previous_1.last"), F.col("first")
+    start, end = F.col("gap_start"), F.col("gap_end")
+    gaps = slots.select(F.lag("last").over(Window.orderBy("slot")), "first")
     whole_minutes = slot_of(end, MINUTE) - slot_of(start, MINUTE) - 1
-    return neighbours.where(end > shifted(start, tolerance)).select(
-        start.alias("gap_start"),
-        end.alias("gap_end"),
-        seconds_between(start, end).alias("gap_seconds"),
-        F.greatest(whole_minutes, F.lit(0)).alias("lost_minutes"),
+    return (
+        gaps.toDF("gap_start", "gap_end")
+        .where(end > shifted(start, tolerance))
+        .withColumn("gap_seconds", seconds_between(start, end))
+        .withColumn("lost_minutes", F.greatest(whole_minutes, F.lit(0)))
     )
 
 
@@ -133,6 +131,49 @@ def watermark_loss(
     return per_delay.select("delay_seconds", "edits", "lost_edits", lost_share)
 
 
+def closing_lag(edits: DataFrame, delay_minutes: int = 1) -> DataFrame:
+    """When a stream could first have written each minute, and how long after its end that was.
+
+    A minute closes with the first arrival of an edit made at least the delay after its end. The
+    newest minutes are still open and have nulls. Only one row per minute is put in order.
+    """
+    minutes = (
+        edits.where(F.col("event_time").isNotNull())
+        .groupBy(slot_of("event_time", MINUTE).alias("minute"))
+        .agg(F.count("*").alias("edits"), F.min("arrived_at").alias("first_arrival"))
+    )
+    backwards = Window.orderBy(F.desc("minute"))
+    closers = backwards.rangeBetween(Window.unboundedPreceding, -1 - delay_minutes)
+    closings = minutes.select(
+        slot_start(F.col("minute"), MINUTE).alias("window_start"),
+        "edits",
+        F.min("first_arrival").over(closers).alias("closed_at"),
+    )
+    lag = seconds_between(shifted("window_start", MINUTE), "closed_at")
+    return closings.withColumn("lag_seconds", lag)
+
+
+def redelivery_impact(edits: DataFrame, threshold: int = HOT_THRESHOLD) -> DataFrame:
+    """Per hour and domain, the redelivered edits and the hot minutes that exist only by them."""
+    page_minute = ("server_name", "title", floor_to("event_time", MINUTE).alias("minute"))
+    delivered, distinct = F.col("delivered"), F.col("distinct")
+    return (
+        edits.where(F.col("event_time").isNotNull())
+        .groupBy(*page_minute)
+        .agg(
+            F.count("*").alias("delivered"),
+            F.count_distinct("edit_id", "event_time").alias("distinct"),
+        )
+        .groupBy(floor_to("minute", HOUR).alias("window_hour"), "server_name")
+        .agg(
+            F.sum(delivered).alias("deliveries"),
+            F.sum(delivered - distinct).alias("redeliveries"),
+            F.count_if(delivered >= threshold).alias("hot_minutes"),
+            F.count_if((delivered >= threshold) & (distinct < threshold)).alias("false_hot_minutes"),
+        )
+    )
+
+
 def threshold_undercount(edits: DataFrame, threshold: int = HOT_THRESHOLD) -> DataFrame:
     """The hours in which a page's reported edits fall short, as its quiet minutes are not stored."""
     page = ("server_name", F.col("title").alias("page_title"))

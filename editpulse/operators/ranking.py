@@ -31,13 +31,15 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
-def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[Column], task_limit: int = 100_000) -> DataFrame:
     """Give all rows a `place` from 1, however many there are.
 
-    The rows are cut into sorted ranges, numbered within each range, and moved up by the size of
-    the ranges before. The ranges are saved first, because their bounds come from a sample and
-    would differ if they were computed twice.
+    More than `task_limit` rows are cut into sorted ranges, numbered within each range, and moved
+    up by the size of the ranges before. The ranges are saved first, because Spark would choose
+    other bounds if they were computed twice.
     """
+    if rows.count() <= task_limit:
+        return top(rows, order, task_limit)
     ranges = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     ranges = Workspace(rows.sparkSession, "numbering").save(ranges)
     rows_before = F.sum("count").over(Window.orderBy("range")) - F.col("count")

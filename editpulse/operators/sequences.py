@@ -1,6 +1,6 @@
-"""Looking back along a key's events without sending all of them to one task."""
+"""Working along a key's events in time order, without sending a busy key to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,6 +8,30 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.times import MINUTE, slot_of
 
+BUSY_KEY_ROWS = 100_000
+TIME_SLICE = 10 * MINUTE
+
+# Bounds the list of busy keys. A key beyond it holds less than one part in so many of all rows.
+_MAX_BUSY_KEYS = 100_000
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def by_key_size(
+    events: DataFrame, keys: Sequence[str], whole: Step, sliced: Step, busy_rows: int = BUSY_KEY_ROWS
+) -> DataFrame:
+    """Apply `sliced` to the keys with more than `busy_rows` events, and `whole` to the others.
+
+    Both must give the same result. Nearly all keys are small and need just one shuffle, so it
+    pays to count first and spend further shuffles on the few that would overload a task.
+    """
+    key = F.xxhash64(*keys)
+    sizes = events.groupBy(key).count().where(F.col("count") > busy_rows)
+    busy = [row[0] for row in sizes.orderBy(F.desc("count")).take(_MAX_BUSY_KEYS)]
+    if not busy:
+        return whole(events)
+    return whole(events.where(~key.isin(busy))).unionByName(sliced(events.where(key.isin(busy))))
+
 
 def with_previous(
     events: DataFrame,
@@ -15,29 +39,29 @@ def with_previous(
     order: Sequence[str],
     carry: Sequence[str],
     depth: int = 1,
-    slice_length: timedelta = 15 * MINUTE,
+    busy_rows: int = BUSY_KEY_ROWS,
 ) -> DataFrame:
-    """Add structs `previous_1` to `previous_<depth>` with the `carry` columns of earlier events.
+    """The distinct events, each with structs `previous_1` to `previous_<depth>` of earlier ones.
 
-    This is `lag` over `keys` in `order`, whose first column must be a time. One key may own a
-    large part of all events, so it is cut into slices of time that are worked on separately. Only
-    the first and last `depth` events of each slice then meet in one task, to bridge the cuts.
+    This is `lag` of the `carry` columns over `keys` in `order`, which must start with a time that
+    is never null. A busy key is cut into slices of time that are worked on separately. Only the
+    first and last `depth` events of each slice then meet in one task, to bridge the cuts.
     """
+    time, in_key = order[0], Window.partitionBy(*keys).orderBy(*order)
 
     def lags(window: WindowSpec) -> dict[str, Column]:
         steps = range(1, depth + 1)
         return {f"previous_{n}": F.lag(F.struct(*carry), n).over(window) for n in steps}
 
-    in_slice = Window.partitionBy(*keys, "time_slice").orderBy(*order)
-    sliced = events.withColumn("time_slice", slot_of(order[0], slice_length)).withColumns(
-        {
-            **lags(in_slice),
-            "opens_slice": F.lag(order[0], depth).over(in_slice).isNull(),
-            "closes_slice": F.lead(order[0], depth).over(in_slice).isNull(),
-        }
-    )
-    opens, closes = F.col("opens_slice"), F.col("closes_slice")
-    across_slices = Window.partitionBy(*keys).orderBy(*order)
-    bridged = sliced.where(opens | closes).withColumns(lags(across_slices))
-    complete = sliced.where(~opens).unionByName(bridged.where(opens))
-    return complete.drop("time_slice", "opens_slice", "closes_slice")
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.repartition(*keys).distinct().withColumns(lags(in_key))
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+        opens, closes = (step(time, depth).over(in_slice).isNull() for step in (F.lag, F.lead))
+        slices = rows.distinct().withColumn("slice", slot_of(time, TIME_SLICE))
+        slices = slices.withColumns({**lags(in_slice), "opens": opens, "closes": closes})
+        bridged = slices.where("opens OR closes").withColumns(lags(in_key)).where("opens")
+        return slices.where("NOT opens").unionByName(bridged).drop("slice", "opens", "closes")
+
+    return by_key_size(events, keys, whole, sliced, busy_rows)

@@ -31,9 +31,11 @@ class StoryRules:
     baseline_span: timedelta = 6 * HOUR
     min_edits: int = 5
     rise_factor: float = 6.0
-    # A flare lasts until `afterglow` has passed without a rise, and must reach `min_domains`.
+    # A flare lasts until `afterglow` has passed without a rise. It counts if it involves at least
+    # `min_domains` and `min_editors`.
     afterglow: timedelta = 2 * HOUR
     min_domains: int = 3
+    min_editors: int = 5
     # Two flares are linked if they start within `together`, and if `min_movers` editors, who are
     # `min_mover_share` of the smaller flare's, went from one to the other within that time.
     together: timedelta = 20 * MINUTE
@@ -41,25 +43,29 @@ class StoryRules:
     min_mover_share: float = 0.1
 
 
-def news_stories(edits: DataFrame, rules: StoryRules = StoryRules()) -> DataFrame:
+DEFAULT_RULES = StoryRules()
+
+
+def news_stories(edits: DataFrame, rules: StoryRules = DEFAULT_RULES) -> DataFrame:
     """One row per story and page. A story is named after its most edited page.
 
     `origin_domain` is the domain that gave the story most edits while it was breaking, which one
-    stray early edit cannot change. Bots are ignored, and a redelivered edit counts once.
+    stray early edit cannot change. Bots are ignored, and a story counts a redelivered edit once.
     """
     workspace = Workspace(edits.sparkSession, "stories")
     by_people = edits.where(~F.col("bot").eqNullSafe(True) & has_text("title"))
-    topical = attributed_edits(by_people).distinct().withColumns(
+    topical = attributed_edits(by_people).withColumns(
         {"topic": F.lower(F.trim(clean_title("title"))), "slot": slot_of("event_time", _SLOT)}
     )
-    in_flares = topical.join(_flare_slots(topical, rules), ["topic", "slot"])
-    in_flares = workspace.save(in_flares.drop("topic", "slot"))
+    in_flares = topical.join(workspace.save(_flare_slots(topical, rules)), ["topic", "slot"])
+    in_flares = workspace.save(in_flares.drop("topic", "slot").distinct())
     flares = in_flares.groupBy("flare").agg(
         F.min("event_time").alias("start"),
         F.count_distinct("server_name").alias("domains"),
         F.count_distinct("user_name").alias("editors"),
     )
-    flares = workspace.save(flares.where(F.col("domains") >= rules.min_domains).drop("domains"))
+    is_broad = (F.col("domains") >= rules.min_domains) & (F.col("editors") >= rules.min_editors)
+    flares = workspace.save(flares.where(is_broad).drop("domains"))
 
     linked = graphs.components(_links(in_flares, flares, rules))
     story_of_flare = flares.join(linked, F.col("flare") == F.col("node"), "left").select(

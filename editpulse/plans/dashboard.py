@@ -11,18 +11,41 @@ from editpulse.sources.capture import read_table
 from editpulse.sources.workspace import output_folder
 
 
+def editor_totals(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+    """The last hour's bot and human edits in one row, which holds zeros if nothing happened."""
+    return reports.editor_totals(read_table(spark, data_dir, "domain_history"), as_of)
+
+
+def top_domains(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+    """The last hour's five busiest domains, with their bot and human edits side by side."""
+    return reports.top_domains(read_table(spark, data_dir, "domain_history"), as_of)
+
+
+def edit_trend(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+    """One row for each stored minute of the last day, in time order."""
+    trend = reports.edit_trend(read_table(spark, data_dir, "domain_history"), as_of)
+    return trend.orderBy("window_start")
+
+
+def page_totals(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
+    """Every page that was hot in the last hour, with its edits, before any ranking."""
+    return _page_totals(spark, data_dir, as_of).fillna(0, [reports.PAGE_TOTAL])
+
+
+def _page_totals(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return reports.page_totals(read_table(spark, data_dir, "page_history"), as_of)
+
+
 def editor_share(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
     """How the last hour's edits divide between bots and humans."""
-    minutes = read_table(spark, data_dir, "domain_history")
-    return reports.editor_share(reports.editor_totals(minutes, as_of))
+    return reports.editor_share(editor_totals(spark, data_dir, as_of))
 
 
 def top_domains_by_editor(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
     """The last hour's five busiest domains, as a bar for bots and a bar for humans."""
-    busiest = reports.top_domains(read_table(spark, data_dir, "domain_history"), as_of)
-    return reports.by_editor(busiest)
+    return reports.by_editor(top_domains(spark, data_dir, as_of))
 
 
 def edit_trend_by_editor(
@@ -35,15 +58,14 @@ def edit_trend_by_editor(
 
 def page_podium(spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF) -> DataFrame:
     """The last hour's three hottest pages anywhere, with readable titles."""
-    return reports.podium(reports.page_totals(read_table(spark, data_dir, "page_history"), as_of))
+    return reports.podium(_page_totals(spark, data_dir, as_of))
 
 
 def top_pages_per_domain(
     spark: SparkSession, data_dir: str, as_of: datetime = HISTORY_AS_OF
 ) -> DataFrame:
     """The last hour's ten hottest pages of every domain."""
-    totals = reports.page_totals(read_table(spark, data_dir, "page_history"), as_of)
-    return reports.top_pages_per_domain(totals).drop("place")
+    return reports.top_pages_per_domain(_page_totals(spark, data_dir, as_of)).drop("place")
 
 
 def active_domains(
@@ -60,8 +82,7 @@ def domain_leaderboard(
     as_of: datetime = HISTORY_AS_OF,
 ) -> DataFrame:
     """The picked domain's ten hottest pages of the last hour, smallest first."""
-    totals = reports.page_totals(read_table(spark, data_dir, "page_history"), as_of)
-    return reports.domain_leaderboard(totals, domain)
+    return reports.domain_leaderboard(_page_totals(spark, data_dir, as_of), domain)
 
 
 def refresh_dashboard(

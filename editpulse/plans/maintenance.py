@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.functions.times import HOUR, shifted
 from editpulse.operators import maintenance
 from editpulse.operators.minutes import stack_summaries
 from editpulse.plans.defaults import HISTORY_AS_OF
@@ -45,11 +46,12 @@ def expire_old_hours(
     before = workspace.save(row_counts("rows_before"))
     for table in tables:
         maintenance.expire(table, as_of, workspace.remove, keep)
+    is_expired = shifted("window_hour", HOUR) <= as_of - keep
     return (
         before.unionByName(row_counts("rows_after"), allowMissingColumns=True)
         .groupBy("summary", "window_hour")
         .agg(
-            F.max("rows_after").isNull().alias("expired"),
+            is_expired.eqNullSafe(True).alias("expired"),
             F.max("rows_before").alias("rows_before"),
             F.zeroifnull(F.max("rows_after")).alias("rows_after"),
         )

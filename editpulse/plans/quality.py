@@ -37,6 +37,16 @@ def watermark_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.watermark_loss(read_table(spark, data_dir, "article_edits"))
 
 
+def minute_closing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fresh the tables can be: the wait between a minute's end and its closing."""
+    return quality.closing_lag(read_table(spark, data_dir, "article_edits"))
+
+
+def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much redelivered edits inflate the counts, to decide if removing them is worth it."""
+    return quality.redelivery_impact(read_table(spark, data_dir, "article_edits"))
+
+
 def hot_threshold_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far page reports fall short of the truth because single edits are not stored."""
     return quality.threshold_undercount(read_table(spark, data_dir, "article_edits"))

@@ -3,8 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from editpulse.functions.times import DAY
+from editpulse.functions.times import DAY, floor_to
 from editpulse.operators import domain_trends, page_trends
 from editpulse.plans.defaults import HISTORY_AS_OF
 from editpulse.sources.capture import read_table
@@ -12,9 +13,21 @@ from editpulse.sources.tables import Layout, TimeTable
 from editpulse.sources.workspace import output_folder
 
 
-def domain_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store hourly and daily totals in a table partitioned by day, to outlive the minutes."""
-    periods = domain_trends.rollup(read_table(spark, data_dir, "domain_history"))
+def domain_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: datetime | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store hourly and daily totals in a table partitioned by day, to outlive the minutes.
+
+    The days that are rolled up replace their stored totals. Pass `first_day` to keep those of a
+    day whose minutes have begun to expire.
+    """
+    minutes = read_table(spark, data_dir, "domain_history")
+    if first_day:
+        minutes = minutes.where(F.col("window_start") >= floor_to(F.lit(first_day), DAY))
+    periods = domain_trends.rollup(minutes)
     layout = Layout(
         periods.schema,
         cluster_by=("grain", "server_name"),

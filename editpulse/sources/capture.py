@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse import schemas
+from editpulse.sources import storage
 
 TABLE_SCHEMAS = {
     "feed_lines": schemas.FEED_LINE,
@@ -14,16 +15,31 @@ TABLE_SCHEMAS = {
     "page_history": schemas.PAGE_MINUTE,
 }
 
+# Parsing the JSON in these tables costs far more than moving it. A file of a size in this range
+# would be read by only a task or two, so its rows are dealt out to all cores by their id.
+_JSON_TABLES = ("feed_lines", "topic_messages")
+_BYTES_WORTH_SPREADING = range(512 << 10, 16 << 20)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread(rows, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a captured table as a stream. All the rows it holds come in the first batch."""
     # A file stream rejects the path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    rows = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return _spread(rows, data_dir, name)
+
+
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    size = name in _JSON_TABLES and storage.file_size(spark, f"{data_dir}/{name}.parquet")
+    if size and size in _BYTES_WORTH_SPREADING:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 SEGMENT_COLUMN = "segment"
 _PREFIX = f"{SEGMENT_COLUMN}="
+_VERSION = "version"
 
 
 class Segments:
@@ -41,12 +42,16 @@ class Segments:
         """Folder of the newest segment, if any has been published."""
         return max(self.paths(), default=None)
 
+    def superseded(self) -> list[str]:
+        """Folders of the versions before the newest. Batches of a log are never among them."""
+        return [path for path in self.paths()[:-1] if path.endswith(f"_{_VERSION}")]
+
     def holds(self, label: str) -> bool:
         """Tell whether a segment was published under `label`, as by an earlier try of a batch."""
         return any(name.partition("_")[2] == label for name in self.names())
 
     @contextmanager
-    def publish(self, label: str = "") -> Iterator[str]:
+    def publish(self, label: str = _VERSION) -> Iterator[str]:
         """Give a hidden path to write to, and publish it if the block succeeds and wrote to it."""
         draft = f"{self.root}/_draft-{uuid4().hex}"
         with configured(self.spark, PARQUET_SETTINGS):

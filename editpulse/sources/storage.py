@@ -12,12 +12,24 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_mounted_disk(spark: SparkSession, path: str) -> bool:
+    """Tell whether `path` is an ordinary folder of the operating system."""
+    system, _ = resolve(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at `path`."""
     system, location = resolve(spark, path)
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length in bytes of the file at `path`, or None if there is no single file."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they are there already."""
     system, location = resolve(spark, path)

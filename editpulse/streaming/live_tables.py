@@ -90,13 +90,10 @@ class PageLeaderboard:
             .groupBy(BY_MINUTE.window(), *page)
             .agg(F.count("*").alias("edit_count"), F.max("event_time").alias("last_edit_at"))
         )
-        return run.start(with_window_bounds(counts), self.advance, mode="update")
+        return run.start(with_window_bounds(counts), lambda rows, _: self.advance(rows), "update")
 
-    def advance(self, counts: DataFrame, batch: Batch) -> None:
+    def advance(self, counts: DataFrame) -> None:
         """Take in the counts that one batch changed, and replace the board."""
-        if batch.may_be_retry and self.boards.holds(batch.key):
-            counts.count()
-            return
         with cached(counts):
             (newest,) = counts.agg(F.max(F.unix_micros("last_edit_at"))).first()
             if newest is None:
@@ -105,7 +102,7 @@ class PageLeaderboard:
             as_of = F.timestamp_micros(F.lit(newest))
             hot = counts.where(F.col("edit_count") >= HOT_THRESHOLD)
             self.running_counts.append(reports.trailing(hot, as_of, HOUR))
-        with self.boards.publish(batch.key) as folder:
+        with self.boards.publish() as folder:
             self._board_at(as_of).write.parquet(folder)
             storage.write_note(counts.sparkSession, f"{folder}/{_AS_OF}", str(newest))
 

@@ -26,6 +26,14 @@ _STREAM_DEFAULTS = {
     **PARQUET_SETTINGS,
 }
 
+# A mounted disk renames atomically anyway, and the usual manager starts processes for each rename.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -91,12 +99,14 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=as_duration(self.interval))
-        with configured(spark, _stream_settings(spark)):
+        with configured(spark, _stream_settings(spark, self.checkpoint)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-def _stream_settings(spark: SparkSession) -> Mapping[str, str]:
-    settings = {key: spark.conf.get(key, None) or value for key, value in _STREAM_DEFAULTS.items()}
+def _stream_settings(spark: SparkSession, checkpoint: str) -> Mapping[str, str]:
+    on_disk = _MOUNTED_DISK_DEFAULTS if storage.is_mounted_disk(spark, checkpoint) else {}
+    defaults = {**_STREAM_DEFAULTS, **on_disk}
+    settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
     if is_local(spark):
         # Nothing coalesces state partitions, and those beyond the cores only add files per batch.
         key = "spark.sql.shuffle.partitions"

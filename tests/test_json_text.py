@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from editpulse.functions.json_text import field_kinds, json_object, json_tokens
+from editpulse.functions.json_text import json_fields, json_object, json_tokens, name_and_kind
 from editpulse.schemas import BYTES, FLAG, LONG, TEXT, record
 from tests.captures import frame
 from tests.comparing import ordered_rows
@@ -59,7 +59,8 @@ def parse(spark, texts):
 def kinds(spark, texts):
     rows = frame(spark, [(text,) for text in texts], record(text=BYTES))
     tokens = rows.select(json_tokens(F.col("text").cast("string")).alias("tokens"))
-    found = ordered_rows(tokens.select(field_kinds(F.col("tokens"))))
+    described = F.transform(json_fields(F.col("tokens")), lambda x: F.struct(*name_and_kind(x)))
+    found = ordered_rows(tokens.select(described))
     return [fields and sorted(tuple(field.values()) for field in fields) for (fields,) in found]
 
 
