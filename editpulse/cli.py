@@ -52,7 +52,7 @@ def _read_edits(spark: SparkSession, path: str) -> DataFrame:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the article edits from text files of feed lines to a topic."""
     run = StreamRun(args.checkpoint, args.every)
-    lines = stream_feed_files(spark, args.feed)
+    lines = stream_feed_files(spark, args.feed, args.batch_size)
     run_ingest(lines, open_topic(spark, args.topic), run, args.site_family)
 
 
@@ -132,8 +132,9 @@ _ARGUMENTS = {
     "--dashboard": {"required": True, "help": "folder of the saved reports"},
     "--edits": {"required": True, "help": "Parquet file or folder of decoded edits"},
     "--data": {"required": True, "help": "folder of a capture"},
-    "--every": {"type": _seconds, "help": "seconds between batches; without it, end when caught up"},
+    "--every": {"type": _seconds, "help": "seconds between batches; if absent, run just once"},
     "--delay": {"type": _seconds, "default": BY_MINUTE.delay, "help": "watermark delay in seconds"},
+    "--batch-size": {"type": int, "help": "most bytes of feed files in one batch"},
     "--starting": {"choices": ("latest", "earliest"), "default": "latest"},
     "--site-family": {"default": SITE_FAMILY, "help": "text that a kept domain contains"},
     "--as-of": {"type": _instant, "help": "ISO time, UTC unless it says otherwise; default: now"},
@@ -146,7 +147,7 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
-    ingest: ("--feed", "--topic", "--checkpoint", "--every", "--site-family"),
+    ingest: ("--feed", "--topic", "--checkpoint", "--every", "--batch-size", "--site-family"),
     process: ("--topic", "--tables", "--checkpoint", "--every", "--starting", "--delay"),
     refresh: ("--tables", "--dashboard", "--as-of"),
     show: ("report", "--dashboard", "--rows"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from editpulse.operators import reports
 from editpulse.operators.reports import EDITOR_TOTALS, PAGE_TOTAL
-from editpulse.schemas import INSTANT, LONG, PLACE, TEXT, record
+from editpulse.schemas import INSTANT, INT, LONG, TEXT, record
 from editpulse.sources.segments import Segments
 
 REPORT_COLUMNS = {
@@ -21,7 +21,7 @@ REPORT_COLUMNS = {
 
 _REPORT_ROW = record(
     report=TEXT,
-    place=PLACE,
+    place=INT,
     window_start=INSTANT,
     server_name=TEXT,
     page_title=TEXT,

@@ -111,8 +111,10 @@ def rank_history(minutes: DataFrame, size: int = TOP_DOMAINS) -> DataFrame:
     leaders = leaders.join(hour_before, follows & is_itself, "left").select(
         *leaders.columns, F.col("standing").alias("own_standing")
     )
+    # An inner join, unlike an outer one, can take the few leaders to where the hour's rows are.
+    not_behind = leaders.join(hour_before, follows & (F.col("standing") <= F.col("own_standing")))
     return (
-        leaders.join(hour_before, follows & (F.col("standing") <= F.col("own_standing")), "left")
+        leaders.unionByName(not_behind, allowMissingColumns=True)
         .groupBy(slot_start(F.col("hour"), HOUR).alias("window_hour"), "place", domain, "edits")
         .agg(F.nullifzero(F.count("standing")).cast("int").alias("previous_place"))
     )

@@ -30,7 +30,7 @@ def top_editors(edits: DataFrame, size: int = 10) -> DataFrame:
     order = greatest_first("edits", "user_name")
     leaders = top_per_group(users, ["server_name", "editor"], order, size)
     totals = known.groupBy("server_name", "editor").count().toDF("domain", "kind", "all_edits")
-    same_group = F.col("server_name").eqNullSafe(F.col("domain")) & (F.col("editor") == F.col("kind"))
+    same_group = F.equal_null("server_name", "domain") & (F.col("editor") == F.col("kind"))
     share = (F.col("edits") / F.col("all_edits")).alias("share")
     return leaders.join(totals, same_group).select(
         "server_name", "editor", "place", "user_name", "edits", "page_count", share
@@ -53,7 +53,8 @@ def sessions(
     def session_start(first: str, last: str) -> Column:
         by_time = Window.partitionBy("user_name").orderBy(first)
         continues = F.col(first) <= shifted(F.lag(last).over(by_time), pause)
-        return F.max(F.when(continues, None).otherwise(F.col(first))).over(by_time)
+        opened_at = F.when(continues, None).otherwise(F.col(first))
+        return F.max(opened_at).over(by_time).alias("session_start")
 
     def summarise(visits: DataFrame) -> DataFrame:
         return visits.groupBy("user_name", "session_start").agg(
@@ -63,13 +64,13 @@ def sessions(
         )
 
     def whole(rows: DataFrame) -> DataFrame:
-        return summarise(rows.withColumn("session_start", session_start("event_time", "event_time")))
+        return summarise(rows.select("*", session_start("event_time", "event_time")))
 
     def sliced(rows: DataFrame) -> DataFrame:
         key = ["user_name", "slice"]
         rows = rows.withColumn("slice", slot_of(time, min(pause, TIME_SLICE)))
         slices = rows.groupBy(*key).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        starts = slices.select(*key, session_start("first", "last").alias("session_start"))
+        starts = slices.select(*key, session_start("first", "last"))
         visits = rows.groupBy(*key, *PAGE).agg(F.max(time).alias("event_time"), *summed(*measures))
         return summarise(visits.join(starts, key))
 

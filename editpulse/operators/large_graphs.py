@@ -34,7 +34,8 @@ def components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     paths are (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
     nodes, edges = _numbered(edges, workspace)
-    links = workspace.save(_contract(edges.select(F.greatest(*_ENDS), F.least(*_ENDS)).toDF(*_ENDS)))
+    downwards = edges.select(F.greatest(*_ENDS), F.least(*_ENDS)).toDF(*_ENDS)
+    links = workspace.save(_contract(downwards))
     while not links.where("moved").isEmpty():
         previous, links = links, workspace.save(_contract(links))
         workspace.discard(previous)

@@ -152,8 +152,8 @@ def expire(
 ) -> None:
     """Call `remove` with the folder of each partition that ended `keep` or more before `as_of`.
 
-    Only folder names are read. The caller supplies `remove`, because this library deletes
-    nothing that it has not written in the same run.
+    Only folder names are read. Deleting is left to whoever owns the table: `Workspace.remove` for
+    a table made in this run, or the storage system's own client for a lasting one.
     """
     last_start = (as_of - keep - table.layout.period).astimezone(UTC).strftime("%Y-%m-%d %H:%M:%S")
     for start, folder in table.partition_folders().items():

@@ -19,9 +19,9 @@ class Windowing:
     length: timedelta = MINUTE
     delay: timedelta = MINUTE
 
-    def window(self, time: str = "event_time") -> Column:
-        """The tumbling window of `time`. Rows without a time fall into none."""
-        return F.window(time, as_duration(self.length))
+    def window(self) -> Column:
+        """The tumbling window of `event_time`. Rows without a time fall into none."""
+        return F.window("event_time", as_duration(self.length))
 
     def watermarked(self, edits: DataFrame, time: str = "event_time") -> DataFrame:
         """Let a stream close windows and release their state. A table passes unchanged."""
@@ -47,26 +47,23 @@ def page_minutes(
     edits: DataFrame, windowing: Windowing = BY_MINUTE, threshold: int = HOT_THRESHOLD
 ) -> DataFrame:
     """Count edits per window and page, and keep the pages that reach `threshold` in a window."""
-    return _hot_pages(windowing.watermarked(edits), windowing.window(), threshold)
+    page = ("server_name", F.col("title").alias("page_title"))
+    groups = windowing.watermarked(edits).groupBy(windowing.window(), *page)
+    counts = groups.agg(F.count("*").alias("edit_count"))
+    return with_window_bounds(counts.where(F.col("edit_count") >= threshold))
 
 
-def distinct_page_minutes(
-    edits: DataFrame, windowing: Windowing = BY_MINUTE, threshold: int = HOT_THRESHOLD
-) -> DataFrame:
-    """Like `page_minutes`, but an edit that was delivered several times counts once.
+def distinct_edits(edits: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFrame:
+    """Each timed edit once, however often it was delivered. A stream emits it with its window.
 
     Copies are folded by a windowed aggregate rather than `dropDuplicates`, which on a stream
     would send every copy of an edit through the shuffle to one task.
     """
-    identity = (windowing.window(), "server_name", "title", "edit_id", F.unix_micros("event_time"))
-    once_each = windowing.watermarked(edits).groupBy(*identity).count()
-    return _hot_pages(once_each, windowing.window("window"), threshold)
-
-
-def _hot_pages(edits: DataFrame, window: Column, threshold: int) -> DataFrame:
-    groups = edits.groupBy(window, "server_name", F.col("title").alias("page_title"))
-    counts = groups.agg(F.count("*").alias("edit_count"))
-    return with_window_bounds(counts.where(F.col("edit_count") >= threshold))
+    identity = ("server_name", "title", "edit_id")
+    # As a number, because a stream's grouping may hold only one event-time column: the window.
+    micros = F.unix_micros("event_time").alias("micros")
+    copies = windowing.watermarked(edits).groupBy(windowing.window(), *identity, micros).count()
+    return copies.select(*identity, F.timestamp_micros("micros").alias("event_time"))
 
 
 def stack_summaries(domain_rows: DataFrame, page_rows: DataFrame) -> DataFrame:

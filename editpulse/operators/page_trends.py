@@ -75,7 +75,9 @@ def rising_pages(
         .where(F.col("gain") > 0)
     )
     best = top_per_group(gains, ["server_name"], greatest_first("gain", "page_title"), size)
-    return best.select("server_name", "place", "page_title", "recent_edits", "earlier_edits", "gain")
+    return best.select(
+        "server_name", "place", "page_title", "recent_edits", "earlier_edits", "gain"
+    )
 
 
 def decayed_scores(minutes: DataFrame, as_of: datetime, half_life: timedelta = HOUR) -> DataFrame:

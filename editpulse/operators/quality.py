@@ -16,6 +16,7 @@ from editpulse.functions.times import (
     seconds_between,
     shifted,
     slot_of,
+    slot_start,
 )
 from editpulse.operators import ingest
 from editpulse.operators.minutes import HOT_THRESHOLD
@@ -115,6 +116,7 @@ def watermark_loss(
         .groupBy(batch, window_end)
         .agg(F.count("*").alias("edits"), F.max("event_time").alias("newest"))
     )
+    cells = Workspace(edits.sparkSession, "arrival-cells").save(cells)
     earlier_batches = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     batches = cells.groupBy("batch").agg(F.max("newest").alias("newest"))
     progress = batches.select("batch", F.max("newest").over(earlier_batches).alias("seen"))
@@ -157,6 +159,7 @@ def redelivery_impact(edits: DataFrame, threshold: int = HOT_THRESHOLD) -> DataF
     """Per hour and domain, the redelivered edits and the hot minutes that exist only by them."""
     page_minute = ("server_name", "title", floor_to("event_time", MINUTE).alias("minute"))
     delivered, distinct = F.col("delivered"), F.col("distinct")
+    is_hot = delivered >= threshold
     return (
         edits.where(F.col("event_time").isNotNull())
         .groupBy(*page_minute)
@@ -168,14 +171,14 @@ def redelivery_impact(edits: DataFrame, threshold: int = HOT_THRESHOLD) -> DataF
         .agg(
             F.sum(delivered).alias("deliveries"),
             F.sum(delivered - distinct).alias("redeliveries"),
-            F.count_if(delivered >= threshold).alias("hot_minutes"),
-            F.count_if((delivered >= threshold) & (distinct < threshold)).alias("false_hot_minutes"),
+            F.count_if(is_hot).alias("hot_minutes"),
+            F.count_if(is_hot & (distinct < threshold)).alias("false_hot_minutes"),
         )
     )
 
 
 def threshold_undercount(edits: DataFrame, threshold: int = HOT_THRESHOLD) -> DataFrame:
-    """The hours in which a page's reported edits fall short, as its quiet minutes are not stored."""
+    """The hours in which a page's reported edits fall short, as quiet minutes are not stored."""
     page = ("server_name", F.col("title").alias("page_title"))
     timed = edits.where(F.col("event_time").isNotNull())
     minutes = timed.groupBy(floor_to("event_time", MINUTE).alias("minute"), *page).count()

@@ -1,7 +1,6 @@
 """Working along a key's events in time order, without sending a busy key to one task."""
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +17,11 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def by_key_size(
-    events: DataFrame, keys: Sequence[str], whole: Step, sliced: Step, busy_rows: int = BUSY_KEY_ROWS
+    events: DataFrame,
+    keys: Sequence[str],
+    whole: Step,
+    sliced: Step,
+    busy_rows: int = BUSY_KEY_ROWS,
 ) -> DataFrame:
     """Apply `sliced` to the keys with more than `busy_rows` events, and `whole` to the others.
 

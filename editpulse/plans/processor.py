@@ -1,5 +1,6 @@
 """The processor at work on a captured topic or feed. Each query returns what was stored."""
 
+from contextlib import closing
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +66,9 @@ def restart_stream_processor(
     tables, run = _tables_and_run(spark, workspace.root)
     run_number = F.when(F.col("arrived_at") < restart_at, 1).otherwise(2)
     replay = Replay(read_table(spark, data_dir, "topic_messages"), run_number, workspace)
-    while replay.deliver_next():
-        processor.run_processor(replay.stream(), *tables, run)
+    with closing(replay):
+        while replay.deliver_next():
+            processor.run_processor(replay.stream(), *tables, run)
     return stack_summaries(tables.domain.read(), tables.page.read())
 
 

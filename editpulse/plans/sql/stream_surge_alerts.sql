@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT server_name, date_trunc('minute', window_start), coalesce(sum(total_edits), 0)::BIGINT AS n
+    SELECT server_name, date_trunc('minute', window_start) AS minute,
+        coalesce(sum(total_edits), 0)::BIGINT AS n
     FROM domain_history
     WHERE window_start IS NOT NULL
     GROUP BY ALL

@@ -14,7 +14,7 @@ from editpulse.sources.workspace import Workspace, output_folder
 from editpulse.streaming import signals
 from editpulse.streaming.guards import LateEditRouter, run_clock_guard
 from editpulse.streaming.live_tables import HourlyCounts, PageLeaderboard
-from editpulse.streaming.processor import start_appending
+from editpulse.streaming.processor import start_appending, start_distinct_page_counts
 from editpulse.streaming.replay import replay_by_arrival
 from editpulse.streaming.runtime import StreamRun, drain_to_log
 
@@ -69,8 +69,7 @@ def stream_dedup_hot_pages(
     """The page table from a stream in which a redelivered edit cannot make a page hot."""
     root = output_folder(spark, output_dir, "distinct-page-counts")
     table, run = SummaryTables.under(spark, root).page, StreamRun(f"{root}/checkpoint")
-    hot = minutes.distinct_page_minutes(stream_table(spark, data_dir, "article_edits"))
-    run.wait(start_appending(hot, table, run))
+    run.wait(start_distinct_page_counts(stream_table(spark, data_dir, "article_edits"), table, run))
     return table.read().drop("window_hour")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 LONG = LongType()
-PLACE = IntegerType()
+INT = IntegerType()
 FLAG = BooleanType()
 BYTES = BinaryType()
 INSTANT = TimestampType()

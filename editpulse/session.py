@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(
     app_name: str = "editpulse", settings: Mapping[str, str] | None = None
@@ -52,8 +54,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of a block. Lost blocks are recomputed from lineage."""
+    # Lets adaptive execution size the partitions of the cached rows, as it does for other plans.
+    with configured(rows.sparkSession, {_ADAPTIVE_CACHE: "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

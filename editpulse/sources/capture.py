@@ -47,9 +47,10 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return _as_feed_lines(spark.read.text(path))
 
 
-def stream_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Watch a folder for plain text files of feed lines."""
-    return _as_feed_lines(spark.readStream.text(path))
+def stream_feed_files(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """Watch a folder for plain text files of feed lines; `batch_bytes` spreads out a backlog."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return _as_feed_lines(spark.readStream.options(**limit).text(path))
 
 
 def _as_feed_lines(text: DataFrame) -> DataFrame:

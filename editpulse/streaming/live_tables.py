@@ -9,7 +9,7 @@ from editpulse.functions.times import HOUR, floor_to, shifted
 from editpulse.operators import reports
 from editpulse.operators.maintenance import upsert
 from editpulse.operators.minutes import BY_MINUTE, HOT_THRESHOLD, with_window_bounds
-from editpulse.schemas import INSTANT, LONG, PLACE, TEXT, record
+from editpulse.schemas import INSTANT, INT, LONG, TEXT, record
 from editpulse.session import cached
 from editpulse.sources import storage
 from editpulse.sources.segments import Segments
@@ -30,7 +30,7 @@ DOMAIN_HOURS = Layout(
     time_column="window_hour",
 )
 
-BOARD = record(server_name=TEXT, place=PLACE, page_title=TEXT, total_edits_hour=LONG)
+BOARD = record(server_name=TEXT, place=INT, page_title=TEXT, total_edits_hour=LONG)
 _AS_OF = "_as_of"
 
 
@@ -77,7 +77,9 @@ class PageLeaderboard:
     stored is the final one, and a retried append does no harm.
     """
 
-    def __init__(self, spark: SparkSession, root: str, size: int = reports.PAGES_PER_DOMAIN) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, size: int = reports.PAGES_PER_DOMAIN
+    ) -> None:
         self.running_counts = TimeTable(spark, f"{root}/running_counts", PAGE_MINUTES)
         self.boards = Segments(spark, f"{root}/board")
         self._size = size

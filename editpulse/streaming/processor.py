@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.operators.ingest import decode_edits
-from editpulse.operators.minutes import BY_MINUTE, Windowing, domain_minutes, page_minutes
+from editpulse.operators.minutes import (
+    BY_MINUTE,
+    Windowing,
+    distinct_edits,
+    domain_minutes,
+    page_minutes,
+)
 from editpulse.session import cached
 from editpulse.streaming.runtime import Batch, StreamRun
 
@@ -30,14 +36,15 @@ def append_once(table: MinuteTable, minutes: DataFrame, batch: Batch) -> None:
     try of the same batch. Subtracting those rows also completes a try that was cut off half-way.
     """
     with cached(minutes):
+        # Unlike `isEmpty`, counting runs every partition, and each must commit its state.
         if not minutes.count():
             return
         if not batch.may_be_retry:
             table.append(minutes)
             return
-        with cached(minutes.exceptAll(table.read_alongside(minutes).select(minutes.columns))) as new:
-            if new.count():
-                table.append(new)
+        missing = minutes.exceptAll(table.read_alongside(minutes).select(minutes.columns))
+        if not missing.isEmpty():
+            table.append(missing)
 
 
 def start_appending(minutes: DataFrame, table: MinuteTable, run: StreamRun) -> StreamingQuery:
@@ -61,6 +68,20 @@ def start_page_counts(
     return start_appending(page_minutes(edits, windowing), table, run.branch("page"))
 
 
+def start_distinct_page_counts(
+    edits: DataFrame, table: MinuteTable, run: StreamRun, windowing: Windowing = BY_MINUTE
+) -> StreamingQuery:
+    """Record hot minutes from decoded edits, counting a redelivered edit once.
+
+    All edits of a minute leave the state in the same batch, so counting them needs no more state.
+    """
+
+    def count_and_append(closed_edits: DataFrame, batch: Batch) -> None:
+        append_once(table, page_minutes(closed_edits, windowing), batch)
+
+    return run.start(distinct_edits(edits, windowing), count_and_append)
+
+
 def start_processor(
     messages: DataFrame,
     domain_table: MinuteTable,

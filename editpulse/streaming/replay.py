@@ -5,6 +5,7 @@ show how the live job behaves.
 """
 
 from collections.abc import Callable
+from contextlib import closing
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -28,8 +29,9 @@ class Replay:
     def __init__(self, archive: DataFrame, batch_number: Column, workspace: Workspace) -> None:
         self._spark = archive.sparkSession
         self._schema = archive.schema
-        self._waiting = workspace.path("waiting")
-        self._delivered = workspace.path("delivered")
+        self._workspace = workspace
+        self._waiting = workspace.path("replay/waiting")
+        self._delivered = workspace.path("replay/delivered")
         archive.withColumn(_BATCH, batch_number).write.parquet(self._waiting, partitionBy=_BATCH)
         storage.make_folder(self._spark, self._delivered)
 
@@ -46,6 +48,10 @@ class Replay:
             storage.rename(self._spark, f"{self._waiting}/{first}", f"{self._delivered}/{first}")
         return bool(waiting)
 
+    def close(self) -> None:
+        """Remove the copy of the archive that was made for the replay."""
+        self._workspace.remove(self._workspace.path("replay"))
+
 
 def replay_by_arrival(
     archive: DataFrame,
@@ -56,6 +62,6 @@ def replay_by_arrival(
     """Feed one running query a batch for each `batch_span` of `arrived_at`, oldest first."""
     replay = Replay(archive, slot_of("arrived_at", batch_span), workspace)
     run = StreamRun(workspace.path("checkpoint"), interval=timedelta(0))
-    with stopping([start(replay.stream(), run)]) as queries:
+    with closing(replay), stopping([start(replay.stream(), run)]) as queries:
         while replay.deliver_next():
             catch_up(queries)

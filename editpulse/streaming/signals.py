@@ -103,12 +103,10 @@ def new_page_edits(
     creations = changes_of(CREATION_TYPE, "created", F.col("change_id").alias("creation_id"))
     edits = changes_of(EDIT_TYPE, "edited", F.col("change_id").alias("edit_id"), "bot")
     slices = F.sequence(slot_of(created, _JOIN_SLICE), slot_of(deadline, _JOIN_SLICE))
-    pairs = (
-        creations.withColumn("slice", F.explode(slices))
-        .join(edits.withColumn("slice", slot_of(edited, _JOIN_SLICE)), ["server_name", "title", "slice"])
-        .where(edited.between(created, deadline))
+    pairs = creations.withColumn("slice", F.explode(slices)).join(
+        edits.withColumn("slice", slot_of(edited, _JOIN_SLICE)), ["server_name", "title", "slice"]
     )
-    return pairs.select(
+    return pairs.where(edited.between(created, deadline)).select(
         "server_name",
         "title",
         "creation_id",

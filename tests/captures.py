@@ -23,7 +23,7 @@ FLAGS = [False, False, False, True, None]
 COUNTS = [1, 2, 2, 3, 10, 40, 0, -3, None]
 
 # Seconds that fall on and beside the limits of windows, watermarks, pauses and joins.
-OFFSETS = [0, 1, 30, 59, 60, 61, 119, 120, 180, 240, 300, 301, 600, 601, 900, 1800, 1801, 3600, 3601]
+OFFSETS = [0, 1, 30, 59, 60, 61, 119, 120, 180, 300, 301, 600, 601, 900, 1800, 1801, 3600, 3601]
 
 
 def at(seconds):

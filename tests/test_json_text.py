@@ -112,7 +112,8 @@ VALUES = SCALARS | st.lists(SCALARS, max_size=2) | st.dictionaries(NAMES, SCALAR
 def damaged_objects(draw):
     text = json.dumps(draw(st.dictionaries(NAMES, VALUES)), ensure_ascii=draw(st.booleans()))
     cut = draw(st.integers(0, len(text)))
-    return text[:cut] + draw(st.text('{}[]",:\\ 1x', max_size=2)) + text[cut + draw(st.integers(0, 2)) :]
+    resume = cut + draw(st.integers(0, 2))
+    return text[:cut] + draw(st.text('{}[]",:\\ 1x', max_size=2)) + text[resume:]
 
 
 @given(texts=st.lists(damaged_objects(), min_size=60, max_size=60))
@@ -125,7 +126,8 @@ def damaged_objects(draw):
 )
 def test_parsing_agrees_with_the_standard_library(spark, texts):
     encoded = [text.encode() for text in texts]
-    for text, fields, found in zip(texts, parse(spark, encoded), kinds(spark, encoded), strict=True):
+    results = zip(texts, parse(spark, encoded), kinds(spark, encoded), strict=True)
+    for text, fields, found in results:
         try:
             expected = json.loads(text)
         except ValueError:
@@ -136,4 +138,5 @@ def test_parsing_agrees_with_the_standard_library(spark, texts):
         number, flag = expected.get("number"), expected.get("flag")
         is_long = type(number) is int and -(2**63) <= number < 2**63
         assert fields[1:] == (number if is_long else None, flag if type(flag) is bool else None)
-        assert sorted(kind for _, kind in found) == sorted(KINDS[type(x)] for x in expected.values())
+        expected_kinds = [KINDS[type(value)] for value in expected.values()]
+        assert sorted(kind for _, kind in found) == sorted(expected_kinds)

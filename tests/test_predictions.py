@@ -65,7 +65,7 @@ def stays_hot_errors(spark, folder):
 def forecast_errors(spark, folder):
     """The absolute error of the forecast, and that of repeating the day before."""
     forecast = rows_of(predictions.forecast_domain_edits(spark, folder))
-    actual = {(domain, hour): edits for domain, hour, edits in rows_of(run_sql(folder, HOURLY_EDITS))}
+    actual = {row[:2]: row[2] for row in rows_of(run_sql(folder, HOURLY_EDITS))}
     domains = sorted({domain for domain, hour in actual if hour < HISTORY_TRAINING_END})
     hours = [HISTORY_TRAINING_END + timedelta(hours=hour) for hour in range(24)]
     assert [row[:3] for row in forecast] == [
@@ -84,7 +84,9 @@ def rhythm_costs(spark, folder):
         hours.setdefault(domain, np.zeros(24))[hour] = edits
     grouped = rows_of(predictions.cluster_domain_rhythms(spark, folder))
     assert [row[:3] for row in grouped] == [
-        (domain, edits.sum(), edits.argmax()) for domain, edits in hours.items() if edits.sum() >= 100
+        (domain, edits.sum(), edits.argmax())
+        for domain, edits in hours.items()
+        if edits.sum() >= 100
     ]
     assert {row[3] for row in grouped} <= {0, 1, 2, 3}
     profiles = np.array([hours[domain] / edits for domain, edits, *_ in grouped])

@@ -117,7 +117,7 @@ def test_a_refresh_looks_back_from_the_present_by_default(spark, tmp_path):
 
 def test_a_minute_exactly_on_the_limit_is_no_spike(spark):
     # Thirty minutes of 6 and thirty of 0 have a mean and a deviation of 3, so the limit is 15.
-    rows = [domain_minute(-60 * back, domain, 6) for back in range(31, 61) for domain in (AVO, BRELO)]
-    rows += [domain_minute(-61 * 60, BRELO, 9), domain_minute(0, AVO, 15), domain_minute(0, BRELO, 16)]
+    rows = [domain_minute(-60 * back, name, 6) for back in range(31, 62) for name in (AVO, BRELO)]
+    rows += [domain_minute(0, AVO, 15), domain_minute(0, BRELO, 16)]
     found = spikes(frame(spark, rows, schemas.DOMAIN_MINUTE))
     assert rows_of(found) == [(at(0), BRELO, 16, 3.0, 3.0)]

@@ -130,8 +130,9 @@ def test_rolled_up_days_outlive_their_minutes(spark, tmp_path):
     minutes = [domain_minute(0), domain_minute(7200), domain_minute(DAY)]
     whole = write_capture(tmp_path / "whole", domain_history=minutes)
     partly_expired = write_capture(tmp_path / "later", domain_history=minutes[1:])
-    before = rows_of(domain_rollup(spark, whole, output_dir=str(tmp_path / "rollup")))
-    assert_same_rows(domain_rollup(spark, partly_expired, at(DAY), str(tmp_path / "rollup")), before)
+    table = str(tmp_path / "rollup")
+    before = rows_of(domain_rollup(spark, whole, output_dir=table))
+    assert_same_rows(domain_rollup(spark, partly_expired, at(DAY), table), before)
 
 
 def test_a_workspace_removes_nothing_outside_itself(spark, tmp_path):

@@ -31,7 +31,7 @@ def background():
         for n in range(2000)
     ]
     steady = [edit(60 * n, "Main_page", DOMAINS[n % 4], user=str(n % 50)) for n in range(1440)]
-    odd = [edit(None), edit(NOON, None), edit(NOON, ""), edit(NOON, domain=None), edit(0, user=None)]
+    odd = [edit(None), edit(NOON, None), edit(NOON, ""), edit(0, domain=None), edit(0, user=None)]
     return scattered + steady + odd + [edit(-20_000, arrived=0)]
 
 
@@ -53,7 +53,8 @@ def test_simultaneous_stories_are_told_apart_by_their_editors(spark):
 
 
 def test_a_topic_that_flares_twice_gives_two_stories(spark):
-    edits = story(["Storm"], NOON - 20_000, DOMAINS[0]) + story(["Storm"], NOON + 20_000, DOMAINS[3])
+    edits = story(["Storm"], NOON - 20_000, DOMAINS[0])
+    edits += story(["Storm"], NOON + 20_000, DOMAINS[3])
     assert [key[1:3] for key in summary(spark, background() + edits)] == [
         (at(NOON - 20_000), DOMAINS[0]),
         (at(NOON + 20_000), DOMAINS[3]),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from editpulse import schemas
-from editpulse.operators.minutes import distinct_page_minutes, domain_minutes
+from editpulse.operators.minutes import domain_minutes
 from editpulse.sources.segments import empty_table
 from editpulse.sources.tables import SummaryTables
 from editpulse.sources.topics import FolderTopic
@@ -93,6 +93,17 @@ def test_an_empty_batch_writes_nothing(feed, tables, run, tmp_path):
     assert not (tmp_path / "tables").exists()
 
 
+def test_a_copy_in_a_later_batch_counts_once_and_is_then_forgotten(feed, tables, run):
+    first = [edit(0, "Echo", edit_id=1), edit(0, "Real", edit_id=2)]
+    second = [edit(0, "Echo", edit_id=1, arrived=9), edit(0, "Real", edit_id=3), edit(500)]
+    for rows, remembered in [(first, 2), (second, 1)]:
+        feed.add(*rows)
+        query = processor.start_distinct_page_counts(feed.stream, tables.page, run)
+        run.wait(query)
+        assert state_rows(query) == remembered
+    assert rows_of(tables.page.read()) == [(at(0), at(60), AVO, "Real", 2, at(0))]
+
+
 class FailingOnce:
     """A table whose first append stores only one domain's rows and then fails."""
 
@@ -252,14 +263,6 @@ def emitted(spark, run, tmp_path):
     return advance
 
 
-def test_a_copy_in_a_later_batch_counts_once_and_is_then_forgotten(feed, emitted):
-    hot = distinct_page_minutes(feed.stream)
-    feed.add(edit(0, "Echo", edit_id=1), edit(0, "Real", edit_id=2))
-    assert emitted(hot) == ([], 2)
-    feed.add(edit(0, "Echo", edit_id=1, arrived=9), edit(0, "Real", edit_id=3), edit(500))
-    assert emitted(hot) == ([(at(0), at(60), AVO, "Real", 2)], 1)
-
-
 def test_a_burst_spans_batches_and_pauses_of_exactly_five_minutes(feed, emitted):
     bursts = signals.page_bursts(feed.stream)
     feed.add(edit(0), edit(0), edit(300))
