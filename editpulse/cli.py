@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from urllib.parse import parse_qsl, urlsplit
@@ -14,7 +15,7 @@ from editpulse.functions.times import DAY
 from editpulse.operators import maintenance
 from editpulse.operators.dashboard import REPORT_COLUMNS, Dashboard
 from editpulse.operators.minutes import BY_MINUTE, Windowing
-from editpulse.plans.catalog import all_queries
+from editpulse.plans.catalog import Query, all_queries
 from editpulse.session import build_session
 from editpulse.sources.capture import stream_feed_files
 from editpulse.sources.segments import Segments
@@ -105,7 +106,8 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a capture, and print or save its result."""
-    result = all_queries()[args.name](spark, args.data)
+    plan = all_queries()[args.name]
+    result = plan(spark, args.data, **dict(_keyword(plan, setting) for setting in args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -121,6 +123,17 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def _keyword(plan: Query, setting: str) -> tuple[str, object]:
+    """Read `name=value` as a keyword argument of `plan`, by the type that it declares."""
+    name, _, text = setting.partition("=")
+    _, _, *keywords = inspect.signature(plan).parameters.values()
+    declared = {keyword.name: keyword.annotation for keyword in keywords}
+    if name not in declared:
+        raise SystemExit(f"{plan.__name__} has no setting {name}; it has {list(declared)}")
+    readers = {datetime: _instant, datetime | None: _instant, timedelta: _seconds}
+    return name, readers.get(declared[name], str)(text)
+
+
 _ARGUMENTS = {
     "--feed": {"required": True, "help": "folder into which text files of feed lines are put"},
     "--topic": {"required": True, "help": "a folder, or kafka://servers/name?option=value"},
@@ -141,6 +154,12 @@ _ARGUMENTS = {
     "--keep-days": {"type": float, "default": maintenance.RETENTION / DAY},
     "--rows": {"type": int, "default": 20, "help": "how many rows to print"},
     "--output": {"help": "new folder to write the whole result to, as Parquet"},
+    "--set": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a keyword argument of the query; times in ISO form, lengths of time in seconds",
+    },
     "folder": {"help": "folder of one table, or of the saved reports"},
     "report": {"choices": REPORT_COLUMNS},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
@@ -156,7 +175,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     compact: ("--tables",),
     expired: ("--tables", "--as-of", "--keep-days"),
     superseded: ("folder",),
-    query: ("name", "--data", "--output", "--rows"),
+    query: ("name", "--data", "--set", "--output", "--rows"),
 }
 
 
@@ -186,4 +205,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that `argv` names."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("editpulse").setLevel(logging.INFO)
     args.command(build_session(f"editpulse {args.command.__name__}"), args)

@@ -38,7 +38,7 @@ class _SealedText:
         return F.get(items, 1)[_SEAL] == self._hash
 
 
-def json_object(text: Column, schema: StructType | MapType) -> Column:
+def json_object(text: Column, schema: StructType) -> Column:
     """Parse `text` if it is exactly one well-formed UTF-8 JSON object; otherwise give null.
 
     A field of the wrong type becomes null and leaves the others intact.

@@ -188,41 +188,45 @@ def rhythm_clusters(
     The search starts from grouping by the part of the day that holds a domain's peak. Every
     iteration can only tighten the groups, so the result is repeatable and never worse than that.
     """
-    humans, hour = F.col("human_edits"), hour_of_day("window_start")
-    per_hour = [sum_or_zero(F.when(F.col("hour") == at, humans)) for at in range(HOURS_PER_DAY)]
-    profiles = (
-        minutes.dropna(subset=["server_name", "window_start"])
-        .where(humans > 0)
-        .withColumn("hour", hour)
-        .groupBy("server_name")
-        .agg(*summed("human_edits"), F.array(*per_hour).alias("hours"))
-        .where(humans >= min_edits)
-        .select(
-            "server_name",
-            "human_edits",
-            (F.array_position("hours", F.array_max("hours")) - 1).cast("int").alias("peak_hour"),
-            F.transform("hours", lambda edits: edits / humans).alias("profile"),
-        )
-    )
-    profiles = Workspace(minutes.sparkSession, "rhythms").save(profiles)
-
-    mean_profile = F.array(*(F.avg(F.col("profile")[at]) for at in range(HOURS_PER_DAY)))
-    cluster, centres = F.floor(F.col("peak_hour") * clusters / HOURS_PER_DAY), []
+    profiles = Workspace(minutes.sparkSession, "rhythms").save(_daily_profiles(minutes, min_edits))
+    cluster, centres = F.floor(F.col("peak_hour") * clusters / HOURS_PER_DAY), np.empty((0, 1))
     for _ in range(max_iterations):
-        groups = profiles.groupBy(cluster.alias("cluster")).agg(mean_profile).collect()
-        moved = [centre for _, centre in sorted(groups)]
+        shares = profiles.withColumn("cluster", cluster).select("cluster", F.posexplode("profile"))
+        means = sorted(shares.groupBy("cluster", "pos").avg("col").collect())
+        moved = np.reshape([mean for *_, mean in means], (-1, HOURS_PER_DAY))
         if len(moved) == len(centres) and np.allclose(moved, centres, atol=_SETTLED_SHARE):
             break
         cluster, centres = _nearest(F.col("profile"), moved), moved
     return profiles.withColumn("cluster_no", cluster.cast("int")).drop("profile")
 
 
-def _nearest(point: Column, centres: list[list[float]]) -> Column:
+def _daily_profiles(minutes: DataFrame, min_edits: int) -> DataFrame:
+    """Each domain's human edits, its peak hour, and the share of each hour of the day."""
+    humans = F.col("human_edits")
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", humans)))
+    all_hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
+    profile = F.transform(all_hours, lambda at: F.zeroifnull(F.col("by_hour")[at]) / humans)
+    peak_hour = F.array_position("profile", F.array_max("profile")) - 1
+    return (
+        minutes.dropna(subset=["server_name", "window_start"])
+        .where(humans > 0)
+        .groupBy("server_name", hour_of_day("window_start").alias("hour"))
+        .agg(*summed("human_edits"))
+        .groupBy("server_name")
+        .agg(by_hour.alias("by_hour"), *summed("human_edits"))
+        .where(humans >= min_edits)
+        .withColumn("profile", profile)
+        .withColumn("peak_hour", peak_hour.cast("int"))
+        .drop("by_hour")
+    )
+
+
+def _nearest(point: Column, centres: np.ndarray) -> Column:
     """The position of the centre with the least squared distance to `point`."""
 
     def distance(centre: Column) -> Column:
         gaps = F.zip_with(point, centre, lambda a, b: a - b)
         return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    distances = F.transform(F.lit(centres), distance)
+    distances = F.transform(F.array(*map(F.lit, centres)), distance)
     return F.array_position(distances, F.array_min(distances)) - 1

@@ -17,7 +17,7 @@ TABLE_SCHEMAS = {
 
 # Parsing the JSON in these tables costs far more than moving it. A file of a size in this range
 # would be read by only a task or two, so its rows are dealt out to all cores by their id.
-_JSON_TABLES = ("feed_lines", "topic_messages")
+_JSON_TABLE_IDS = {"feed_lines": "line_id", "topic_messages": "message_id"}
 _BYTES_WORTH_SPREADING = range(512 << 10, 16 << 20)
 
 
@@ -35,10 +35,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    spark = rows.sparkSession
-    size = name in _JSON_TABLES and storage.file_size(spark, f"{data_dir}/{name}.parquet")
-    if size and size in _BYTES_WORTH_SPREADING:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    spark, path = rows.sparkSession, f"{data_dir}/{name}.parquet"
+    if name in _JSON_TABLE_IDS and (storage.file_size(spark, path) or 0) in _BYTES_WORTH_SPREADING:
+        return rows.repartition(spark.sparkContext.defaultParallelism, _JSON_TABLE_IDS[name])
     return rows
 
 

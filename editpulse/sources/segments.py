@@ -1,5 +1,6 @@
 """Write, then publish: output folders that readers see whole or not at all."""
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -10,12 +11,15 @@ from pyspark.sql.types import StructType
 from editpulse.session import configured
 from editpulse.sources import storage
 
+log = logging.getLogger(__name__)
+
 # Spark's default type for times, INT96, carries no statistics by which readers could skip rows.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 SEGMENT_COLUMN = "segment"
 _PREFIX = f"{SEGMENT_COLUMN}="
 _VERSION = "version"
+_DIGITS = 10
 
 
 class Segments:
@@ -29,18 +33,20 @@ class Segments:
         self.spark = spark
         self.root = root
 
-    def names(self) -> list[str]:
-        """Names of the published segments. They sort in order of publication."""
-        folders = storage.child_names(self.spark, self.root, _PREFIX)
-        return [folder.removeprefix(_PREFIX) for folder in folders]
-
-    def paths(self) -> list[str]:
-        """Folders of the published segments, oldest first."""
-        return [f"{self.root}/{_PREFIX}{name}" for name in self.names()]
+    def latest_name(self) -> str:
+        """Name of the newest segment, or an empty one. Names sort in order of publication."""
+        folder = storage.last_match(self.spark, self._path("*")) or ""
+        return folder.removeprefix(_PREFIX)
 
     def latest(self) -> str | None:
         """Folder of the newest segment, if any has been published."""
-        return max(self.paths(), default=None)
+        name = self.latest_name()
+        return self._path(name) if name else None
+
+    def paths(self) -> list[str]:
+        """Folders of all published segments, oldest first."""
+        folders = storage.child_names(self.spark, self.root, _PREFIX)
+        return [f"{self.root}/{folder}" for folder in folders]
 
     def superseded(self) -> list[str]:
         """Folders of the versions before the newest. Batches of a log are never among them."""
@@ -48,7 +54,7 @@ class Segments:
 
     def holds(self, label: str) -> bool:
         """Tell whether a segment was published under `label`, as by an earlier try of a batch."""
-        return any(name.partition("_")[2] == label for name in self.names())
+        return storage.last_match(self.spark, self._path(f"{'?' * _DIGITS}_{label}")) is not None
 
     @contextmanager
     def publish(self, label: str = _VERSION) -> Iterator[str]:
@@ -57,8 +63,10 @@ class Segments:
         with configured(self.spark, PARQUET_SETTINGS):
             yield draft
         if storage.exists(self.spark, draft):
-            number = max((int(name.partition("_")[0]) for name in self.names()), default=0) + 1
-            storage.rename(self.spark, draft, f"{self.root}/{_PREFIX}{number:010d}_{label}")
+            number = int(self.latest_name()[:_DIGITS] or 0) + 1
+            published = self._path(f"{number:0{_DIGITS}d}_{label}")
+            storage.rename(self.spark, draft, published)
+            log.info("published %s", published)
 
     def latest_note(self, name: str) -> str | None:
         """The text of a small file that was published along with the newest segment."""
@@ -71,7 +79,10 @@ class Segments:
 
     def read_all(self, schema: StructType) -> DataFrame:
         """The rows of all published segments."""
-        return self._read(self.root if self.names() else None, schema)
+        return self._read(self.root if self.latest_name() else None, schema)
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{_PREFIX}{name}"
 
     def _read(self, path: str | None, schema: StructType) -> DataFrame:
         if path is None:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -46,6 +46,13 @@ def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The greatest name that matches a glob, found without fetching the others from the JVM."""
+    system, location = resolve(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its public name. An existing target is never replaced."""
     system, location = resolve(spark, source)

@@ -64,7 +64,7 @@ class FolderTopic:
         The position is a filter on folder names, so skipped files are never opened.
         """
         root = self.segments.root
-        positions = {"earliest": "", "latest": max(self.segments.names(), default="")}
+        positions = {"earliest": "", "latest": self.segments.latest_name()}
         after = storage.remember(self.spark, f"{checkpoint}/topic_position", positions[starting])
         storage.make_folder(self.spark, root)
         schema = schemas.record(schemas.MESSAGE, **{SEGMENT_COLUMN: schemas.TEXT})

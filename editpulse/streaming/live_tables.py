@@ -53,16 +53,16 @@ class HourlyCounts:
         timed = edits.where(F.col("event_time").isNotNull())
         groups = timed.groupBy(floor_to("event_time", HOUR).alias("window_hour"), "server_name")
         counts = groups.agg(*edit_counts(), F.max("arrived_at").alias("last_arrived_at"))
-        upsert(
-            self.table,
-            counts,
-            lambda rows: rows.groupBy("window_hour", "server_name").agg(
+
+        def combine(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("window_hour", "server_name").agg(
                 *summed(*COUNT_COLUMNS),
                 F.max("last_arrived_at").alias("last_arrived_at"),
                 F.lit(batch.key).alias("last_batch"),
-            ),
-            is_applied=F.col("last_batch") == batch.key if batch.may_be_retry else None,
-        )
+            )
+
+        is_applied = (F.col("last_batch") == batch.key) if batch.may_be_retry else None
+        upsert(self.table, counts, combine, is_applied)
 
     def read(self) -> DataFrame:
         """The counts of all batches so far."""

@@ -1,5 +1,6 @@
 """The processor: two minute counts over one topic, each appended to its own summary table."""
 
+import logging
 from contextlib import ExitStack
 from functools import partial
 from typing import Protocol
@@ -18,6 +19,8 @@ from editpulse.operators.minutes import (
 from editpulse.session import cached
 from editpulse.streaming.runtime import Batch, StreamRun
 
+log = logging.getLogger(__name__)
+
 
 class MinuteTable(Protocol):
     """A destination for closed minutes: a `TimeTable` or a `WarehouseTable`."""
@@ -37,8 +40,10 @@ def append_once(table: MinuteTable, minutes: DataFrame, batch: Batch) -> None:
     """
     with cached(minutes):
         # Unlike `isEmpty`, counting runs every partition, and each must commit its state.
-        if not minutes.count():
+        size = minutes.count()
+        if not size:
             return
+        log.info("batch %s closed %d rows", batch.key, size)
         if not batch.may_be_retry:
             table.append(minutes)
             return

@@ -14,6 +14,8 @@ from editpulse.session import configured, is_local
 from editpulse.sources import storage
 from editpulse.sources.segments import PARQUET_SETTINGS
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Used unless the session says otherwise. Spark fixes the first of them in a new checkpoint.
 _STREAM_DEFAULTS = {
     # State per page can outgrow the heap; RocksDB keeps it on disk and uploads only the changes.
@@ -40,7 +42,7 @@ class Batch:
     """What a sink needs to know to apply a micro-batch exactly once.
 
     `key` is the same for every try of the batch and differs between checkpoints, whose batch
-    numbers all start at 0. `may_be_retry` is true only for the first batch after a restart.
+    numbers all start at 0. `may_be_retry` is true only for the first batch after a start.
     """
 
     key: str
@@ -107,11 +109,21 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> Mapping[str, str]:
     on_disk = _MOUNTED_DISK_DEFAULTS if storage.is_mounted_disk(spark, checkpoint) else {}
     defaults = {**_STREAM_DEFAULTS, **on_disk}
     settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+    return {**settings, _SHUFFLE_PARTITIONS: str(_state_partitions(spark))}
+
+
+def _state_partitions(spark: SparkSession) -> int:
+    """One partition per core, unless a cluster's session says otherwise or its size varies.
+
+    Nothing coalesces state partitions, so those beyond the cores only add files to every batch.
+    """
+    usual, cores = int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
     if is_local(spark):
-        # Nothing coalesces state partitions, and those beyond the cores only add files per batch.
-        key = "spark.sql.shuffle.partitions"
-        settings[key] = str(min(int(spark.conf.get(key)), spark.sparkContext.defaultParallelism))
-    return settings
+        return min(usual, cores)
+    is_chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
+    # A cluster whose executors have not registered yet reports two cores.
+    return usual if is_chosen or is_elastic or cores <= 2 else cores
 
 
 @contextmanager

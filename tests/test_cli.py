@@ -57,6 +57,12 @@ def test_a_query_is_printed_or_saved(spark, run, tmp_path, sample_dir):
     assert spark.read.parquet(str(tmp_path / "share")).count() == 2
 
 
+def test_a_query_takes_its_keyword_arguments_as_settings(run, sample_dir):
+    assert "Humans" not in run(f"query editor_share --data {sample_dir} --set as_of=2030-01-01")
+    with pytest.raises(SystemExit, match="no setting domain"):
+        run(f"query editor_share --data {sample_dir} --set domain={AVO}")
+
+
 def test_a_kafka_address_names_servers_topic_and_options(spark):
     topic = cli.open_topic(spark, "kafka://a.example:9092,b.example:9092/edits?minPartitions=64")
     servers = "a.example:9092,b.example:9092"

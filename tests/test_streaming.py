@@ -8,7 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from editpulse import schemas
+from editpulse.operators.maintenance import merge_backlog
 from editpulse.operators.minutes import domain_minutes
+from editpulse.plans import streams
+from editpulse.sources.capture import read_table
 from editpulse.sources.segments import empty_table
 from editpulse.sources.tables import SummaryTables
 from editpulse.sources.topics import FolderTopic
@@ -18,7 +21,7 @@ from editpulse.streaming.guards import LateEditRouter, run_clock_guard
 from editpulse.streaming.live_tables import HourlyCounts, PageLeaderboard
 from editpulse.streaming.runtime import Batch, StreamRun, catch_up, stopping
 from tests.captures import AVO, BRELO, as_arrow, at, domain_minute, edit, frame, message
-from tests.comparing import files_below, rows_of
+from tests.comparing import assert_same_rows, files_below, rows_of
 
 
 class Feed:
@@ -193,6 +196,16 @@ def test_the_router_keeps_its_watermark_over_restarts(spark, feed, run, tmp_path
     assert rows_of(router.on_time()) == [edit(10), edit(65), edit(130), edit(None)]
 
 
+def test_merging_the_quarantine_restores_what_the_stream_dropped(spark, tables, awkward_dir):
+    tables.domain.replace(streams.stream_late_drop(spark, awkward_dir))
+    merged = merge_backlog(tables.domain, streams.stream_late_quarantine(spark, awkward_dir))
+    assert {row[-1] for row in rows_of(merged)} >= {"kept", "updated"}
+
+    everything = domain_minutes(read_table(spark, awkward_dir, "article_edits"))
+    closed = everything.where(everything.window_start <= rows_of(merged)[-1][0])
+    assert_same_rows(tables.domain.read().drop("window_hour"), closed)
+
+
 def test_the_router_ignores_a_retried_batch(spark, tmp_path):
     router = LateEditRouter(spark, str(tmp_path))
     for _ in range(2):
