@@ -13,6 +13,7 @@ from editpulse.functions.edits import BOTS, HUMANS, has_text, is_article_change,
 from editpulse.functions.times import HOUR, MINUTE, seconds_between, shifted, slot_of
 from editpulse.operators.ranking import greatest_first, top_per_group
 from editpulse.operators.sequences import BUSY_KEY_ROWS, TIME_SLICE, by_key_size, with_previous
+from editpulse.session import shuffle_partitions
 from editpulse.sources.workspace import Workspace
 
 PAGE = ("server_name", "title")
@@ -206,9 +207,8 @@ def _linked_domains(members: DataFrame) -> DataFrame:
     one_side = members.select("user_name", own_block, F.col("server_name").alias("domain_a"))
     other_side = members.select("user_name", each_block, F.col("server_name").alias("domain_b"))
     # The join's input is small beside its output, so adaptive execution must not merge its tasks.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        one_side.repartition(tasks, "user_name", "block")
+        one_side.repartition(shuffle_partitions(members.sparkSession), "user_name", "block")
         .join(other_side, ["user_name", "block"])
         .where(F.col("domain_a") < F.col("domain_b"))
         .groupBy("domain_a", "domain_b")

@@ -1,18 +1,22 @@
 """The graph operators as repeated joins, for graphs of any size.
 
 Nodes are numbered first, so iterations shuffle integers instead of titles. Every iteration is
-written to shared storage, and adaptive execution splits the joins at a graph's hubs.
+written to shared storage, which keeps plans short and makes the loss of an executor cheap.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from editpulse.session import cached, shuffle_partitions
 from editpulse.sources.workspace import Workspace
 
 _ENDS = ("source", "target")
+_HUB_EDGES = 100_000
 _LEVELS_PER_REWRITE = 8
 
 
@@ -27,11 +31,35 @@ def _numbered(edges: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFr
     return nodes, workspace.save(edges.drop("graph"))
 
 
+@contextmanager
+def _outgoing(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that joins rows with an `id` to the edges that leave those nodes.
+
+    The edges are partitioned and sorted once, so each join shuffles only the nodes. A hub's edges
+    are dealt into lanes across all partitions, and its row is copied to every lane.
+    """
+    partitions = shuffle_partitions(edges.sparkSession)
+    hubs = edges.groupBy("source").count().where(F.col("count") > _HUB_EDGES).collect()
+    lanes = F.when(F.col("source").isin([hub.source for hub in hubs]), partitions).otherwise(1)
+    key = ["source", "lane"]
+    in_lanes = edges.withColumn("lane", F.pmod(F.hash("target"), lanes))
+
+    with cached(in_lanes.repartition(partitions, *key).sortWithinPartitions(*key)) as arranged:
+
+        def leaving(nodes: DataFrame) -> DataFrame:
+            sources = nodes.withColumnRenamed("id", "source")
+            each_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+            return arranged.join(sources.withColumn("lane", each_lane), key)
+
+        yield leaving
+
+
 def components(edges: DataFrame, workspace: Workspace) -> DataFrame:
     """Alternate large-star and small-star steps until every component is a star.
 
     The number of iterations grows with the logarithm of a component's size, however long its
-    paths are (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    paths are (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). Adaptive
+    execution splits the joins at the centre of a very large star.
     """
     nodes, edges = _numbered(edges, workspace)
     downwards = edges.select(F.greatest(*_ENDS), F.least(*_ENDS)).toDF(*_ENDS)
@@ -72,32 +100,30 @@ def distances(edges: DataFrame, workspace: Workspace) -> DataFrame:
     nodes, edges = _numbered(edges, workspace)
     frontier = workspace.save(edges.where("is_origin").select(F.col("source").alias("id")))
     reached = frontier.withColumn("hops", F.lit(0))
-    for hops in count(1):
-        onwards = edges.join(frontier, F.col("source") == F.col("id"), "left_semi")
-        arrivals = onwards.select(F.col("target").alias("id")).distinct()
-        frontier = workspace.save(arrivals.join(reached, "id", "left_anti"))
-        if frontier.isEmpty():
-            break
-        reached = reached.union(frontier.withColumn("hops", F.lit(hops)))
-        if hops % _LEVELS_PER_REWRITE == 0:
-            reached = workspace.save(reached)
+    with _outgoing(edges.select(*_ENDS)) as leaving:
+        for hops in count(1):
+            arrivals = leaving(frontier).select(F.col("target").alias("id")).distinct()
+            frontier = workspace.save(arrivals.join(reached, "id", "left_anti"))
+            if frontier.isEmpty():
+                break
+            reached = reached.union(frontier.withColumn("hops", F.lit(hops)))
+            if hops % _LEVELS_PER_REWRITE == 0:
+                reached = workspace.save(reached)
     return reached.join(nodes, "id").join(origins, "graph").drop("id")
 
 
 def flows(edges: DataFrame, workspace: Workspace, steps: int) -> DataFrame:
     """Put one unit on every node and record what each holds after every step along the edges."""
     nodes, edges = _numbered(edges, workspace)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (F.col("weight") / F.col("outgoing")).alias("share")
-    edges = workspace.save(edges.join(outgoing, "source").select(*_ENDS, share))
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = (F.col("weight") / F.col("total")).alias("share")
+    passed_on = F.sum(F.col("amount") * F.col("share")).alias("amount")
 
     history = [nodes.select("id", F.lit(0).alias("step"), F.lit(1.0).alias("amount"))]
-    for step in range(1, steps + 1):
-        passed = edges.join(history[-1].withColumnRenamed("id", "source"), "source")
-        received = passed.groupBy(F.col("target").alias("id")).agg(
-            F.lit(step).alias("step"), F.sum(F.col("amount") * F.col("share")).alias("amount")
-        )
-        history.append(workspace.save(received))
+    with _outgoing(workspace.save(edges.join(totals, "source").select(*_ENDS, share))) as leaving:
+        for step in range(1, steps + 1):
+            arrivals = leaving(history[-1]).groupBy(F.col("target").alias("id"))
+            history.append(workspace.save(arrivals.agg(F.lit(step).alias("step"), passed_on)))
 
     amounts = (F.sum(F.when(F.col("step") == at, F.col("amount"))) for at in range(steps + 1))
     held = F.array(*map(F.zeroifnull, amounts)).alias("held")

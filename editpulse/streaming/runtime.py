@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from editpulse.functions.times import as_duration
-from editpulse.session import configured, is_local
+from editpulse.session import SHUFFLE_PARTITIONS, configured, is_local, shuffle_partitions
 from editpulse.sources import storage
 from editpulse.sources.segments import PARQUET_SETTINGS
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # Used unless the session says otherwise. Spark fixes the first of them in a new checkpoint.
 _STREAM_DEFAULTS = {
     # State per page can outgrow the heap; RocksDB keeps it on disk and uploads only the changes.
@@ -109,7 +107,7 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> Mapping[str, str]:
     on_disk = _MOUNTED_DISK_DEFAULTS if storage.is_mounted_disk(spark, checkpoint) else {}
     defaults = {**_STREAM_DEFAULTS, **on_disk}
     settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
-    return {**settings, _SHUFFLE_PARTITIONS: str(_state_partitions(spark))}
+    return {**settings, SHUFFLE_PARTITIONS: str(_state_partitions(spark))}
 
 
 def _state_partitions(spark: SparkSession) -> int:
@@ -117,10 +115,10 @@ def _state_partitions(spark: SparkSession) -> int:
 
     Nothing coalesces state partitions, so those beyond the cores only add files to every batch.
     """
-    usual, cores = int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism
+    usual, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
     if is_local(spark):
         return min(usual, cores)
-    is_chosen = spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None
+    is_chosen = spark.conf.get(SHUFFLE_PARTITIONS, None) is not None
     is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false") == "true"
     # A cluster whose executors have not registered yet reports two cores.
     return usual if is_chosen or is_elastic or cores <= 2 else cores

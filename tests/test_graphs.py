@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import pytest
 
-from editpulse.operators import graphs
+from editpulse.operators import graphs, large_graphs
 from editpulse.plans import attention
 from editpulse.schemas import LONG, TEXT, record
 from tests.captures import frame
@@ -102,6 +102,13 @@ def test_page_rank_shares_stranded_scores_across_graphs(spark, task_limit):
     assert_same_rows(found, plain_page_rank(edges))
 
 
+def test_a_hub_is_split_into_lanes_without_changing_results(spark, monkeypatch):
+    monkeypatch.setattr(large_graphs, "_HUB_EDGES", 10)
+    edges = [("star", "hub", str(leaf), leaf + 1) for leaf in range(50)] + [("star", "7", "hub", 1)]
+    found = graphs.page_rank(frame(spark, edges, EDGE), task_limit=3)
+    assert_same_rows(found, plain_page_rank(edges))
+
+
 def human_edits(folder):
     statement = """
         SELECT server_name, user_name, event_time, edit_id, title FROM article_edits
