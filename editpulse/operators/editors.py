@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from editpulse.functions.edits import BOTS, HUMANS, has_text, is_article_change, sum_or_zero, summed
 from editpulse.functions.times import HOUR, MINUTE, seconds_between, shifted, slot_of
 from editpulse.operators.ranking import greatest_first, top_per_group
-from editpulse.operators.sequences import BUSY_KEY_ROWS, TIME_SLICE, by_key_size, with_previous
+from editpulse.operators.sequences import (
+    BUSY_KEY_ROWS,
+    TIME_SLICE,
+    by_key_size,
+    per_key,
+    with_previous,
+)
 from editpulse.session import shuffle_partitions
 from editpulse.sources.workspace import Workspace
 
@@ -126,7 +132,7 @@ def bot_follow_up(edits: DataFrame, within: timedelta = 10 * MINUTE) -> DataFram
         .groupBy(*PAGE, "slice", "event_time")
         .agg(F.count_if(~F.col("bot")).alias("humans"), F.bool_or("bot").alias("has_bot"))
     )
-    backwards = Window.partitionBy(*PAGE, "slice").orderBy(F.desc("event_time"))
+    backwards = per_key("slice", *PAGE).orderBy(F.desc("event_time"))
     later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     next_bot_at = F.min(F.when(F.col("has_bot"), F.col("event_time"))).over(later)
     in_time = F.when(F.col("wait") <= within.total_seconds(), F.col("wait"))
@@ -168,10 +174,10 @@ def domain_overlap(edits: DataFrame) -> DataFrame:
     humans = edits.where(~F.col("bot") & has_text("user_name") & F.col("server_name").isNotNull())
     members = humans.select("server_name", "user_name").distinct()
     reach = members.groupBy("user_name").agg(F.count("*").alias("reach"))
-    members = Workspace(edits.sparkSession, "members").save(members.join(reach, "user_name"))
-    domains = members.groupBy("server_name").agg(
-        F.count("*").alias("editors"), F.max(F.struct("reach", "user_name")).alias("widest")
-    )
+    workspace = Workspace(edits.sparkSession, "overlap")
+    members = workspace.save(members.join(reach, "user_name"))
+    size, widest = F.count("*").alias("editors"), F.max(F.struct("reach", "user_name"))
+    domains = workspace.save(members.groupBy("server_name").agg(size, widest.alias("widest")))
     set_aside = domains.select("server_name", "widest.user_name")
     travellers = members.where(F.col("reach") > 1)
     links = travellers.join(set_aside, ["server_name", "user_name"], "left_anti")

@@ -10,7 +10,7 @@ from datetime import datetime
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.edits import edit_counts, has_text, sum_or_zero, summed
@@ -25,6 +25,7 @@ from editpulse.functions.times import (
     slot_start,
 )
 from editpulse.operators import page_trends
+from editpulse.operators.sequences import per_key
 from editpulse.sources.workspace import Workspace
 
 HOURS_PER_DAY = DAY // HOUR
@@ -113,7 +114,7 @@ def stays_hot(minutes: DataFrame, training_end: datetime) -> DataFrame:
     because its outcome lies beyond.
     """
     page = page_trends.PAGE
-    by_time = Window.partitionBy(*page).orderBy("minute")
+    by_time = per_key(*page).orderBy("minute")
     minute, heat = F.col("minute"), F.greatest("edits", F.lit(0)).cast("double")
     history = {
         f"hot_in_{length}": F.count("*").over(by_time.rangeBetween(-length, -1))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.edits import clean_title, has_text, sum_or_zero
@@ -10,6 +10,7 @@ from editpulse.functions.times import HOUR, MINUTE, floor_to, seconds_between, s
 from editpulse.operators.minutes import HOT_THRESHOLD
 from editpulse.operators.ranking import greatest_first, top_per_group
 from editpulse.operators.reports import PAGE_TOTAL, PAGES_PER_DOMAIN, PODIUM_PLACES, trailing
+from editpulse.operators.sequences import per_key
 
 PAGE = ("server_name", "page_title")
 
@@ -38,7 +39,7 @@ def podium_history(
         (-edits).alias("edits"),
         F.lit(-1).alias("minutes"),
     )
-    by_time = Window.partitionBy(*PAGE).orderBy("since")
+    by_time = per_key(*PAGE).orderBy("since")
     stretches = (
         edits_per_minute(minutes)
         .select(*PAGE, F.inline(F.array(enters, leaves)))
@@ -97,7 +98,7 @@ def decayed_scores(minutes: DataFrame, as_of: datetime, half_life: timedelta = H
 def streaks(minutes: DataFrame, min_minutes: int = 3, threshold: int = HOT_THRESHOLD) -> DataFrame:
     """The unbroken runs of at least `min_minutes` hot minutes of a page."""
     # Along a run the minute and its position rise in step, so their difference names the run.
-    position = F.row_number().over(Window.partitionBy(*PAGE).orderBy("minute"))
+    position = F.row_number().over(per_key(*PAGE).orderBy("minute"))
     return (
         edits_per_minute(minutes)
         .where(F.col("edits") >= threshold)

@@ -16,6 +16,14 @@ _MAX_BUSY_KEYS = 100_000
 Step = Callable[[DataFrame], DataFrame]
 
 
+def per_key(*keys: str) -> WindowSpec:
+    """A window over each combination of `keys`, which are given from coarse to fine.
+
+    Spark sorts fastest when the first bytes of the first key differ, so the finest goes first.
+    """
+    return Window.partitionBy(*reversed(keys))
+
+
 def by_key_size(
     events: DataFrame,
     keys: Sequence[str],
@@ -44,27 +52,30 @@ def with_previous(
     depth: int = 1,
     busy_rows: int = BUSY_KEY_ROWS,
 ) -> DataFrame:
-    """The distinct events, each with structs `previous_1` to `previous_<depth>` of earlier ones.
+    """The distinct values of `keys` and `order`, with structs `previous_1` to `previous_<depth>`.
 
     This is `lag` of the `carry` columns over `keys` in `order`, which must start with a time that
     is never null. A busy key is cut into slices of time that are worked on separately. Only the
     first and last `depth` events of each slice then meet in one task, to bridge the cuts.
     """
-    time, in_key = order[0], Window.partitionBy(*keys).orderBy(*order)
+    time, in_key = order[0], per_key(*keys).orderBy(*order)
 
     def lags(window: WindowSpec) -> dict[str, Column]:
         steps = range(1, depth + 1)
         return {f"previous_{n}": F.lag(F.struct(*carry), n).over(window) for n in steps}
 
     def whole(rows: DataFrame) -> DataFrame:
-        return rows.repartition(*keys).distinct().withColumns(lags(in_key))
+        # Copies are neighbours in the sort that `lag` needs anyway.
+        is_copy = F.row_number().over(in_key) > F.rank().over(in_key)
+        distinct = rows.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
+        return distinct.withColumns(lags(in_key))
 
     def sliced(rows: DataFrame) -> DataFrame:
-        in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+        in_slice = per_key(*keys, "slice").orderBy(*order)
         opens, closes = (step(time, depth).over(in_slice).isNull() for step in (F.lag, F.lead))
         slices = rows.distinct().withColumn("slice", slot_of(time, TIME_SLICE))
         slices = slices.withColumns({**lags(in_slice), "opens": opens, "closes": closes})
         bridged = slices.where("opens OR closes").withColumns(lags(in_key)).where("opens")
         return slices.where("NOT opens").unionByName(bridged).drop("slice", "opens", "closes")
 
-    return by_key_size(events, keys, whole, sliced, busy_rows)
+    return by_key_size(events.select(*keys, *order), keys, whole, sliced, busy_rows)

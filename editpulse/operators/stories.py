@@ -54,10 +54,10 @@ def news_stories(edits: DataFrame, rules: StoryRules = DEFAULT_RULES) -> DataFra
     """
     workspace = Workspace(edits.sparkSession, "stories")
     by_people = edits.where(~F.col("bot").eqNullSafe(True) & has_text("title"))
-    topical = attributed_edits(by_people).withColumns(
-        {"topic": F.lower(F.trim(clean_title("title"))), "slot": slot_of("event_time", _SLOT)}
-    )
-    in_flares = topical.join(workspace.save(_flare_slots(topical, rules)), ["topic", "slot"])
+    topic = F.xxhash64(F.lower(F.trim(clean_title("title")))).alias("topic")
+    slot = slot_of("event_time", _SLOT).alias("slot")
+    topical = attributed_edits(by_people).select("*", topic, slot)
+    in_flares = topical.join(_flare_slots(topical, rules, workspace), ["topic", "slot"])
     in_flares = workspace.save(in_flares.drop("topic", "slot").distinct())
     flares = in_flares.groupBy("flare").agg(
         F.min("event_time").alias("start"),
@@ -84,11 +84,12 @@ def news_stories(edits: DataFrame, rules: StoryRules = DEFAULT_RULES) -> DataFra
     return _describe(workspace.save(pages))
 
 
-def _flare_slots(topical: DataFrame, rules: StoryRules) -> DataFrame:
+def _flare_slots(topical: DataFrame, rules: StoryRules, workspace: Workspace) -> DataFrame:
     """Name the `flare` that each slot of a topic belongs to, leaving out the quiet slots.
 
     A topic's growth is measured against that of all traffic. Otherwise every popular page would
-    seem to flare when the capture begins or an outage ends.
+    seem to flare when the capture begins or an outage ends. The traffic and the result are saved,
+    which shows Spark how small they are before it plans the joins with them.
     """
 
     def ahead(by_time: WindowSpec) -> Column:
@@ -106,10 +107,10 @@ def _flare_slots(topical: DataFrame, rules: StoryRules) -> DataFrame:
 
     slot, glow = F.col("slot"), rules.afterglow // _SLOT
     rose_before = F.max("rise").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
+    return workspace.save(
         topical.groupBy("topic", "slot")
         .count()
-        .join(traffic, "slot")
+        .join(workspace.save(traffic), "slot")
         .withColumn("rise", F.when(rises, slot))
         .withColumn("glowing", F.coalesce(slot - rose_before <= glow, F.lit(False)))
         .where(F.col("glowing") | F.col("rise").isNotNull())

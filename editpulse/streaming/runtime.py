@@ -14,7 +14,7 @@ from editpulse.session import SHUFFLE_PARTITIONS, configured, is_local, shuffle_
 from editpulse.sources import storage
 from editpulse.sources.segments import PARQUET_SETTINGS
 
-# Used unless the session says otherwise. Spark fixes the first of them in a new checkpoint.
+# Used unless the session says otherwise. An existing checkpoint keeps its own state provider.
 _STREAM_DEFAULTS = {
     # State per page can outgrow the heap; RocksDB keeps it on disk and uploads only the changes.
     "spark.sql.streaming.stateStore.providerClass": (
