@@ -1,40 +1,50 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from editpulse.session import build_session
+from editpulse.session import build_session, concurrently
 from tests.captures import write_awkward_capture, write_capture
 
-# Thousands of tiny jobs never repay the JVM's optimising compiler.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny jobs spend their time compiling code and allocating memory pages.
+FOR_TINY_JOBS = {
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "1m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "editpulse-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
-        },
-    )
+    settings = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", **FOR_TINY_JOBS}
+    session = build_session("editpulse-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def side_by_side(spark):
+    """Call `check(session, folder)` for several captures at once, each in its own session."""
+
+    def run(check, folders):
+        return concurrently(spark, *(partial(check, spark.newSession(), x) for x in folders))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "sf0.01", "sf0.1"])
-def sized_dir(request):
+@pytest.fixture(scope="session")
+def sized_dirs():
     """The sample capture in each of its sizes."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return [str(Path(os.environ["TEST_DATA_DIR"]) / x) for x in ("sf0.001", "sf0.01", "sf0.1")]
 
 
 @pytest.fixture(scope="session")

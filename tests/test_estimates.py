@@ -83,14 +83,8 @@ CHECKS = [check_distinct_editors, check_page_reach, check_heavy_pages, check_del
 
 
 @pytest.mark.parametrize("check", CHECKS)
-def test_bounds_hold_at_every_size(spark, sized_dir, check):
-    check(spark, sized_dir)
-
-
-@pytest.mark.parametrize("check", CHECKS)
-def test_bounds_hold_on_awkward_and_empty_tables(spark, awkward_dir, empty_dir, check):
-    check(spark, awkward_dir)
-    check(spark, empty_dir)
+def test_bounds_hold_on_every_capture(side_by_side, sized_dirs, awkward_dir, empty_dir, check):
+    side_by_side(check, [*sized_dirs, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("order", ["heavy first", "heavy last", "shuffled"])

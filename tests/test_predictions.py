@@ -98,31 +98,30 @@ def rhythm_costs(spark, folder):
     return cost([row[3] for row in grouped]), cost([row[2] // 6 for row in grouped])
 
 
-def test_bots_score_above_humans(spark, sized_dir):
-    assert bot_ranking_quality(spark, sized_dir) >= 0.9
+def test_bots_score_above_humans(side_by_side, sized_dirs):
+    assert min(side_by_side(bot_ranking_quality, sized_dirs)) >= 0.9
 
 
-def test_heat_prediction_beats_the_base_rate(spark, sized_dir):
-    error, baseline = stays_hot_errors(spark, sized_dir)
-    assert error <= 0.95 * baseline
+def test_heat_prediction_beats_the_base_rate(side_by_side, sized_dirs):
+    for error, baseline in side_by_side(stays_hot_errors, sized_dirs):
+        assert error <= 0.95 * baseline
 
 
-def test_forecast_beats_the_previous_day(spark, sized_dir):
-    error, baseline = forecast_errors(spark, sized_dir)
-    assert error < baseline
+def test_forecast_beats_the_previous_day(side_by_side, sized_dirs):
+    for error, baseline in side_by_side(forecast_errors, sized_dirs):
+        assert error < baseline
 
 
-def test_learnt_rhythms_are_at_least_as_tight_as_groups_by_peak(spark, sized_dir):
-    cost, baseline = rhythm_costs(spark, sized_dir)
-    assert cost <= baseline + 1e-12
+def test_learnt_rhythms_are_at_least_as_tight_as_groups_by_peak(side_by_side, sized_dirs):
+    for cost, baseline in side_by_side(rhythm_costs, sized_dirs):
+        assert cost <= baseline + 1e-12
 
 
 @pytest.mark.parametrize(
     "measure", [bot_ranking_quality, stays_hot_errors, forecast_errors, rhythm_costs]
 )
-def test_awkward_and_empty_tables_give_the_right_rows(spark, awkward_dir, empty_dir, measure):
-    measure(spark, awkward_dir)
-    measure(spark, empty_dir)
+def test_awkward_and_empty_tables_give_valid_rows(side_by_side, awkward_dir, empty_dir, measure):
+    side_by_side(measure, [awkward_dir, empty_dir])
 
 
 def test_later_flags_do_not_move_bot_scores(spark, sample_dir):

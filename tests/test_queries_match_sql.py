@@ -1,33 +1,22 @@
 """Every query with a SQL equivalent returns exactly what the SQL does, on three captures."""
 
-from functools import partial
-
 import pytest
 
 from editpulse.plans.catalog import all_queries
 from editpulse.plans.sql import equivalent_sql
-from editpulse.session import concurrently
 from tests.comparing import assert_same_table, run_sql
 
 STATEMENTS = equivalent_sql()
 
 
-@pytest.fixture(scope="module")
-def sessions(spark, sample_dir, awkward_dir, empty_dir):
-    """A session for each capture, so that they can run side by side. One is far from UTC."""
-    by_capture = {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
-    by_capture[awkward_dir].conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    return by_capture
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, sessions, empty_dir, name):
-    query = all_queries()[name]
-
-    def compare(folder, session):
+def test_query_matches_its_sql(side_by_side, sample_dir, awkward_dir, empty_dir, name):
+    def compare(session, folder):
+        if folder == awkward_dir:
+            session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
         expected = run_sql(folder, STATEMENTS[name])
         assert expected.num_rows or folder == empty_dir, f"nothing to compare in {folder}"
-        assert_same_table(query(session, folder).toArrow(), expected)
+        assert_same_table(all_queries()[name](session, folder).toArrow(), expected)
         assert not session.streams.active
 
-    concurrently(spark, *(partial(compare, *pair) for pair in sessions.items()))
+    side_by_side(compare, [sample_dir, awkward_dir, empty_dir])
