@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The text that the domain of every encyclopedia contains.
 SITE_FAMILY = "lorepedia.example"
 
 # The feed's codes for an edit, a page creation and the namespace of articles.

@@ -16,7 +16,11 @@ from editpulse.session import cached, shuffle_partitions
 from editpulse.sources.workspace import Workspace
 
 _ENDS = ("source", "target")
+
+# A node with more outgoing edges than this is a hub.
 _HUB_EDGES = 100_000
+
+# A search merges the levels that it has reached this often, to keep its plans short.
 _LEVELS_PER_REWRITE = 8
 
 

@@ -15,6 +15,7 @@ from editpulse.schemas import DOMAIN_MINUTE, LONG, PAGE_MINUTE, TEXT, record
 from editpulse.session import cached, concurrently
 from editpulse.sources.tables import DOMAIN_MINUTES, PAGE_MINUTES, SummaryTables, TimeTable
 
+# How long the summary tables keep their minutes.
 RETENTION = 3 * DAY
 
 # The summary tables with extra columns for bookkeeping, which ordinary readers do not see.

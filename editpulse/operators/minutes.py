@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from editpulse.functions.edits import edit_counts
 from editpulse.functions.times import MINUTE, as_duration
 
+# The edits that make a page hot within one minute.
 HOT_THRESHOLD = 2
 
 

@@ -13,6 +13,7 @@ from editpulse.functions.edits import BOTS, HUMANS, clean_title
 from editpulse.functions.times import DAY, HOUR, floor_to, shifted
 from editpulse.operators.ranking import greatest_first, numbered, top, top_per_group
 
+# The lengths of the dashboard's three rankings.
 TOP_DOMAINS = 5
 PODIUM_PLACES = 3
 PAGES_PER_DOMAIN = 10

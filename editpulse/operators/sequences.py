@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from editpulse.functions.times import MINUTE, slot_of
 
+# A key with more rows than this is worked on in slices of this length.
 BUSY_KEY_ROWS = 100_000
 TIME_SLICE = 10 * MINUTE
 

@@ -22,5 +22,9 @@ def attention_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_news_stories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages of each breaking story across editions, with when and where the story began."""
+    """The pages of each breaking story across editions, with when and where the story began.
+
+    A row holds the story's `story_title`, `story_start`, `origin_domain`, `story_domains` and
+    `story_edits`, and then one page's `server_name`, `title`, `first_edit_at` and `edits`.
+    """
     return stories.news_stories(read_table(spark, data_dir, "article_edits"))

@@ -20,4 +20,5 @@ REPLAY_BATCH_SPAN = timedelta(hours=6)
 HISTORY_TRAINING_END = datetime(2024, 3, 4, tzinfo=UTC)
 EDITS_TRAINING_END = datetime(2024, 3, 6, tzinfo=UTC)
 
+# The domain whose leaderboard is shown unless another is picked.
 FEATURED_DOMAIN = "avo.lorepedia.example"

@@ -107,10 +107,10 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> Mapping[str, str]:
     on_disk = _MOUNTED_DISK_DEFAULTS if storage.is_mounted_disk(spark, checkpoint) else {}
     defaults = {**_STREAM_DEFAULTS, **on_disk}
     settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
-    return {**settings, SHUFFLE_PARTITIONS: str(_state_partitions(spark))}
+    return {**settings, SHUFFLE_PARTITIONS: str(state_partitions(spark))}
 
 
-def _state_partitions(spark: SparkSession) -> int:
+def state_partitions(spark: SparkSession) -> int:
     """One partition per core, unless a cluster's session says otherwise or its size varies.
 
     Nothing coalesces state partitions, so those beyond the cores only add files to every batch.

@@ -1,8 +1,11 @@
 """The counting and ranking rules behind the dashboard, on rows small enough to check by hand."""
 
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from editpulse import schemas
@@ -15,7 +18,7 @@ from editpulse.plans import dashboard
 from editpulse.plans.sql import equivalent_sql
 from editpulse.session import configured
 from tests.captures import AVO, BRELO, at, domain_minute, edit, frame, page_minute
-from tests.comparing import ordered_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, ordered_rows, rows_of, run_sql
 
 EDITS = [
     edit(0, "Alpha_Page"),
@@ -42,6 +45,32 @@ def test_edits_are_counted_per_minute(spark):
     assert rows_of(page_minutes(edits)) == PAGES
 
 
+ANY_EDIT = st.builds(
+    edit,
+    st.none() | st.integers(-70, 70),
+    st.sampled_from(["A_B", "A B", None]),
+    st.sampled_from([AVO, None]),
+    st.none() | st.booleans(),
+)
+
+
+@given(rows=st.lists(ANY_EDIT, max_size=80))
+@settings(max_examples=10, deadline=None, derandomize=True, phases=[Phase.generate])
+def test_minute_counts_agree_with_counting_by_hand(spark, rows):
+    timed = [(row[5].replace(second=0), *row[1:4]) for row in rows if row[5]]
+    flags = Counter((minute, domain, bot) for minute, domain, bot, _ in timed)
+    pages = Counter((minute, domain, title) for minute, domain, _, title in timed)
+    totals = Counter(row[:2] for row in timed)
+
+    edits = frame(spark, rows, schemas.EDIT)
+    assert_same_rows(
+        domain_minutes(edits).drop("window_end"),
+        [(*key, size, flags[*key, True], flags[*key, False]) for key, size in totals.items()],
+    )
+    hot = [(*key, size) for key, size in pages.items() if size >= 2]
+    assert_same_rows(page_minutes(edits).drop("window_end"), hot)
+
+
 @pytest.mark.parametrize(
     ("as_of", "totals", "shares"),
     [

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from itertools import count
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +20,7 @@ from editpulse.sources.warehouse import WarehouseTable
 from editpulse.streaming import processor, signals
 from editpulse.streaming.guards import LateEditRouter, run_clock_guard
 from editpulse.streaming.live_tables import HourlyCounts, PageLeaderboard
-from editpulse.streaming.runtime import Batch, StreamRun, catch_up, stopping
+from editpulse.streaming.runtime import Batch, StreamRun, catch_up, state_partitions, stopping
 from tests.captures import AVO, BRELO, as_arrow, at, domain_minute, edit, frame, message
 from tests.comparing import assert_same_rows, files_below, rows_of
 
@@ -107,6 +108,24 @@ def test_a_copy_in_a_later_batch_counts_once_and_is_then_forgotten(feed, tables,
     assert rows_of(tables.page.read()) == [(at(0), at(60), AVO, "Real", 2, at(0))]
 
 
+@pytest.mark.parametrize(
+    ("master", "cores", "settings", "partitions"),
+    [
+        ("local[4]", 4, {"spark.sql.shuffle.partitions": "64"}, 4),
+        ("yarn", 4000, {"spark.sql.shuffle.partitions": "64"}, 64),
+        ("yarn", 4000, {}, 4000),
+        ("yarn", 16, {"spark.dynamicAllocation.enabled": "true"}, 200),
+        ("spark://master.example:7077", 2, {}, 200),
+    ],
+)
+def test_state_is_sized_to_the_cores_unless_told_otherwise(master, cores, settings, partitions):
+    session = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default="200": settings.get(key, default)),
+        sparkContext=SimpleNamespace(master=master, defaultParallelism=cores),
+    )
+    assert state_partitions(session) == partitions
+
+
 class FailingOnce:
     """A table whose first append stores only one domain's rows and then fails."""
 
