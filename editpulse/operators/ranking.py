@@ -31,18 +31,32 @@ def top_per_group(
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
-def numbered(rows: DataFrame, order: Sequence[Column], task_limit: int = 100_000) -> DataFrame:
+def with_position(
+    rows: DataFrame, keys: Sequence[str], bucket: str, order: Sequence[Column | str]
+) -> DataFrame:
+    """Add each row's `position` in its group, from 0, and the group's number of `group_rows`.
+
+    The column `bucket` must cut `order` into a bounded number of ascending ranges. Rows are
+    numbered within their bucket and moved up by the size of the buckets before, so only those
+    sizes meet in one task. `rows` is read twice, and its `keys` must not be null.
+    """
+    group, size = Window.partitionBy(*keys), F.col("count")
+    offsets = rows.groupBy(*keys, bucket).count().select(
+        *keys,
+        bucket,
+        (F.sum(size).over(group.orderBy(bucket)) - size).alias("position"),
+        F.sum(size).over(group).alias("group_rows"),
+    )
+    in_bucket = F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*order)) - 1
+    return rows.join(offsets, [*keys, bucket]).withColumn("position", F.col("position") + in_bucket)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Give all rows a `place` from 1, however many there are.
 
-    More than `task_limit` rows are cut into sorted ranges, numbered within each range, and moved
-    up by the size of the ranges before. The ranges are saved first, because Spark would choose
-    other bounds if they were computed twice.
+    The sorted ranges are saved, because Spark would choose other bounds for a second reading.
     """
-    if rows.count() <= task_limit:
-        return top(rows, order, task_limit)
     ranges = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     ranges = Workspace(rows.sparkSession, "numbering").save(ranges)
-    rows_before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    offsets = ranges.groupBy("range").count().select("range", rows_before.alias("rows_before"))
-    place = F.col("rows_before") + F.row_number().over(Window.partitionBy("range").orderBy(*order))
-    return ranges.join(offsets, "range").select(*rows.columns, place.cast("int").alias("place"))
+    place = (F.col("position") + 1).cast("int").alias("place")
+    return with_position(ranges, [], "range", order).select(*rows.columns, place)

@@ -24,10 +24,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The length in bytes of the file at `path`, or None if there is no single file."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and authority of the file system that serves it."""
     system, location = resolve(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else None
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -75,11 +75,16 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears whole or not at all."""
     draft = f"{path}.{uuid4().hex}"
     system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     rename(spark, draft, path)

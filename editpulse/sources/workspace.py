@@ -1,6 +1,7 @@
 """A private folder for one run of a job, on storage that all executors share."""
 
 import tempfile
+from functools import cache
 from itertools import count
 from uuid import uuid4
 
@@ -18,14 +19,17 @@ def shared_folder(spark: SparkSession) -> str:
     A session on one machine that names none is given a temporary folder. On a cluster that would
     scatter files over the executors' disks, so there the setting is required.
     """
-    context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="editpulse-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='editpulse-')}"
 
 
 class Workspace:
@@ -52,9 +56,17 @@ class Workspace:
         self._saved[saved] = path
         return saved
 
-    def discard(self, saved: DataFrame) -> None:
-        """Free the storage behind a result of `save` that nothing will read again."""
-        self.remove(self._saved.pop(saved))
+    def discard(self, *saved: DataFrame) -> None:
+        """Free the storage behind results of `save` that nothing will read again."""
+        for step in saved:
+            self.remove(self._saved.pop(step))
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Save a job's `result` and free all the steps that led to it."""
+        steps = list(self._saved)
+        saved = self.save(result)
+        self.discard(*steps)
+        return saved
 
     def remove(self, path: str) -> None:
         """Delete a folder that this run wrote into its workspace. Any other path is refused."""
