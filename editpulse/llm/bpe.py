@@ -113,8 +113,9 @@ class Vocabulary:
         """The token ids of each text. Special tokens in a text are recognised, none is added."""
         data, offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[blanks[_BEGINS_WORD[data[blanks + 1]]]] = is_cut[offsets] = True
+        is_cut[blanks[_BEGINS_WORD[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         chunks = as_binary(data, cuts).view(pa.large_string()).dictionary_encode()
 

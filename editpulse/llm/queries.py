@@ -6,18 +6,43 @@ They report compact digests of what the operator makes, so that runs can be comp
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.llm import bpe, exact_dedup, packing, secret_scan, sharding
+from editpulse.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    language_model,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+)
 from editpulse.llm.documents import text_of
 
 VOCABULARY = "word_bpe_49k.json"
 SHARDS = 16
 
+# One document in so many is kept from each model, so that its scores can be trusted.
+QUALITY_FOLDS = 5
+LANGUAGE_FOLDS = 10
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `documents`, `labels`, `embeddings` or `pages` from a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the first of `folds`, by the CRC-32 of its id as text."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % folds).eqNullSafe(0).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a quality model may learn from."""
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out(QUALITY_FOLDS))
+
+
 def secret_spans(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -79,3 +104,32 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return exact_dedup.mark_exact_duplicates(docs, keep="largest")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of texts whose five-word shingles are at least 0.8 alike."""
+    return near_dedup.mark_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.95 or more, and its component."""
+    return embedding_dedup.mark_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = quality.fit_quality_model(docs, training_labels(spark, data_dir))
+    scores = quality.score_quality(docs, model)
+    return scores.select("doc_id", is_held_out(QUALITY_FOLDS), "score", "predicted")
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, by a model that has not seen the held-out ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = is_held_out(LANGUAGE_FOLDS)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )

@@ -209,10 +209,12 @@ def redact_secrets(
     mask: str = "[SECRET]",
     id_column: str = "doc_id",
     text_column: str = "text",
+    length_column: str | None = None,
 ) -> DataFrame:
     """All rows of `docs`, with `mask` in the place of every secret.
 
-    Spans that overlap get one mask. Clean and null texts, and all other columns, stay as they are.
+    Spans that overlap get one mask. If `docs` has a `length_column`, a changed text's new length is
+    put there. Clean and null texts, and all other columns, stay as they are.
     """
     place = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("digest"))
     texts = docs.select(place.alias("place"), F.col(text_column).alias("text"))
@@ -235,7 +237,12 @@ def redact_secrets(
         return F.substr(text, kept["kept_from"] + 1, kept["start"] - kept["kept_from"])
 
     parts = F.array_append(F.transform("kept", between), F.substr(text, F.col("last_end") + 1))
-    redacted = F.coalesce(F.array_join(parts, mask), text)
+    redacted = F.array_join(parts, mask)
+    changed = F.col("row").withField(text_column, redacted)
+    if length_column in docs.columns:
+        length = F.length(redacted).cast(docs.schema[length_column].dataType)
+        changed = changed.withField(length_column, length)
     rows = docs.select(place.alias("place"), F.struct("*").alias("row"))
     joined = rows.join(cuts.hint("shuffle_hash"), "place", "left")
-    return joined.select(F.col("row").withField(text_column, redacted).alias("row")).select("row.*")
+    row = F.when(F.col("kept").isNull(), F.col("row")).otherwise(changed)
+    return joined.select(F.inline(F.array(row)))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -57,6 +57,20 @@ def map_texts(rows: DataFrame, work: Callable[[pa.Array], Columns], added: str)
     return map_batches(rows.withColumn("text", F.make_valid_utf8("text")), extend, schema)
 
 
+def text_function(
+    spark: SparkSession, work: Callable[[pa.Array], np.ndarray], result_type: str
+) -> Callable[[Column], Column]:
+    """Make a column function of `work`, so that no other column has to pass through Python."""
+
+    @F.arrow_udf(result_type)
+    def apply(texts: pa.Array) -> pa.Array:
+        steps = _text_steps(pa.record_batch({"text": texts}))
+        return pa.array(np.concatenate([work(step["text"]) for step in steps]))
+
+    _supply_package(spark)
+    return lambda text: apply(F.make_valid_utf8(text))
+
+
 def gather_from_texts(
     rows: DataFrame, work: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
