@@ -29,6 +29,9 @@ _FIRST_WORD = 2
 # No word is empty, so the empty string can stand for the end of a text in the table of counts.
 _END_TOKEN = ""
 
+# Counting takes larger steps than usual, so that more repeats are added up before they leave Python.
+_BYTES_PER_TALLY = 8 << 20
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -75,7 +78,7 @@ def fit_language_model(
     A model of an empty table knows one outcome, the unknown token, and gives it probability 1.
     """
     texts = docs.select(text_of(text_column).alias("text"))
-    tallies = gather_from_texts(texts, _tally_words, "word string, count long")
+    tallies = gather_from_texts(texts, _tally_words, "word string, count long", _BYTES_PER_TALLY)
     word_counts = Workspace(docs.sparkSession, "language-model").save(_summed(tallies, "word"))
     is_end = F.col("word") == _END_TOKEN
     sums = F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))
@@ -152,7 +155,8 @@ def _count_events(texts: DataFrame, tree: SuffixTree, frequent_words: pa.Array)
         symbols = _symbols(*_split_words(batch), words)
         return np.unique(shared_tree.candidate_events(symbols), return_counts=True)
 
-    return _summed(gather_from_texts(texts, tally, "event long, count long"), "event")
+    tallies = gather_from_texts(texts, tally, "event long, count long", _BYTES_PER_TALLY)
+    return _summed(tallies, "event")
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

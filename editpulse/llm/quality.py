@@ -26,6 +26,9 @@ DEFAULT_THRESHOLD = 0.3
 
 _LINES_PER_TRAINING_CHAIN = 32
 
+# Features take several arrays with an entry per byte, which should stay in the processor's cache.
+_BYTES_PER_STEP = 256 << 10
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -113,8 +116,7 @@ def score_quality(
     line. Null ids and repeated rows are carried along, other columns are ignored, and an empty
     table gives no rows. Nothing is shuffled.
     """
-    score = text_function(docs.sparkSession, model.scores, "double")(text_of(text_column))
-    scored = docs.select(id_column, score.alias("score"))
+    scored = docs.select(id_column, _score(docs, model, text_column).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -139,5 +141,9 @@ def drop_low_quality(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, for which `score_quality` predicts 1."""
-    score = text_function(docs.sparkSession, model.scores, "double")(text_of(text_column))
-    return docs.where(score >= threshold)
+    return docs.where(_score(docs, model, text_column) >= threshold)
+
+
+def _score(docs: DataFrame, model: QualityModel, text_column: str) -> Column:
+    scores = text_function(docs.sparkSession, model.scores, "double", _BYTES_PER_STEP)
+    return scores(text_of(text_column))

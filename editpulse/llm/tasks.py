@@ -21,6 +21,7 @@ from editpulse.sources import storage
 from editpulse.sources.workspace import Workspace
 
 Columns = Sequence[pa.Array | np.ndarray | list]
+TextWork = Callable[[pa.Array], Columns]
 
 # Work on a text takes some tens of times its size in memory, so tasks take this much at a time.
 TEXT_BYTES_PER_STEP = 2 << 20
@@ -45,12 +46,14 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(rows: DataFrame, work: Callable[[pa.Array], Columns], added: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, work: TextWork, added: str, step_bytes: int = TEXT_BYTES_PER_STEP
+) -> DataFrame:
     """Replace the column `text` by the columns `added`, which `work` computes row for row."""
     carried = [name for name in rows.columns if name != "text"]
 
     def extend(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for step in _text_steps(batch):
+        for step in _text_steps(batch, step_bytes):
             yield [*step.select(carried).columns, *work(step["text"])]
 
     schema = StructType([*(rows.schema[name] for name in carried), *_parsed(added)])
@@ -58,13 +61,13 @@ def map_texts(rows: DataFrame, work: Callable[[pa.Array], Columns], added: str)
 
 
 def text_function(
-    spark: SparkSession, work: Callable[[pa.Array], np.ndarray], result_type: str
+    spark: SparkSession, work: Callable[[pa.Array], np.ndarray], result_type: str, step_bytes: int
 ) -> Callable[[Column], Column]:
     """Make a column function of `work`, so that no other column has to pass through Python."""
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
-        steps = _text_steps(pa.record_batch({"text": texts}))
+        steps = _text_steps(pa.record_batch({"text": texts}), step_bytes)
         return pa.array(np.concatenate([work(step["text"]) for step in steps]))
 
     _supply_package(spark)
@@ -72,12 +75,12 @@ def text_function(
 
 
 def gather_from_texts(
-    rows: DataFrame, work: Callable[[pa.Array], Columns], schema: str
+    rows: DataFrame, work: TextWork, schema: str, step_bytes: int = TEXT_BYTES_PER_STEP
 ) -> DataFrame:
     """The rows, however many, that `work` derives from each batch of the column `text`."""
 
     def gather(batch: pa.RecordBatch) -> Iterator[Columns]:
-        return (work(step["text"]) for step in _text_steps(batch))
+        return (work(step["text"]) for step in _text_steps(batch, step_bytes))
 
     return map_batches(rows.select(F.make_valid_utf8("text").alias("text")), gather, schema)
 
@@ -103,10 +106,10 @@ def _parsed(schema: str | StructType) -> StructType:
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
 
-def _text_steps(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _text_steps(batch: pa.RecordBatch, step_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch between rows, so that a step exceeds its bytes by one text at most."""
     sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-    step_of_row = (np.cumsum(sizes) - sizes) // TEXT_BYTES_PER_STEP
+    step_of_row = (np.cumsum(sizes) - sizes) // step_bytes
     _, firsts, counts = np.unique(step_of_row, return_index=True, return_counts=True)
     for first, count in zip(firsts, counts, strict=True):
         yield batch.slice(first, count)
