@@ -20,6 +20,7 @@ from editpulse.functions.times import (
     slot_of,
     slot_start,
 )
+from editpulse.operators.hot_keys import LANES
 from editpulse.operators.ranking import greatest_first, top_per_group
 from editpulse.operators.reports import EDITOR_TOTALS, TOP_DOMAINS
 from editpulse.sources.workspace import Workspace
@@ -111,8 +112,10 @@ def rank_history(minutes: DataFrame, size: int = TOP_DOMAINS) -> DataFrame:
     leaders = leaders.join(hour_before, follows & is_itself, "left").select(
         *leaders.columns, F.col("standing").alias("own_standing")
     )
-    # An inner join, unlike an outer one, can take the few leaders to where the hour's rows are.
-    not_behind = leaders.join(hour_before, follows & (F.col("standing") <= F.col("own_standing")))
+    # An hour's rows are dealt into lanes, and its few leaders are taken to every lane.
+    in_every_lane = leaders.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    meets = follows & (F.col("lane") == F.pmod(F.hash("standing"), F.lit(LANES)))
+    not_behind = in_every_lane.join(hour_before, meets).where("standing <= own_standing")
     return (
         leaders.unionByName(not_behind, allowMissingColumns=True)
         .groupBy(slot_start(F.col("hour"), HOUR).alias("window_hour"), "place", domain, "edits")

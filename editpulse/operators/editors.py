@@ -6,19 +6,13 @@ edits in one task: they are added up, or cut into slices of time, first.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from editpulse.functions.edits import BOTS, HUMANS, has_text, is_article_change, sum_or_zero, summed
 from editpulse.functions.times import HOUR, MINUTE, seconds_between, shifted, slot_of
 from editpulse.operators.ranking import greatest_first, top_per_group
-from editpulse.operators.sequences import (
-    BUSY_KEY_ROWS,
-    TIME_SLICE,
-    by_key_size,
-    per_key,
-    with_previous,
-)
+from editpulse.operators.sequences import TIME_SLICE, per_key, with_previous
 from editpulse.session import shuffle_partitions
 from editpulse.sources.workspace import Workspace
 
@@ -44,44 +38,33 @@ def top_editors(edits: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def sessions(
-    edits: DataFrame, pause: timedelta = 30 * MINUTE, busy_rows: int = BUSY_KEY_ROWS
-) -> DataFrame:
+def sessions(edits: DataFrame, pause: timedelta = 30 * MINUTE) -> DataFrame:
     """Each editor's stretches of work that have no pause longer than `pause`.
 
-    A session cannot end inside a slice of time that is no longer than the pause. So a very busy
-    editor's sessions are found from the first and last edit of each slice, and the edits learn
-    their session from their slice.
+    A session cannot end inside a slice of time that is no longer than the pause. So sessions are
+    found from the first and last edit of each slice, and edits learn their session from their slice.
     """
-    time = F.col("event_time")
+    time, key = F.col("event_time"), ["user_name", "slice"]
     measures = {"edits": F.lit(1), "bot_edits": F.col("bot").cast("int")}
-    timed = edits.where(has_text("user_name") & time.isNotNull()).withColumns(measures)
+    timed = edits.where(has_text("user_name") & time.isNotNull())
+    timed = timed.withColumns({**measures, "slice": slot_of(time, min(pause, TIME_SLICE))})
 
-    def session_start(first: str, last: str) -> Column:
-        by_time = Window.partitionBy("user_name").orderBy(first)
-        continues = F.col(first) <= shifted(F.lag(last).over(by_time), pause)
-        opened_at = F.when(continues, None).otherwise(F.col(first))
-        return F.max(opened_at).over(by_time).alias("session_start")
+    slices = timed.groupBy(*key).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    by_time = Window.partitionBy("user_name").orderBy("first")
+    continues = F.col("first") <= shifted(F.lag("last").over(by_time), pause)
+    opened_at = F.when(continues, None).otherwise(F.col("first"))
+    starts = slices.select(*key, F.max(opened_at).over(by_time).alias("session_start"))
 
-    def summarise(visits: DataFrame) -> DataFrame:
-        return visits.groupBy("user_name", "session_start").agg(
+    visits = timed.groupBy(*key, *PAGE).agg(F.max(time).alias("event_time"), *summed(*measures))
+    return (
+        visits.join(starts, key)
+        .groupBy("user_name", "session_start")
+        .agg(
             F.max(time).alias("session_end"),
             *summed(*measures),
             F.count_distinct(*PAGE).alias("page_count"),
         )
-
-    def whole(rows: DataFrame) -> DataFrame:
-        return summarise(rows.select("*", session_start("event_time", "event_time")))
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        key = ["user_name", "slice"]
-        rows = rows.withColumn("slice", slot_of(time, min(pause, TIME_SLICE)))
-        slices = rows.groupBy(*key).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        starts = slices.select(*key, session_start("first", "last"))
-        visits = rows.groupBy(*key, *PAGE).agg(F.max(time).alias("event_time"), *summed(*measures))
-        return summarise(visits.join(starts, key))
-
-    return by_key_size(timed, ["user_name"], whole, sliced, busy_rows)
+    )
 
 
 def attributed_edits(edits: DataFrame) -> DataFrame:

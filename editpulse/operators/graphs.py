@@ -1,95 +1,105 @@
-"""Components, distances and PageRank over many separate graphs at once.
+"""Components, distances and PageRank over many separate graphs at once, as repeated joins.
 
-Edges have the text columns `graph`, `source` and `target`, none of them null. Edges are counted
-per graph first. Graphs of more than `task_limit` edges are solved by repeated joins. Each of the
-others is solved inside one task, which spares the long tail a shuffle per iteration.
+Edges have the text columns `graph`, `source` and `target`, none of them null. Nodes are numbered
+first, so iterations shuffle integers instead of titles. Progress is written to shared storage every
+few steps, which keeps plans short and makes the loss of an executor cheap.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+from itertools import count
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.operators import large_graphs, small_graphs
+from editpulse.operators.components import component_roots, with_roots
+from editpulse.operators.hot_keys import look_up, with_group_totals
+from editpulse.session import cached, shuffle_partitions
 from editpulse.sources.workspace import Workspace
 
-# About 100 MB of titles.
-TASK_EDGE_LIMIT = 1_000_000
+# A node's outgoing edges are dealt into lanes of about this many, so a hub spans many tasks.
+EDGES_PER_LANE = 100_000
 
-# Tasks receive these few functions themselves, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(small_graphs)
+STEPS_PER_SAVE = 5
 
 
-def _solve_by_size(
-    edges: DataFrame,
-    task_limit: int,
-    result_columns: str,
-    in_one_task: Callable[[pa.Table], pa.Table],
-    by_joins: Callable[[DataFrame, Workspace], DataFrame],
-) -> DataFrame:
-    workspace = Workspace(edges.sparkSession, "graphs")
-    edges = workspace.save(edges)
-    oversized = edges.groupBy("graph").count().where(F.col("count") > task_limit)
-    large = [row.graph for row in oversized.collect()]
-    is_large = F.col("graph").isin(large)
-    schema = f"graph string, node string, {result_columns}"
-    solved = edges.where(~is_large).groupBy("graph").applyInArrow(in_one_task, schema)
-    return solved.unionByName(by_joins(edges.where(is_large), workspace)) if large else solved
-
-
-def components(edges: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """For each node, the least node of its connected component (`root`) and that one's `size`.
 
     The direction of edges is ignored, and so are edges from a node to itself.
     """
-    links = edges.where(F.col("source") != F.col("target")).select("graph", "source", "target")
-    columns = "root string, size long"
-    return _solve_by_size(
-        links, task_limit, columns, small_graphs.components, large_graphs.components
-    )
+    workspace = Workspace(edges.sparkSession, "components")
+    nodes, links = _numbered(_unweighted(edges.where("source != target")), workspace)
+    roots = component_roots(links.select("source", "id"), workspace)
+    members = with_roots(nodes.select("graph", "node", "id").toDF("graph", "name", "node"), roots)
+    totals = F.min("name").alias("least"), F.count("*").alias("size")
+    named = with_group_totals(members, ["root"], ["node"], *totals)
+    result = named.select("graph", "name", "least", "size").toDF("graph", "node", "root", "size")
+    return workspace.finish(result)
 
 
-def distances(edges: DataFrame, origins: DataFrame, task_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def distances(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """For each node that its graph's `origin` reaches, the fewest `hops` along edges.
 
-    `origins` names at most one `node` per `graph`.
+    `origins` names at most one `node` per `graph`. The search goes several hops beyond its frontier
+    at a time, and only then sets aside the nodes that it had reached before.
     """
-    loops = origins.select("graph", "node", "node", F.lit(True))
-    marked = edges.select("graph", "source", "target", F.lit(False).alias("is_origin")).union(loops)
-    columns = "origin string, hops int"
-    return _solve_by_size(
-        marked, task_limit, columns, small_graphs.distances, large_graphs.distances
-    )
-
-
-def page_rank(
-    edges: DataFrame, iterations: int = 20, damping: float = 0.85, task_limit: int = TASK_EDGE_LIMIT
-) -> DataFrame:
+    workspace = Workspace(edges.sparkSession, "distances")
+    origins = workspace.save(origins)
+    loops = origins.select("graph", F.col("node").alias("source"), F.col("node").alias("target"))
+    nodes, links = _numbered(_unweighted(edges).union(_unweighted(loops)), workspace)
+    starts = nodes.join(origins, ["graph", "node"])
+    reached = workspace.save(starts.select("id", "lanes", F.lit(0).alias("hops")))
+    with _outgoing(links.drop("share")) as leaving:
+        for settled in count(step=STEPS_PER_SAVE):
+            frontier, levels = reached.where(F.col("hops") == settled), [reached]
+            if frontier.isEmpty():
+                break
+            for hops in range(settled + 1, settled + STEPS_PER_SAVE + 1):
+                frontier = leaving(frontier).select("id", "lanes").distinct()
+                levels.append(frontier.withColumn("hops", F.lit(hops)))
+            visits = reduce(DataFrame.union, levels).groupBy("id", "lanes")
+            reached = workspace.save(visits.agg(F.min("hops").alias("hops")))
+            workspace.discard(levels[0])
+    named = reached.join(nodes, "id").join(origins.withColumnRenamed("node", "origin"), "graph")
+    return workspace.finish(named.select("graph", "node", "origin", "hops"))
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each node's `score` after exactly `iterations` of PageRank along edges with a `weight`.
 
     All graphs form one ranking: random jumps, and the scores of nodes without outgoing edges,
-    are spread over all their nodes. That even spread is the only thing that graphs exchange, and
-    the iteration is linear. So each graph works out by itself where one unit per node has flowed
-    after every step, and the scores are a weighted sum of those flows. No iteration has to wait
-    for a total over all graphs.
+    are spread over all their nodes. The iteration is linear, so it is enough to follow where one
+    unit per node has flowed after every step: the scores are a weighted sum of those flows. No
+    step has to wait for a total over all nodes, which lets several steps run as one job.
     """
-    flows = _solve_by_size(
-        edges,
-        task_limit,
-        "held array<double>",
-        lambda graph: small_graphs.flows(graph, iterations),
-        lambda large, workspace: large_graphs.flows(large, workspace, iterations),
-    )
-    flows = Workspace(edges.sparkSession, "flows").save(flows)
-    damped = [F.col("held")[step] * damping**step for step in range(iterations + 1)]
-    totals = flows.agg(*(F.zeroifnull(F.sum(held)) for held in damped)).first()
-    score = sum(held * weight for held, weight in zip(damped, _step_weights(totals), strict=True))
-    return flows.select("graph", "node", score.alias("score"))
-
-
-def _step_weights(totals: tuple[float, ...]) -> list[float]:
+    workspace = Workspace(edges.sparkSession, "page-rank")
+    nodes, links = _numbered(edges, workspace)
+    flows = _flows(nodes, links, iterations, workspace)
+    totals = dict(flows.groupBy("step").sum("amount").collect())
+    steps = range(iterations + 1)
+    shares = _step_weights([totals.get(step, 0.0) * damping**step for step in steps])
+    weight = F.lit([shares[step] * damping**step for step in steps])[F.col("step")]
+    scores = flows.groupBy("id").agg(F.sum(F.col("amount") * weight).alias("score"))
+    return workspace.finish(scores.join(nodes, "id").select("graph", "node", "score"))
+
+
+def _flows(nodes: DataFrame, links: DataFrame, steps: int, workspace: Workspace) -> DataFrame:
+    """Put one unit on every node, and give the `amount` that each holds after every `step`."""
+    passed_on = F.sum(F.col("amount") * F.col("share")).alias("amount")
+    history = [nodes.select("id", "lanes", F.lit(0).alias("step"), F.lit(1.0).alias("amount"))]
+    with _outgoing(links) as leaving:
+        for done in range(0, steps, STEPS_PER_SAVE):
+            held, stretch = history[-1].where(F.col("step") == done), []
+            for step in range(done + 1, min(done + STEPS_PER_SAVE, steps) + 1):
+                arrivals = leaving(held).groupBy("id", "lanes")
+                stretch.append(held := arrivals.agg(F.lit(step).alias("step"), passed_on))
+            history.append(workspace.save(reduce(DataFrame.union, stretch)))
+    return reduce(DataFrame.union, history)
+
+
+def _step_weights(totals: list[float]) -> list[float]:
     """The even amount that every node was given 0, 1, 2, ... iterations before the end.
 
     Each iteration hands out whatever the earlier amounts, having flowed on, fall short of 1.
@@ -100,3 +110,56 @@ def _step_weights(totals: tuple[float, ...]) -> list[float]:
         flowing = sum(amount * total for amount, total in zip(newest_first, remaining))
         newest_first.insert(0, (1 - flowing) / max(nodes, 1))
     return newest_first
+
+
+def _unweighted(edges: DataFrame) -> DataFrame:
+    return edges.select("graph", "source", "target", F.lit(1).alias("weight"))
+
+
+def _numbered(edges: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Give each `graph` and `node` an `id` and its number of `lanes`, and restate the edges.
+
+    An edge leaves a `lane` of its `source` with a `share` of that node's weight, and names its
+    target by `id` and `lanes`. A walk thus knows how to go on without looking the node up.
+    """
+    edges = workspace.save(edges)
+    ends = edges.select("*", F.posexplode(F.array("source", "target")).alias("end", "node"))
+    leaving_weight = F.when(F.col("end") == 0, F.col("weight"))
+    names = ends.groupBy("graph", "node").agg(
+        (F.floor(F.count(leaving_weight) / EDGES_PER_LANE) + 1).cast("int").alias("lanes"),
+        F.sum(leaving_weight).alias("total"),
+    )
+    # The names are saved before they are numbered, so that a retried task gives the same ids.
+    nodes = workspace.save(workspace.save(names).withColumn("id", F.monotonically_increasing_id()))
+
+    def with_end(rows: DataFrame, end: str, other_end: str) -> DataFrame:
+        facts = F.struct("id", "lanes", "total").alias(f"{end}_node")
+        table = nodes.select("graph", F.col("node").alias(end), facts)
+        return look_up(rows, table, ["graph", end], [other_end], "inner")
+
+    sourced = workspace.save(with_end(edges, "source", "target"))
+    links = with_end(sourced, "target", "source").select(
+        F.col("source_node.id").alias("source"),
+        F.pmod(F.hash("target"), "source_node.lanes").alias("lane"),
+        (F.col("weight") / F.col("source_node.total")).alias("share"),
+        "target_node.id",
+        "target_node.lanes",
+    )
+    return nodes, workspace.save(links)
+
+
+@contextmanager
+def _outgoing(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that moves rows with an `id` and `lanes` along all edges that leave them.
+
+    The edges are partitioned and sorted once, so each join shuffles only the nodes.
+    """
+    key = ["source", "lane"]
+    partitioned = links.repartition(shuffle_partitions(links.sparkSession), *key)
+    with cached(partitioned.sortWithinPartitions(*key)) as arranged:
+
+        def leaving(nodes: DataFrame) -> DataFrame:
+            in_lanes = nodes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+            return arranged.join(in_lanes.withColumnRenamed("id", "source").drop("lanes"), key)
+
+        yield leaving

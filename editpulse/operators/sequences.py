@@ -1,21 +1,15 @@
 """Working along a key's events in time order, without sending a busy key to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from editpulse.functions.times import MINUTE, slot_of
 
-# A key with more rows than this is worked on in slices of this length.
-BUSY_KEY_ROWS = 100_000
+# Every key is worked on in slices of this length.
 TIME_SLICE = 10 * MINUTE
 
-# Bounds the list of busy keys. A key beyond it holds less than one part in so many of all rows.
-_MAX_BUSY_KEYS = 100_000
-
-Step = Callable[[DataFrame], DataFrame]
-
 
 def per_key(*keys: str) -> WindowSpec:
     """A window over each combination of `keys`, which are given from coarse to fine.
@@ -25,58 +19,28 @@ def per_key(*keys: str) -> WindowSpec:
     return Window.partitionBy(*reversed(keys))
 
 
-def by_key_size(
-    events: DataFrame,
-    keys: Sequence[str],
-    whole: Step,
-    sliced: Step,
-    busy_rows: int = BUSY_KEY_ROWS,
-) -> DataFrame:
-    """Apply `sliced` to the keys with more than `busy_rows` events, and `whole` to the others.
-
-    Both must give the same result. Nearly all keys are small and need just one shuffle, so it
-    pays to count first and spend further shuffles on the few that would overload a task.
-    """
-    key = F.xxhash64(*keys)
-    sizes = events.groupBy(key).count().where(F.col("count") > busy_rows)
-    busy = [row[0] for row in sizes.orderBy(F.desc("count")).take(_MAX_BUSY_KEYS)]
-    if not busy:
-        return whole(events)
-    return whole(events.where(~key.isin(busy))).unionByName(sliced(events.where(key.isin(busy))))
-
-
 def with_previous(
     events: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
     depth: int = 1,
-    busy_rows: int = BUSY_KEY_ROWS,
 ) -> DataFrame:
     """The distinct values of `keys` and `order`, with structs `previous_1` to `previous_<depth>`.
 
     This is `lag` of the `carry` columns over `keys` in `order`, which must start with a time that
-    is never null. A busy key is cut into slices of time that are worked on separately. Only the
-    first and last `depth` events of each slice then meet in one task, to bridge the cuts.
+    is never null. A key is cut into slices of time that are worked on separately. Only the first
+    and last `depth` events of each slice then meet in one task, to bridge the cuts.
     """
-    time, in_key = order[0], per_key(*keys).orderBy(*order)
 
     def lags(window: WindowSpec) -> dict[str, Column]:
         steps = range(1, depth + 1)
         return {f"previous_{n}": F.lag(F.struct(*carry), n).over(window) for n in steps}
 
-    def whole(rows: DataFrame) -> DataFrame:
-        # Copies are neighbours in the sort that `lag` needs anyway.
-        is_copy = F.row_number().over(in_key) > F.rank().over(in_key)
-        distinct = rows.withColumn("is_copy", is_copy).where("NOT is_copy").drop("is_copy")
-        return distinct.withColumns(lags(in_key))
-
-    def sliced(rows: DataFrame) -> DataFrame:
-        in_slice = per_key(*keys, "slice").orderBy(*order)
-        opens, closes = (step(time, depth).over(in_slice).isNull() for step in (F.lag, F.lead))
-        slices = rows.distinct().withColumn("slice", slot_of(time, TIME_SLICE))
-        slices = slices.withColumns({**lags(in_slice), "opens": opens, "closes": closes})
-        bridged = slices.where("opens OR closes").withColumns(lags(in_key)).where("opens")
-        return slices.where("NOT opens").unionByName(bridged).drop("slice", "opens", "closes")
-
-    return by_key_size(events.select(*keys, *order), keys, whole, sliced, busy_rows)
+    time, in_key, in_slice = order[0], per_key(*keys), per_key(*keys, "slice").orderBy(*order)
+    opens, closes = (step(time, depth).over(in_slice).isNull() for step in (F.lag, F.lead))
+    slices = events.select(*keys, *order).distinct().withColumn("slice", slot_of(time, TIME_SLICE))
+    slices = slices.withColumns({**lags(in_slice), "opens": opens, "closes": closes})
+    ends = slices.where("opens OR closes")
+    bridged = ends.withColumns(lags(in_key.orderBy(*order))).where("opens")
+    return slices.where("NOT opens").unionByName(bridged).drop("slice", "opens", "closes")

@@ -1,24 +1,21 @@
-"""Both ways of solving a graph agree with textbook algorithms."""
+"""The graph operators agree with textbook algorithms."""
 
 import random
 from collections import Counter, defaultdict, deque
 from datetime import timedelta
 from itertools import pairwise
 
-import pytest
-
-from editpulse.operators import graphs, large_graphs
+from editpulse.operators import graphs
 from editpulse.plans import attention
 from editpulse.schemas import LONG, TEXT, record
+from editpulse.sources import storage
+from editpulse.sources.workspace import Workspace
 from tests.captures import frame
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 EDGE = record(graph=TEXT, source=TEXT, target=TEXT, weight=LONG)
 NODE = record(graph=TEXT, node=TEXT)
 
-# At the lower limit the graphs of more than three edges are solved by joins.
-each_way = pytest.mark.parametrize("task_limit", [graphs.TASK_EDGE_LIMIT, 3])
-
 
 def hops_from(start, edges):
     onwards = defaultdict(list)
@@ -80,35 +77,41 @@ def path(length):
     return [("path", str(source), str(target), 1) for source, target in pairwise(names)]
 
 
-@each_way
-def test_components_follow_paths_of_any_length(spark, task_limit):
+def test_components_follow_paths_of_any_length(spark):
     edges = tangle() + path(600) + [("star", "hub", str(leaf), 1) for leaf in range(50)]
-    found = graphs.components(frame(spark, edges, EDGE), task_limit)
+    found = graphs.components(frame(spark, edges, EDGE))
     assert_same_rows(found, plain_components(edges))
 
 
-@each_way
-def test_distances_follow_edges_forwards_only(spark, task_limit):
+def test_distances_follow_edges_forwards_only(spark):
     edges = tangle(nodes=30) + path(20)
     origins = [edges[0][:2], path(20)[2][:2], ("pair", "～"), ("no edges", "alone")]
-    found = graphs.distances(frame(spark, edges, EDGE), frame(spark, origins, NODE), task_limit)
+    found = graphs.distances(frame(spark, edges, EDGE), frame(spark, origins, NODE))
     assert_same_rows(found, plain_distances(edges, origins))
 
 
-@each_way
-def test_page_rank_shares_stranded_scores_across_graphs(spark, task_limit):
+def test_page_rank_shares_stranded_scores_across_graphs(spark):
     edges = tangle() + path(4)
-    found = graphs.page_rank(frame(spark, edges, EDGE), task_limit=task_limit)
+    found = graphs.page_rank(frame(spark, edges, EDGE))
     assert_same_rows(found, plain_page_rank(edges))
 
 
 def test_a_hub_is_split_into_lanes_without_changing_results(spark, monkeypatch):
-    monkeypatch.setattr(large_graphs, "_HUB_EDGES", 10)
+    monkeypatch.setattr(graphs, "EDGES_PER_LANE", 10)
     edges = [("star", "hub", str(leaf), leaf + 1) for leaf in range(50)] + [("star", "7", "hub", 1)]
-    found = graphs.page_rank(frame(spark, edges, EDGE), task_limit=3)
+    found = graphs.page_rank(frame(spark, edges, EDGE))
     assert_same_rows(found, plain_page_rank(edges))
 
 
+def test_a_long_chain_is_searched_with_few_writes_and_leaves_only_its_result(spark, monkeypatch):
+    saves, save = [], Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda *call: saves.append(call[0]) or save(*call))
+    origins = frame(spark, [path(30)[0][:2]], NODE)
+    assert graphs.distances(frame(spark, path(30), EDGE), origins).count() == 31
+    assert len(saves) <= 15
+    assert len(storage.child_names(spark, saves[0].root, "step-")) == 1
+
+
 def human_edits(folder):
     statement = """
         SELECT server_name, user_name, event_time, edit_id, title FROM article_edits

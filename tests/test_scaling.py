@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from editpulse import schemas
 from editpulse.operators import editors, ingest, reports
-from editpulse.operators.sequences import by_key_size, with_previous
+from editpulse.operators.sequences import with_previous
 from editpulse.plans.catalog import all_queries
 from editpulse.plans.sql import equivalent_sql
 from editpulse.session import configured
@@ -78,14 +78,13 @@ def test_ingest_neither_shuffles_nor_parses_once_per_test(spark, awkward_dir, pl
     assert plan.count("StructField(namespace") == 1
 
 
-def test_only_busy_keys_take_the_sliced_way(spark):
-    edits = frame(spark, [edit(0, user=user) for user in [None] * 3 + list("AAABBC")], schemas.EDIT)
-
-    def labelled(way):
-        return lambda rows: rows.select("user_name", F.lit(way).alias("way")).distinct()
-
-    ways = by_key_size(edits, ["user_name"], labelled("whole"), labelled("sliced"), busy_rows=2)
-    assert dict(rows_of(ways)) == {"A": "sliced", None: "sliced", "B": "whole", "C": "whole"}
+@pytest.mark.parametrize("name", ["editor_sessions", "edit_wars", "decode_messages"])
+def test_one_lazy_plan_serves_every_size(spark, sized_dirs, plan_of, name):
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plans = [plan_of(all_queries()[name](spark, folder)) for folder in sized_dirs]
+    assert len({plan.count("Exchange (") for plan in plans}) == 1
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= set(jobs_before)
 
 
 @pytest.mark.parametrize("depth", [1, 2, 3])
@@ -94,13 +93,13 @@ def test_slicing_a_key_finds_the_same_neighbours(spark, data_dir, depth):
     order = ["event_time", "edit_id", "user_name"]
     page = Window.partitionBy(*editors.PAGE).orderBy(*order)
     earlier = [F.lag("edit_id", back).over(page) for back in range(1, depth + 1)]
-    sliced = with_previous(edits, editors.PAGE, order, ["edit_id"], depth, busy_rows=5)
+    sliced = with_previous(edits, editors.PAGE, order, ["edit_id"], depth)
     found = [f"previous_{back}.edit_id" for back in range(1, depth + 1)]
     assert_same_rows(sliced.select(*edits.columns, *found), edits.distinct().select("*", *earlier))
 
 
 def test_slicing_an_editor_finds_the_same_sessions(spark, data_dir):
-    sliced = editors.sessions(read_table(spark, data_dir, "article_edits"), busy_rows=20)
+    sliced = editors.sessions(read_table(spark, data_dir, "article_edits"))
     assert_same_table(sliced.toArrow(), run_sql(data_dir, equivalent_sql()["editor_sessions"]))
 
 
