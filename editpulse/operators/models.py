@@ -33,8 +33,11 @@ HOURS_PER_DAY = DAY // HOUR
 # Rough counts are good enough for features, and keep an editor's aggregate small.
 _FEATURE_COUNT_ERROR = 0.15
 
-# Clustering ends when no centre's share of any hour moves by more than this.
-_SETTLED_SHARE = 0.001
+# The optimiser insists on a limit. It stops by its own test of convergence long before this one.
+_NO_ITERATION_LIMIT = 2**31 - 1
+
+# Shares and squared distances that differ by less than this differ only by rounding.
+_ROUNDING = 1e-12
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
@@ -51,7 +54,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
 
     vector = array_to_vector(F.array(*inputs)).alias("features")
     training = labelled.select(vector, label.cast("double").alias("label"))
-    model = LogisticRegression(regParam=0.001, maxIter=20).fit(training)
+    model = LogisticRegression(regParam=0.001, maxIter=_NO_ITERATION_LIMIT).fit(training)
     # The last digits depend on the order in which tasks finish; without them, reruns agree.
     intercept, *weights = np.around([model.intercept, *model.coefficients], 6).tolist()
     log_odds = sum((value * weight for value, weight in zip(inputs, weights)), F.lit(intercept))
@@ -134,27 +137,23 @@ def stays_hot(minutes: DataFrame, training_end: datetime) -> DataFrame:
     return cases.where(start >= training_end).select(*page, start, "edits", probability)
 
 
-def forecast_day(minutes: DataFrame, day_start: datetime, lookback_days: int = 7) -> DataFrame:
-    """Each domain's expected edits in the 24 hours from `day_start`, from earlier rows only.
+def forecast_day(minutes: DataFrame, day_start: datetime) -> DataFrame:
+    """Each domain's expected edits in the 24 hours from `day_start`, from all earlier rows.
 
-    The forecast is the median of the same and the two neighbouring hours of the day over the last
-    `lookback_days`. A median shrugs off news spikes and minimises the absolute error. Hours in
-    which no domain has rows are outages, or precede the history, and are left out.
+    The forecast is the median of the same and the two neighbouring hours of all earlier days. A
+    median shrugs off news spikes and minimises the absolute error. Hours in which no domain has
+    rows are outages, or precede the history, and are left out.
     """
     first_hour = (day_start - EPOCH) // HOUR
-    hour = slot_of("window_start", HOUR)
-    # Older hours fall into one null group, which keeps their domain in the result.
-    recent_hour = F.when(hour >= first_hour - lookback_days * HOURS_PER_DAY, hour)
     hourly = (
         minutes.where((F.col("window_start") < day_start) & F.col("server_name").isNotNull())
-        .groupBy("server_name", recent_hour.alias("hour"))
+        .groupBy("server_name", slot_of("window_start", HOUR).alias("hour"))
         .agg(sum_or_zero("total_edits").alias("edits"))
     )
     hourly = Workspace(minutes.sparkSession, "hourly-edits").save(hourly)
     observed = hourly.agg(F.collect_set("hour")).scalar()
-    entry = F.when(F.col("hour").isNotNull(), F.struct("hour", "edits"))
     domains = hourly.groupBy("server_name").agg(
-        F.map_from_entries(F.collect_list(entry)).alias("edits_by_hour")
+        F.map_from_entries(F.collect_list(F.struct("hour", "edits"))).alias("edits_by_hour")
     )
 
     def edits_in(past_hour: Column) -> Column:
@@ -181,24 +180,33 @@ def _median_of_sorted(values: Column) -> Column:
     return F.get(values, lower) / 2 + F.get(values, upper) / 2
 
 
-def rhythm_clusters(
-    minutes: DataFrame, clusters: int = 4, min_edits: int = 100, max_iterations: int = 20
-) -> DataFrame:
+def rhythm_clusters(minutes: DataFrame, clusters: int = 4, min_edits: int = 100) -> DataFrame:
     """Group domains by k-means on the share of their human edits in each hour of the day.
 
-    The search starts from grouping by the part of the day that holds a domain's peak. Every
-    iteration can only tighten the groups, so the result is repeatable and never worse than that.
+    The search starts from grouping by the part of the day that holds a domain's peak, and runs
+    until no centre moves. While a cluster is empty, the profile that lies farthest from all centres
+    starts it. Every iteration can only tighten the groups, so the search ends, is repeatable and is
+    never worse than its start.
     """
     profiles = Workspace(minutes.sparkSession, "rhythms").save(_daily_profiles(minutes, min_edits))
     cluster, centres = F.floor(F.col("peak_hour") * clusters / HOURS_PER_DAY), np.empty((0, 1))
-    for _ in range(max_iterations):
+    while True:
         shares = profiles.withColumn("cluster", cluster).select("cluster", F.posexplode("profile"))
         means = sorted(shares.groupBy("cluster", "pos").avg("col").collect())
         moved = np.reshape([mean for *_, mean in means], (-1, HOURS_PER_DAY))
-        if len(moved) == len(centres) and np.allclose(moved, centres, atol=_SETTLED_SHARE):
-            break
-        cluster, centres = _nearest(F.col("profile"), moved), moved
-    return profiles.withColumn("cluster_no", cluster.cast("int")).drop("profile")
+        if 0 < len(moved) < clusters:
+            moved = np.vstack([moved, *_farthest_profile(profiles, moved)])
+        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=_ROUNDING):
+            return profiles.withColumn("cluster_no", cluster.cast("int")).drop("profile")
+        distances = _squared_distances(F.col("profile"), moved)
+        cluster, centres = F.array_position(distances, F.array_min(distances)) - 1, moved
+
+
+def _farthest_profile(profiles: DataFrame, centres: np.ndarray) -> list[list[float]]:
+    """The profile that is worst served by `centres`, or none if all lie on one."""
+    distance = F.array_min(_squared_distances(F.col("profile"), centres))
+    farthest = profiles.where(distance > _ROUNDING).orderBy(distance.desc(), "server_name")
+    return [row.profile for row in farthest.take(1)]
 
 
 def _daily_profiles(minutes: DataFrame, min_edits: int) -> DataFrame:
@@ -222,12 +230,11 @@ def _daily_profiles(minutes: DataFrame, min_edits: int) -> DataFrame:
     )
 
 
-def _nearest(point: Column, centres: np.ndarray) -> Column:
-    """The position of the centre with the least squared distance to `point`."""
+def _squared_distances(point: Column, centres: np.ndarray) -> Column:
+    """The squared distance from `point` to each of the `centres`."""
 
     def distance(centre: Column) -> Column:
         gaps = F.zip_with(point, centre, lambda a, b: a - b)
         return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
 
-    distances = F.transform(F.array(*map(F.lit, centres)), distance)
-    return F.array_position(distances, F.array_min(distances)) - 1
+    return F.transform(F.array(*map(F.lit, centres)), distance)

@@ -151,6 +151,18 @@ def test_one_spike_does_not_move_the_forecast(spark):
     assert {row[3] for row in rows_of(models.forecast_day(minutes, at(0)))} == {10.0}
 
 
+def test_the_forecast_learns_from_all_earlier_days(spark):
+    month = [domain_minute(-3600 * n, total=1 if n <= 7 * 24 else 10) for n in range(1, 30 * 24)]
+    forecast = models.forecast_day(frame(spark, month, schemas.DOMAIN_MINUTE), at(0))
+    assert {row[3] for row in rows_of(forecast)} == {10.0}
+
+
+def test_four_distinct_rhythms_of_one_night_give_four_clusters(spark):
+    peaks = [domain_minute(3600 * hour, str(hour), humans=100) for hour in (0, 1, 3, 5)]
+    clusters = models.rhythm_clusters(frame(spark, peaks, schemas.DOMAIN_MINUTE))
+    assert sorted(row[3] for row in rows_of(clusters)) == [0, 1, 2, 3]
+
+
 def test_bot_scores_need_no_examples_of_both_kinds(spark):
     edits = frame(spark, [edit(-5), edit(5), edit(5, user="New", bot=None)], schemas.EDIT)
     (_, _, known), (_, _, unknown) = rows_of(models.bot_scores(edits, at(0)))
