@@ -12,8 +12,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from editpulse.functions.edits import clean_title, has_text, summed
-from editpulse.functions.times import HOUR, MINUTE, seconds_between, shifted, slot_of
-from editpulse.operators import graphs
+from editpulse.functions.times import (
+    HOUR,
+    MINUTE,
+    SECOND,
+    seconds_between,
+    shifted,
+    slot_of,
+    slot_start,
+)
+from editpulse.operators.components import component_roots, with_roots
 from editpulse.operators.editors import PAGE, attributed_edits
 from editpulse.operators.sequences import with_previous
 from editpulse.sources.workspace import Workspace
@@ -59,18 +67,17 @@ def news_stories(edits: DataFrame, rules: StoryRules = DEFAULT_RULES) -> DataFra
     topical = attributed_edits(by_people).select("*", topic, slot)
     in_flares = topical.join(_flare_slots(topical, rules, workspace), ["topic", "slot"])
     in_flares = workspace.save(in_flares.drop("topic", "slot").distinct())
-    flares = in_flares.groupBy("flare").agg(
-        F.min("event_time").alias("start"),
+    starts = workspace.save(_flare_starts(in_flares, rules))
+    in_flares = in_flares.join(starts, "flare").where(F.col("event_time") >= F.col("start"))
+    flares = in_flares.groupBy("flare", "start").agg(
         F.count_distinct("server_name").alias("domains"),
         F.count_distinct("user_name").alias("editors"),
     )
     is_broad = (F.col("domains") >= rules.min_domains) & (F.col("editors") >= rules.min_editors)
     flares = workspace.save(flares.where(is_broad).drop("domains"))
 
-    linked = graphs.components(_links(in_flares, flares, rules))
-    story_of_flare = flares.join(linked, F.col("flare") == F.col("node"), "left").select(
-        "flare", "start", F.coalesce("root", "flare").alias("story")
-    )
+    roots = component_roots(_links(in_flares, flares, rules), workspace)
+    story_of_flare = with_roots(flares.select("flare").toDF("node"), roots).toDF("flare", "story")
     is_early = F.col("event_time") < shifted("start", rules.rise_span)
     pages = (
         in_flares.join(story_of_flare, "flare")
@@ -81,26 +88,32 @@ def news_stories(edits: DataFrame, rules: StoryRules = DEFAULT_RULES) -> DataFra
             F.count_if(is_early).alias("early_edits"),
         )
     )
-    return _describe(workspace.save(pages))
+    return _describe(workspace.finish(pages))
 
 
 def _flare_slots(topical: DataFrame, rules: StoryRules, workspace: Workspace) -> DataFrame:
     """Name the `flare` that each slot of a topic belongs to, leaving out the quiet slots.
 
     A topic's growth is measured against that of all traffic. Otherwise every popular page would
-    seem to flare when the capture begins or an outage ends. The traffic and the result are saved,
-    which shows Spark how small they are before it plans the joins with them.
+    seem to flare when an outage ends. Nothing rises until the baseline holds the traffic of an
+    average `rise_span`, which rules out the stragglers from before a capture began. The traffic and
+    the result are saved, which shows Spark how small they are before it plans their joins.
     """
 
     def ahead(by_time: WindowSpec) -> Column:
         return F.sum("count").over(by_time.rangeBetween(0, rules.rise_span // _SLOT - 1))
 
+    def baseline(by_time: WindowSpec) -> Column:
+        before = by_time.rangeBetween(-(rules.baseline_span // _SLOT), -1)
+        return F.zeroifnull(F.sum("count").over(before))
+
     def growth(by_time: WindowSpec) -> Column:
-        before = F.sum("count").over(by_time.rangeBetween(-(rules.baseline_span // _SLOT), -1))
-        return ahead(by_time) / (F.zeroifnull(before) + 1)
+        return ahead(by_time) / (baseline(by_time) + 1)
 
-    traffic = topical.groupBy("slot").count()
-    traffic = traffic.select("slot", growth(Window.orderBy("slot")).alias("general_growth"))
+    by_time = Window.orderBy("slot")
+    usual_span = F.avg("count").over(Window.partitionBy()) * (rules.rise_span // _SLOT)
+    general_growth = F.when(baseline(by_time) >= usual_span, growth(by_time))
+    traffic = topical.groupBy("slot").count().select("slot", general_growth.alias("general_growth"))
     by_time = Window.partitionBy("topic").orderBy("slot")
     stands_out = growth(by_time) >= F.col("general_growth") * rules.rise_factor
     rises = (ahead(by_time) >= rules.min_edits) & stands_out
@@ -115,8 +128,32 @@ def _flare_slots(topical: DataFrame, rules: StoryRules, workspace: Workspace) ->
         .withColumn("glowing", F.coalesce(slot - rose_before <= glow, F.lit(False)))
         .where(F.col("glowing") | F.col("rise").isNotNull())
         .withColumn("onset", F.max(F.when(~F.col("glowing"), slot)).over(by_time))
-        .select("topic", "slot", F.concat_ws(" ", "onset", "topic").alias("flare"))
+        .select("topic", "slot", F.xxhash64("onset", "topic").alias("flare"))
+    )
+
+
+def _flare_starts(in_flares: DataFrame, rules: StoryRules) -> DataFrame:
+    """The `start` of each flare: the second in which its own rate jumps.
+
+    A rise is seen up to `rise_span` in advance, so a flare's first edits may be ordinary ones. The
+    count of edits falls behind a clock that runs at half the flare's peak rate until the jump, and
+    gains on it from there to the peak. The start is where it is furthest behind.
+    """
+    span, second = rules.rise_span // SECOND, F.col("second")
+    flare = Window.partitionBy("flare")
+    by_time = flare.orderBy("second")
+    seconds = in_flares.groupBy("flare", slot_of("event_time", SECOND).alias("second")).count()
+    before = F.sum("count").over(by_time) - F.col("count")
+    ahead = F.sum("count").over(by_time.rangeBetween(Window.unboundedPreceding, span - 1)) - before
+    peak = F.max(F.struct("ahead", "second")).over(flare)
+    candidates = (
+        seconds.withColumns({"before": before, "ahead": ahead})
+        .withColumn("peak", peak)
+        .where(second < F.col("peak.second") + span)
+        .withColumn("behind", second * F.col("peak.ahead") / (2 * span) - F.col("before"))
     )
+    jump = F.max_by(second, F.struct("behind", -second))
+    return candidates.groupBy("flare").agg(slot_start(jump, SECOND).alias("start"))
 
 
 def _links(in_flares: DataFrame, flares: DataFrame, rules: StoryRules) -> DataFrame:
@@ -139,7 +176,7 @@ def _links(in_flares: DataFrame, flares: DataFrame, rules: StoryRules) -> DataFr
         .join(flares.toDF("source", "source_start", "source_editors"), "source")
         .join(flares.toDF("target", "target_start", "target_editors"), "target")
         .where((apart <= rules.together.total_seconds()) & (F.col("movers") >= needed))
-        .withColumn("graph", F.lit("flares"))
+        .select("source", "target")
     )
 
 

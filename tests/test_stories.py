@@ -52,6 +52,20 @@ def test_simultaneous_stories_are_told_apart_by_their_editors(spark):
     }
 
 
+def test_stray_and_steady_edits_to_its_own_titles_do_not_move_or_split_a_story(spark):
+    titles = ["Big_quake", "Tsunami", "Rescue"]
+    stray = [edit(NOON - 1200, "Big_quake", DOMAINS[0], user="Early bird")]
+    steady = [edit(900 * n + 600, "Tsunami", DOMAINS[3], user=f"Regular {n}") for n in range(96)]
+    edits = background() + story(titles, NOON + 120, DOMAINS[1]) + stray + steady
+    [(key, found_titles)] = summary(spark, edits).items()
+    assert (key[1:3], found_titles) == ((at(NOON + 120), DOMAINS[1]), set(titles))
+
+
+def test_late_edits_from_before_a_capture_make_no_story(spark, sized_dirs):
+    starts = {row[1] for row in rows_of(detect_news_stories(spark, sized_dirs[-1]))}
+    assert len(starts) > 10 and min(starts) > at(0)
+
+
 def test_a_topic_that_flares_twice_gives_two_stories(spark):
     edits = story(["Storm"], NOON - 20_000, DOMAINS[0])
     edits += story(["Storm"], NOON + 20_000, DOMAINS[3])
