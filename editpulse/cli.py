@@ -5,7 +5,6 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
-from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +12,17 @@ from editpulse import schemas
 from editpulse.functions.edits import SITE_FAMILY
 from editpulse.functions.times import DAY
 from editpulse.operators import maintenance
-from editpulse.operators.dashboard import REPORT_COLUMNS, Dashboard
+from editpulse.operators.dashboard import PANELS, REPORT_COLUMNS, Dashboard
 from editpulse.operators.minutes import BY_MINUTE, Windowing
 from editpulse.plans.catalog import Query, all_queries
 from editpulse.session import build_session
-from editpulse.sources.capture import stream_feed_files
+from editpulse.sources.capture import INGEST_BATCH_BYTES, stream_feed_files
+from editpulse.sources.definitions import summary_definitions
 from editpulse.sources.segments import Segments
 from editpulse.sources.tables import SummaryTables
-from editpulse.sources.topics import FolderTopic, KafkaTopic, Topic
-from editpulse.sources.warehouse import WarehouseTable
+from editpulse.sources.topics import open_topic
+from editpulse.sources.warehouse import open_tables
+from editpulse.streaming.guards import run_guarded_processor
 from editpulse.streaming.ingest import run_ingest
 from editpulse.streaming.processor import run_processor
 from editpulse.streaming.runtime import StreamRun
@@ -29,23 +30,6 @@ from editpulse.streaming.runtime import StreamRun
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at `kafka://servers/name?option=value`; any other address is a folder."""
-    parts = urlsplit(address)
-    if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(spark, address)
-
-
-def open_tables(spark: SparkSession, address: str) -> SummaryTables | tuple[WarehouseTable, ...]:
-    """Both tables at `warehouse://connector/prefix?option=value`, or else in a folder."""
-    parts = urlsplit(address)
-    if parts.scheme == "warehouse":
-        options = dict(parse_qsl(parts.query))
-        return WarehouseTable.pair(spark, parts.netloc, parts.path.removeprefix("/"), options)
-    return SummaryTables.under(spark, address)
-
-
 def _read_edits(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.EDIT).parquet(path)
 
@@ -61,7 +45,17 @@ def process(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count a topic's edits per minute into the two summary tables."""
     run = StreamRun(args.checkpoint, args.every)
     messages = open_topic(spark, args.topic).stream(run.checkpoint, args.starting)
-    run_processor(messages, *open_tables(spark, args.tables), run, Windowing(delay=args.delay))
+    tables, windowing = open_tables(spark, args.tables), Windowing(delay=args.delay)
+    if args.quarantine:
+        run_guarded_processor(messages, *tables, args.quarantine, run, windowing)
+    else:
+        run_processor(messages, *tables, run, windowing)
+
+
+def define(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the statements that create the two summary tables in a warehouse."""
+    for definition in summary_definitions(args.dataset, args.expiry_days):
+        print(definition.statement())
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,8 +65,10 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def show(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print one of the dashboard's saved reports."""
-    Dashboard(spark, args.dashboard).report(args.report).show(args.rows, truncate=False)
+    """Print one of the dashboard's saved reports, or a panel that is made from them."""
+    saved = Dashboard(spark, args.dashboard)
+    view = saved.panel(args.view, args.domain) if args.view in PANELS else saved.report(args.view)
+    view.show(args.rows, truncate=False)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,6 +76,12 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.backfill(SummaryTables.under(spark, args.tables), _read_edits(spark, args.edits))
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild some hours from archived edits, without redeliveries. Stop the processor first."""
+    tables = SummaryTables.under(spark, args.tables)
+    maintenance.repair(tables, _read_edits(spark, args.edits), args.start, args.end)
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a backlog of edits to the domain table, at most once."""
     table = SummaryTables.under(spark, args.tables).domain
@@ -130,7 +132,7 @@ def _keyword(plan: Query, setting: str) -> tuple[str, object]:
     declared = {keyword.name: keyword.annotation for keyword in keywords}
     if name not in declared:
         raise SystemExit(f"{plan.__name__} has no setting {name}; it has {list(declared)}")
-    readers = {datetime: _instant, datetime | None: _instant, timedelta: _seconds}
+    readers = {datetime: _instant, datetime | None: _instant, timedelta: _seconds, int: int}
     return name, readers.get(declared[name], str)(text)
 
 
@@ -147,7 +149,13 @@ _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of a capture"},
     "--every": {"type": _seconds, "help": "seconds between batches; if absent, run just once"},
     "--delay": {"type": _seconds, "default": BY_MINUTE.delay, "help": "watermark delay in seconds"},
-    "--batch-size": {"type": int, "help": "most bytes of feed files in one batch"},
+    "--batch-size": {"type": int, "default": INGEST_BATCH_BYTES, "help": "most bytes in a batch"},
+    "--quarantine": {"help": "folder for messages with an implausible time; if absent, all count"},
+    "--domain": {"help": "the domain whose leaderboard to show; default: all"},
+    "--start": {"type": _instant, "required": True, "help": "the first hour, as an ISO time"},
+    "--end": {"type": _instant, "required": True, "help": "the end of the last hour"},
+    "--dataset": {"required": True, "help": "the warehouse's dataset that will hold the tables"},
+    "--expiry-days": {"type": int, "default": maintenance.RETENTION.days},
     "--starting": {"choices": ("latest", "earliest"), "default": "latest"},
     "--site-family": {"default": SITE_FAMILY, "help": "text that a kept domain contains"},
     "--as-of": {"type": _instant, "help": "ISO time, UTC unless it says otherwise; default: now"},
@@ -161,16 +169,26 @@ _ARGUMENTS = {
         "help": "a keyword argument of the query; times in ISO form, lengths of time in seconds",
     },
     "folder": {"help": "folder of one table, or of the saved reports"},
-    "report": {"choices": REPORT_COLUMNS},
+    "view": {"choices": [*REPORT_COLUMNS, *PANELS]},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of the queries below"},
 }
 
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     ingest: ("--feed", "--topic", "--checkpoint", "--every", "--batch-size", "--site-family"),
-    process: ("--topic", "--tables", "--checkpoint", "--every", "--starting", "--delay"),
+    process: (
+        "--topic",
+        "--tables",
+        "--checkpoint",
+        "--every",
+        "--starting",
+        "--delay",
+        "--quarantine",
+    ),
+    define: ("--dataset", "--expiry-days"),
     refresh: ("--tables", "--dashboard", "--as-of"),
-    show: ("report", "--dashboard", "--rows"),
+    show: ("view", "--dashboard", "--domain", "--rows"),
     backfill: ("--edits", "--tables"),
+    repair: ("--edits", "--tables", "--start", "--end"),
     merge: ("--edits", "--tables"),
     compact: ("--tables",),
     expired: ("--tables", "--as-of", "--keep-days"),

@@ -1,11 +1,13 @@
 """The saved dashboard: all five reports for one instant, replaced together on each refresh."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from editpulse.functions.edits import BOTS, clean_title
 from editpulse.operators import reports
 from editpulse.operators.reports import EDITOR_TOTALS, PAGE_TOTAL
 from editpulse.schemas import INSTANT, INT, LONG, TEXT, record
@@ -19,6 +21,8 @@ REPORT_COLUMNS = {
     "domain_pages": ["server_name", "place", "page_title", PAGE_TOTAL],
 }
 
+PANELS = ("share", "podium", "picker", "leaderboard")
+
 _REPORT_ROW = record(
     report=TEXT,
     place=INT,
@@ -54,10 +58,8 @@ class Dashboard:
             "top_pages": reports.top_pages(page_totals),
             "domain_pages": reports.top_pages_per_domain(page_totals),
         }
-        labelled = (rows.withColumn("report", F.lit(name)) for name, rows in results.items())
-        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
         with self.versions.publish() as folder:
-            stacked.write.parquet(folder, partitionBy="report")
+            _stacked(results, "report").write.parquet(folder, partitionBy="report")
 
     def read(self) -> DataFrame:
         """All reports of the last refresh in one shape; columns that a report lacks are null."""
@@ -65,5 +67,38 @@ class Dashboard:
 
     def report(self, name: str) -> DataFrame:
         """One report of the last refresh, in its own columns and in display order."""
-        columns = REPORT_COLUMNS[name]
-        return self.read().where(F.col("report") == name).select(*columns).orderBy(*columns)
+        return _report(self.read(), name).orderBy(*REPORT_COLUMNS[name])
+
+    def panel(self, name: str, domain: str | None = None) -> DataFrame:
+        """One of `PANELS` in display order. `domain` picks a leaderboard; by default all come."""
+        order = [F.asc_nulls_last("server_name"), "place"] if name == "leaderboard" else ["place"]
+        return _panel(self.read(), name, domain).orderBy(*order)
+
+    def panels(self, domain: str | None = None) -> DataFrame:
+        """All panels of one refresh in one shape; columns that a panel lacks are null."""
+        saved = self.read()
+        stacked = _stacked({name: _panel(saved, name, domain) for name in PANELS}, "panel")
+        return stacked.select("panel", "server_name", "place", "label", "edits", "share")
+
+
+def _stacked(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+    labelled = (rows.withColumn(label, F.lit(name)) for name, rows in parts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+def _report(saved: DataFrame, name: str) -> DataFrame:
+    return saved.where(F.col("report") == name).select(*REPORT_COLUMNS[name])
+
+
+def _panel(saved: DataFrame, name: str, domain: str | None) -> DataFrame:
+    if name == "share":
+        place = F.when(F.col("editor") == BOTS, 1).otherwise(2).alias("place")
+        shares = reports.editor_share(_report(saved, "totals"))
+        return shares.select(place, F.col("editor").alias("label"), "edits", "share")
+    if name == "picker":
+        return reports.domain_choices(_report(saved, "domain_pages"))
+    pages = _report(saved, {"podium": "top_pages", "leaderboard": "domain_pages"}[name])
+    if name == "leaderboard" and domain is not None:
+        pages = pages.where(F.col("server_name") == domain)
+    label = clean_title("page_title").alias("label")
+    return pages.select("server_name", "place", label, F.col(PAGE_TOTAL).alias("edits"))

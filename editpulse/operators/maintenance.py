@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from editpulse.functions.edits import COUNT_COLUMNS, sum_or_zero, summed
-from editpulse.functions.times import DAY
+from editpulse.functions.times import DAY, EPOCH, HOUR, in_micros
 from editpulse.operators.minutes import domain_minutes, page_minutes
 from editpulse.schemas import DOMAIN_MINUTE, LONG, PAGE_MINUTE, TEXT, record
 from editpulse.session import cached, concurrently
-from editpulse.sources.tables import DOMAIN_MINUTES, PAGE_MINUTES, SummaryTables, TimeTable
+from editpulse.sources.tables import (
+    DOMAIN_MINUTES,
+    INSERTED_BY,
+    PAGE_MINUTES,
+    SummaryTables,
+    TimeTable,
+    table_settings,
+)
 
 # How long the summary tables keep their minutes.
 RETENTION = 3 * DAY
 
 # The summary tables with extra columns for bookkeeping, which ordinary readers do not see.
 MERGED_DOMAIN_MINUTES = replace(
-    DOMAIN_MINUTES, schema=record(DOMAIN_MINUTE, backlogs=ArrayType(TEXT), inserted_by=TEXT)
+    DOMAIN_MINUTES, schema=record(DOMAIN_MINUTE, backlogs=ArrayType(TEXT), **{INSERTED_BY: TEXT})
 )
 COMPACTED_PAGE_MINUTES = replace(
     PAGE_MINUTES, schema=record(PAGE_MINUTE, stored_rows=LONG, retried_rows=LONG)
@@ -29,24 +36,38 @@ COMPACTED_PAGE_MINUTES = replace(
 
 def load(tables: SummaryTables, domain_rows: DataFrame, page_rows: DataFrame) -> None:
     """Create or replace both tables from minutes that are already counted."""
-    concurrently(
-        domain_rows.sparkSession,
-        lambda: tables.domain.replace(domain_rows),
-        lambda: tables.page.replace(page_rows),
-    )
+    with table_settings(domain_rows.sparkSession):
+        concurrently(
+            domain_rows.sparkSession,
+            lambda: tables.domain.replace(domain_rows),
+            lambda: tables.page.replace(page_rows),
+        )
 
 
-def backfill(tables: SummaryTables, edits: DataFrame) -> None:
-    """Count `edits` and, in each table, replace the hours for which that gives rows.
+def backfill(tables: SummaryTables, edits: DataFrame, hours: set[int] | None = None) -> None:
+    """Replace `hours` in both tables by the counts of `edits`, also where that leaves no rows.
 
-    `edits` must therefore hold whole hours. No watermark applies, so late edits and the newest
-    minutes are counted too.
+    By default those are the hours that `edits` touch. `edits` must hold all that belongs to them,
+    because the processor will not add to a rebuilt hour again. No watermark applies, so late edits
+    and the newest minutes are counted too.
     """
-    concurrently(
-        edits.sparkSession,
-        lambda: tables.domain.replace_periods(domain_minutes(edits)),
-        lambda: tables.page.replace_periods(page_minutes(edits)),
-    )
+    if hours is None:
+        hours = tables.domain.periods_of(edits.select(F.col("event_time").alias("window_start")))
+    with table_settings(edits.sparkSession):
+        concurrently(
+            edits.sparkSession,
+            lambda: tables.domain.rebuild(hours, domain_minutes(edits)),
+            lambda: tables.page.rebuild(hours, page_minutes(edits)),
+        )
+
+
+def repair(tables: SummaryTables, archive: DataFrame, start: datetime, end: datetime) -> None:
+    """Rebuild the hours from `start` to before `end`, counting a redelivered edit once."""
+    if (start - EPOCH) % HOUR or (end - EPOCH) % HOUR:
+        raise ValueError("a repair must start and end on whole UTC hours")
+    hours = set(range(in_micros(start - EPOCH), in_micros(end - EPOCH), in_micros(HOUR)))
+    edits = archive.where((F.col("event_time") >= start) & (F.col("event_time") < end))
+    backfill(tables, edits.drop("arrived_at").distinct(), hours)
 
 
 def describe_hours(tables: SummaryTables) -> DataFrame:
@@ -83,7 +104,7 @@ def upsert(
         if is_applied is not None:
             periods -= table.periods_of(table.read_periods(periods).where(is_applied))
         if periods:
-            new = additions.where(F.unix_micros(table.layout.period_start()).isin(periods))
+            new = additions.where(table.layout.is_in(periods))
             both = table.read_periods(periods).unionByName(new, allowMissingColumns=True)
             table.replace_periods(combine(both))
 
@@ -116,15 +137,16 @@ def merge_backlog(table: TimeTable, edits: DataFrame, name: str | None = None) -
     def combine(rows: DataFrame) -> DataFrame:
         before = F.max("backlogs")
         extended = F.array_append(F.coalesce(before, F.array()), name)
+        only_backlogs = F.bool_and(is_new | F.isnotnull(INSERTED_BY))
         return fold_domain_minutes(
             rows,
             F.when(F.bool_or(is_new), extended).otherwise(before).alias("backlogs"),
-            F.when(F.bool_and(is_new), name).otherwise(F.max("inserted_by")).alias("inserted_by"),
+            F.when(only_backlogs, F.coalesce(F.max(INSERTED_BY), F.lit(name))).alias(INSERTED_BY),
         )
 
     counts = domain_minutes(edits).withColumn("is_new", F.lit(True))
     upsert(ledger, counts, combine, is_applied=includes_backlog)
-    outcome = F.when(F.col("inserted_by") == name, "inserted").when(includes_backlog, "updated")
+    outcome = F.when(F.col(INSERTED_BY) == name, "inserted").when(includes_backlog, "updated")
     return ledger.read().select(
         "window_start", "server_name", *COUNT_COLUMNS, outcome.otherwise("kept").alias("outcome")
     )

@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.edits import edit_counts
-from editpulse.functions.times import MINUTE, as_duration
+from editpulse.functions.times import DAY, MINUTE, as_duration, in_micros, shifted
 
 # The edits that make a page hot within one minute.
 HOT_THRESHOLD = 2
 
+# A new stream's watermark stands at 1970 and would drop all earlier edits, so windows are formed on
+# a clock that runs some 5,900 years ahead. All usual lengths of a window divide this many days.
+_CLOCK_LEAD = 2_162_160 * DAY
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -25,16 +29,25 @@ class Windowing:
         return F.window("event_time", as_duration(self.length))
 
     def watermarked(self, edits: DataFrame, time: str = "event_time") -> DataFrame:
-        """Let a stream close windows and release their state. A table passes unchanged."""
-        return edits.withWatermark(time, as_duration(self.delay))
+        """Let a stream close windows and release their state.
+
+        This puts `time` on the windows' clock, from which `true_time` brings any instant back.
+        """
+        ahead = F.timestamp_micros(F.try_add(F.unix_micros(time), F.lit(in_micros(_CLOCK_LEAD))))
+        return edits.withColumn(time, ahead).withWatermark(time, as_duration(self.delay))
 
 
 BY_MINUTE = Windowing()
 
 
+def true_time(time: Column | str) -> Column:
+    """The instant that a time on the windows' clock stands for."""
+    return shifted(time, -_CLOCK_LEAD)
+
+
 def with_window_bounds(counts: DataFrame) -> DataFrame:
     """Replace the `window` struct by leading `window_start` and `window_end` columns."""
-    start, end = F.col("window.start"), F.col("window.end")
+    start, end = true_time("window.start"), true_time("window.end")
     return counts.select(start.alias("window_start"), end.alias("window_end"), "*").drop("window")
 
 
@@ -64,7 +77,7 @@ def distinct_edits(edits: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFr
     # As a number, because a stream's grouping may hold only one event-time column: the window.
     micros = F.unix_micros("event_time").alias("micros")
     copies = windowing.watermarked(edits).groupBy(windowing.window(), *identity, micros).count()
-    return copies.select(*identity, F.timestamp_micros("micros").alias("event_time"))
+    return copies.select(*identity, true_time(F.timestamp_micros("micros")).alias("event_time"))
 
 
 def stack_summaries(domain_rows: DataFrame, page_rows: DataFrame) -> DataFrame:

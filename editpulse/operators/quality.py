@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,12 +87,21 @@ def topic_health(messages: DataFrame) -> DataFrame:
     """Per hour of arrival: the topic's volume, its faulty records and the load on its top key."""
     value, readable = F.col("msg_value"), F.col("readable")
     events = ingest.with_event_columns(messages, value, ("server_name", "epoch_seconds"))
+    # An integer beyond 64 bits is read as null too, so the few untimed events are read once more.
+    lacks_time = readable & F.col("epoch_seconds").isNull()
+    events = events.withColumn("tokens", json_tokens(F.when(lacks_time, value)))
+
+    def is_integer_time(field: Column) -> Column:
+        name, kind = name_and_kind(field)
+        return (name == ingest.EVENT_FIELDS["epoch_seconds"]) & (kind == "integer")
+
+    has_oversized_time = F.exists(json_fields(F.col("tokens")), is_integer_time).eqNullSafe(True)
     key_agrees = F.col("msg_key").eqNullSafe(F.col("server_name").cast("binary"))
     measures = {
         "message_count": F.count("*"),
         "value_bytes": F.sum(F.octet_length(value)),
         "unreadable": F.count_if(~readable),
-        "untimed": F.count_if(readable & F.col("epoch_seconds").isNull()),
+        "untimed": F.count_if(lacks_time & ~has_oversized_time),
         "wrong_key": F.count_if(readable & ~key_agrees),
     }
     keys = events.groupBy(floor_to("arrived_at", HOUR).alias("arrival_hour"), "msg_key")
@@ -155,6 +165,52 @@ def closing_lag(edits: DataFrame, delay_minutes: int = 1) -> DataFrame:
     return closings.withColumn("lag_seconds", lag)
 
 
+def processor_footprint(
+    edits: DataFrame, delay_minutes: int = 1, threshold: int = HOT_THRESHOLD
+) -> DataFrame:
+    """For a processor with one batch per minute: its input, its open groups and its written rows.
+
+    A group opens with its first row and closes with its window, so the open ones are a running sum
+    of those two events. Only one row per minute is ever put in order.
+    """
+    timed = edits.where(F.col("event_time").isNotNull())
+    closings = closing_lag(timed, delay_minutes).select(
+        "window_start", floor_to("closed_at", MINUTE).alias("closes")
+    )
+    batch = floor_to("arrived_at", MINUTE).alias("arrival_minute")
+    workspace = Workspace(edits.sparkSession, "footprint")
+    pages = workspace.save(
+        timed.select("*", batch, floor_to("event_time", MINUTE).alias("window_start"))
+        .join(workspace.save(closings), "window_start")
+        .where(F.col("closes").isNull() | (F.col("arrival_minute") <= F.col("closes")))
+        .groupBy("window_start", "closes", "server_name", "title")
+        .agg(F.min("arrival_minute").alias("opens"), F.count("*").alias("edits"))
+    )
+    domains = pages.groupBy("window_start", "closes", "server_name").agg(
+        F.min("opens").alias("opens")
+    )
+
+    def events(rows: DataFrame, minute: Column, **amounts: Column | int) -> DataFrame:
+        columns = (F.lit(amount).alias(name) for name, amount in amounts.items())
+        return rows.select(minute.alias("arrival_minute"), *columns).dropna(subset="arrival_minute")
+
+    is_hot = (F.col("edits") >= threshold).cast("int")
+    changes = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [
+            events(timed, batch, input_rows=1),
+            events(domains, F.col("opens"), open_domain_groups=1),
+            events(pages, F.col("opens"), open_page_groups=1),
+            events(domains, F.col("closes"), open_domain_groups=-1, domain_rows_written=1),
+            events(pages, F.col("closes"), open_page_groups=-1, page_rows_written=is_hot),
+        ],
+    )
+    sums = (sum_or_zero(name).alias(name) for name in changes.columns[1:])
+    so_far = Window.orderBy("arrival_minute")
+    running = {name: F.sum(name).over(so_far) for name in ("open_domain_groups", "open_page_groups")}
+    return workspace.finish(changes.groupBy("arrival_minute").agg(*sums).withColumns(running))
+
+
 def redelivery_impact(edits: DataFrame, threshold: int = HOT_THRESHOLD) -> DataFrame:
     """Per hour and domain, the redelivered edits and the hot minutes that exist only by them."""
     page_minute = ("server_name", "title", floor_to("event_time", MINUTE).alias("minute"))

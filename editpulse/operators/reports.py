@@ -112,6 +112,10 @@ def domain_leaderboard(totals: DataFrame, domain: str, size: int = PAGES_PER_DOM
 
 def active_domains(page_minutes: DataFrame, as_of: datetime, span: timedelta = HOUR) -> DataFrame:
     """The domains that have a recent hot page, numbered and sorted by name."""
-    domains = trailing(page_minutes, as_of, span).select("server_name").distinct()
-    listed = numbered(domains, [F.asc_nulls_last("server_name")])
-    return listed.select("place", "server_name").orderBy("place")
+    return domain_choices(trailing(page_minutes, as_of, span)).orderBy("place")
+
+
+def domain_choices(pages: DataFrame) -> DataFrame:
+    """The domains of `pages`, each once and numbered by name."""
+    listed = numbered(pages.select("server_name").distinct(), [F.asc_nulls_last("server_name")])
+    return listed.select("place", "server_name")

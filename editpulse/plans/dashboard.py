@@ -96,3 +96,21 @@ def refresh_dashboard(
     domain_minutes = read_table(spark, data_dir, "domain_history")
     dashboard.refresh(domain_minutes, read_table(spark, data_dir, "page_history"), as_of)
     return dashboard.read().drop("place")
+
+
+def serve_saved_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    dashboard_dir: str | None = None,
+    domain: str | None = None,
+    as_of: datetime = HISTORY_AS_OF,
+) -> DataFrame:
+    """The editor share, podium, domain picker and leaderboards, all from the saved reports.
+
+    The summary tables are read only for a first refresh, if `dashboard_dir` holds none yet.
+    """
+    root = output_folder(spark, dashboard_dir, "dashboard")
+    dashboard = Dashboard(spark, root)
+    if not dashboard.versions.latest():
+        refresh_dashboard(spark, data_dir, as_of, root)
+    return dashboard.panels(domain)

@@ -13,6 +13,10 @@ FEED_AS_OF = datetime(2024, 3, 6, 5, 50, 30, tzinfo=UTC)
 FIRST_START_AT = datetime(2024, 3, 5, 6, tzinfo=UTC)
 RESTART_AT = datetime(2024, 3, 5, 12, tzinfo=UTC)
 
+# The hours that a repair rebuilds.
+REPAIR_START = datetime(2024, 3, 5, 6, tzinfo=UTC)
+REPAIR_END = datetime(2024, 3, 5, 12, tzinfo=UTC)
+
 # How much arrival time a replay puts into one batch.
 REPLAY_BATCH_SPAN = timedelta(hours=6)
 

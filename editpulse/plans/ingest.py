@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.operators import ingest
-from editpulse.sources.capture import read_feed_files, read_table, stream_table
+from editpulse.sources.capture import INGEST_BATCH_BYTES, read_feed_files, read_table, stream_table
 from editpulse.sources.segments import save_snapshot
 from editpulse.sources.topics import FolderTopic
 from editpulse.sources.workspace import output_folder
@@ -15,12 +15,16 @@ from editpulse.streaming.runtime import StreamRun
 
 
 def ingest_feed_to_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = INGEST_BATCH_BYTES,
 ) -> DataFrame:
     """Stream the feed's article edits into a topic, and return all that was published."""
     root = output_folder(spark, output_dir, "ingest")
     topic = FolderTopic(spark, f"{root}/topic")
-    run_ingest(stream_table(spark, data_dir, "feed_lines"), topic, StreamRun(f"{root}/checkpoint"))
+    lines = stream_table(spark, data_dir, "feed_lines", batch_bytes)
+    run_ingest(lines, topic, StreamRun(f"{root}/checkpoint"))
     return _as_text(topic.read(), "line_id")
 
 

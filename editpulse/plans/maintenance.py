@@ -10,7 +10,8 @@ from editpulse.operators import maintenance
 from editpulse.operators.minutes import stack_summaries
 from editpulse.plans.defaults import HISTORY_AS_OF
 from editpulse.sources.capture import read_table
-from editpulse.sources.tables import SummaryTables
+from editpulse.sources.definitions import summary_definitions
+from editpulse.sources.tables import DOMAIN_TABLE, PAGE_TABLE, SummaryTables
 from editpulse.sources.workspace import Workspace, output_folder
 
 
@@ -29,6 +30,21 @@ def create_summary_tables(
     return maintenance.describe_hours(_load_history(spark, data_dir, root))
 
 
+def define_warehouse_tables(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str = "editpulse",
+    domain_table: str = DOMAIN_TABLE,
+    page_table: str = PAGE_TABLE,
+) -> DataFrame:
+    """The statements that create the two warehouse tables, checked against all stored history."""
+    domain, page = summary_definitions(dataset, maintenance.RETENTION.days, domain_table, page_table)
+    # The stored schemas are the ones under test, so none is declared here.
+    domain.check(spark.read.parquet(f"{data_dir}/domain_history.parquet"))
+    page.check(spark.read.parquet(f"{data_dir}/page_history.parquet"))
+    return domain.describe(spark, "domain").union(page.describe(spark, "page"))
+
+
 def expire_old_hours(
     spark: SparkSession,
     data_dir: str,

@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse import schemas
-from editpulse.operators import reports
+from editpulse.operators import maintenance, reports
 from editpulse.operators.minutes import stack_summaries
-from editpulse.plans.defaults import FEED_AS_OF, FIRST_START_AT, RESTART_AT
+from editpulse.plans.defaults import (
+    FEED_AS_OF,
+    FIRST_START_AT,
+    REPAIR_END,
+    REPAIR_START,
+    RESTART_AT,
+)
 from editpulse.sources.capture import read_table, stream_table
 from editpulse.sources.segments import empty_table
 from editpulse.sources.tables import SummaryTables
-from editpulse.sources.topics import FolderTopic, StartingPosition
-from editpulse.sources.warehouse import WarehouseTable
+from editpulse.sources.topics import FolderTopic, StartingPosition, open_topic
+from editpulse.sources.warehouse import WarehouseTable, open_tables
 from editpulse.sources.workspace import Workspace, output_folder
 from editpulse.streaming import processor
 from editpulse.streaming.ingest import run_ingest
@@ -72,6 +78,31 @@ def restart_stream_processor(
     return stack_summaries(tables.domain.read(), tables.page.read())
 
 
+def repair_live_tables(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = REPAIR_START,
+    end: datetime = REPAIR_END,
+    stopped_at: datetime = RESTART_AT,
+) -> DataFrame:
+    """Stop the processor, rebuild some hours of its tables from the archive, and let it resume.
+
+    The hours from `start` to before `end` then hold their late edits and no redelivered ones. The
+    resumed processor adds nothing to them, not even the minutes that it still held open.
+    """
+    workspace = Workspace(spark, "repair")
+    tables, run = _tables_and_run(spark, workspace.root)
+    archive = read_table(spark, data_dir, "article_edits")
+    replay = Replay(archive, F.when(F.col("arrived_at") < stopped_at, 1).otherwise(2), workspace)
+    with closing(replay):
+        replay.deliver_next()
+        processor.run_on_edits(replay.stream(), *tables, run)
+        maintenance.repair(tables, archive, start, end)
+        replay.deliver_next()
+        processor.run_on_edits(replay.stream(), *tables, run)
+    return stack_summaries(tables.domain.read(), tables.page.read()).drop("window_end")
+
+
 def stream_from_latest(
     spark: SparkSession,
     data_dir: str,
@@ -82,7 +113,7 @@ def stream_from_latest(
     workspace = Workspace(spark, "fresh-start")
     table = SummaryTables.under(spark, workspace.root).domain
     run = StreamRun(workspace.path("checkpoint"), interval=timedelta(0))
-    topic = FolderTopic(spark, workspace.path("topic"))
+    topic = FolderTopic(spark, workspace.path("topic"), ordered=False)
     captured = read_table(spark, data_dir, "topic_messages")
 
     topic.publish(captured.where(F.col("arrived_at") < started_at), "backlog")
@@ -93,28 +124,45 @@ def stream_from_latest(
     return table.read().drop("window_hour")
 
 
-def live_topic_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the always-on deployment, with stand-ins for the broker and the warehouse.
+def live_topic_to_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str | None = None,
+    tables: str | None = None,
+    checkpoint: str | None = None,
+    starting: StartingPosition = "latest",
+) -> DataFrame:
+    """Run the always-on processor from a topic into two warehouse tables.
 
-    The open-ended processor reads the captured topic, appends through Spark's Parquet connector
-    to two unpartitioned tables, and is stopped once it has caught up. The `process` command runs
-    the same code against Kafka and a warehouse connector.
+    `topic` and `tables` are addresses, as `open_topic` and `open_tables` take them. On a topic the
+    job runs until one of its queries is stopped. Without one it reads the captured topic and ends
+    when it has caught up, and without `tables` Spark's Parquet connector stands in for a warehouse.
     """
-    workspace = Workspace(spark, "live")
-    tables = WarehouseTable.pair(spark, "parquet", workspace.path("warehouse/"), options={})
+    if topic and not checkpoint:
+        raise ValueError("a live topic needs a lasting checkpoint")
+    run = StreamRun(output_folder(spark, checkpoint, "live-checkpoint"), interval=timedelta(0))
+    targets = open_tables(spark, tables) if tables else _stand_in_warehouse(spark)
+    if topic:
+        messages = open_topic(spark, topic).stream(run.checkpoint, starting)
+        processor.run_processor(messages, *targets, run)
+    else:
+        messages = stream_table(spark, data_dir, "topic_messages")
+        with stopping(processor.start_processor(messages, *targets, run)) as queries:
+            catch_up(queries)
+    return stack_summaries(*(table.read() for table in targets))
+
+
+def _stand_in_warehouse(spark: SparkSession) -> tuple[WarehouseTable, ...]:
+    prefix = Workspace(spark, "warehouse").path("")
+    tables = WarehouseTable.pair(spark, "parquet", prefix, options={})
     for table, schema in zip(tables, (schemas.DOMAIN_MINUTE, schemas.PAGE_MINUTE), strict=True):
         table.append(empty_table(spark, schema))
-
-    run = StreamRun(workspace.path("checkpoint"), interval=timedelta(0))
-    messages = stream_table(spark, data_dir, "topic_messages")
-    with stopping(processor.start_processor(messages, *tables, run)) as queries:
-        catch_up(queries)
-    return stack_summaries(*(table.read() for table in tables))
+    return tables
 
 
 def _ingested_feed(spark: SparkSession, data_dir: str, root: str, run: StreamRun) -> DataFrame:
     """Publish the captured feed to a topic below `root`, and stream that topic from its start."""
-    topic = FolderTopic(spark, f"{root}/topic")
+    topic = FolderTopic(spark, f"{root}/topic", ordered=False)
     run_ingest(stream_table(spark, data_dir, "feed_lines"), topic, run.branch("ingest"))
     return topic.stream(run.checkpoint, "earliest")
 

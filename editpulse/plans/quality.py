@@ -42,6 +42,11 @@ def minute_closing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.closing_lag(read_table(spark, data_dir, "article_edits"))
 
 
+def processor_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that the two counts hold open and the rows that they write, batch by batch."""
+    return quality.processor_footprint(read_table(spark, data_dir, "article_edits"))
+
+
 def redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much redelivered edits inflate the counts, to decide if removing them is worth it."""
     return quality.redelivery_impact(read_table(spark, data_dir, "article_edits"))

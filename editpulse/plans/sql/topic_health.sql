@@ -11,7 +11,7 @@ hourly AS (
 SELECT arrival_hour, count(*) AS message_count,
     coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes,
     count(*) - count(event) AS unreadable,
-    count(event) FILTER ((json_type(event, '$.timestamp') IN ('BIGINT', 'UBIGINT')) IS NOT TRUE)
+    count(event) FILTER (regexp_full_match(event -> 'timestamp', '-?[0-9]+') IS NOT TRUE)
         AS untimed,
     count(event) FILTER (msg_key IS DISTINCT FROM encode(event ->> 'server_name')) AS wrong_key,
     max(key_messages) AS top_key_messages

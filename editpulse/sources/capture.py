@@ -14,16 +14,23 @@ TABLE_SCHEMAS = {
     "page_history": schemas.PAGE_MINUTE,
 }
 
+# Ingest works off a backlog of files in batches of this size, so that a failure repeats no more.
+INGEST_BATCH_BYTES = 8 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a captured table as a stream. All the rows it holds come in the first batch."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Read a captured table as a stream: in one batch, or oldest files first by `batch_bytes`."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit)
     # A file stream rejects the path of a single file, but accepts a pattern that matches it.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -31,10 +38,11 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return _as_feed_lines(spark.read.text(path))
 
 
-def stream_feed_files(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
-    """Watch a folder for plain text files of feed lines; `batch_bytes` spreads out a backlog."""
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return _as_feed_lines(spark.readStream.options(**limit).text(path))
+def stream_feed_files(
+    spark: SparkSession, path: str, batch_bytes: int = INGEST_BATCH_BYTES
+) -> DataFrame:
+    """Watch a folder for plain text files of feed lines, and take the oldest first."""
+    return _as_feed_lines(spark.readStream.option("maxBytesPerTrigger", batch_bytes).text(path))
 
 
 def _as_feed_lines(text: DataFrame) -> DataFrame:

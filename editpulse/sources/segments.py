@@ -32,6 +32,7 @@ class Segments:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
+        self._published_here: list[str] = []
 
     def latest_name(self) -> str:
         """Name of the newest segment, or an empty one. Names sort in order of publication."""
@@ -66,16 +67,23 @@ class Segments:
             number = int(self.latest_name()[:_DIGITS] or 0) + 1
             published = self._path(f"{number:0{_DIGITS}d}_{label}")
             storage.rename(self.spark, draft, published)
+            self._published_here.append(published)
             log.info("published %s", published)
 
+    def retire_own(self, keep: int) -> None:
+        """Delete the segments that this very object published, except for the newest `keep`."""
+        while len(self._published_here) > keep:
+            storage.remove(self.spark, self._published_here.pop(0))
+
     def latest_note(self, name: str) -> str | None:
         """The text of a small file that was published along with the newest segment."""
         latest = self.latest()
         return storage.read_note(self.spark, f"{latest}/{name}") if latest else None
 
-    def read_latest(self, schema: StructType) -> DataFrame:
-        """The rows of the newest segment; none if nothing has been published."""
-        return self._read(self.latest(), schema)
+    def read_latest(self, schema: StructType, part: str = "") -> DataFrame:
+        """The rows of the newest segment, or of its folder `part`; none if there is no segment."""
+        latest = self.latest()
+        return self._read(latest and f"{latest}/{part}", schema)
 
     def read_all(self, schema: StructType) -> DataFrame:
         """The rows of all published segments."""

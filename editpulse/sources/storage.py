@@ -61,6 +61,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only paths that they made up and wrote in the same run."""
+    system, location = resolve(spark, path)
+    if not system.delete(location, True):
+        raise OSError(f"cannot remove {path}")
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     system, location = resolve(spark, path)

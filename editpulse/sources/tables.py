@@ -1,6 +1,7 @@
 """Parquet tables partitioned by time, and the two summary tables that the product keeps."""
 
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -18,6 +19,11 @@ from editpulse.sources.segments import PARQUET_SETTINGS, Segments, empty_table
 DOMAIN_TABLE = "domain_minutes"
 PAGE_TABLE = "page_minutes"
 
+# A hidden column that names the backlog behind a row to which no stream has contributed.
+INSERTED_BY = "inserted_by"
+
+_PERIODS_NOTE = "periods"
+
 _WRITE_SETTINGS = {
     **PARQUET_SETTINGS,
     # Adaptive execution splits an oversized hour over many tasks. Streams switch it off.
@@ -30,6 +36,11 @@ _WRITE_SETTINGS = {
 _READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256"}
 
 
+def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hold the settings that tables need, so that threads inside cannot undo them for each other."""
+    return configured(spark, {**_WRITE_SETTINGS, **_READ_SETTINGS})
+
+
 @dataclass(frozen=True)
 class Layout:
     """The columns of a table, the time that partitions it and the order inside its files."""
@@ -44,6 +55,10 @@ class Layout:
         """The start of the partition that a row belongs to."""
         return floor_to(self.time_column, self.period)
 
+    def is_in(self, periods: set[int]) -> Column:
+        """Whether a row belongs to one of the partitions that start at these epoch microseconds."""
+        return F.unix_micros(self.period_start()).isin(periods).eqNullSafe(True)
+
 
 DOMAIN_MINUTES = Layout(schemas.DOMAIN_MINUTE, cluster_by=("server_name",))
 PAGE_MINUTES = Layout(schemas.PAGE_MINUTE, cluster_by=("server_name", "page_title"))
@@ -61,6 +76,7 @@ class TimeTable:
         self.root = root
         self.layout = layout
         self.versions = Segments(spark, root)
+        self._rebuilds = Segments(spark, f"{root}/_rebuilds")
 
     def read(self) -> DataFrame:
         """All rows, with the partition column. A filter on that column skips other folders."""
@@ -72,7 +88,8 @@ class TimeTable:
             return empty_table(self.spark, schema)
         with configured(self.spark, _READ_SETTINGS):
             rows = self.spark.read.schema(schema).option("timeZone", "UTC").parquet(location)
-        return rows.select(*schema.names)
+        is_placeholder = F.isnull(layout.time_column) & F.isnotnull(layout.partition_column)
+        return rows.where(~is_placeholder).select(*schema.names)
 
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The partitions that the timed ones among `rows` belong to, as epoch microseconds."""
@@ -85,21 +102,45 @@ class TimeTable:
         return self.read().where(start.isin(periods)).select(*self.layout.schema.names)
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a partition with one of `rows`."""
-        return self.read_periods(self.periods_of(rows))
+        """The rows that share a partition with one of `rows` and that a stream may have stored."""
+        schema = schemas.record(self.layout.schema, **{INSERTED_BY: schemas.TEXT})
+        marked = TimeTable(self.spark, self.root, replace(self.layout, schema=schema))
+        stored = marked.read_periods(self.periods_of(rows))
+        return stored.where(F.isnull(INSERTED_BY)).drop(INSERTED_BY)
+
+    def outside_rebuilt(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that a rebuild has not counted already."""
+        return rows.where(~self.layout.is_in(self._rebuilt_periods()))
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table from `rows`, or replace all that it holds."""
         with self.versions.publish() as folder:
-            self._write(rows, folder, "errorifexists")
+            self._write(self._with_partition(rows), folder, "errorifexists")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
-        self._write(rows, self._current_version(), "append")
+        self._write(self._with_partition(rows), self._current_version(), "append")
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Make `rows` the content of the partitions they fall into, and leave the others alone."""
-        self._write(rows, self._current_version(), "overwrite")
+        self._write(self._with_partition(rows), self._current_version(), "overwrite")
+
+    def rebuild(self, periods: set[int], rows: DataFrame) -> None:
+        """Make `rows` the whole content of `periods`, and keep streams from adding to those again.
+
+        Spark replaces only the partitions that it writes a row to. One that is left without rows
+        therefore gets a placeholder of nulls, which `read` hides.
+        """
+        if not periods <= (earlier := self._rebuilt_periods()):
+            with self._rebuilds.publish() as folder:
+                note = " ".join(map(str, sorted(earlier | periods)))
+                storage.write_note(self.spark, f"{folder}/{_PERIODS_NOTE}", note)
+        partition = self.layout.partition_column
+        rows = self._with_partition(rows.where(self.layout.is_in(periods)))
+        occupied = self._with_partition(self.read_periods(periods)).select(partition).distinct()
+        placeholders = occupied.join(rows.select(partition).distinct(), partition, "left_anti")
+        filled = rows.unionByName(placeholders, allowMissingColumns=True)
+        self._write(filled, self._current_version(), "overwrite")
 
     def partition_folders(self) -> dict[str, str]:
         """The folder of each stored partition, by the UTC time in its name."""
@@ -114,13 +155,19 @@ class TimeTable:
             storage.make_folder(self.spark, folder)
         return self.versions.latest()
 
+    def _rebuilt_periods(self) -> set[int]:
+        return set(map(int, (self._rebuilds.latest_note(_PERIODS_NOTE) or "").split()))
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        layout = self.layout
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in layout.schema))
+        return typed.withColumn(layout.partition_column, layout.period_start())
+
     def _write(self, rows: DataFrame, folder: str, mode: str) -> None:
         layout, partition = self.layout, self.layout.partition_column
         with configured(rows.sparkSession, _WRITE_SETTINGS):
             (
-                rows.select(*(F.col(field.name).cast(field.dataType) for field in layout.schema))
-                .withColumn(partition, layout.period_start())
-                .hint("rebalance", partition)
+                rows.hint("rebalance", partition)
                 .sortWithinPartitions(partition, *layout.cluster_by, layout.time_column)
                 .write.options(timeZone="UTC", partitionOverwriteMode="dynamic")
                 .parquet(folder, mode=mode, partitionBy=partition)

@@ -6,6 +6,7 @@ Both carry rows of `schemas.MESSAGE`.
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,15 @@ def _with_read_order(messages: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 class FolderTopic:
-    """A topic kept as Parquet files, one segment per published batch."""
+    """A topic kept as Parquet files, one segment per published batch.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Counts do not depend on the order within a batch, so a topic that only the processor reads need
+    not be `ordered`, and is then written without a cache or a shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, ordered: bool = True) -> None:
         self.spark = spark
+        self.ordered = ordered
         self.segments = Segments(spark, root)
 
     def publish(self, messages: DataFrame, batch_key: str) -> None:
@@ -49,6 +55,10 @@ class FolderTopic:
         """
         if self.segments.holds(batch_key):
             return
+        if not self.ordered:
+            with self.segments.publish(batch_key) as folder:
+                messages.select(*schemas.MESSAGE.names).write.parquet(folder)
+            return
         with cached(messages), self.segments.publish(batch_key) as folder:
             if not messages.isEmpty():
                 numbered, order = _with_read_order(messages)
@@ -61,7 +71,8 @@ class FolderTopic:
     def stream(self, checkpoint: str, starting: StartingPosition = "latest") -> DataFrame:
         """Read the segments after the position that the first start noted in `checkpoint`.
 
-        The position is a filter on folder names, so skipped files are never opened.
+        The position is a filter on folder names, so skipped files are never opened. Segments are
+        read whole: their files are split by key, and the first would make the others late.
         """
         root = self.segments.root
         positions = {"earliest": "", "latest": self.segments.latest_name()}
@@ -106,6 +117,14 @@ class KafkaTopic:
         return {**self.options, "kafka.bootstrap.servers": self.servers}
 
 
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at `kafka://servers/name?option=value`; any other address is a folder."""
+    parts = urlsplit(address)
+    if parts.scheme == "kafka":
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
+    return FolderTopic(spark, address)
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Arrange a batch for sending. Kafka keeps a key's order only if one task sends the key."""
     numbered, order = _with_read_order(messages)

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from editpulse.sources.tables import DOMAIN_TABLE, PAGE_TABLE
+from editpulse.sources.tables import DOMAIN_TABLE, PAGE_TABLE, SummaryTables
 
 
 @dataclass(frozen=True)
@@ -14,7 +15,7 @@ class WarehouseTable:
     """An existing table that a Spark `connector` knows by `name`, given the connector's `options`.
 
     The processor and the dashboard use it in place of a `TimeTable`. Partitioning, clustering and
-    expiry are left to the warehouse.
+    expiry are left to the warehouse, for which `definitions` has the statements.
     """
 
     spark: SparkSession
@@ -41,6 +42,19 @@ class WarehouseTable:
         bounds = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in (first, last))
         return self.read().where(F.col("window_start").between(*bounds))
 
+    def outside_rebuilt(self, rows: DataFrame) -> DataFrame:
+        """All of `rows`, since the library rebuilds no hours in a warehouse."""
+        return rows
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows` to the table."""
         rows.write.format(self.connector).options(**self.options).mode("append").save(self.name)
+
+
+def open_tables(spark: SparkSession, address: str) -> SummaryTables | tuple[WarehouseTable, ...]:
+    """Both tables at `warehouse://connector/prefix?option=value`, or else in a folder."""
+    parts = urlsplit(address)
+    if parts.scheme == "warehouse":
+        options = dict(parse_qsl(parts.query))
+        return WarehouseTable.pair(spark, parts.netloc, parts.path.removeprefix("/"), options)
+    return SummaryTables.under(spark, address)

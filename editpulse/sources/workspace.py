@@ -72,9 +72,7 @@ class Workspace:
         """Delete a folder that this run wrote into its workspace. Any other path is refused."""
         if not path.startswith(f"{self.root}/") or ".." in path[len(self.root) :].split("/"):
             raise ValueError(f"{path} was not made by this run")
-        system, location = storage.resolve(self.spark, path)
-        if not system.delete(location, True):
-            raise OSError(f"cannot remove {path}")
+        storage.remove(self.spark, path)
 
 
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from editpulse import schemas
 from editpulse.functions.times import DAY, MINUTE, SECOND, floor_to, in_micros, shifted, slot_of
-from editpulse.operators.ingest import with_event_time
+from editpulse.operators.ingest import with_event_columns, with_event_time
 from editpulse.operators.minutes import BY_MINUTE, Windowing, domain_minutes
 from editpulse.sources import storage
 from editpulse.sources.segments import Segments
-from editpulse.streaming.processor import MinuteTable, start_appending
+from editpulse.streaming.processor import MinuteTable, start_appending, start_processor
 from editpulse.streaming.runtime import Batch, StreamRun, stopping
 
 _ROUTED_EDIT = schemas.record(schemas.EDIT, watermark_at=schemas.INSTANT, route=schemas.TEXT)
@@ -44,6 +44,23 @@ def run_clock_guard(
         run.wait(*queries, start_appending(domain_minutes(accepted), table, run.branch("domain")))
 
 
+def run_guarded_processor(
+    messages: DataFrame,
+    domain_table: MinuteTable,
+    page_table: MinuteTable,
+    quarantine_path: str,
+    run: StreamRun,
+    windowing: Windowing = BY_MINUTE,
+) -> None:
+    """Run the processor on the messages with a plausible time, and quarantine the others whole."""
+    timed = with_event_columns(messages, F.col("msg_value"), ("epoch_seconds",))
+    judged = timed.select(*messages.columns, clock_fault().alias("reason"))
+    accepted = judged.where(F.col("reason").isNull()).drop("reason")
+    rejected = judged.where(F.col("reason").isNotNull())
+    with stopping([run.branch("quarantine").start_log(rejected, quarantine_path)]) as queries:
+        run.wait(*queries, *start_processor(accepted, domain_table, page_table, run, windowing))
+
+
 class LateEditRouter:
     """Sends each edit one of two ways: onwards, or to quarantine if its window has closed.
 

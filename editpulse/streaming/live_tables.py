@@ -8,12 +8,12 @@ from editpulse.functions.edits import COUNT_COLUMNS, edit_counts, summed
 from editpulse.functions.times import HOUR, floor_to, shifted
 from editpulse.operators import reports
 from editpulse.operators.maintenance import upsert
-from editpulse.operators.minutes import BY_MINUTE, HOT_THRESHOLD, with_window_bounds
-from editpulse.schemas import INSTANT, INT, LONG, TEXT, record
+from editpulse.operators.minutes import BY_MINUTE, HOT_THRESHOLD, true_time, with_window_bounds
+from editpulse.schemas import INSTANT, INT, LONG, PAGE_MINUTE, TEXT, record
 from editpulse.session import cached
 from editpulse.sources import storage
 from editpulse.sources.segments import Segments
-from editpulse.sources.tables import PAGE_MINUTES, Layout, TimeTable
+from editpulse.sources.tables import Layout, TimeTable
 from editpulse.streaming.runtime import Batch, StreamRun
 
 DOMAIN_HOURS = Layout(
@@ -33,6 +33,9 @@ DOMAIN_HOURS = Layout(
 BOARD = record(server_name=TEXT, place=INT, page_title=TEXT, total_edits_hour=LONG)
 _AS_OF = "_as_of"
 
+# A replaced board stays for this many batches, so that its readers can finish.
+_BOARDS_KEPT = 3
+
 
 class HourlyCounts:
     """Edits per hour and domain, with open hours and late edits included.
@@ -73,14 +76,14 @@ class PageLeaderboard:
     """Each domain's hottest pages in the closed minutes of the hour before the newest edit.
 
     The stream reports a page's count for a minute each time it grows, which also tells how far
-    event time has come. Hot counts are appended to a table; as they only grow, the greatest one
-    stored is the final one, and a retried append does no harm.
+    event time has come. Each board is published with the hot counts of its hour, and the next
+    is made from those and one batch, so the work does not grow with the age of the stream. Counts
+    only grow, so the greatest one is the final one and a retried batch does no harm.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, size: int = reports.PAGES_PER_DOMAIN
     ) -> None:
-        self.running_counts = TimeTable(spark, f"{root}/running_counts", PAGE_MINUTES)
         self.boards = Segments(spark, f"{root}/board")
         self._size = size
 
@@ -97,26 +100,31 @@ class PageLeaderboard:
     def advance(self, counts: DataFrame) -> None:
         """Take in the counts that one batch changed, and replace the board."""
         with cached(counts):
-            (newest,) = counts.agg(F.max(F.unix_micros("last_edit_at"))).first()
+            (newest,) = counts.agg(F.max(F.unix_micros(true_time("last_edit_at")))).first()
             if newest is None:
                 return
             newest = max(newest, int(self.boards.latest_note(_AS_OF) or newest))
             as_of = F.timestamp_micros(F.lit(newest))
-            hot = counts.where(F.col("edit_count") >= HOT_THRESHOLD)
-            self.running_counts.append(reports.trailing(hot, as_of, HOUR))
-        with self.boards.publish() as folder:
-            self._board_at(as_of).write.parquet(folder)
-            storage.write_note(counts.sparkSession, f"{folder}/{_AS_OF}", str(newest))
+            hot = counts.where(F.col("edit_count") >= HOT_THRESHOLD).select(*PAGE_MINUTE.names)
+            recent = (
+                reports.trailing(hot.union(self.running_counts()), as_of, HOUR)
+                .groupBy("window_start", "window_end", "server_name", "page_title")
+                .agg(F.max("edit_count").alias("edit_count"))
+            )
+            with cached(recent), self.boards.publish() as folder:
+                recent.write.parquet(f"{folder}/counts")
+                self._board_at(recent, as_of).write.parquet(f"{folder}/board")
+                storage.write_note(counts.sparkSession, f"{folder}/{_AS_OF}", str(newest))
+        self.boards.retire_own(keep=_BOARDS_KEPT)
 
     def read(self) -> DataFrame:
         """The current board."""
-        return self.boards.read_latest(BOARD)
-
-    def _board_at(self, as_of: Column) -> DataFrame:
-        closed = (
-            reports.trailing(self.running_counts.read(), as_of, HOUR)
-            .where(F.col("window_end") <= shifted(as_of, -BY_MINUTE.delay))
-            .groupBy("window_start", "server_name", "page_title")
-            .agg(F.max("edit_count").alias("edit_count"))
-        )
+        return self.boards.read_latest(BOARD, "board")
+
+    def running_counts(self) -> DataFrame:
+        """The hot minutes of the current board's hour, open ones included."""
+        return self.boards.read_latest(PAGE_MINUTE, "counts")
+
+    def _board_at(self, recent: DataFrame, as_of: Column) -> DataFrame:
+        closed = recent.where(F.col("window_end") <= shifted(as_of, -BY_MINUTE.delay))
         return reports.top_pages_per_domain(reports.page_totals(closed, as_of), self._size)

@@ -1,11 +1,11 @@
 """The processor: two minute counts over one topic, each appended to its own summary table."""
 
 import logging
-from contextlib import ExitStack
 from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from editpulse.operators.ingest import decode_edits
@@ -17,10 +17,13 @@ from editpulse.operators.minutes import (
     page_minutes,
 )
 from editpulse.session import cached
-from editpulse.streaming.runtime import Batch, StreamRun
+from editpulse.streaming.runtime import Batch, StreamRun, start_together
 
 log = logging.getLogger(__name__)
 
+# The columns that identify a closed minute, as far as its table has them.
+_KEY_COLUMNS = ("window_start", "server_name", "page_title")
+
 
 class MinuteTable(Protocol):
     """A destination for closed minutes: a `TimeTable` or a `WarehouseTable`."""
@@ -29,14 +32,18 @@ class MinuteTable(Protocol):
         """Add `rows` to the table."""
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
-        """At least all stored rows from the same minutes as `rows`."""
+        """At least all rows that a stream has stored for the same minutes as `rows`."""
+
+    def outside_rebuilt(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that a rebuild has not counted already."""
 
 
 def append_once(table: MinuteTable, minutes: DataFrame, batch: Batch) -> None:
     """Append a batch of closed minutes, writing nothing if it is empty or already stored.
 
-    A minute closes only once, so a row that the table holds already can only come from an earlier
-    try of the same batch. Subtracting those rows also completes a try that was cut off half-way.
+    A minute closes only once, so a key that a stream has stored already can only come from an
+    earlier try of the same batch, whatever a merge has added to its counts since. Leaving out those
+    keys also completes a try that was cut off half-way. Rebuilt hours are complete, and get nothing.
     """
     with cached(minutes):
         # Unlike `isEmpty`, counting runs every partition, and each must commit its state.
@@ -44,10 +51,11 @@ def append_once(table: MinuteTable, minutes: DataFrame, batch: Batch) -> None:
         if not size:
             return
         log.info("batch %s closed %d rows", batch.key, size)
-        if not batch.may_be_retry:
-            table.append(minutes)
-            return
-        missing = minutes.exceptAll(table.read_alongside(minutes).select(minutes.columns))
+        missing = table.outside_rebuilt(minutes)
+        if batch.may_be_retry:
+            key = F.struct(*(name for name in _KEY_COLUMNS if name in minutes.columns)).alias("key")
+            stored = table.read_alongside(minutes).select(key)
+            missing = missing.select("*", key).join(stored, "key", "left_anti").drop("key")
         if not missing.isEmpty():
             table.append(missing)
 
@@ -95,12 +103,10 @@ def start_processor(
     windowing: Windowing = BY_MINUTE,
 ) -> list[StreamingQuery]:
     """Start both counts or neither. They are separate queries, so each recovers on its own."""
-    with ExitStack() as on_failure:
-        domains = start_domain_counts(messages, domain_table, run, windowing)
-        on_failure.callback(domains.stop)
-        pages = start_page_counts(messages, page_table, run, windowing)
-        on_failure.pop_all()
-    return [domains, pages]
+    return start_together(
+        lambda: start_domain_counts(messages, domain_table, run, windowing),
+        lambda: start_page_counts(messages, page_table, run, windowing),
+    )
 
 
 def run_processor(
@@ -112,3 +118,14 @@ def run_processor(
 ) -> None:
     """Run both counts side by side until the run is over or either of them stops or fails."""
     run.wait(*start_processor(messages, domain_table, page_table, run, windowing))
+
+
+def run_on_edits(
+    edits: DataFrame, domain_table: MinuteTable, page_table: MinuteTable, run: StreamRun
+) -> None:
+    """Run both counts like `run_processor`, on a stream of edits that are decoded already."""
+    queries = start_together(
+        lambda: start_appending(domain_minutes(edits), domain_table, run.branch("domain")),
+        lambda: start_appending(page_minutes(edits), page_table, run.branch("page")),
+    )
+    run.wait(*queries)

@@ -1,7 +1,7 @@
 """Starting streaming queries in one consistent way, and watching over them."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from uuid import uuid4
@@ -23,6 +23,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A busy key then reaches its task as a few partial sessions instead of all its rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # The sides of a join come from one feed, so a quiet side must not hold back their clock.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
     **PARQUET_SETTINGS,
 }
 
@@ -124,6 +126,17 @@ def state_partitions(spark: SparkSession) -> int:
     return usual if is_chosen or is_elastic or cores <= 2 else cores
 
 
+def start_together(*starters: Callable[[], StreamingQuery]) -> list[StreamingQuery]:
+    """Start all queries or none: if one cannot start, those before it are stopped."""
+    queries = []
+    with ExitStack() as on_failure:
+        for start in starters:
+            queries.append(start())
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
+
+
 @contextmanager
 def stopping(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
     """Stop all `queries` when the block ends, however it ends."""

@@ -16,7 +16,7 @@ from editpulse.functions.edits import (
     summed,
 )
 from editpulse.functions.times import HOUR, MINUTE, SECOND, as_duration, shifted, slot_of
-from editpulse.operators.minutes import BY_MINUTE, domain_minutes, with_window_bounds
+from editpulse.operators.minutes import BY_MINUTE, domain_minutes, true_time, with_window_bounds
 
 # Later times are taken for a clock that counts in another unit.
 LAST_PLAUSIBLE_EPOCH_SECOND = 4_000_000_000
@@ -46,8 +46,8 @@ def page_bursts(edits: DataFrame, gap: timedelta = 5 * MINUTE, min_edits: int =
     return bursts.where(F.col("edits") >= min_edits).select(
         "server_name",
         F.col("title").alias("page_title"),
-        F.col("session_window.start").alias("burst_start"),
-        F.col("session_window.end").alias("burst_end"),
+        true_time("session_window.start").alias("burst_start"),
+        true_time("session_window.end").alias("burst_end"),
         "edits",
         "bot_edits",
         "human_edits",
@@ -62,8 +62,8 @@ def domain_silences(edits: DataFrame, patience: timedelta = 30 * MINUTE) -> Data
     """
     return _sessions(edits, patience, "server_name").select(
         "server_name",
-        shifted("session_window.end", -patience).alias("last_edit_at"),
-        F.col("session_window.end").alias("alert_at"),
+        shifted(true_time("session_window.end"), -patience).alias("last_edit_at"),
+        true_time("session_window.end").alias("alert_at"),
     )
 
 
@@ -94,8 +94,7 @@ def new_page_edits(
             & has_text("title")
             & seconds.between(0, LAST_PLAUSIBLE_EPOCH_SECOND)
         )
-        # The clock runs a second ahead: a new stream's watermark is 0 and would drop that instant.
-        clock = F.timestamp_seconds(seconds + 1).alias(time)
+        clock = F.timestamp_seconds(seconds).alias(time)
         return BY_MINUTE.watermarked(wanted.select("server_name", "title", clock, *columns), time)
 
     created, edited = F.col("created"), F.col("edited")
@@ -111,7 +110,7 @@ def new_page_edits(
         "title",
         "creation_id",
         "edit_id",
-        shifted(created, -SECOND).alias("created_at"),
+        true_time(created).alias("created_at"),
         (F.unix_seconds(edited) - F.unix_seconds(created)).alias("seconds_after"),
         "bot",
     )

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from editpulse.functions.times import EPOCH
 from editpulse.plans.defaults import FEED_AS_OF, HISTORY_AS_OF
 from editpulse.sources.capture import TABLE_SCHEMAS
 
@@ -88,7 +89,8 @@ def write_awkward_capture(folder: Path, seed: int = 7) -> str:
     def times():
         made = pick(anchors) + timedelta(seconds=pick(OFFSETS))
         delay = timedelta(seconds=pick([0, 0, 0, 0.25, 60, 61, -60, -61, 3600, 25_000]))
-        return pick([made] * 20 + [None]), made + delay
+        around_1970 = EPOCH + timedelta(seconds=pick(OFFSETS) - 3600)
+        return pick([made] * 20 + [None, around_1970]), made + delay
 
     def with_repeats(rows):
         return rows + rng.choices(rows, k=len(rows) // 10) + [rows[0]] * 20
@@ -115,7 +117,7 @@ def write_awkward_capture(folder: Path, seed: int = 7) -> str:
             "bot": pick([bot] * 5 + ["true", 1]),
             "title": pick([title] * 20 + [12, True]),
             "user": user,
-            "timestamp": pick([seconds] * 15 + [str(seconds), 1709600000.5, {"at": 1}]),
+            "timestamp": pick([seconds] * 15 + [str(seconds), 1709600000.5, {"at": 1}, 2**70]),
         }
         text = json.dumps(dict(rng.sample(list(fields.items()), pick([8, 8, 8, 7]))))
         corrupted = [text[:-9], f"{text}x", text * 2, text.replace('"', "'"), f"[{text}]", "5", ""]

@@ -4,10 +4,21 @@ from pathlib import Path
 
 import pytest
 
-from editpulse import cli
+from editpulse import cli, schemas
 from editpulse.sources.tables import SummaryTables
-from editpulse.sources.topics import KafkaTopic
-from tests.captures import AVO, at, domain_minute, edit, event, page_minute, write_capture
+from editpulse.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tests.captures import (
+    AVO,
+    BRELO,
+    at,
+    domain_minute,
+    edit,
+    event,
+    frame,
+    message,
+    page_minute,
+    write_capture,
+)
 from tests.comparing import files_below, rows_of
 
 
@@ -34,6 +45,43 @@ def test_feed_files_become_a_dashboard(run, tmp_path, tables):
     assert run("superseded @topic") == ""
 
 
+def test_a_time_in_milliseconds_is_quarantined_and_silences_nothing(spark, run, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    faulty = message(2, timestamp=int(at(2).timestamp()) * 1000)
+    batches = [[message(0), message(1), faulty], [message(300), message(301), message(900)]]
+    for number, messages in enumerate(batches):
+        topic.publish(frame(spark, messages, schemas.MESSAGE), str(number))
+        options = "--checkpoint @state --starting earliest --quarantine @faulty"
+        run(f"process --topic @topic --tables @tables {options}")
+    for table in SummaryTables.under(spark, str(tmp_path / "tables")):
+        assert [row[0] for row in rows_of(table.read())] == [at(0), at(300)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "faulty"))) == [(*faulty, "future")]
+
+
+def test_every_panel_is_served_from_one_refresh_without_the_tables(run, tmp_path):
+    edits = [edit(0, "Big_news", edit_id=n) for n in range(3)]
+    edits += [edit(0, "Small_talk", BRELO, bot=True, edit_id=n) for n in range(2)]
+    write_capture(tmp_path / "archive", article_edits=edits)
+    hours = "--start 2024-03-05T00:00 --end 2024-03-05T01:00"
+    run(f"repair --edits @archive/article_edits.parquet --tables @tables {hours}")
+    run("refresh --tables @tables --dashboard @dashboard --as-of 2024-03-05T00:30")
+    for file in files_below(tmp_path / "tables"):
+        Path(file).write_bytes(b"damaged on purpose for this test")
+
+    def shown(view):
+        return run(f"show {view} --dashboard @dashboard").replace(" ", "").split()[3:-1]
+
+    assert shown("share") == ["|1|Bots|2|0.4|", "|2|Humans|3|0.6|"]
+    assert shown("podium") == [f"|{AVO}|1|Bignews|3|", f"|{BRELO}|2|Smalltalk|2|"]
+    assert shown("picker") == [f"|1|{AVO}|", f"|2|{BRELO}|"]
+    assert shown(f"leaderboard --domain {BRELO}") == [f"|{BRELO}|1|Smalltalk|2|"]
+
+
+def test_warehouse_definitions_are_printed(run):
+    printed = run("define --dataset edits --expiry-days 30")
+    assert "`edits.page_minutes`" in printed and printed.count("INTERVAL 30 DAY") == 2
+
+
 def test_tables_are_filled_repaired_and_listed_for_expiry(spark, run, tmp_path):
     write_capture(tmp_path / "archive", article_edits=[edit(0), edit(1), edit(3600)])
     write_capture(tmp_path / "late", article_edits=[edit(2)])
@@ -64,6 +112,6 @@ def test_a_query_takes_its_keyword_arguments_as_settings(run, sample_dir):
 
 
 def test_a_kafka_address_names_servers_topic_and_options(spark):
-    topic = cli.open_topic(spark, "kafka://a.example:9092,b.example:9092/edits?minPartitions=64")
+    topic = open_topic(spark, "kafka://a.example:9092,b.example:9092/edits?minPartitions=64")
     servers = "a.example:9092,b.example:9092"
     assert topic == KafkaTopic(spark, servers, "edits", {"minPartitions": "64"})

@@ -1,6 +1,7 @@
 """From feed lines to the topic and back. The corrupted lines here are made up."""
 
 import json
+import os
 from itertools import groupby
 
 import pyarrow.parquet as pq
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from editpulse import schemas
 from editpulse.operators import ingest
-from editpulse.plans.ingest import parse_feed_changes
+from editpulse.plans.ingest import ingest_feed_to_topic, parse_feed_changes
 from editpulse.session import configured
 from editpulse.sources.capture import read_table, stream_feed_files
 from editpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from editpulse.streaming.ingest import run_ingest
 from editpulse.streaming.runtime import StreamRun
-from tests.captures import AVO, BRELO, at, event, frame, message
+from tests.captures import AVO, BRELO, as_arrow, at, event, frame, message
 from tests.comparing import assert_same_rows, ordered_rows, rows_of
 
 
@@ -78,6 +79,18 @@ def test_ingest_carries_on_after_a_stop_and_keeps_the_order_of_lines(spark, tmp_
     assert ["".join(json.loads(x)["title"] for x in values) for values in segments] == ["ZAM", "B"]
 
 
+def test_a_backlog_is_worked_off_in_several_batches_with_each_domain_in_order(spark, tmp_path):
+    (tmp_path / "feed_lines.parquet").mkdir()
+    for name, numbers in {"c": [1, 0], "b": [3, 2], "a": [5, 4]}.items():
+        file = tmp_path / "feed_lines.parquet" / f"{name}.parquet"
+        lines = [(number, f"data: {event(number)}", at(number)) for number in numbers]
+        pq.write_table(as_arrow(lines, schemas.FEED_LINE), file)
+        os.utime(file, (at(numbers[0]).timestamp(),) * 2)
+    ingest_feed_to_topic(spark, str(tmp_path), str(tmp_path / "out"), batch_bytes=1)
+    segments = FolderTopic(spark, str(tmp_path / "out" / "topic")).segments.paths()
+    assert [pq.read_table(x)["message_id"].to_pylist() for x in segments] == [[0, 1], [2, 3], [4, 5]]
+
+
 def test_a_retried_batch_is_published_once(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path))
     for title, batch_key in [("A", "old-0"), ("A", "old-0"), ("B", "new-0")]:

@@ -118,7 +118,7 @@ def test_a_long_list_is_numbered_across_tasks(spark):
     names = sorted(map(str, range(500))) + [None]
     rows = frame(spark, [(name,) for name in reversed(names)], schemas.record(name=schemas.TEXT))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        listed = numbered(rows, [F.asc_nulls_last("name")], task_limit=100)
+        listed = numbered(rows, [F.asc_nulls_last("name")])
     assert listed.dtypes == [("name", "string"), ("place", "int")]
     assert rows_of(listed) == [(name, place) for place, name in enumerate(names, 1)]
 
@@ -136,6 +136,12 @@ def test_a_refresh_replaces_all_reports_even_by_empty_ones(spark, tmp_path):
     assert saved.read().count() == 3
 
 
+def test_a_later_run_serves_the_saved_panels_without_a_capture(spark, awkward_dir, tmp_path):
+    first = rows_of(dashboard.serve_saved_dashboard(spark, awkward_dir, str(tmp_path)))
+    later = dashboard.serve_saved_dashboard(spark, "no such folder", str(tmp_path), domain=AVO)
+    assert rows_of(later) == [row for row in first if row[0] != "leaderboard" or row[1] == AVO]
+
+
 def test_a_refresh_looks_back_from_the_present_by_default(spark, tmp_path):
     just_now = domain_minute((datetime.now(UTC) - at(60)).total_seconds(), bots=7)
     domains = frame(spark, [*DOMAINS, just_now], schemas.DOMAIN_MINUTE)

@@ -1,17 +1,22 @@
 """Tables, versions and working folders: what ends up on disk, and what is left alone."""
 
+import time
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from editpulse import schemas
 from editpulse.operators import maintenance
+from editpulse.plans.maintenance import define_warehouse_tables
 from editpulse.plans.trends import domain_rollup
 from editpulse.session import configured
+from editpulse.sources import storage
+from editpulse.sources.definitions import summary_definitions
 from editpulse.sources.tables import SummaryTables
 from editpulse.sources.workspace import Workspace, shared_folder
 from tests.captures import AVO, BRELO, at, domain_minute, edit, frame, page_minute, write_capture
@@ -87,6 +92,67 @@ def test_a_backfill_replaces_only_its_own_hours_and_can_be_repeated(spark, table
         assert stored(tables.page) == [page_minute(-60), page_minute(0)]
 
 
+def test_a_corrected_backfill_empties_an_hour_that_has_no_hot_page_any_more(spark, tables):
+    for copies, hot_minutes in [(2, [page_minute(0)]), (1, []), (1, []), (2, [page_minute(0)])]:
+        maintenance.backfill(tables, frame(spark, [edit(0)] * copies, schemas.EDIT))
+        assert stored(tables.domain) == [domain_minute(0, total=copies, humans=copies)]
+        assert stored(tables.page) == hot_minutes
+
+
+def test_a_repair_clears_its_silent_hours_and_counts_a_redelivery_once(spark, tables):
+    old = [domain_minute(3600 * hour, total=9) for hour in range(3)]
+    tables.domain.replace(frame(spark, old, schemas.DOMAIN_MINUTE))
+    archive = frame(spark, [edit(-1), edit(0), edit(0, arrived=50), edit(7200)], schemas.EDIT)
+    maintenance.repair(tables, archive, at(0), at(7200))
+    assert (stored(tables.domain), stored(tables.page)) == ([domain_minute(0), old[2]], [])
+    with pytest.raises(ValueError, match="whole UTC hours"):
+        maintenance.repair(tables, archive, at(60), at(7200))
+
+
+def test_the_slower_of_two_parallel_writes_stores_times_alike(spark, tables, tmp_path, monkeypatch):
+    write, replace_pages = DataFrameWriter.parquet, tables.page.replace
+
+    def write_pages_last(writer, path, **options):
+        while tables.page.root in path and not tables.domain.versions.latest():
+            time.sleep(0.05)
+        time.sleep(0.5)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_pages_last)
+    monkeypatch.setattr(tables.page, "replace", lambda rows: time.sleep(0.2) or replace_pages(rows))
+    domains = frame(spark, [domain_minute(0)], schemas.DOMAIN_MINUTE)
+    maintenance.load(tables, domains, frame(spark, [page_minute(0)], schemas.PAGE_MINUTE))
+    files = map(pq.ParquetFile, files_below(tmp_path))
+    assert [file.schema.column(0).physical_type for file in files] == ["INT64", "INT64"]
+
+
+def test_warehouse_definitions_follow_the_layouts(spark, awkward_dir):
+    rows = rows_of(define_warehouse_tables(spark, awkward_dir, "my-project.set", page_table="hot"))
+    assert [row[2] for row in rows[:6]] == schemas.DOMAIN_MINUTE.names
+    assert [row[:7] for row in rows[6:]] == [
+        ("page", 1, "window_start", "TIMESTAMP", "HOUR", None, 3),
+        ("page", 2, "window_end", "TIMESTAMP", None, None, 3),
+        ("page", 3, "server_name", "STRING", None, 1, 3),
+        ("page", 4, "page_title", "STRING", None, 2, 3),
+        ("page", 5, "edit_count", "INT64", None, None, 3),
+    ]
+    [statement] = {" ".join(row[7].split()) for row in rows[6:]}
+    assert statement.startswith("CREATE OR REPLACE TABLE `my-project.set.hot` ( window_start TIME")
+    clauses = ["edit_count INT64 )", "(window_start, HOUR)", "BY server_name, page_title", "3 DAY"]
+    assert all(clause in statement for clause in clauses)
+
+
+def test_a_definition_notices_columns_values_and_names_that_do_not_fit(spark):
+    domain, page = summary_definitions("set", expiry_days=3)
+    rows = frame(spark, [page_minute(0), page_minute(None, None)], schemas.PAGE_MINUTE)
+    assert page.check(rows) == 0
+    assert page.check(rows.withColumn("window_end", F.timestamp_seconds(F.lit(10**12)))) == 2
+    with pytest.raises(ValueError, match="cannot hold rows"):
+        domain.check(rows)
+    with pytest.raises(ValueError, match="not a dataset"):
+        summary_definitions("set` (x INT64); --", expiry_days=3)
+
+
 def test_each_backlog_is_merged_once_and_other_hours_keep_their_files(spark, tables, tmp_path):
     history = [domain_minute(-60), domain_minute(0, None), domain_minute(60), domain_minute(None)]
     tables.domain.replace(frame(spark, history, schemas.DOMAIN_MINUTE))
@@ -143,8 +209,14 @@ def test_a_workspace_removes_nothing_outside_itself(spark, tmp_path):
     assert tmp_path.exists()
 
 
-def cluster_session(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_finished_workspace_holds_only_its_result(spark):
+    workspace = Workspace(spark, "tidy")
+    assert workspace.finish(workspace.save(workspace.save(spark.range(3)))).count() == 3
+    assert storage.child_names(spark, workspace.root, "step-") == ["step-2"]
+
+
+def cluster_session(settings, master="yarn"):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -153,3 +225,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))
+
+
+def test_one_machine_without_a_shared_folder_gets_one_without_changing_its_session():
+    unset = cluster_session({}, master="local[2]")
+    assert shared_folder(unset) == shared_folder(unset) and not unset.conf

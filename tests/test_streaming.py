@@ -9,13 +9,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from editpulse import schemas
-from editpulse.operators.maintenance import merge_backlog
+from editpulse.operators.maintenance import backfill, merge_backlog
 from editpulse.operators.minutes import domain_minutes
 from editpulse.plans import streams
+from editpulse.plans.processor import live_topic_to_warehouse
 from editpulse.sources.capture import read_table
 from editpulse.sources.segments import empty_table
 from editpulse.sources.tables import SummaryTables
-from editpulse.sources.topics import FolderTopic
+from editpulse.sources.topics import FolderTopic, KafkaTopic
 from editpulse.sources.warehouse import WarehouseTable
 from editpulse.streaming import processor, signals
 from editpulse.streaming.guards import LateEditRouter, run_clock_guard
@@ -130,7 +131,8 @@ class FailingOnce:
     """A table whose first append stores only one domain's rows and then fails."""
 
     def __init__(self, table):
-        self.table, self.read_alongside, self.failed = table, table.read_alongside, False
+        self.table, self.failed = table, False
+        self.read_alongside, self.outside_rebuilt = table.read_alongside, table.outside_rebuilt
 
     def append(self, rows):
         if self.failed:
@@ -165,6 +167,42 @@ def test_a_batch_that_is_stored_already_adds_no_file(spark, tables, tmp_path):
     assert files_below(tmp_path) == before
 
 
+def test_a_resumed_stream_adds_nothing_to_a_backfilled_hour(spark, feed, tables, run):
+    feed.add(edit(0), edit(1))
+    processor.run_on_edits(feed.stream, *tables, run)
+    backfill(tables, frame(spark, [edit(0), edit(1)], schemas.EDIT))
+    feed.add(edit(3600), edit(4000))
+    processor.run_on_edits(feed.stream, *tables, run)
+    assert totals(tables.domain) == [(0, 2), (3600, 1)]
+    assert [row[4] for row in rows_of(tables.page.read())] == [2]
+
+
+@pytest.mark.parametrize("steps", ["append merge append", "merge append append"])
+def test_a_merge_between_the_tries_of_a_batch_counts_both_once(spark, tables, steps):
+    closed = frame(spark, [domain_minute(0, None, total=5)], schemas.DOMAIN_MINUTE)
+    for step in steps.split():
+        if step == "merge":
+            merge_backlog(tables.domain, frame(spark, [edit(0, domain=None)], schemas.EDIT))
+        else:
+            processor.append_once(tables.domain, closed, Batch("a-1", may_be_retry=True))
+    assert sum(edits for _, edits in totals(tables.domain)) == 6
+
+
+def test_the_live_job_is_wired_to_its_topic_tables_and_checkpoint(spark, monkeypatch, live):
+    calls = []
+    monkeypatch.setattr(KafkaTopic, "stream", lambda *subscription: subscription)
+    monkeypatch.setattr(processor, "run_processor", lambda *call: calls.append(call))
+    shape = schemas.record(schemas.DOMAIN_MINUTE, page_title=schemas.TEXT, edit_count=schemas.LONG)
+    monkeypatch.setattr(WarehouseTable, "read", lambda _: empty_table(spark, shape))
+    topic, tables = "kafka://broker.example:9092/edits", "warehouse://cloud/set.?method=direct"
+    live_topic_to_warehouse(spark, "unused", topic, tables, live.checkpoint)
+    subscription = (KafkaTopic(spark, "broker.example:9092", "edits"), live.checkpoint, "latest")
+    targets = WarehouseTable.pair(spark, "cloud", "set.", {"method": "direct"})
+    assert calls == [(subscription, *targets, live)]
+    with pytest.raises(ValueError, match="lasting checkpoint"):
+        live_topic_to_warehouse(spark, "unused", topic, tables)
+
+
 def test_the_processor_ends_when_one_count_fails(spark, tables, live, tmp_path):
     feed = Feed(spark, tmp_path, schemas.MESSAGE)
     feed.add(message(0), message(1), message(200))
@@ -282,6 +320,16 @@ def test_pages_enter_the_board_when_closed_and_leave_it_with_age(spark, feed, ru
         assert [row[2:] for row in rows_of(board.read())] == expected
 
 
+def test_an_ageing_board_stores_no_more_than_a_young_one(spark, feed, live, tmp_path):
+    board = PageLeaderboard(spark, str(tmp_path / "board"))
+    with stopping([board.start(feed.stream, live)]) as queries:
+        for hour in range(0, 10, 2):
+            feed.add(edit(3600 * hour), edit(3600 * hour))
+            catch_up(queries)
+            assert board.running_counts().count() == 1
+    assert len(board.boards.paths()) == 3
+
+
 @pytest.fixture
 def emitted(spark, run, tmp_path):
     """Run a stream on; give all it has emitted so far, and the rows left in its state."""
@@ -328,3 +376,12 @@ def test_an_edit_may_arrive_before_its_creation_and_old_rows_are_released(spark,
     assert [row[2:6] for row in found] == [(1, 2, at(0), 30), (1, 3, at(0), 3600)]
     feed.add(change(20_000), change(20_001, "new"))
     assert emitted(pairs) == (found, 6)
+
+
+def test_the_join_releases_edits_while_no_page_is_created(spark, tmp_path, emitted):
+    feed = Feed(spark, tmp_path, schemas.CHANGE)
+    pairs = signals.new_page_edits(feed.stream)
+    feed.add(change(0, "new"), *map(change, range(50)))
+    assert emitted(pairs)[1] == 55
+    feed.add(*(change(20_000 + 100 * number) for number in range(50)))
+    assert emitted(pairs)[1] == 1
