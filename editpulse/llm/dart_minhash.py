@@ -2,10 +2,10 @@
 
 Every element owns a quadrant with the axes weight and rank, strewn with one dart per unit of area.
 The darts are derived from hashes, so all sets see the same ones. A set is hit by the darts that lie
-below its elements' weights, and each coordinate of its signature is the earliest such dart, by rank,
-that hashes to that coordinate. Two sets then agree in a coordinate with a probability equal to their
-weighted Jaccard similarity. About k ln k darts fill k coordinates, so a set of n elements takes
-O(n + k log k) steps instead of O(n k).
+below its elements' weights, and each coordinate of its signature is the earliest such dart, by
+rank, that hashes to that coordinate. Two sets then agree in a coordinate with a probability equal
+to their weighted Jaccard similarity. About k ln k darts fill k coordinates, so a set of n elements
+takes O(n + k log k) steps instead of O(n k).
 """
 
 import math
@@ -27,8 +27,8 @@ def signatures(
 ) -> np.ndarray:
     """One row of `coordinates` dart identities for each of `sets` weighted sets.
 
-    Element hash `elements[i]` has the positive weight `weights[i]` in set `owners[i]`. A set without
-    elements gets zeros.
+    Element hash `elements[i]` has the positive weight `weights[i]` in set `owners[i]`. A set
+    without elements gets zeros.
     """
     total_weights = np.bincount(owners, weights, sets)
     result = np.zeros(sets * coordinates, np.uint64)

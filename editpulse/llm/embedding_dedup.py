@@ -152,7 +152,7 @@ def _describe(
 def _link_nodes(
     nodes: DataFrame, threshold: float, index: PivotIndex, workspace: Workspace
 ) -> DataFrame:
-    """Each distinct vector's `content`, the `n_links` of its rows and the `root` of its component."""
+    """Each distinct vector's `content`, the `n_links` of its rows and its component's `root`."""
     length = F.size("vector").alias("length")
     # A node outside every core is a group by itself. Cores take the negative numbers.
     core = F.when(F.col("in_core"), -1 - F.col("pivots")[0]).otherwise(F.col("node")).alias("core")

@@ -105,7 +105,8 @@ def _merge_runs(entries: DataFrame, keep: Keep, fan_in: int) -> DataFrame:
         stride = ways**place
         own_digit, final_digit = (F.floor(run / stride) % ways for run in (F.col("run"), final_run))
         partner = (F.col("run") + (final_digit - own_digit) * stride).cast("int")
-        runs = _merge_neighbours(runs.withColumn("run", partner).repartitionById(width, "run"), keep)
+        exchanged = runs.withColumn("run", partner).repartitionById(width, "run")
+        runs = _merge_neighbours(exchanged, keep)
     return runs.drop("run")
 
 

@@ -29,7 +29,7 @@ _FIRST_WORD = 2
 # No word is empty, so the empty string can stand for the end of a text in the table of counts.
 _END_TOKEN = ""
 
-# Counting takes larger steps than usual, so that more repeats are added up before they leave Python.
+# Counting takes larger steps than usual, so that more repeats are added up inside Python.
 _BYTES_PER_TALLY = 8 << 20
 
 
@@ -123,7 +123,8 @@ def score_texts(
     scored = workspace.save(scored.withColumn("row", F.monotonically_increasing_id()))
 
     # Frequent words never reach this join, so none of its keys was hot in training.
-    known = scored.select("row", F.explode("rare_words").alias("word")).join(model.word_counts, "word")
+    rare_words = scored.select("row", F.explode("rare_words").alias("word"))
+    known = rare_words.join(model.word_counts, "word")
     above_unknown = F.log10(F.col("count") / model.pseudo_count + 1)
     per_row = known.groupBy("row").agg(
         F.count("*").alias("known_rare"), F.sum(above_unknown).alias("above_unknown")
@@ -179,7 +180,7 @@ def _symbols(words: pa.Array, counts: np.ndarray, frequent_words: pa.Array) -> n
 
 
 def _score_symbols(texts: pa.Array, tree: SuffixTree, frequent_words: pa.Array) -> list:
-    """Per text: tokens, the root's score of the frequent ones, the gain from contexts, rare words."""
+    """Per text: tokens, the root's score of frequent ones, the gain from contexts, rare words."""
     words, counts = _split_words(texts)
     symbols = _symbols(words, counts, frequent_words)
     text, is_rare = arrays.owners_of(counts + 1), symbols == _RARE

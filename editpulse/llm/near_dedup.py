@@ -15,7 +15,7 @@ No bucket is capped, and no list of pairs is ever made:
 """
 
 import hashlib
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -52,8 +52,7 @@ class Resemblance:
     block_shingles: int = 1 << 19
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.bands, self.band_rows, self.block_texts, self.block_shingles
-        if not 0 < self.threshold <= 1 or min(sizes) < 1:
+        if self.threshold > 1 or min(astuple(self)) <= 0:
             raise ValueError("the threshold must be in (0, 1], and all sizes positive")
 
 
@@ -101,8 +100,8 @@ def _mark(texts: DataFrame, resemblance: Resemblance, workspace: Workspace) -> D
     nodes = workspace.save(nodes.withColumnRenamed("row", "node"))
 
     roots = _link_nodes(nodes, keyed, resemblance, workspace)
-    root_of_content = with_roots(nodes, roots).select("content", "root")
-    rows = look_up(sketches.select("row", "row_key", "content"), root_of_content, ["content"], ["row"])
+    classes = with_roots(nodes, roots).select("content", "root")
+    rows = look_up(sketches.select("row", "row_key", "content"), classes, ["content"], ["row"])
     first = F.min(F.struct(F.col("row_key.id").isNull(), "row_key"))["row_key"]
     totals = first.alias("first"), F.count("*").alias("class_size")
     return with_group_totals(workspace.save(rows), ["root"], ["row"], *totals).select(

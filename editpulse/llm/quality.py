@@ -130,7 +130,8 @@ def score_lines(
         return [arrays.as_lists(model.line_probabilities(lines), lines.counts)]
 
     texts = ids_and_texts(docs, id_column, text_column)
-    return map_texts(texts, per_line, "line_scores array<double>").withColumnRenamed("id", id_column)
+    scored = map_texts(texts, per_line, "line_scores array<double>", _BYTES_PER_STEP)
+    return scored.withColumnRenamed("id", id_column)
 
 
 def drop_low_quality(

@@ -182,7 +182,8 @@ def _matches(rule: SecretRule) -> Column:
         )
 
     is_due = F.array_contains("versions", rule.version) & F.col("text").rlike(rule.pattern)
-    return F.when(is_due, F.transform(F.filter(parts, lambda part: part["match"].isNotNull()), step))
+    without_last_gap = F.filter(parts, lambda part: part["match"].isNotNull())
+    return F.when(is_due, F.transform(without_last_gap, step))
 
 
 def _current_spans(rules: Sequence[SecretRule]) -> Column:

@@ -1,7 +1,7 @@
 """Comparing the members of a bucket of any size in tiles of bounded size.
 
-A bucket is cut into blocks by a hash of its members, and a tile is a pair of blocks. A task compares
-a tile as a matrix and reports only a spanning forest of the links in it, never the pairs.
+A bucket is cut into blocks by a hash of its members, and a tile is a pair of blocks. A task
+compares a tile as a matrix and reports only a spanning forest of the links in it, never the pairs.
 """
 
 import numpy as np

@@ -53,7 +53,7 @@ def path_of(url: Column) -> Column:
 
 
 def tokens_of(url: Column) -> Column:
-    """The distinct lower-cased runs of letters in a URL, each marked with the part that holds it."""
+    """The distinct lower-cased runs of letters in a URL, each marked with its part."""
 
     def words(part: str, group: int) -> Column:
         found = F.regexp_extract_all(F.lower(_part(url, group)), F.lit(r"\p{L}+"), 0)
@@ -111,9 +111,9 @@ def _baskets(examples: DataFrame, least: float, blocked_share: float, size: int)
     """Each example's `items`: its verdict and its most telling frequent tokens, by chi-square."""
     count, blocked = F.count("*"), F.count_if(F.col("verdict") == "block")
     telling = F.when(count >= least, F.pow(blocked - count * blocked_share, 2) / count)
-    uses = examples.select("example", "verdict", F.explode(F.array_append("tokens", "")).alias("token"))
-    rated = with_group_totals(uses, ["token"], ["example"], telling.alias("telling"))
     # The empty token only keeps examples without any other from vanishing.
+    uses = examples.withColumn("token", F.explode(F.array_append("tokens", ""))).drop("tokens")
+    rated = with_group_totals(uses, ["token"], ["example"], telling.alias("telling"))
     is_item = F.col("telling").isNotNull() & (F.col("token") != "")
     ranked = F.sort_array(F.collect_list(F.when(is_item, F.struct("telling", "token"))), asc=False)
     verdict = F.concat(F.lit(_VERDICT_ITEM), "verdict")
@@ -209,6 +209,6 @@ def _longest_fit(site_rules: Sequence[SiteRule], host: Column, path: Column) ->
             dotted.endswith(f".{rule.host}") & path.startswith(rule.path),
             F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(site_rules, key=lambda rule: (len(rule.name), rule.verdict), reverse=True)
+        for rule in sorted(site_rules, key=lambda rule: (-len(rule.name), rule.verdict != "block"))
     )
     return F.coalesce(*fits, F.lit(None).cast("struct<name: string, verdict: string>"))

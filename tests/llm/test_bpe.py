@@ -52,7 +52,8 @@ def test_odd_rows_survive_a_round_trip(spark):
 
 
 def test_null_lists_and_unknown_ids_decode_to_nothing(spark):
-    rows = table(spark, [(1, None), (2, [0, None, -4, 10**6, 1])], "doc_id long, token_ids array<int>")
+    schema = "doc_id long, token_ids array<int>"
+    rows = table(spark, [(1, None), (2, [0, None, -4, 10**6, 1])], schema)
     assert_same_rows(bpe.decode(rows, bpe.vocabulary_path(WORD_LEVEL)), [(1, ""), (2, '! "')])
 
 

@@ -49,7 +49,7 @@ def brute_force(training, rows, settings):
         if not context:
             return root
         parent, seen = distribution(context[1:]), followers[context].total()
-        stored = {x: count for x, count in followers[context].items() if count >= settings.min_count}
+        stored = {x: n for x, n in followers[context].items() if n >= settings.min_count}
         others = 1 - sum(parent[x] for x in stored)
         cells = [*((stored[x], parent[x]) for x in stored), (seen - sum(stored.values()), others)]
         evidence = sum(count * math.log(count / seen / share) for count, share in cells if count)
@@ -74,7 +74,8 @@ def training():
     rng = random.Random(0)
 
     def phrase():
-        return rng.choice(["red in the Rose", "blue in the sky", *"abcdef", f"rare{rng.random():.3}"])
+        rare = f"rare{rng.random():.3}"
+        return rng.choice(["red in the Rose", "blue in the sky", *"abcdef", rare])
 
     return [" ".join(phrase() for _ in range(rng.randint(0, 12))) for _ in range(400)] + [None]
 

@@ -33,7 +33,7 @@ def brute_force(rows):
     for shingle, texts in holders.items():
         for one, other in combinations(texts, 2):
             shared[one, other] += min(bags[one][shingle], bags[other][shingle])
-    links = [(a, b) for (a, b), both in shared.items() if both / (sizes[a] + sizes[b] - both) >= 0.8]
+    links = [(a, b) for (a, b), n in shared.items() if n / (sizes[a] + sizes[b] - n) >= 0.8]
 
     classes, roots = defaultdict(list), least_reachable(len(rows), links)
     for (doc_id, _), root in zip(rows, roots, strict=True):

@@ -49,7 +49,8 @@ def test_marginals_loss_and_gradient_match_an_enumeration_of_all_labellings():
     expected = np.average(every, axis=0, weights=weight(parameters, every))
     assert field.marginals(features, lengths) == pytest.approx(expected)
     value, gradient = negative_log_likelihood(field, features, labels, lengths)
-    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in np.eye(6) / 1e6]
+    steps = np.eye(6) / 1e6
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-6 for step in steps]
     assert value == pytest.approx(loss(parameters))
     assert gradient == pytest.approx(slopes, abs=1e-6)
 

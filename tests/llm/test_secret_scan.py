@@ -13,7 +13,11 @@ HEX, ACCESS = "0123456789abcdef", "AKIA" + "MADEUP00" * 2
 FRAGMENTS = ["token", "PassWd", "api_key", "secret", "=", ": ", '"', " ", "🙂é", "AKIA", HEX, ACCESS]
 
 ASSIGN = r"""(?ia:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 12),
+    ("access", "(AKIA[A-Z0-9]+)", 18),
+    ("hex", "([0-9a-f]+)", 16),
+]
 
 HISTORY = "path string, revision int, text string"
 BY_VERSION = {"place_columns": ["path", "revision"]}
@@ -39,8 +43,9 @@ def test_spans_match_plain_searching_on_odd_and_tangled_texts(spark):
 
 
 def test_credentials_in_public_formats_are_found(spark):
+    key = "-----BEGIN PRIVATE KEY-----\nbWFkZSB1cA==\n-----END PRIVATE KEY-----"
     cases = [
-        ("private_key", "", "-----BEGIN PRIVATE KEY-----\nbWFkZSB1cA==\n-----END PRIVATE KEY-----", ""),
+        ("private_key", "", key, ""),
         ("web_token", "id ", "eyJtYWRlIjoxfQ.eyJ1cCI6Mn0x.bm90IHNpZ25lZA", " end"),
         ("bearer", "Authorization: Bearer ", "made-up.made-up.made-up", "\n"),
         ("url_password", "db://me:", "made-up", "@host.example/"),

@@ -38,11 +38,14 @@ def test_mined_rules_match_counting_every_combination(mined):
             seen[subset] += 1
             with_verdict[subset, verdict] += 1
     sure = {rule: count / seen[rule[0]] for rule, count in with_verdict.items() if count >= 12}
+
+    def best_shorter(tokens, verdict):
+        return max(sure.get((x, verdict), 0) for x in combinations(tokens, len(tokens) - 1))
+
     expected = [
         (list(tokens), verdict, confidence, with_verdict[tokens, verdict] / 600)
         for (tokens, verdict), confidence in sure.items()
-        if confidence >= 0.9
-        if all(sure.get((x, verdict), 0) < confidence for x in combinations(tokens, len(tokens) - 1))
+        if confidence >= 0.9 and confidence > best_shorter(tokens, verdict)
     ]
     assert_same_rows(mined.drop("key"), expected)
     assert ("host:free", ["host:free", "path:download"]) in [row[:2] for row in rows_of(mined)]
@@ -58,7 +61,7 @@ def test_the_longest_site_rule_comes_first_and_odd_urls_have_a_verdict(spark, mi
     sites = [SiteRule("block", "net"), SiteRule("allow", "example.net", "/en/")]
     long_path = "/" + "a/" * 50_000
     cases = [
-        ("HTTP://Casino.Example.NET/en/X?a#b", "casino.example.net", "/en/X", sites[1].name, "allow"),
+        ("X://Casino.Example.NET/en/X?a#b", "casino.example.net", "/en/X", sites[1].name, "allow"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://notexample.net/en/", "notexample.net", "/en/", "net/", "block"),
         ("http://net/", "net", "/", "net/", "block"),
