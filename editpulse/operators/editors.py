@@ -42,7 +42,8 @@ def sessions(edits: DataFrame, pause: timedelta = 30 * MINUTE) -> DataFrame:
     """Each editor's stretches of work that have no pause longer than `pause`.
 
     A session cannot end inside a slice of time that is no longer than the pause. So sessions are
-    found from the first and last edit of each slice, and edits learn their session from their slice.
+    found from the first and last edit of each slice, and edits learn their session from their
+    slice.
     """
     time, key = F.col("event_time"), ["user_name", "slice"]
     measures = {"edits": F.lit(1), "bot_edits": F.col("bot").cast("int")}

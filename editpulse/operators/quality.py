@@ -207,8 +207,8 @@ def processor_footprint(
     )
     sums = (sum_or_zero(name).alias(name) for name in changes.columns[1:])
     so_far = Window.orderBy("arrival_minute")
-    running = {name: F.sum(name).over(so_far) for name in ("open_domain_groups", "open_page_groups")}
-    return workspace.finish(changes.groupBy("arrival_minute").agg(*sums).withColumns(running))
+    held = {name: F.sum(name).over(so_far) for name in ("open_domain_groups", "open_page_groups")}
+    return workspace.finish(changes.groupBy("arrival_minute").agg(*sums).withColumns(held))
 
 
 def redelivery_impact(edits: DataFrame, threshold: int = HOT_THRESHOLD) -> DataFrame:

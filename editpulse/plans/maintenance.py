@@ -38,7 +38,8 @@ def define_warehouse_tables(
     page_table: str = PAGE_TABLE,
 ) -> DataFrame:
     """The statements that create the two warehouse tables, checked against all stored history."""
-    domain, page = summary_definitions(dataset, maintenance.RETENTION.days, domain_table, page_table)
+    expiry_days = maintenance.RETENTION.days
+    domain, page = summary_definitions(dataset, expiry_days, domain_table, page_table)
     # The stored schemas are the ones under test, so none is declared here.
     domain.check(spark.read.parquet(f"{data_dir}/domain_history.parquet"))
     page.check(spark.read.parquet(f"{data_dir}/page_history.parquet"))

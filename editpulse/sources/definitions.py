@@ -71,7 +71,7 @@ class TableDefinition:
         return spark.createDataFrame(rows, _COLUMN_DESCRIPTION)
 
     def check(self, rows: DataFrame) -> int:
-        """Refuse `rows` with other columns or types, and count those whose values would not load."""
+        """Refuse `rows` with other columns or types, and count those that would not load."""
         wanted = {field.name: field.dataType for field in self.layout.schema}
         if {field.name: field.dataType for field in rows.schema} != wanted:
             raise ValueError(f"{self.name} cannot hold rows of {rows.schema.simpleString()}")

@@ -37,7 +37,7 @@ _READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256
 
 
 def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Hold the settings that tables need, so that threads inside cannot undo them for each other."""
+    """Hold the settings that tables need, so that no thread inside undoes them for another."""
     return configured(spark, {**_WRITE_SETTINGS, **_READ_SETTINGS})
 
 

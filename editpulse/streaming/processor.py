@@ -43,7 +43,8 @@ def append_once(table: MinuteTable, minutes: DataFrame, batch: Batch) -> None:
 
     A minute closes only once, so a key that a stream has stored already can only come from an
     earlier try of the same batch, whatever a merge has added to its counts since. Leaving out those
-    keys also completes a try that was cut off half-way. Rebuilt hours are complete, and get nothing.
+    keys also completes a try that was cut off half-way. Rebuilt hours are complete, and get
+    nothing.
     """
     with cached(minutes):
         # Unlike `isEmpty`, counting runs every partition, and each must commit its state.

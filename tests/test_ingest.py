@@ -88,7 +88,8 @@ def test_a_backlog_is_worked_off_in_several_batches_with_each_domain_in_order(sp
         os.utime(file, (at(numbers[0]).timestamp(),) * 2)
     ingest_feed_to_topic(spark, str(tmp_path), str(tmp_path / "out"), batch_bytes=1)
     segments = FolderTopic(spark, str(tmp_path / "out" / "topic")).segments.paths()
-    assert [pq.read_table(x)["message_id"].to_pylist() for x in segments] == [[0, 1], [2, 3], [4, 5]]
+    published = [pq.read_table(segment)["message_id"].to_pylist() for segment in segments]
+    assert published == [[0, 1], [2, 3], [4, 5]]
 
 
 def test_a_retried_batch_is_published_once(spark, tmp_path):

@@ -167,7 +167,8 @@ def test_a_pause_of_exactly_a_minute_is_no_outage(query):
 def test_an_oversized_integer_is_a_time_and_a_quoted_one_is_not(query):
     times = [2**70, "1709600000", 1709600000.0, None]
     messages = [message(0, number, timestamp=time) for number, time in enumerate(times)]
-    messages += [(4, None, b"{}", at(0)), (5, None, event().encode(), at(0)), (6, b"k", b"{", at(0))]
+    messages += [(4, None, b"{}", at(0)), (5, None, event().encode(), at(0))]
+    messages += [(6, b"k", b"{", at(0))]
     size = sum(len(row[2]) for row in messages)
     assert query("topic_health", topic_messages=messages) == [(at(0), 7, size, 1, 4, 1, 4)]
 
