@@ -33,7 +33,6 @@ def describe_lines(texts: pa.Array) -> Lines:
     tally = np.bincount(cells, minlength=len(lines) * len(_KINDS)).reshape(-1, len(_KINDS))
     lengths = tally[:, :_CONTINUATION].sum(axis=1)
     shares = tally[:, :_CONTINUATION] / np.maximum(lengths, 1)[:, None]
-    edge_kinds = np.append(kinds, _SPACE)[[offsets[:-1], offsets[1:] - 1]]
 
     words, word_counts = arrays.word_hashes(lines)
     line_of_word, text_of_line = arrays.owners_of(word_counts), arrays.owners_of(counts)
@@ -50,8 +49,6 @@ def describe_lines(texts: pa.Array) -> Lines:
         *np.sqrt(shares[:, [_UPPER, _DIGIT, _PUNCTUATION, _SYMBOL]]).T,
         np.log1p(lengths),
         np.log1p((lengths - tally[:, _SPACE]) / np.maximum(word_counts, 1)),
-        (edge_kinds[0] == _UPPER) & (lengths > 0),
-        (edge_kinds[1] == _PUNCTUATION) & (lengths > 0),
         share_of_words(stutters),
         share_of_words(_is_repeat(words, line_of_word)),
         np.bincount(line_of_trigram[seen_in_text], minlength=len(lines)) / trigram_counts,
