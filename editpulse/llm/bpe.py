@@ -31,8 +31,16 @@ from editpulse.llm.tasks import map_batches, map_texts
 
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
-# Each of a worker's two caches takes about 60 MB when it holds this many words.
-_CACHED_WORDS = 300_000
+# A worker's two caches take about 170 MB when they are full.
+_CACHED_CHUNKS = 100_000
+_CACHED_WORDS = 690_000
+
+# Larger steps than usual, so that more of a step's words are repeats.
+BYTES_PER_STEP = 8 << 20
+
+# Latin letters that are followed by nothing, or by another ASCII character, are always one word.
+_PLAIN_LETTERS = [letter for letter in map(chr, range(0x100)) if letter.isalpha()]
+_PLAIN_WORD = re.compile(rf"( ?[{''.join(_PLAIN_LETTERS)}]++)(|[\0-\x1f!-\x7f].*)", re.DOTALL)
 
 _MERGED_AWAY = -1
 
@@ -86,14 +94,16 @@ class Vocabulary:
     """A byte-level BPE vocabulary in the JSON format of `tokenizers`, with or without word ends.
 
     No token may reach across the space before a word, which holds for the usual split patterns.
+    With `compiled`, the merges too are left to `tokenizers`, which gives the same ids faster.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, compiled: bool = False) -> None:
         parts = json.loads(definition)
         _require_supported(parts)
         model, splitter = parts["model"], Tokenizer.from_str(definition)
         self._normalise = splitter.normalizer.normalize_str if splitter.normalizer else str
         self._split = splitter.pre_tokenizer.pre_tokenize_str
+        self._compiled_merges = splitter.model.tokenize
         self._ids = ids = model["vocab"]
         self._word_end = model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
@@ -106,8 +116,11 @@ class Vocabulary:
         self._around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         self._separator = b"" if parts["decoder"] else b" "
         self._spellings = self._spell_tokens(as_bytes=bool(parts["decoder"]))
-        self._chunk_ids = lru_cache(_CACHED_WORDS)(self._encode_chunk)
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._encode_word)
+        self._plain_spelling = {ord(letter): self._words(letter)[0] for letter in _PLAIN_LETTERS}
+        self._plain_spelling[ord(" ")] = self._words(" a")[0][:-1] or None
+        self._chunk_ids = lru_cache(_CACHED_CHUNKS)(self._encode_chunk)
+        encode_word = self._delegate_word if compiled else self._encode_word
+        self._word_ids = lru_cache(_CACHED_WORDS)(encode_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Special tokens in a text are recognised, none is added."""
@@ -136,18 +149,27 @@ class Vocabulary:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _encode_chunk(self, chunk: str) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(chunk):
+            word, rest = plain.groups()
+            return self._word_ids(word.translate(self._plain_spelling)) + self._chunk_ids(rest)
         encoded = []
         for part in self._around_special(chunk):
             if part in self._special:
                 encoded.append(array("i", [self._special[part]]).tobytes())
             else:
-                encoded += [self._word_ids(word) for word, _ in self._split(self._normalise(part))]
+                encoded += map(self._word_ids, self._words(part))
         return b"".join(encoded)
 
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalise(text))]
+
     def _encode_word(self, word: str) -> bytes:
         symbols = [*map(self._ids.__getitem__, word[:-1]), self._ids[word[-1] + self._word_end]]
         return array("i", merge_symbols(symbols, self._merges)).tobytes()
 
+    def _delegate_word(self, word: str) -> bytes:
+        return array("i", [token.id for token in self._compiled_merges(word)]).tobytes()
+
     def _spell_tokens(self, as_bytes: bool) -> pa.Array:
         """What each id decodes to, with a null before the first and after the last."""
         spellings = {
@@ -176,16 +198,18 @@ def _require_supported(parts: dict) -> None:
 
 
 @lru_cache(maxsize=1)
-def _loaded(definition: str) -> Vocabulary:
-    return Vocabulary(definition)
+def _loaded(definition: str, compiled: bool) -> Vocabulary:
+    return Vocabulary(definition, compiled)
 
 
-def share_vocabulary(spark: SparkSession, path: str) -> Callable[[], Vocabulary]:
+def share_vocabulary(
+    spark: SparkSession, path: str, compiled: bool = False
+) -> Callable[[], Vocabulary]:
     """Broadcast a vocabulary file, and return a function that gives a task its loaded form."""
     definition = Path(path).read_text(encoding="utf-8")
     _require_supported(json.loads(definition))
     shared = spark.sparkContext.broadcast(definition)
-    return lambda: _loaded(shared.value)
+    return lambda: _loaded(shared.value, compiled)
 
 
 def encode(
@@ -208,8 +232,8 @@ def encode(
         return [ids, vocabulary().decode(ids)] if with_decoded else [ids]
 
     columns = "token_ids array<int>, decoded string" if with_decoded else "token_ids array<int>"
-    encoded = map_texts(ids_and_texts(docs, id_column, text_column), tokenise, columns)
-    return encoded.withColumnRenamed("id", id_column)
+    texts = ids_and_texts(docs, id_column, text_column)
+    return map_texts(texts, tokenise, columns, BYTES_PER_STEP).withColumnRenamed("id", id_column)
 
 
 def decode(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from editpulse.llm.arrays import as_binary, as_lists, offsets_of, unfold
-from editpulse.llm.bpe import share_vocabulary
+from editpulse.llm.bpe import BYTES_PER_STEP, share_vocabulary
 from editpulse.llm.documents import ids_and_texts
 from editpulse.llm.tasks import map_groups, map_texts
 from editpulse.sources.workspace import Workspace
@@ -46,7 +46,7 @@ class PackingRules:
 
     def __post_init__(self) -> None:
         if min(self.capacity) < 1 or min(self.weights) < 0 or not any(self.weights):
-            raise ValueError("capacities must be positive, and weights must not be negative or all 0")
+            raise ValueError("capacities and some weight must be positive, and no weight negative")
         if self.choose_by not in ("residual_norm", "dot_product"):
             raise ValueError(f"unknown way to choose a sequence: {self.choose_by}")
 
@@ -77,7 +77,7 @@ def cut_pieces(
     unsigned 32-bit integers. A null or empty text is one piece that holds just `end_id`. Repeated
     rows and rows without an id are cut like any other, and other columns are ignored.
     """
-    vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file)
+    vocabulary = share_vocabulary(docs.sparkSession, vocabulary_file, compiled=True)
     longest = rules.longest_piece
 
     def cut(texts: pa.Array) -> list[pa.Array]:
@@ -89,7 +89,8 @@ def cut_pieces(
         lengths = np.minimum(sizes[text] + 1 - piece * longest, longest)
         return [as_lists(as_binary(ids, offsets_of(lengths) * TOKEN_TYPE.itemsize), counts)]
 
-    cut_up = map_texts(ids_and_texts(docs, id_column, text_column), cut, "pieces array<binary>")
+    texts = ids_and_texts(docs, id_column, text_column)
+    cut_up = map_texts(texts, cut, "pieces array<binary>", BYTES_PER_STEP)
     return cut_up.select("id", F.posexplode("pieces").alias("piece", "tokens")).select(
         F.col("id").alias(id_column),
         "piece",
