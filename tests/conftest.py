@@ -37,14 +37,17 @@ def side_by_side(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def sized_dirs():
+    """The sample capture in each of its sizes."""
+    sizes = ("sf0.001", "sf0.01", "sf0.1")
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {', '.join(sizes)}", pytrace=False)
+    return [str(Path(os.environ["TEST_DATA_DIR"]) / size) for size in sizes]
 
 
 @pytest.fixture(scope="session")
-def sized_dirs():
-    """The sample capture in each of its sizes."""
-    return [str(Path(os.environ["TEST_DATA_DIR"]) / x) for x in ("sf0.001", "sf0.01", "sf0.1")]
+def sample_dir(sized_dirs):
+    return sized_dirs[1]
 
 
 @pytest.fixture(scope="session")
