@@ -11,7 +11,6 @@ distinct one once, and remembers a bounded number of them from batch to batch.
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -25,31 +24,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
-from editpulse.llm.arrays import as_binary, as_lists, bytes_of, offsets_of
+from editpulse.llm.arrays import as_lists, offsets_of
+from editpulse.llm.chunks import ChunkCache, cut_into_chunks
 from editpulse.llm.documents import ids_and_texts
 from editpulse.llm.tasks import map_batches, map_texts
 
 Merges = Mapping[tuple[int, int], tuple[int, int]]
 
-# A worker's two caches take about 170 MB when they are full.
-_CACHED_CHUNKS = 100_000
-_CACHED_WORDS = 690_000
+# A worker's cache takes about 80 MB when it is full.
+_CACHED_CHUNKS = 2_000_000
 
 # Larger steps than usual, so that more of a step's words are repeats.
 BYTES_PER_STEP = 8 << 20
 
-# Latin letters that are followed by nothing, or by another ASCII character, are always one word.
-_PLAIN_LETTERS = [letter for letter in map(chr, range(0x100)) if letter.isalpha()]
-_PLAIN_WORD = re.compile(rf"( ?[{''.join(_PLAIN_LETTERS)}]++)(|[\0-\x1f!-\x7f].*)", re.DOTALL)
+# A run of these Latin letters is one word that normalises letter by letter.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_PLAIN_LETTERS}]+")
 
 _MERGED_AWAY = -1
 
-# Bytes that begin a character which is neither white space nor the start of a special token:
-# ASCII letters and digits, and the UTF-8 lead bytes that no white space has.
-_BEGINS_WORD = np.array(
-    [bytes([byte]).isalnum() or 0xC3 <= byte <= 0xE0 or byte >= 0xE4 for byte in range(256)]
-)
-
 # Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 onwards.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF_LETTER = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
@@ -93,8 +86,9 @@ def merge_symbols(symbols: Sequence[int], merges: Merges) -> list[int]:
 class Vocabulary:
     """A byte-level BPE vocabulary in the JSON format of `tokenizers`, with or without word ends.
 
-    No token may reach across the space before a word, which holds for the usual split patterns.
-    With `compiled`, the merges too are left to `tokenizers`, which gives the same ids faster.
+    No token may reach across the space before a word or from a letter into punctuation, which holds
+    for the usual split patterns. With `compiled`, the merges too are left to `tokenizers`, which
+    gives the same ids faster.
     """
 
     def __init__(self, definition: str, compiled: bool = False) -> None:
@@ -118,25 +112,15 @@ class Vocabulary:
         self._spellings = self._spell_tokens(as_bytes=bool(parts["decoder"]))
         self._plain_spelling = {ord(letter): self._words(letter)[0] for letter in _PLAIN_LETTERS}
         self._plain_spelling[ord(" ")] = self._words(" a")[0][:-1] or None
-        self._chunk_ids = lru_cache(_CACHED_CHUNKS)(self._encode_chunk)
-        encode_word = self._delegate_word if compiled else self._encode_word
-        self._word_ids = lru_cache(_CACHED_WORDS)(encode_word)
+        self._word_ids = self._delegate_word if compiled else self._encode_word
+        self._cache = ChunkCache(self._encode_chunk, _CACHED_CHUNKS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Special tokens in a text are recognised, none is added."""
-        data, offsets = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[blanks[_BEGINS_WORD[data[blanks + 1]] & ~is_cut[blanks + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
-        chunks = as_binary(data, cuts).view(pa.large_string()).dictionary_encode()
-
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        packed, bounds = bytes_of(pa.array(list(map(self._chunk_ids, distinct)), pa.binary()))
-        per_chunk = as_lists(packed.view(np.int32), np.diff(bounds) // 4).take(chunks.indices)
+        chunks, first_chunks = cut_into_chunks(texts, never_before="".join(self._special))
+        per_chunk = self._cache.ids_of(chunks)
         tokens_before = offsets_of(per_chunk.value_lengths().to_numpy())
-        return as_lists(per_chunk.flatten(), np.diff(tokens_before[np.searchsorted(cuts, offsets)]))
+        return as_lists(per_chunk.flatten(), np.diff(tokens_before[first_chunks]))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """Concatenate the strings of each list's tokens, skipping null and unknown ids."""
@@ -148,27 +132,26 @@ class Vocabulary:
         joined = pc.binary_join(tokens, pa.scalar(self._separator)).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(chunk):
-            word, rest = plain.groups()
-            return self._word_ids(word.translate(self._plain_spelling)) + self._chunk_ids(rest)
-        encoded = []
+    def _encode_chunk(self, chunk: str) -> list[int]:
+        if _PLAIN_WORD.fullmatch(chunk):
+            return self._word_ids(chunk.translate(self._plain_spelling))
+        ids = []
         for part in self._around_special(chunk):
             if part in self._special:
-                encoded.append(array("i", [self._special[part]]).tobytes())
+                ids.append(self._special[part])
             else:
-                encoded += map(self._word_ids, self._words(part))
-        return b"".join(encoded)
+                ids += (number for word in self._words(part) for number in self._word_ids(word))
+        return ids
 
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._split(self._normalise(text))]
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, word: str) -> list[int]:
         symbols = [*map(self._ids.__getitem__, word[:-1]), self._ids[word[-1] + self._word_end]]
-        return array("i", merge_symbols(symbols, self._merges)).tobytes()
+        return merge_symbols(symbols, self._merges)
 
-    def _delegate_word(self, word: str) -> bytes:
-        return array("i", [token.id for token in self._compiled_merges(word)]).tobytes()
+    def _delegate_word(self, word: str) -> list[int]:
+        return [token.id for token in self._compiled_merges(word)]
 
     def _spell_tokens(self, as_bytes: bool) -> pa.Array:
         """What each id decodes to, with a null before the first and after the last."""

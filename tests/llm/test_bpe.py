@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from editpulse.llm import bpe, queries
+from editpulse.llm.chunks import ChunkCache
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import odd_rows, stored_rows, table, with_clashing_columns
 
@@ -44,6 +45,15 @@ def test_any_text_encodes_and_decodes_as_in_the_tokenizers_library(name, texts):
     assert ours.decode(encoded).to_pylist() == theirs.decode_batch(expected, False)
 
 
+def test_a_full_cache_forgets_its_latest_chunks_and_still_answers_rightly():
+    asked = []
+    remembered = ChunkCache(lambda chunk: asked.append(chunk) or [ord(chunk)], capacity=4)
+    for batch in ("abab", "bcdef", "fa"):
+        ids = remembered.ids_of(pa.array(batch, pa.large_string()))
+        assert ids.to_pylist() == [[ord(chunk)] for chunk in batch]
+    assert "".join(asked) == "abcdeff"
+
+
 def test_odd_rows_survive_a_round_trip(spark):
     path = bpe.vocabulary_path(BYTE_LEVEL)
     encoded = bpe.encode(with_clashing_columns(table(spark, odd_rows())), path)
