@@ -111,8 +111,9 @@ def pack(
 
     Every row is placed once, repeats included, and offsets leave no gaps. Equal lengths go by a
     hash of id and piece, so the result does not depend on the input's order. Other columns are
-    carried along, so drop `tokens` first if only the placement is wanted. A length that is null or
-    fits no sequence is an error. An empty table gives no rows.
+    carried along, so drop `tokens` first if only the placement is wanted. A row whose length is
+    null or fits no sequence, which `cut_pieces` never gives, gets nulls. An empty table gives no
+    rows.
     """
     workspace = Workspace(pieces.sparkSession, "packing")
     rows = workspace.save(
@@ -124,13 +125,15 @@ def pack(
 
     def pack_pool(pool: pa.RecordBatch) -> list:
         pool = pool.sort_by([("length", "descending"), ("draw", "ascending")])
-        sequences, offsets = best_fit(pool["length"].fill_null(0).to_numpy(), rules)
+        sequences, offsets = best_fit(pool["length"].to_numpy(), rules)
         return [pool["row"], sequences * pools + pool["pool"].to_numpy(), offsets]
 
-    pooled = rows.withColumn("pool", F.pmod("draw", F.lit(pools)))
+    fits = F.isnotnull("length") & F.col("length").between(1, rules.longest_piece)
+    pooled = rows.where(fits).withColumn("pool", F.pmod("draw", F.lit(pools)))
     schema = StructType([rows.schema["row"]]).add("sequence_id", LongType())
     placed = map_groups(pooled, ["pool"], pack_pool, schema.add("offset", LongType()))
-    return placed.select("row.*", "sequence_id", "offset")
+    result = placed.unionByName(rows.where(~fits).select("row"), allowMissingColumns=True)
+    return result.select("row.*", "sequence_id", "offset")
 
 
 def best_fit(lengths: np.ndarray, rules: PackingRules) -> tuple[np.ndarray, np.ndarray]:

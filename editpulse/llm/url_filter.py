@@ -81,7 +81,8 @@ def mine_url_rules(
     A rule must hold for `min_support` of the distinct labelled URLs, and for `min_count` of them.
     Each URL takes part with the `tokens_per_url` frequent tokens that say most about the verdict.
     Every subset of a frequent set is frequent, so one site with long, uniform URLs would otherwise
-    yield exponentially many sets. Null URLs, other verdicts and repeated rows add nothing, and
+    yield exponentially many sets. There are thus fewer than 2^`tokens_per_url` / `min_support`
+    rules at any scale. Null URLs, other verdicts and repeated rows add nothing, and
     without examples there are no rules.
     """
     spark = labelled.sparkSession

@@ -83,6 +83,12 @@ def test_ties_do_not_depend_on_the_order_of_the_input(spark):
     assert_same_rows(forwards, backwards)
 
 
+def test_pieces_that_fit_nowhere_are_returned_without_a_place(spark):
+    rows = [(1, 0, 2048), (2, 0, 2049), (3, 0, 0), (4, None, None)]
+    packed = packing.pack(table(spark, rows, "doc_id long, piece int, length long"))
+    assert_same_rows(packed, [(*rows[0], 0, 0), *((*row, None, None) for row in rows[1:])])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     pieces = packing.cut_pieces(table(spark, []), bpe.vocabulary_path(queries.VOCABULARY))
     assert packing.assemble_sequences(packing.pack(pieces)).count() == 0
