@@ -2,39 +2,58 @@
 
 Each stage takes the documents that its predecessor kept, and its result is written as Parquet to
 the shared folder before the next one starts. A lost executor therefore costs part of one stage.
+
+In every stage, a null text counts as empty, texts of any length are read whole, and an empty table
+gives an empty one. All stages but the last hand on every other column, whatever its name or value.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.llm import bpe, exact_dedup, near_dedup, packing, quality, secret_scan
 from editpulse.llm.queries import VOCABULARY, read_corpus_table, training_labels
+from editpulse.session import build_session
 from editpulse.sources.workspace import Workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labels in `sf_dir`, and drop the documents that the model rejects."""
+    """Learn quality from the labels in `sf_dir`, and drop the documents that the model rejects.
+
+    Each row is judged by its text alone, so repeats and rows without an id fare like any other.
+    """
     model = quality.fit_quality_model(docs, training_labels(spark, sf_dir))
     return quality.drop_low_quality(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the document with the largest id."""
+    """Of identical texts, keep the document with the largest id.
+
+    A repeated row stays once, and a row without an id only if no copy of it has one.
+    """
     return exact_dedup.drop_exact_duplicates(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near copies, keep the document with the least id."""
+    """Of each class of near copies, keep the document with the least id.
+
+    Blank texts form one class. Repeats and null ids are treated as in the stage before.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and `n_chars` brought up to date."""
+    """Keep every row, repeats too, with its secrets masked and `n_chars` brought up to date."""
     return secret_scan.redact_secrets(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, with its tokens, a place in a sequence."""
+    """Give every piece of every document, with its tokens, a place in a sequence.
+
+    An empty text is one end token. Repeats and rows without an id are packed like any other.
+    """
     packed = packing.pack(packing.cut_pieces(docs, bpe.vocabulary_path(VOCABULARY)))
     return packed.withColumn("ids_crc32", F.crc32("tokens"))
 
@@ -55,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = workspace.finish(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    packed = run(build_session("corpus pipeline"), args.data)
+    packing.assemble_sequences(packed).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
