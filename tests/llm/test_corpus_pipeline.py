@@ -51,5 +51,8 @@ def test_the_last_stage_packs_odd_rows(spark):
     assert packed.where("piece = 0").count() == len(odd_rows())
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).count() == 0
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main(["--data", write_corpus(spark, tmp_path, [], []), "--output", output])
+    written = spark.read.parquet(output)
+    assert (written.columns, written.count()) == (["sequence_id", "tokens", "ids", "lengths"], 0)
