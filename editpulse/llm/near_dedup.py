@@ -48,7 +48,7 @@ class Resemblance:
     shingle_words: int = 5
     bands: int = 24
     band_rows: int = 5
-    block_texts: int = 512
+    block_texts: int = 256
     block_shingles: int = 1 << 19
 
     def __post_init__(self) -> None:
@@ -117,27 +117,33 @@ def _link_nodes(
     nodes: DataFrame, texts: DataFrame, resemblance: Resemblance, workspace: Workspace
 ) -> DataFrame:
     """The `root` of every `node` that is linked to a lesser one."""
-    members = workspace.save(_bucket_members(nodes, resemblance))
-    candidates = nodes.join(members, "node", "left_semi").select("node", "row_key")
-    fetched = texts.join(candidates, "row_key").dropDuplicates(["row_key"]).select("node", "text")
-    as_set = partial(_shingle_sets, width=resemblance.shingle_words)
-    shingles = workspace.save(map_texts(fetched, as_set, "shingles array<long>"))
+    candidates = workspace.save(_candidates(nodes, texts, resemblance))
 
     def links_in(tiled: DataFrame) -> DataFrame:
         compare = partial(_compare_tile, threshold=resemblance.threshold)
         needed = tiled.select(*tiles.TILE, "block", "node", "shingles")
         return map_groups(needed, tiles.TILE, compare, "node long, root long")
 
+    members = candidates.select("node", "weight", "shingles", F.inline("buckets"))
     own_block = dict.fromkeys(["block", "low_block", "high_block"], tiles.block_of(F.col("blocks")))
-    blocks = _with_shingles(members.withColumns(own_block), shingles)
-    roots = component_roots(links_in(blocks), workspace)
+    roots = component_roots(links_in(members.withColumns(own_block)), workspace)
 
-    crowded = members.where("blocks > 1")
-    plausible = _without_loners(crowded, shingles, resemblance.threshold)
+    crowded = candidates.where(F.array_max("buckets.blocks") > 1).select("node", "shingles")
+    loners = _loners(crowded, resemblance.threshold)
+    plausible = members.where("blocks > 1").drop("shingles").join(loners, "node", "left_anti")
     unsettled = workspace.save(with_roots(plausible, roots).withColumnRenamed("root", "group"))
-    planned = tiles.plan_blocks(unsettled, resemblance.block_shingles)
-    across_blocks = links_in(tiles.copy_to_tiles(_with_shingles(planned, shingles)))
-    return component_roots(across_blocks.unionByName(roots), workspace)
+    planned = tiles.plan_blocks(unsettled, resemblance.block_shingles).join(crowded, "node")
+    return component_roots(links_in(tiles.copy_to_tiles(planned)).unionByName(roots), workspace)
+
+
+def _candidates(nodes: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """The nodes that share a band with another, each with its `buckets` and `shingles`."""
+    members = _bucket_members(nodes, resemblance).groupBy("node", "weight")
+    listed = members.agg(F.collect_set(F.struct("bucket", "blocks")).alias("buckets"))
+    wanted = listed.join(nodes.select("node", "row_key"), "node")
+    fetched = texts.join(wanted.hint("shuffle_hash"), "row_key").dropDuplicates(["row_key"])
+    as_set = partial(_shingle_sets, width=resemblance.shingle_words)
+    return map_texts(fetched.drop("row_key"), as_set, "shingles array<long>")
 
 
 def _bucket_members(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -148,7 +154,7 @@ def _bucket_members(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
     least_weight = max(resemblance.block_shingles // resemblance.block_texts, 1)
     weight = F.least(F.greatest("size", F.lit(least_weight)), F.lit(resemblance.block_shingles))
     postings = nodes.select("node", weight.alias("weight"), F.explode("bands").alias("band"))
-    members = with_group_totals(
+    return with_group_totals(
         postings,
         ["band"],
         ["node"],
@@ -157,31 +163,20 @@ def _bucket_members(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
         F.ceil(F.sum("weight") / resemblance.block_shingles).alias("blocks"),
         having=F.col("members") > 1,
     )
-    return members.select("bucket", "blocks", "node", "weight").distinct()
 
 
-def _with_shingles(places: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Attach to each of a node's places its shingles, which pass through the join only once."""
-    place = F.struct(*(name for name in places.columns if name != "node"))
-    per_node = places.groupBy("node").agg(F.collect_list(place).alias("places"))
-    joined = shingles.join(per_node.hint("shuffle_hash"), "node")
-    return joined.select("node", "shingles", F.inline("places"))
-
-
-def _without_loners(members: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
-    """Leave out the members that provably resemble no other.
+def _loners(texts: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that provably resemble no other among `texts`.
 
     A text's similarity to another is at most the share of its shingles that any other text has.
     """
-    held = shingles.join(members, "node", "left_semi").select(
-        "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    size = F.size("shingles").alias("size")
+    held = texts.select("node", size, "shingles").withColumn("shingle", F.explode("shingles"))
     holders = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size")
     )
     own = holders.where("holders = 1").groupBy("node", "size").count()
-    shared_part = (F.col("size") - F.col("count")) / F.col("size")
-    return members.join(own.where(shared_part < threshold), "node", "left_anti")
+    return own.where((F.col("size") - F.col("count")) / F.col("size") < threshold).select("node")
 
 
 def _sorted_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -220,6 +215,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[pa.Array]:
 
 
 def _compare_tile(tile: pa.RecordBatch, threshold: float) -> list[np.ndarray]:
+    tile = tile.sort_by("node")
     left, right, is_pair = tiles.tile_sides(tile)
     sizes = tile["shingles"].value_lengths().to_numpy().astype(np.int64)
     shared = _shared_counts(tile["shingles"].flatten(), sizes, left, right)
