@@ -1,24 +1,16 @@
 """Running array code inside Spark tasks, on batches of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from importlib.resources import files
-from importlib.resources.abc import Traversable
-from uuid import uuid4
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from editpulse.sources import storage
-from editpulse.sources.workspace import Workspace
+from editpulse.llm.shipping import supply_package
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 TextWork = Callable[[pa.Array], Columns]
@@ -26,9 +18,6 @@ TextWork = Callable[[pa.Array], Columns]
 # Work on a text takes some tens of times its size in memory, so tasks take this much at a time.
 TEXT_BYTES_PER_STEP = 2 << 20
 
-_PACKAGE = __name__.partition(".")[0]
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str | StructType
@@ -42,7 +31,7 @@ def map_batches(
             for columns in work(batch):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -70,7 +59,7 @@ def text_function(
         steps = _text_steps(pa.record_batch({"text": texts}), step_bytes)
         return pa.array(np.concatenate([work(step["text"]) for step in steps]))
 
-    _supply_package(spark)
+    supply_package(spark)
     return lambda text: apply(F.make_valid_utf8(text))
 
 
@@ -98,7 +87,7 @@ def map_groups(
     def run(group: pa.Table) -> pa.Table:
         return pa.table(list(work(group.combine_chunks().to_batches()[0])), schema=arrow_schema)
 
-    _supply_package(rows.sparkSession)
+    supply_package(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
@@ -113,26 +102,3 @@ def _text_steps(batch: pa.RecordBatch, step_bytes: int) -> Iterator[pa.RecordBat
     _, firsts, counts = np.unique(step_of_row, return_index=True, return_counts=True)
     for first, count in zip(firsts, counts, strict=True):
         yield batch.slice(first, count)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors once, so that they need not have it installed."""
-    context = spark.sparkContext
-    if context in _SUPPLIED:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, module in _modules(files(_PACKAGE), _PACKAGE):
-            archive.writestr(name, module.read_bytes())
-    path = Workspace(spark, "code").path(f"{_PACKAGE}-{uuid4().hex}.zip")
-    storage.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(storage.qualified(spark, path))
-    _SUPPLIED.add(context)
-
-
-def _modules(folder: Traversable, prefix: str) -> Iterator[tuple[str, Traversable]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _modules(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry
