@@ -26,6 +26,9 @@ DEFAULT_THRESHOLD = 0.3
 
 _LINES_PER_TRAINING_CHAIN = 32
 
+# Log odds at which a probability rounds to 1.
+_CERTAIN_ODDS = 40.0
+
 # Features take several arrays with an entry per byte, which should stay in the processor's cache.
 _BYTES_PER_STEP = 256 << 10
 
@@ -68,7 +71,7 @@ def fit_quality_model(
 
     The sample is drawn by a hash of the ids, and has at most `max_documents` documents and
     `max_lines` lines. Other labels, null ids and ids with contradicting labels are ignored. With
-    nothing to learn from, the model gives every text a score of 0.5.
+    examples of one kind only, every text gets their label as its score, and with none it gets 0.5.
     """
     texts = ids_and_texts(docs, id_column, text_column)
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
@@ -90,10 +93,8 @@ def _rows(texts: pa.Array) -> list[pa.Array]:
 
 
 def _fit(values: np.ndarray, labels: np.ndarray, penalty: float) -> QualityModel:
-    if not len(labels):
-        blank = describe_lines(pa.array([""]))
-        weights = np.zeros_like(with_neighbours(blank.features, blank.counts)[0])
-        return QualityModel(*np.ones((4, 1)), ChainModel(weights, np.zeros((2, 2))))
+    if len(np.unique(labels)) < 2:
+        return _constant_model(_CERTAIN_ODDS * np.sign(np.sum(labels - 0.5)))
     features = values.reshape(len(labels), -1).astype(float)
     mean, deviation = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-3)
     chains = np.bincount(np.arange(len(labels)) // _LINES_PER_TRAINING_CHAIN)
@@ -102,6 +103,12 @@ def _fit(values: np.ndarray, labels: np.ndarray, penalty: float) -> QualityModel
     return QualityModel(features.min(axis=0), features.max(axis=0), mean, deviation, field)
 
 
+def _constant_model(log_odds: float) -> QualityModel:
+    blank = describe_lines(pa.array([""]))
+    weights = log_odds * with_neighbours(np.zeros_like(blank.features), blank.counts)[0]
+    return QualityModel(*np.ones((4, 1)), ChainModel(weights, np.zeros((2, 2))))
+
+
 def score_quality(
     docs: DataFrame,
     model: QualityModel,
