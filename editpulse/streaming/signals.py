@@ -21,7 +21,8 @@ from editpulse.operators.minutes import BY_MINUTE, domain_minutes, true_time, wi
 # Later times are taken for a clock that counts in another unit.
 LAST_PLAUSIBLE_EPOCH_SECOND = 4_000_000_000
 
-_JOIN_SLICE = 15 * MINUTE
+# The edits of one page are dealt over this many state keys at any time.
+JOIN_LANES = 8
 
 
 def rolling_editor_totals(edits: DataFrame, span: timedelta = HOUR) -> DataFrame:
@@ -83,8 +84,8 @@ def new_page_edits(
 ) -> DataFrame:
     """Pair each creation of an article with every edit of it that follows `within` that time.
 
-    The join key includes a slice of time, and a creation is entered under every slice that it
-    can match. That spreads the edits of one very busy page over many tasks and state keys.
+    The join key includes a slice of time and a lane, and a creation is entered under all that it
+    can match. That spreads the edits of one very busy page over several tasks in every batch.
     """
 
     def changes_of(change_type: str, time: str, *columns: Column | str) -> DataFrame:
@@ -101,10 +102,11 @@ def new_page_edits(
     deadline = created + F.make_interval(secs=F.lit(within // SECOND))
     creations = changes_of(CREATION_TYPE, "created", F.col("change_id").alias("creation_id"))
     edits = changes_of(EDIT_TYPE, "edited", F.col("change_id").alias("edit_id"), "bot")
-    slices = F.sequence(slot_of(created, _JOIN_SLICE), slot_of(deadline, _JOIN_SLICE))
-    pairs = creations.withColumn("slice", F.explode(slices)).join(
-        edits.withColumn("slice", slot_of(edited, _JOIN_SLICE)), ["server_name", "title", "slice"]
-    )
+    slices = F.sequence(slot_of(created, within), slot_of(deadline, within))
+    lanes = F.sequence(F.lit(0), F.lit(JOIN_LANES - 1))
+    entered = creations.withColumn("slice", F.explode(slices)).withColumn("lane", F.explode(lanes))
+    own_key = {"slice": slot_of(edited, within), "lane": F.pmod(F.hash("edit_id"), JOIN_LANES)}
+    pairs = entered.join(edits.withColumns(own_key), ["server_name", "title", *own_key])
     return pairs.where(edited.between(created, deadline)).select(
         "server_name",
         "title",

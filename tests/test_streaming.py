@@ -375,13 +375,13 @@ def test_an_edit_may_arrive_before_its_creation_and_old_rows_are_released(spark,
     found, _ = emitted(pairs)
     assert [row[2:6] for row in found] == [(1, 2, at(0), 30), (1, 3, at(0), 3600)]
     feed.add(change(20_000), change(20_001, "new"))
-    assert emitted(pairs) == (found, 6)
+    assert emitted(pairs) == (found, 2 * signals.JOIN_LANES + 1)
 
 
 def test_the_join_releases_edits_while_no_page_is_created(spark, tmp_path, emitted):
     feed = Feed(spark, tmp_path, schemas.CHANGE)
     pairs = signals.new_page_edits(feed.stream)
     feed.add(change(0, "new"), *map(change, range(50)))
-    assert emitted(pairs)[1] == 55
+    assert emitted(pairs)[1] == 2 * signals.JOIN_LANES + 50
     feed.add(*(change(20_000 + 100 * number) for number in range(50)))
     assert emitted(pairs)[1] == 1
