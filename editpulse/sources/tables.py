@@ -110,7 +110,8 @@ class TimeTable:
 
     def outside_rebuilt(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` that a rebuild has not counted already."""
-        return rows.where(~self.layout.is_in(self._rebuilt_periods()))
+        rebuilt = self._rebuilt_periods()
+        return rows.where(~self.layout.is_in(rebuilt)) if rebuilt else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table from `rows`, or replace all that it holds."""

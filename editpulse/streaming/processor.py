@@ -57,7 +57,7 @@ def append_once(table: MinuteTable, minutes: DataFrame, batch: Batch) -> None:
             key = F.struct(*(name for name in _KEY_COLUMNS if name in minutes.columns)).alias("key")
             stored = table.read_alongside(minutes).select(key)
             missing = missing.select("*", key).join(stored, "key", "left_anti").drop("key")
-        if not missing.isEmpty():
+        if missing is minutes or not missing.isEmpty():
             table.append(missing)
 
 
