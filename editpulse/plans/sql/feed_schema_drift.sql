@@ -9,7 +9,7 @@ SELECT field.key AS field_name,
         WHEN 'VARCHAR' THEN 'string'
         WHEN 'BIGINT' THEN 'integer'
         WHEN 'UBIGINT' THEN 'integer'
-        WHEN 'DOUBLE' THEN 'number'
+        WHEN 'DOUBLE' THEN if(regexp_full_match(field.value, '-?[0-9]+'), 'integer', 'number')
         ELSE lower(field.type)
     END AS json_kind,
     count(*) AS event_count, count(*) / (SELECT count(event) FROM lines) AS share,
