@@ -119,16 +119,17 @@ def _flare_slots(topical: DataFrame, rules: StoryRules, workspace: Workspace) ->
     rises = (ahead(by_time) >= rules.min_edits) & stands_out
 
     slot, glow = F.col("slot"), rules.afterglow // _SLOT
+    onset = F.struct("slot", "baseline")
     rose_before = F.max("rise").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     return workspace.save(
         topical.groupBy("topic", "slot")
         .count()
         .join(workspace.save(traffic), "slot")
-        .withColumn("rise", F.when(rises, slot))
+        .withColumns({"rise": F.when(rises, slot), "baseline": baseline(by_time)})
         .withColumn("glowing", F.coalesce(slot - rose_before <= glow, F.lit(False)))
         .where(F.col("glowing") | F.col("rise").isNotNull())
-        .withColumn("onset", F.max(F.when(~F.col("glowing"), slot)).over(by_time))
-        .select("topic", "slot", F.xxhash64("onset", "topic").alias("flare"))
+        .withColumn("onset", F.max(F.when(~F.col("glowing"), onset)).over(by_time))
+        .select("topic", "slot", F.xxhash64("onset", "topic").alias("flare"), "onset.baseline")
     )
 
 
@@ -136,21 +137,26 @@ def _flare_starts(in_flares: DataFrame, rules: StoryRules) -> DataFrame:
     """The `start` of each flare: the second in which its own rate jumps.
 
     A rise is seen up to `rise_span` in advance, so a flare's first edits may be ordinary ones. The
-    count of edits falls behind a clock that runs at half the flare's peak rate until the jump, and
-    gains on it from there to the peak. The start is where it is furthest behind.
+    count of edits falls behind a clock that runs between the topic's usual and peak rates until the
+    jump, and gains on it from there to the peak. The start is where it is furthest behind. With the
+    logarithmic mean of the two rates, that is the likeliest change point of a Poisson process.
     """
     span, second = rules.rise_span // SECOND, F.col("second")
     flare = Window.partitionBy("flare")
     by_time = flare.orderBy("second")
-    seconds = in_flares.groupBy("flare", slot_of("event_time", SECOND).alias("second")).count()
+    to_second = slot_of("event_time", SECOND).alias("second")
+    seconds = in_flares.groupBy("flare", "baseline", to_second).count()
     before = F.sum("count").over(by_time) - F.col("count")
     ahead = F.sum("count").over(by_time.rangeBetween(Window.unboundedPreceding, span - 1)) - before
     peak = F.max(F.struct("ahead", "second")).over(flare)
+    peak_rate = F.col("peak.ahead") / span
+    usual_rate = F.least((F.col("baseline") + 1) / (rules.baseline_span // SECOND), peak_rate / 2)
+    clock_rate = (peak_rate - usual_rate) / F.log(peak_rate / usual_rate)
     candidates = (
         seconds.withColumns({"before": before, "ahead": ahead})
         .withColumn("peak", peak)
         .where(second < F.col("peak.second") + span)
-        .withColumn("behind", second * F.col("peak.ahead") / (2 * span) - F.col("before"))
+        .withColumn("behind", second * clock_rate - F.col("before"))
     )
     jump = F.max_by(second, F.struct("behind", -second))
     return candidates.groupBy("flare").agg(slot_start(jump, SECOND).alias("start"))

@@ -61,6 +61,12 @@ def test_stray_and_steady_edits_to_its_own_titles_do_not_move_or_split_a_story(s
     assert (key[1:3], found_titles) == ((at(NOON + 120), DOMAINS[1]), set(titles))
 
 
+def test_a_title_that_was_quiet_before_may_gather_pace_slowly(spark):
+    slow_start = [edit(NOON - 300 * n, "Storm", DOMAINS[0], user=str(n)) for n in range(1, 6)]
+    [key] = summary(spark, background() + slow_start + story(["Storm"], NOON, DOMAINS[0]))
+    assert key[1] == at(NOON - 1500)
+
+
 def test_late_edits_from_before_a_capture_make_no_story(spark, sized_dirs):
     starts = {row[1] for row in rows_of(detect_news_stories(spark, sized_dirs[-1]))}
     assert len(starts) > 10 and min(starts) > at(0)
