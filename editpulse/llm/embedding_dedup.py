@@ -6,6 +6,9 @@ are linked if their cosine, in double precision, reaches the threshold (Tellez e
 Nearest Neighbor Search", 2011). The number of pivots grows with the square root of the input, so
 both describing and comparing cost about n^1.5.
 
+The lists hold four bits of each component and that code's distance from the vector. This bounds
+every cosine from above, so a whole vector travels only to the lists in which it may have a link.
+
 No list is capped: a long one is compared in tiles. Large groups of copies still cost linear time.
 Equal vectors are folded into one node. Vectors within half the threshold's angle of their nearest
 pivot form its *core*; by the triangle inequality they are all linked, so they are only counted.
@@ -33,8 +36,11 @@ from editpulse.sources.workspace import Workspace
 # A matrix of similarities between vectors and pivots has at most this many cells at a time.
 _MATRIX_CELLS = 1 << 22
 
-# Keeps rounding from admitting to a core two vectors that are just too far apart.
-_CORE_MARGIN = 1e-9
+# Keeps rounding from tipping a bound that rests on the triangle inequality.
+_ROUNDING_MARGIN = 1e-9
+
+# A coded component is an integer of at most this magnitude, which fits four bits.
+_CODE_RANGE = 7
 
 
 @dataclass(frozen=True)
@@ -81,10 +87,9 @@ def mark_similar_vectors(
     described = _describe(usable, _choose_pivots(usable, threshold, index), threshold, index)
     described = workspace.save(described.withColumn("row", F.monotonically_increasing_id()))
 
-    first = F.min(F.struct(F.col("row").alias("node"), "vector", "pivots", "in_core"))
-    nodes = described.groupBy("content").agg(first.alias("first"), F.count("*").alias("copies"))
-    nodes = workspace.save(nodes.select("content", "copies", "first.*"))
-    linked = _link_nodes(nodes, threshold, index, workspace)
+    vectors = described.withColumnRenamed("row", "node")
+    nodes = _fold_copies(vectors, index, workspace)
+    linked = _link_nodes(nodes, vectors, threshold, index, workspace)
 
     members = look_up(described.select("id", "row", "content"), linked, ["content"], ["row"])
     least_id = F.min("id").alias("component_id")
@@ -127,10 +132,10 @@ def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> n
 def _describe(
     vectors: DataFrame, pivots: np.ndarray, threshold: float, index: PivotIndex
 ) -> DataFrame:
-    """Add a digest of the `content`, the nearest `pivots` in order, and `in_core`."""
+    """Add a `content` digest, the nearest `pivots` in order, `in_core`, `code` and `slack`."""
     shared_pivots = vectors.sparkSession.sparkContext.broadcast(pivots)
     depth = min(index.described, len(pivots))
-    core_cosine = math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+    core_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
 
     def describe(batch: pa.RecordBatch) -> Iterator[list]:
         for rows in _steps(len(batch), len(shared_pivots.value)):
@@ -143,42 +148,70 @@ def _describe(
             ordered = np.take_along_axis(nearest, np.argsort(-closeness, axis=1), axis=1)
             contents = [hashlib.sha256(x.values.to_numpy()).digest()[:16] for x in step["vector"]]
             permutations = as_lists(ordered.ravel().astype(np.int32), np.full(len(step), depth))
-            yield [*step.columns, contents, permutations, closeness.max(axis=1) >= core_cosine]
+            in_core = closeness.max(axis=1) >= core_cosine
+            coded = _encode(units, step["vector"].value_lengths().to_numpy())
+            yield [*step.columns, contents, permutations, in_core, *coded]
 
-    added = StructType.fromDDL("content binary, pivots array<int>, in_core boolean")
-    return map_batches(vectors, describe, StructType([*vectors.schema, *added]))
+    added = "content binary, pivots array<int>, in_core boolean, code binary, slack double"
+    return map_batches(vectors, describe, StructType([*vectors.schema, *StructType.fromDDL(added)]))
 
 
-def _link_nodes(
-    nodes: DataFrame, threshold: float, index: PivotIndex, workspace: Workspace
-) -> DataFrame:
-    """Each distinct vector's `content`, the `n_links` of its rows and its component's `root`."""
-    length = F.size("vector").alias("length")
+def _encode(units: np.ndarray, lengths: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """Each unit vector at two components to a byte, and its distance from what that decodes to."""
+    steps = np.rint(units / np.abs(units).max(axis=1, keepdims=True) * _CODE_RANGE)
+    nibbles = (np.pad(steps, [(0, 0), (0, units.shape[1] % 2)]) + _CODE_RANGE).astype(np.uint8)
+    codes = nibbles[:, ::2] << 4 | nibbles[:, 1::2]
+    slack = np.linalg.norm(_decode(codes)[:, : units.shape[1]] - units, axis=1)
+    sizes = (lengths + 1) // 2
+    return [code[:size].tobytes() for code, size in zip(codes, sizes, strict=True)], slack
+
+
+def _decode(codes: np.ndarray) -> np.ndarray:
+    steps = np.dstack([codes >> 4, codes & 15]).reshape(len(codes), -1) - float(_CODE_RANGE)
+    return steps / np.linalg.norm(steps, axis=1, keepdims=True)
+
+
+def _fold_copies(vectors: DataFrame, index: PivotIndex, workspace: Workspace) -> DataFrame:
+    """One `node` per distinct vector, with its `copies`, its `group` and the `lists` it is in."""
+    lists = F.slice("pivots", 1, index.posted).alias("lists")
+    first = F.min(F.struct("node", F.size("vector").alias("length"), lists, "in_core"))
+    nodes = vectors.groupBy("content").agg(first.alias("first"), F.count("*").alias("copies"))
+    nodes = workspace.save(nodes.select("content", "copies", "first.*"))
     # A node outside every core is a group by itself. Cores take the negative numbers.
-    core = F.when(F.col("in_core"), -1 - F.col("pivots")[0]).otherwise(F.col("node")).alias("core")
-    narrow = nodes.select("node", "content", "copies", "pivots", length, core)
+    core = F.when(F.col("in_core"), -1 - F.col("lists")[0]).otherwise(F.col("node"))
     totals = F.min("node").alias("group"), F.sum("copies").alias("group_rows")
-    grouped = workspace.save(with_group_totals(narrow, ["core", "length"], ["node"], *totals))
+    cored = nodes.withColumn("core", core)
+    return workspace.save(with_group_totals(cored, ["core", "length"], ["node"], *totals))
+
 
-    postings = grouped.withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted))).select(
+def _link_nodes(
+    nodes: DataFrame, vectors: DataFrame, threshold: float, index: PivotIndex, workspace: Workspace
+) -> DataFrame:
+    """Each distinct vector's `content`, the `n_links` of its rows and its component's `root`."""
+    postings = nodes.withColumn("pivot", F.explode("lists")).select(
         F.struct("pivot", "length").alias("bucket"), "node", "group", F.lit(1).alias("weight")
     )
-    payloads = nodes.select("node", "vector", "pivots", "copies").join(
-        grouped.select("node", "group"), "node"
+    entries = vectors.select("node", "pivots", "code", "slack").join(
+        nodes.select("node", "group", "copies"), "node"
     )
-    planned = tiles.plan_blocks(postings, index.block_vectors).join(payloads, "node")
+    planned = tiles.plan_blocks(postings, index.block_vectors)
+    tiled = tiles.copy_to_tiles(planned.join(entries, "node"))
+    screen = partial(_screen_tile, threshold=threshold, index=index)
+    screened = map_groups(tiled, tiles.TILE, screen, tiled.drop("code", "slack").schema)
+
+    fetched = screened.join(vectors.select("node", "vector"), "node")
     compare = partial(_compare_tile, threshold=threshold, index=index)
     columns = "node long, root long, links long"
-    found = workspace.save(map_groups(tiles.copy_to_tiles(planned), tiles.TILE, compare, columns))
+    found = workspace.save(map_groups(fetched, tiles.TILE, compare, columns))
 
-    links = found.select("node", "root").union(grouped.select("node", "group"))
-    counted = grouped.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    links = found.select("node", "root").union(nodes.select("node", "group"))
+    counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = (F.col("group_rows") - 1 + F.zeroifnull("links")).alias("n_links")
     return with_roots(counted, component_roots(links, workspace)).select("content", n_links, "root")
 
 
-def _compare_tile(tile: pa.RecordBatch, threshold: float, index: PivotIndex) -> list[np.ndarray]:
-    """The linked nodes of a tile, each with a root and the number of rows that it links with."""
+def _candidates(tile: pa.RecordBatch, index: PivotIndex) -> tuple[np.ndarray, ...]:
+    """The rows of a tile's two sides, and a matrix of the pairs that share enough pivots."""
     left, right, is_pair = tiles.tile_sides(tile)
     pivots = tile["pivots"].flatten().to_numpy().reshape(len(tile), -1)
     posted, groups = pivots[:, : index.posted], tile["group"].to_numpy()
@@ -192,8 +225,26 @@ def _compare_tile(tile: pa.RecordBatch, threshold: float, index: PivotIndex) ->
     )
 
     in_left, in_right = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    left, right, units = left[in_left], right[in_right], _unit_rows(tile["vector"])
-    is_link = is_candidate[in_left][:, in_right] & (units[left] @ units[right].T >= threshold)
+    return left[in_left], right[in_right], is_candidate[in_left][:, in_right]
+
+
+def _screen_tile(tile: pa.RecordBatch, threshold: float, index: PivotIndex) -> list[pa.Array]:
+    """The rows of a tile that have a candidate which their codes cannot rule out."""
+    left, right, is_candidate = _candidates(tile, index)
+    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8)
+    units, slack = _decode(codes.reshape(len(tile), -1)), tile["slack"].to_numpy()
+    reach = math.sqrt(2 - 2 * threshold) + slack[left, None] + slack[right]
+    least_cosine = 1 - reach**2 / 2 - _ROUNDING_MARGIN
+    may_link = is_candidate & (units[left] @ units[right].T >= least_cosine)
+    wanted = np.union1d(left[may_link.any(axis=1)], right[may_link.any(axis=0)])
+    return tile.drop_columns(["code", "slack"]).take(wanted).columns
+
+
+def _compare_tile(tile: pa.RecordBatch, threshold: float, index: PivotIndex) -> list[np.ndarray]:
+    """The linked nodes of a tile, each with a root and the number of rows that it links with."""
+    left, right, is_candidate = _candidates(tile, index)
+    units = _unit_rows(tile["vector"])
+    is_link = is_candidate & (units[left] @ units[right].T >= threshold)
 
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     links = np.zeros(len(tile), np.int64)

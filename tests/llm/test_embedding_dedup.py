@@ -51,6 +51,16 @@ def test_a_hot_group_with_a_loose_fringe_and_exact_copies_is_counted_exactly(spa
     assert_same_rows(marked(spark, vectors, index=index), brute_force(vectors))
 
 
+def test_coarse_codes_lose_no_link_when_one_component_dwarfs_the_others(spark):
+    rng = np.random.default_rng(2)
+    originals = rng.normal(size=(300, 201))
+    originals[np.arange(300), rng.integers(201, size=300)] = 25
+    partners = turned(rng, units(originals), np.tile([0.9500001, 0.9499999], 150))
+    vectors = np.vstack([originals, partners])
+    one_list = PivotIndex(max_pivots=1, block_vectors=200)
+    assert_same_rows(marked(spark, vectors, index=one_list), brute_force(vectors))
+
+
 def test_odd_vectors_link_with_nothing_and_odd_rows_are_kept(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [1, math.inf], [-math.inf, 1]]
     rows = list(enumerate(unusable * 2, start=100))
