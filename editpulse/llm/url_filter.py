@@ -4,18 +4,24 @@ A URL is a set of tokens from its host, path and query. FP-growth finds the comb
 that often occur with a verdict. Rules with enough support and confidence are kept, unless a shorter
 one is as sure. Each rule is filed in an inverted index under its rarest token, so a URL is tested
 only against the few rules that its own tokens point to.
+
+FP-growth lists every subset of a frequent set, so one site with long, uniform URLs would yield
+exponentially many. Long URLs therefore stay out of its tree. Their combinations are counted one
+size at a time, and only as long as a further token could make a surer rule. No rule is lost by it.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.operators.hot_keys import with_group_totals
+from editpulse.operators.hot_keys import look_up
 from editpulse.sources.workspace import Workspace
 
 Verdict = Literal["allow", "block"]
@@ -72,18 +78,16 @@ def mine_url_rules(
     min_support: float = 0.001,
     min_count: int = 3,
     min_confidence: float = 0.9,
-    tokens_per_url: int = 10,
+    tree_tokens: int = 10,
     url_column: str = "url",
     verdict_column: str = "verdict",
 ) -> DataFrame:
     """Mine rules, with the columns of `RULE_SCHEMA`, from all URLs labelled `allow` or `block`.
 
     A rule must hold for `min_support` of the distinct labelled URLs, and for `min_count` of them.
-    Each URL takes part with the `tokens_per_url` frequent tokens that say most about the verdict.
-    Every subset of a frequent set is frequent, so one site with long, uniform URLs would otherwise
-    yield exponentially many sets. There are thus fewer than 2^`tokens_per_url` / `min_support`
-    rules at any scale. Null URLs, other verdicts and repeated rows add nothing, and
-    without examples there are no rules.
+    A URL with more than `tree_tokens` frequent tokens counts as long, which changes the work but
+    not the rules. Null URLs, other verdicts and repeated rows add nothing, and without examples
+    there are no rules.
     """
     spark = labelled.sparkSession
     workspace = Workspace(spark, "url-rules")
@@ -96,30 +100,88 @@ def mine_url_rules(
             tokens_of(F.col("url")).alias("tokens"),
         )
     )
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("verdict") == "block")).first()
+    total = examples.count()
     least = max(min_support * total, min_count)
     if total < least:
         return spark.createDataFrame([], RULE_SCHEMA)
 
-    baskets = workspace.save(_baskets(examples, least, blocked / total, tokens_per_url))
-    miner = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total)
-    itemsets = workspace.save(miner.fit(baskets).freqItemsets.where(F.col("freq") >= least))
-    rules = _shortest(_confident_rules(itemsets, total, min_confidence))
-    return workspace.finish(_filed_by_rarest_token(rules, itemsets))
-
-
-def _baskets(examples: DataFrame, least: float, blocked_share: float, size: int) -> DataFrame:
-    """Each example's `items`: its verdict and its most telling frequent tokens, by chi-square."""
-    count, blocked = F.count("*"), F.count_if(F.col("verdict") == "block")
-    telling = F.when(count >= least, F.pow(blocked - count * blocked_share, 2) / count)
-    # The empty token only keeps examples without any other from vanishing.
-    uses = examples.withColumn("token", F.explode(F.array_append("tokens", ""))).drop("tokens")
-    rated = with_group_totals(uses, ["token"], ["example"], telling.alias("telling"))
-    is_item = F.col("telling").isNotNull() & (F.col("token") != "")
-    ranked = F.sort_array(F.collect_list(F.when(is_item, F.struct("telling", "token"))), asc=False)
+    uses = examples.select("example", "verdict", F.explode("tokens").alias("key"))
+    frequent = workspace.save(uses.groupBy("key").count().where(F.col("count") >= least))
+    baskets = workspace.save(_baskets(uses, frequent, tree_tokens))
+    of_short = _confident_rules(_tree_itemsets(baskets, least, workspace), total, min_confidence)
+    of_long = _confident_rules(_long_itemsets(baskets, least, workspace), total, min_confidence)
+
+    # The tree has seen only part of the evidence on a rule that fits a long URL too.
+    long_urls = baskets.where("is_long").select("has").distinct()
+    half_counted = _fitting(long_urls, _filed_by_rarest_token(of_short, frequent))
+    rules = of_short.join(half_counted.select("tokens").distinct(), "tokens", "left_anti")
+    rules = _shortest(workspace.save(rules.unionByName(of_long)))
+    filed = workspace.save(_filed_by_rarest_token(rules, frequent))
+    return workspace.finish(_without_implied(filed))
+
+
+def _baskets(uses: DataFrame, frequent: DataFrame, tree_tokens: int) -> DataFrame:
+    """Each example's `verdict`, the frequent tokens that it `has`, and whether it `is_long`."""
+    counted = look_up(uses, frequent, ["key"], ["example"], "inner")
+    has = F.sort_array(F.collect_list("key")).alias("has")
+    baskets = counted.groupBy("example", "verdict").agg(has).drop("example")
+    return baskets.withColumn("is_long", F.size("has") > tree_tokens)
+
+
+def _tree_itemsets(baskets: DataFrame, least: float, workspace: Workspace) -> DataFrame:
+    """The sets of `items` that are frequent among the short URLs, with their `freq` there."""
     verdict = F.concat(F.lit(_VERDICT_ITEM), "verdict")
-    items = F.array_append(F.slice(ranked, 1, size)["token"], verdict)
-    return rated.groupBy("example", "verdict").agg(items.alias("items")).select("items")
+    short = baskets.where("NOT is_long").select(F.array_append("has", verdict).alias("items"))
+    miner = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(short.count(), least))
+    return workspace.save(miner.fit(short).freqItemsets.where(F.col("freq") >= least))
+
+
+def _long_itemsets(baskets: DataFrame, least: float, workspace: Workspace) -> DataFrame:
+    """The frequent sets of `items` that occur in a long URL, with their `freq` among all URLs.
+
+    A combination is left out if it fits the same URLs with one token less, and is not extended if
+    its URLs all have one verdict. Either way, a shorter rule would be as sure.
+    """
+    counts = F.count("*").alias("urls"), F.count_if(F.col("verdict") == "block").alias("blocked")
+    nothing = F.array().cast("array<string>").alias("items")
+    uses = baskets.groupBy("has", "is_long").agg(*counts, nothing)
+    undecided = baskets.sparkSession.range(1).select(nothing, F.lit(math.inf).alias("urls"))
+    last_item = F.coalesce(F.array_max("items"), F.lit(""))
+    later = F.explode(F.filter("has", lambda token: token > last_item))
+    sums = [F.sum(name).alias(name) for name in ("urls", "blocked")]
+    allowed = F.col("urls") - F.col("blocked")
+
+    levels = []
+    while True:
+        uses = uses.withColumn("next", later)
+        uses = uses.withColumn("items", F.array_append("items", F.col("next"))).drop("next")
+        level = uses.groupBy("items").agg(*sums, F.bool_or("is_long").alias("is_long"))
+        level = level.where(F.col("is_long") & (F.greatest("blocked", allowed) >= least))
+        levels.append(workspace.save(_narrower_than_parts(level, undecided)))
+        undecided = levels[-1].where(F.least("blocked", allowed) > 0)
+        if undecided.isEmpty():
+            break
+        uses = workspace.save(look_up(uses, undecided.select("items"), ["items"], ["has"], "inner"))
+
+    def itemset(freq: Column, *verdicts: Verdict) -> Column:
+        items = F.concat("items", F.array(*(F.lit(_VERDICT_ITEM + name) for name in verdicts)))
+        return F.struct(items.alias("items"), freq.alias("freq"))
+
+    variants = itemset(F.col("urls")), itemset(F.col("blocked"), "block"), itemset(allowed, "allow")
+    itemsets = reduce(DataFrame.union, levels).select(F.inline(F.array(*variants)))
+    return itemsets.where(F.col("freq") >= least)
+
+
+def _narrower_than_parts(level: DataFrame, parts: DataFrame) -> DataFrame:
+    """The combinations that, without any one token, are among `parts` and fit more `urls`."""
+    trials = level.withColumn("part", F.explode(_one_token_less("items")))
+    wider = parts.select(F.col("items").alias("part"), F.col("urls").alias("part_urls"))
+    passed = trials.join(wider, "part").where("urls < part_urls").groupBy(*level.columns).count()
+    return passed.where(F.col("count") == F.size("items")).drop("count")
+
+
+def _one_token_less(column: str) -> Column:
+    return F.transform(column, lambda token: F.array_remove(column, token))
 
 
 def _confident_rules(itemsets: DataFrame, total: int, min_confidence: float) -> DataFrame:
@@ -141,8 +203,7 @@ def _confident_rules(itemsets: DataFrame, total: int, min_confidence: float) ->
 
 def _shortest(rules: DataFrame) -> DataFrame:
     """Drop the rules that would be at least as confident with one token less."""
-    shortened = F.transform("tokens", lambda token: F.array_remove("tokens", token))
-    trials = rules.select("*", F.explode(shortened).alias("shorter"))
+    trials = rules.withColumn("shorter", F.explode(_one_token_less("tokens")))
     rivals = rules.select(
         F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("rival")
     )
@@ -150,10 +211,22 @@ def _shortest(rules: DataFrame) -> DataFrame:
     return rules.join(outdone.select("tokens", "verdict"), ["tokens", "verdict"], "left_anti")
 
 
-def _filed_by_rarest_token(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
-    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("key"), "freq")
-    choices = rules.withColumn("key", F.explode("tokens")).join(singles, "key")
-    rarest = F.min(F.struct("freq", "key"))["key"].alias("key")
+def _without_implied(rules: DataFrame) -> DataFrame:
+    """Drop the rules that merely add tokens to one without exceptions."""
+    implied = _fitting(rules.select(F.col("tokens").alias("has")), rules.where("confidence = 1"))
+    longer = implied.where("has != tokens").select(F.col("has").alias("tokens"))
+    return rules.join(longer, "tokens", "left_anti").select(*rules.columns)
+
+
+def _fitting(holders: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair each row with the rules whose `tokens` it `has`, through the inverted index."""
+    probes = holders.withColumn("key", F.explode("has"))
+    return probes.join(rules, "key").where(F.size(F.array_except("tokens", "has")) == 0)
+
+
+def _filed_by_rarest_token(rules: DataFrame, frequent: DataFrame) -> DataFrame:
+    choices = rules.withColumn("key", F.explode("tokens")).join(frequent, "key")
+    rarest = F.min(F.struct("count", "key"))["key"].alias("key")
     return choices.groupBy(*rules.columns).agg(rarest).select("key", *rules.columns)
 
 

@@ -29,28 +29,44 @@ def mined(spark):
     return mine_url_rules(with_clashing_columns(table(spark, rows, LABELLED)), min_support=0.02)
 
 
-def test_mined_rules_match_counting_every_combination(mined):
+def brute_force(rows, least):
     seen, with_verdict = Counter(), Counter()
-    for url, verdict in labelled_urls(1, 600):
-        name, ending, section = re.findall("[a-z]+", url)[1:]
-        tokens = sorted([f"host:{name}", f"host:{ending}", f"path:{section}"])
-        for subset in (x for size in (1, 2, 3) for x in combinations(tokens, size)):
+    for url, verdict in rows:
+        parts = zip(["host", "path"], url.split("/", 3)[2:], strict=True)
+        tokens = sorted(f"{part}:{x}" for part, text in parts for x in re.findall("[a-z]+", text))
+        for subset in (x for size in range(len(tokens)) for x in combinations(tokens, size + 1)):
             seen[subset] += 1
             with_verdict[subset, verdict] += 1
-    sure = {rule: count / seen[rule[0]] for rule, count in with_verdict.items() if count >= 12}
+    sure = {rule: count / seen[rule[0]] for rule, count in with_verdict.items() if count >= least}
 
     def best_shorter(tokens, verdict):
         return max(sure.get((x, verdict), 0) for x in combinations(tokens, len(tokens) - 1))
 
-    expected = [
-        (list(tokens), verdict, confidence, with_verdict[tokens, verdict] / 600)
+    return [
+        (list(tokens), verdict, confidence, with_verdict[tokens, verdict] / len(rows))
         for (tokens, verdict), confidence in sure.items()
         if confidence >= 0.9 and confidence > best_shorter(tokens, verdict)
     ]
-    assert_same_rows(mined.drop("key"), expected)
+
+
+def test_mined_rules_match_counting_every_combination(mined):
+    assert_same_rows(mined.drop("key"), brute_force([*labelled_urls(1, 600)], 12))
     assert ("host:free", ["host:free", "path:download"]) in [row[:2] for row in rows_of(mined)]
 
 
+@pytest.mark.parametrize("tree_tokens", [0, 6])
+def test_long_urls_count_with_all_their_tokens(spark, tree_tokens):
+    rng, rows = random.Random(3), []
+    for number in range(500):
+        path = rng.sample("abcdefghi", rng.randint(0, 6))
+        is_bad = {"a", "b", "c"} <= set(path) or "d" in path or rng.random() < 0.05
+        rows.append((f"x://site.test/{'/'.join(path)}/{number}", "block" if is_bad else "allow"))
+    rules = mine_url_rules(table(spark, rows, LABELLED), min_count=8, tree_tokens=tree_tokens)
+    expected = brute_force(rows, 8)
+    assert max(len(tokens) for tokens, *_ in expected) >= 3
+    assert_same_rows(rules.drop("key"), expected)
+
+
 def test_held_out_urls_get_the_right_verdicts(spark, mined):
     urls, verdicts = zip(*labelled_urls(2, 300), strict=True)
     judged = judge_urls(table(spark, list(enumerate(urls)), PAGES), mined)
@@ -81,7 +97,7 @@ def test_long_uniform_urls_do_not_blow_up_the_miner(spark):
     path = "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     rows = [(f"http://farm.test/{path}/{n}", "block") for n in range(50)] + [("none", "allow")]
     rules = mine_url_rules(table(spark, rows, LABELLED))
-    assert [len(tokens) for (tokens,) in ordered_rows(rules.select("tokens"))] == [1] * 10
+    assert [len(tokens) for (tokens,) in ordered_rows(rules.select("tokens"))] == [1] * 66
 
 
 def test_empty_tables_give_no_rules_and_no_rows(spark):
