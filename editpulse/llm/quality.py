@@ -70,7 +70,8 @@ def fit_quality_model(
     """Learn from the documents that `labels` marks as good (1) or bad (0).
 
     The sample is drawn by a hash of the ids, and has at most `max_documents` documents and
-    `max_lines` lines. Other labels, null ids and ids with contradicting labels are ignored. With
+    `max_lines` lines. Documents take turns to give a stretch of lines, so a few very long ones
+    cannot fill it. Other labels, null ids and ids with contradicting labels are ignored. With
     examples of one kind only, every text gets their label as its score, and with none it gets 0.5.
     """
     texts = ids_and_texts(docs, id_column, text_column)
@@ -80,12 +81,22 @@ def fit_quality_model(
     chosen = known.orderBy(F.xxhash64("id")).limit(max_documents)
 
     described = map_texts(texts.join(F.broadcast(chosen), "id"), _rows, "lines array<array<float>>")
-    lines = described.select("id", "label", F.posexplode("lines").alias("line", "features"))
-    sample = lines.orderBy(F.xxhash64("id"), "line").limit(max_lines).toArrow()
+    sample = _sampled_lines(described, max_lines)
     features = sample["features"].combine_chunks().flatten().to_numpy()
     return _fit(features, sample["label"].to_numpy().astype(np.int64), penalty)
 
 
+def _sampled_lines(described: DataFrame, size: int) -> pa.Table:
+    """The `label` and `features` of at most `size` lines, document after document."""
+    stretches = F.ceil(F.size("lines") / _LINES_PER_TRAINING_CHAIN)
+    drawn = described.withColumns({"draw": F.xxhash64("id"), "stretches": stretches})
+    lines = drawn.select("*", F.posexplode("lines").alias("line", "features")).drop("lines")
+    first_stretch = F.pmod("draw", "stretches")
+    turn = F.pmod(F.floor(F.col("line") / _LINES_PER_TRAINING_CHAIN) - first_stretch, "stretches")
+    sample = lines.orderBy(turn, "draw", "line").limit(size).toArrow()
+    return sample.sort_by([("draw", "ascending"), ("line", "ascending")])
+
+
 def _rows(texts: pa.Array) -> list[pa.Array]:
     features, _, counts = describe_lines(texts)
     rows = arrays.as_lists(features.ravel(), np.full(len(features), features.shape[1]))

@@ -83,6 +83,15 @@ def test_too_few_labels_give_a_constant_model(spark, labels, score):
     assert scores == pytest.approx([score] * len(odd_rows()), abs=0.01)
 
 
+def test_a_few_very_long_documents_do_not_fill_the_sample(spark):
+    rng = random.Random(3)
+    docs = [(n, prose(rng, 1500) if n % 5 else junk(rng, 60)) for n in range(20)]
+    labels = table(spark, [(n, int(n % 5 > 0)) for n in range(20)], LABELS)
+    fitted = quality.fit_quality_model(table(spark, docs), labels, max_lines=640)
+    predicted = quality.score_quality(table(spark, docs), fitted).select("doc_id", "predicted")
+    assert_same_rows(predicted, ordered_rows(labels))
+
+
 def test_an_empty_table_gives_no_rows(spark, model):
     assert ordered_rows(quality.score_quality(table(spark, []), model)) == []
 
