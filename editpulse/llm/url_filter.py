@@ -10,7 +10,6 @@ exponentially many. Long URLs therefore stay out of its tree. Their combinations
 size at a time, and only as long as a further token could make a surer rule. No rule is lost by it.
 """
 
-import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -145,19 +144,18 @@ def _long_itemsets(baskets: DataFrame, least: float, workspace: Workspace) -> Da
     counts = F.count("*").alias("urls"), F.count_if(F.col("verdict") == "block").alias("blocked")
     nothing = F.array().cast("array<string>").alias("items")
     uses = baskets.groupBy("has", "is_long").agg(*counts, nothing)
-    undecided = baskets.sparkSession.range(1).select(nothing, F.lit(math.inf).alias("urls"))
     last_item = F.coalesce(F.array_max("items"), F.lit(""))
     later = F.explode(F.filter("has", lambda token: token > last_item))
     sums = [F.sum(name).alias(name) for name in ("urls", "blocked")]
     allowed = F.col("urls") - F.col("blocked")
 
-    levels = []
+    levels, undecided = [], None
     while True:
         uses = uses.withColumn("next", later)
         uses = uses.withColumn("items", F.array_append("items", F.col("next"))).drop("next")
         level = uses.groupBy("items").agg(*sums, F.bool_or("is_long").alias("is_long"))
         level = level.where(F.col("is_long") & (F.greatest("blocked", allowed) >= least))
-        levels.append(workspace.save(_narrower_than_parts(level, undecided)))
+        levels.append(workspace.save(_narrower_than_parts(level, undecided) if levels else level))
         undecided = levels[-1].where(F.least("blocked", allowed) > 0)
         if undecided.isEmpty():
             break
