@@ -1,26 +1,30 @@
 """Scoring texts with a probabilistic suffix tree over words, counted on the whole training corpus.
 
 A token is a run of characters between ASCII white space, with A to Z lower-cased, or the end of a
-text. The root of the tree is the additively smoothed distribution of all tokens. It grows with the
-corpus, so it stays a table and is applied by a join. Deeper levels are counted in one pass each,
-and only below contexts that proved frequent. Their thresholds are shares of all tokens, which
-bounds their size at any scale and lets them be broadcast. They tell frequent words apart and treat
-the others as one symbol, whose probability the root then divides among those words.
+text. The root of the tree is the additively smoothed distribution of all tokens. Deeper levels are
+counted in one pass each. They tell apart all words with `min_count` sightings and treat the others
+as one symbol, whose probability the root then divides among those words.
+
+The vocabulary and every level grow with the corpus, so they stay tables. Only their most frequent
+entries, the *head*, are broadcast, and the others are applied by joins.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from editpulse.llm import arrays
+from editpulse.llm import arrays, grams
 from editpulse.llm.documents import ids_and_texts, text_of
-from editpulse.llm.suffix_tree import END, SuffixTree
-from editpulse.llm.tasks import gather_from_texts, map_texts
+from editpulse.llm.lookups import Sieve, split_head
+from editpulse.llm.suffix_tree import END, SuffixTree, TreeSettings
+from editpulse.llm.tasks import Columns, gather_from_texts, map_batches, map_texts
 from editpulse.sources.workspace import Workspace
 
 _RARE = 1
@@ -29,33 +33,31 @@ _FIRST_WORD = 2
 # No word is empty, so the empty string can stand for the end of a text in the table of counts.
 _END_TOKEN = ""
 
-# Counting takes larger steps than usual, so that more repeats are added up inside Python.
-_BYTES_PER_TALLY = 8 << 20
+# Steps are larger than usual, so that more repeats are added up and the head is indexed less often.
+_BYTES_PER_STEP = 8 << 20
+
+# `monotonically_increasing_id` counts a partition's rows in so many bits, below its number.
+_ROW_BITS = 33
+
+_ENCODED = (
+    "symbols binary, pending array<struct<position: long, word: string>>, "
+    "n_tokens long, head_score double, n_others long, other_words array<string>"
+)
 
 
 @dataclass(frozen=True)
-class TreeSettings:
-    """How the tree is grown.
+class _Head:
+    """The most frequent words, and a sieve of the other words that have a symbol.
 
-    Words and events are stored if they make up `min_event_share` of all tokens, and extended to
-    longer contexts if they make up `min_context_share`; both need `min_count` sightings too. So a
-    level has at most 1 / `min_event_share` entries. `pseudo_count` smooths the root, and
-    `smoothing` and `strictness` are explained in `SuffixTree.grown`.
+    `symbols` and `log_probabilities` have a last entry that stands for any word outside `words`.
     """
 
-    depth: int = 3
-    min_event_share: float = 1e-6
-    min_context_share: float = 1e-5
-    min_count: int = 8
-    pseudo_count: float = 0.1
-    smoothing: float = 10.0
-    strictness: float = 1.0
-
-    def __post_init__(self) -> None:
-        if not 1e-9 <= self.min_event_share <= self.min_context_share:
-            raise ValueError("shares must satisfy 1e-9 <= min_event_share <= min_context_share")
-        if min(self.pseudo_count, self.smoothing) <= 0:
-            raise ValueError("pseudo_count and smoothing must be positive")
+    words: pa.Array
+    symbols: np.ndarray
+    log_probabilities: np.ndarray
+    end_log_probability: float
+    tail: Sieve
+    width: int
 
 
 @dataclass(frozen=True)
@@ -63,11 +65,12 @@ class LanguageModel:
     """A fitted model. `word_counts` is the whole vocabulary, as a table of `word` and `count`."""
 
     tree: SuffixTree
-    frequent_words: pa.Array
+    head: Broadcast
+    tail_symbols: DataFrame
     word_counts: DataFrame
     train_tokens: int
-    pseudo_count: float
     smoothed_total: float
+    settings: TreeSettings
 
 
 def fit_language_model(
@@ -77,30 +80,44 @@ def fit_language_model(
 
     A model of an empty table knows one outcome, the unknown token, and gives it probability 1.
     """
+    spark = docs.sparkSession
+    workspace = Workspace(spark, "language-model")
     texts = docs.select(text_of(text_column).alias("text"))
-    tallies = gather_from_texts(texts, _tally_words, "word string, count long", _BYTES_PER_TALLY)
-    word_counts = Workspace(docs.sparkSession, "language-model").save(_summed(tallies, "word"))
-    is_end = F.col("word") == _END_TOKEN
-    sums = F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))
-    tokens, distinct, ends = word_counts.agg(*map(F.zeroifnull, sums)).first()
-
-    is_frequent = F.col("count") >= max(settings.min_event_share * tokens, settings.min_count)
-    frequent = word_counts.where(is_frequent & ~is_end).toArrow().sort_by("word")
-    words, counts = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    counts = np.concatenate([[ends, tokens - ends - counts.sum()], counts])
-    # The rare symbol stands for all other known words and for the unknown word.
-    outcomes = np.ones(len(counts))
-    outcomes[_RARE] = max(distinct - len(words), 1)
+    tallies = gather_from_texts(texts, _tally_words, "word string, count long", _BYTES_PER_STEP)
+    word_counts = workspace.save(tallies.groupBy("word").agg(F.sum("count").alias("count")))
+    count, is_end = F.col("count"), F.col("word") == _END_TOKEN
+    has_symbol = (count >= settings.min_count) & ~is_end
+    sums = map(F.sum, (count, F.when(is_end, count), F.when(~has_symbol & ~is_end, count)))
+    distinct, tokens, ends, rare = word_counts.agg(F.count("*"), *map(F.zeroifnull, sums)).first()
     smoothed_total = tokens + settings.pseudo_count * (distinct + 1)
-    probabilities = (counts + settings.pseudo_count * outcomes) / smoothed_total
 
-    min_context_count = max(settings.min_context_share * tokens, settings.min_count)
-    tree = SuffixTree.root(counts, probabilities, min_context_count)
-    while len(tree.levels) <= settings.depth and tree.levels[-1].is_context.any():
-        events = _count_events(texts, tree, words).where(is_frequent).toArrow().sort_by("event")
-        columns = (column.to_numpy() for column in events.columns)
-        tree = tree.grown(*columns, settings.smoothing, settings.strictness)
-    return LanguageModel(tree, words, word_counts, tokens, settings.pseudo_count, smoothed_total)
+    words, n_words = _with_symbols(word_counts.where(has_symbol), workspace)
+    words = words.withColumn("probability", (count + settings.pseudo_count) / smoothed_total)
+    width = ((_FIRST_WORD + n_words).bit_length() + 7) // 8
+    end_share = (ends + settings.pseudo_count) / smoothed_total
+    # The rare symbol stands for all other known words and for the unknown word.
+    rare_share = (rare + settings.pseudo_count * max(distinct - n_words, 1)) / smoothed_total
+    specials = pa.table(
+        {"symbol": [END, _RARE], "count": [ends, rare], "probability": [end_share, rare_share]}
+    )
+    root = spark.createDataFrame(specials).unionByName(words.drop("word"))
+    root = root.withColumn("gram", grams.gram_of(F.col("symbol"), width)).drop("symbol")
+
+    frequent, tail = split_head(words, settings.head_size)
+    head = spark.sparkContext.broadcast(
+        _Head(
+            frequent["word"].combine_chunks(),
+            np.append(frequent["symbol"].to_numpy(), _RARE),
+            np.append(np.log10(frequent["probability"].to_numpy()), 0),
+            math.log10(end_share),
+            Sieve.of(tail.select("word"), _word_hashes),
+            width,
+        )
+    )
+    encoded, completed, sequences = _encode(texts, head, tail, workspace, [])
+    tree = SuffixTree.grow(sequences, root, width, tokens, settings)
+    workspace.discard(encoded, completed)
+    return LanguageModel(tree, head, tail, word_counts, tokens, smoothed_total, settings)
 
 
 def score_texts(
@@ -113,51 +130,75 @@ def score_texts(
     has one token. Null ids and repeated rows are scored like any other, other columns are ignored,
     and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.tree, model.frequent_words))
-    scored = map_texts(
-        ids_and_texts(docs, id_column, text_column),
-        lambda texts: _score_symbols(texts, *shared.value),
-        "n_tokens long, frequent_score double, gain double, n_rare long, rare_words array<string>",
-    )
     workspace = Workspace(docs.sparkSession, "language-scores")
-    scored = workspace.save(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    # Frequent words never reach this join, so none of its keys was hot in training.
-    rare_words = scored.select("row", F.explode("rare_words").alias("word"))
-    known = rare_words.join(model.word_counts, "word")
-    above_unknown = F.log10(F.col("count") / model.pseudo_count + 1)
+    texts = ids_and_texts(docs, id_column, text_column)
+    kept = ["id", "n_tokens", "head_score", "n_others", "other_words"]
+    encoded, _, sequences = _encode(texts, model.head, model.tail_symbols, workspace, kept)
+    gains = model.tree.gains(sequences, model.settings.head_size, workspace)
+
+    # The head never reaches this join, so none of its keys was hot in training.
+    other_words = encoded.select("row", F.explode("other_words").alias("word"))
+    known = other_words.join(model.word_counts, "word")
+    pseudo_count = model.settings.pseudo_count
+    above_unknown = F.log10(F.col("count") / pseudo_count + 1)
     per_row = known.groupBy("row").agg(
-        F.count("*").alias("known_rare"), F.sum(above_unknown).alias("above_unknown")
+        F.count("*").alias("known_others"), F.sum(above_unknown).alias("above_unknown")
     )
 
-    rare = F.col("n_rare")
-    as_unknown = rare * math.log10(model.pseudo_count / model.smoothed_total)
-    base_score = F.col("frequent_score") + as_unknown + F.zeroifnull("above_unknown")
-    known_frequent = F.col("n_tokens") - rare if model.train_tokens else F.lit(0)
-    scores = scored.join(per_row, "row", "left").select(
+    others = F.col("n_others")
+    as_unknown = others * math.log10(pseudo_count / model.smoothed_total)
+    base_score = F.col("head_score") + as_unknown + F.zeroifnull("above_unknown")
+    known_in_head = F.col("n_tokens") - others if model.train_tokens else F.lit(0)
+    scores = encoded.join(gains, "row").join(per_row, "row", "left")
+    scores = scores.select(
         F.col("id").alias(id_column),
         "n_tokens",
-        (known_frequent + F.zeroifnull("known_rare")).alias("n_known"),
+        (known_in_head + F.zeroifnull("known_others")).alias("n_known"),
         base_score.alias("base_score"),
         (base_score + F.col("gain")).alias("score"),
     )
     return workspace.finish(scores)
 
 
-def _summed(tallies: DataFrame, key: str) -> DataFrame:
-    return tallies.groupBy(key).agg(F.sum("count").alias("count"))
+def _with_symbols(words: DataFrame, workspace: Workspace) -> tuple[DataFrame, int]:
+    """Number the words without gaps, each partition on its own, and say how many there are."""
+    marked = workspace.save(words.withColumn("mark", F.monotonically_increasing_id()))
+    part = F.shiftright("mark", _ROW_BITS).cast("int")
+    sizes = dict(marked.groupBy(part).count().collect())
+    offsets = arrays.offsets_of([sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)])
+    symbol = _FIRST_WORD + F.lit(offsets)[part] + F.col("mark") % (1 << _ROW_BITS)
+    return marked.withColumn("symbol", symbol).drop("mark"), int(offsets[-1])
 
 
-def _count_events(texts: DataFrame, tree: SuffixTree, frequent_words: pa.Array) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast((tree, frequent_words))
+def _encode(
+    texts: DataFrame, head: Broadcast, tail: DataFrame, workspace: Workspace, kept: list[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Turn texts into symbols: by the head where it has the word, and by a join with `tail` if not.
+
+    Returns two saved steps, and each text's `row` and `symbols`, which are read from them. The
+    first step has every `row` with the columns `kept`, and the second those that took the join.
+    """
+    width = head.value.width
+    encoded = map_texts(
+        texts, lambda step: _apply_head(step, head.value), _ENCODED, _BYTES_PER_STEP
+    )
+    row = F.monotonically_increasing_id().alias("row")
+    encoded = workspace.save(encoded.select(row, "symbols", "pending", *kept))
 
-    def tally(batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        shared_tree, words = shared.value
-        symbols = _symbols(*_split_words(batch), words)
-        return np.unique(shared_tree.candidate_events(symbols), return_counts=True)
+    def fill_in(batch: pa.RecordBatch) -> Iterator[Columns]:
+        data, offsets = arrays.bytes_of(batch["symbols"])
+        positions, symbols = (column.to_numpy() for column in batch["found"].flatten().flatten())
+        owners = arrays.owners_of(batch["found"].value_lengths().fill_null(0).to_numpy())
+        filled = data.reshape(-1, width).copy()
+        filled[offsets[owners] // width + positions] = grams.packed(symbols, width)
+        yield batch["row"], arrays.as_binary(filled.ravel(), offsets)
 
-    tallies = gather_from_texts(texts, tally, "event long, count long", _BYTES_PER_TALLY)
-    return _summed(tallies, "event")
+    found = encoded.select("row", F.inline("pending")).join(tail, "word").groupBy("row")
+    found = found.agg(F.collect_list(F.struct("position", "symbol")).alias("found"))
+    is_open = F.size("pending") > 0
+    open_rows = encoded.where(is_open).select("row", "symbols").join(found, "row", "left")
+    completed = workspace.save(map_batches(open_rows, fill_in, "row long, symbols binary"))
+    return encoded, completed, encoded.where(~is_open).select("row", "symbols").union(completed)
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -174,22 +215,30 @@ def _tally_words(texts: pa.Array) -> list:
     return [pa.concat_arrays([words, end]), np.append(counts, len(texts))]
 
 
-def _symbols(words: pa.Array, counts: np.ndarray, frequent_words: pa.Array) -> np.ndarray:
-    places = pc.index_in(words, frequent_words).fill_null(_RARE - _FIRST_WORD).to_numpy()
-    return np.insert(places.astype(np.int64) + _FIRST_WORD, np.cumsum(counts), END)
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    return arrays.word_hashes(words)[0]
 
 
-def _score_symbols(texts: pa.Array, tree: SuffixTree, frequent_words: pa.Array) -> list:
-    """Per text: tokens, the root's score of frequent ones, the gain from contexts, rare words."""
+def _apply_head(texts: pa.Array, head: _Head) -> list:
+    """Per text: symbols, words that may yet get one, tokens, the head's score, the other words."""
     words, counts = _split_words(texts)
-    symbols = _symbols(words, counts, frequent_words)
-    text, is_rare = arrays.owners_of(counts + 1), symbols == _RARE
-    at_root = tree.levels[0].log_probabilities[symbols]
-    rare_counts = np.bincount(text[is_rare], minlength=len(texts))
+    places = pc.index_in(words, head.words).fill_null(-1).to_numpy()
+    text = arrays.owners_of(counts)
+    offsets = arrays.offsets_of(counts + 2)
+    positions = np.arange(len(words)) + 2 * text + 1
+    symbols = np.full(offsets[-1], END)
+    symbols[positions] = head.symbols[places]
+
+    others = np.flatnonzero(places < 0)
+    other_words, other_counts = words.take(others), np.bincount(text[others], minlength=len(texts))
+    asked = others[head.tail.passes(_word_hashes(other_words))]
+    fields = [pa.array(positions[asked] - offsets[text[asked]]), words.take(asked)]
+    pending = pa.StructArray.from_arrays(fields, ["position", "word"])
     return [
+        arrays.as_binary(grams.packed(symbols, head.width).flatten(), offsets * head.width),
+        arrays.as_lists(pending, np.bincount(text[asked], minlength=len(texts))),
         counts + 1,
-        np.bincount(text, np.where(is_rare, 0, at_root)),
-        np.bincount(text, tree.log_probabilities(symbols) - at_root),
-        rare_counts,
-        arrays.as_lists(words.filter(is_rare[symbols != END]), rare_counts),
+        np.bincount(text, head.log_probabilities[places], len(texts)) + head.end_log_probability,
+        other_counts,
+        arrays.as_lists(other_words, other_counts),
     ]

@@ -4,133 +4,182 @@ A context is a frequent run of symbols, and its parent is the same run without i
 context is retained only if a divergence test finds that what follows it differs from what its
 parent predicts. Each symbol is then scored by the longest retained context that precedes it.
 
-The tree is held level by level in arrays. An *event* is a context with a next symbol, coded as
-`context * alphabet + symbol`. The contexts of one level are the events of the level before, so a
-text finds its states with one lookup per level. Symbol 0 ends a text and also precedes its start.
+The tree is held level by level in tables, which grow with the corpus. An *event* is a context with
+a next symbol, and the contexts of one level are the events of the level before. Both are grams.
+Symbol 0 stands at both ends of every sequence.
+
+A retained context changes its parent's log probability by one amount for all symbols, and by a
+further amount for each of its events. These *weights* add up along the path from the root to the
+longest retained context, so a sequence gains over the root the sum of its grams' weights.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from editpulse.llm import arrays, grams
+from editpulse.llm.lookups import Sieve, split_head
+from editpulse.llm.tasks import Columns, map_batches
+from editpulse.sources.workspace import Workspace
 
 END = 0
-_NOWHERE = -1
 
 # Keeps the logarithm finite where a context's stored symbols leave no probability to others.
 _TINY = 1e-15
 
 
 @dataclass(frozen=True)
-class Level:
-    """The contexts of one length, and the frequent events that follow them."""
-
-    events: np.ndarray
-    counts: np.ndarray
-    log_probabilities: np.ndarray
-    is_context: np.ndarray
-    """For each event, whether it is frequent enough to be a context of the next level."""
-    parents: np.ndarray
-    """For each event, the event of the same symbol after the context's parent."""
-    is_retained: np.ndarray
-    """For each context, whether it passed the divergence test."""
-    log_backoffs: np.ndarray
-    """For each context, what scales its parent's probabilities of the symbols without an event."""
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.events)
-
-    def find(self, events: np.ndarray) -> np.ndarray:
-        """The places of `events` in this level, or -1 for those that it lacks."""
-        return self._index.get_indexer(events)
+class TreeSettings:
+    """How the tree is grown.
+
+    Words, events and contexts need `min_count` sightings, whatever the size of the corpus.
+    `pseudo_count` smooths the root. An event's probability is its share of its context, after
+    `smoothing` further sightings that follow the parent. The other symbols divide the rest as the
+    parent does. A context is retained if its count times its Kullback-Leibler divergence from the
+    parent exceeds `strictness` times the Bayesian information criterion's price for its events.
+
+    Up to `head_size` words and as many weights are broadcast. The others are joined, so it has no
+    bearing on the scores.
+    """
+
+    depth: int = 3
+    min_count: int = 8
+    pseudo_count: float = 0.1
+    smoothing: float = 10.0
+    strictness: float = 1.0
+    head_size: int = 1_000_000
+
+    def __post_init__(self) -> None:
+        if min(self.pseudo_count, self.smoothing) <= 0:
+            raise ValueError("pseudo_count and smoothing must be positive")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """`levels[n]` has the contexts of n symbols. All logarithms are to base 10."""
+    """`levels[n]` has the events after contexts of n symbols. Weights are logarithms to base 10."""
 
-    levels: tuple[Level, ...]
-    min_context_count: float
+    levels: tuple[DataFrame, ...]
+    weights: DataFrame
+    width: int
 
     @classmethod
-    def root(cls, counts: np.ndarray, probabilities: np.ndarray, min_context_count: float):
-        """A tree of the empty context alone, from each symbol's count and smoothed probability."""
-        symbols, is_context = np.arange(len(counts)), counts >= min_context_count
-        only = np.ones(1, bool), np.zeros(1)
-        level = Level(symbols, counts, np.log10(probabilities), is_context, 0 * symbols, *only)
-        return cls((level,), min_context_count)
-
-    @property
-    def alphabet(self) -> int:
-        """The number of symbols."""
-        return len(self.levels[0].events)
-
-    def candidate_events(self, symbols: np.ndarray) -> np.ndarray:
-        """Every occurrence of an event of the next level in whole texts, laid end to end."""
-        *_, (positions, contexts) = self._walk(symbols)
-        return contexts * self.alphabet + symbols[positions]
-
-    def grown(
-        self, events: np.ndarray, counts: np.ndarray, smoothing: float, strictness: float
+    def grow(
+        cls, sequences: DataFrame, root: DataFrame, width: int, total: int, settings: TreeSettings
     ) -> "SuffixTree":
-        """This tree with one more level, made from the frequent ones of its candidate events.
-
-        An event's probability is its share of its context, after `smoothing` further sightings that
-        follow the parent. The other symbols divide the rest as the parent does. A context is
-        retained if its count times its Kullback-Leibler divergence from the parent exceeds
-        `strictness` times the Bayesian information criterion's price for its events.
-        """
-        previous = self.levels[-1]
-        context, symbol = np.divmod(events, self.alphabet)
-        parents = previous.find(previous.parents[context] * self.alphabet + symbol)
-        sightings = np.maximum(previous.counts, 1)
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(context, values, len(sightings))
-
-        def rest(probabilities: np.ndarray) -> np.ndarray:
-            return np.maximum(1 - per_context(probabilities), _TINY)
-
-        inherited = 10 ** previous.log_probabilities[parents]
-        seen = counts / sightings[context]
-        divergence = per_context(seen * np.log(seen / inherited))
-        divergence = divergence + rest(seen) * np.log(rest(seen) / rest(inherited))
-        price = per_context(None) * np.log(sightings) / 2
-        is_retained = sightings * divergence > strictness * price
-
-        smoothed = (counts + smoothing * inherited) / (sightings[context] + smoothing)
-        level = Level(
-            events,
-            counts,
-            np.log10(np.where(is_retained[context], smoothed, inherited)),
-            (counts >= self.min_context_count) & (symbol != END),
-            parents,
-            is_retained,
-            np.log10(rest(smoothed) / rest(inherited)),
+        """Learn from `total` symbols. `root` has each one's `gram`, `count` and `probability`."""
+        spark = sequences.sparkSession
+        workspace = Workspace(spark, "suffix-tree")
+        sequences, levels = sequences.select("symbols"), [workspace.save(root)]
+        weights = levels[0].select("gram", "count", F.lit(0.0).alias("weight")).limit(0)
+        for depth in range(1, settings.depth + 1):
+            sieve = Sieve.of(levels[-1].select("gram"), grams.hashes_of)
+            if not sieve.slots.any():
+                break
+            known = spark.sparkContext.broadcast(sieve)
+            seen = grams.count_grams(sequences, width, total, depth + 1, settings.min_count, known)
+            events = workspace.save(_with_parents(seen, levels[-1], depth, width))
+            contexts = workspace.save(_retained_contexts(events, settings))
+            levels.append(workspace.save(_level(events, contexts, settings)))
+            workspace.discard(events)
+            weights = weights.union(contexts.select("context", "sightings", "backoff"))
+            weights = weights.union(levels[-1].where("is_retained").select(weights.columns))
+        merged = weights.groupBy("gram", "count").agg(F.sum("weight").alias("weight"))
+        return cls(tuple(levels), workspace.save(merged), width)
+
+    def gains(self, sequences: DataFrame, head_size: int, workspace: Workspace) -> DataFrame:
+        """For each `row`, the `gain` of its `symbols` in log probability over the root."""
+        head, tail = split_head(self.weights, head_size)
+        sieve = Sieve.of(self.weights.select("gram"), grams.hashes_of)
+        shared = sequences.sparkSession.sparkContext.broadcast(
+            (sieve, head["gram"].combine_chunks(), head["weight"].to_numpy())
         )
-        return SuffixTree((*self.levels, level), self.min_context_count)
-
-    def log_probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """Score each symbol of whole texts, laid end to end, by its longest retained context."""
-        scores = self.levels[0].log_probabilities[symbols]
-        for level, (positions, contexts) in zip(self.levels[1:], self._walk(symbols)):
-            is_retained = level.is_retained[contexts]
-            positions, contexts = positions[is_retained], contexts[is_retained]
-            found = level.find(contexts * self.alphabet + symbols[positions])
-            scores[positions] += level.log_backoffs[contexts]
-            scores[positions[found != _NOWHERE]] = level.log_probabilities[found[found != _NOWHERE]]
-        return scores
-
-    def _walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For contexts of 1, 2, ... symbols: the positions that follow one, and which it is."""
-        positions, contexts = np.arange(len(symbols)), np.roll(symbols, 1)
-        for level, deeper in zip(self.levels, [*self.levels[1:], None]):
-            is_context = level.is_context[contexts]
-            positions, contexts = positions[is_context], contexts[is_context]
-            yield positions, contexts
-            if deeper:
-                found = deeper.find(contexts * self.alphabet + symbols[positions])
-                positions, contexts = positions[found != _NOWHERE] + 1, found[found != _NOWHERE]
+        width, longest = self.width, len(self.levels)
+
+        def weigh(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for rows, step in grams.steps(batch, width):
+                yield rows["row"], *_weigh_head(step, len(rows), longest, *shared.value)
+
+        schema = "row long, weight double, others array<binary>"
+        weighed = workspace.save(map_batches(sequences.select("row", "symbols"), weigh, schema))
+        # The head never reaches this join, so none of the keys that it finds was hot in training.
+        others = weighed.select("row", F.explode("others").alias("gram")).join(tail, "gram")
+        parts = weighed.select("row", "weight").union(others.select("row", "weight"))
+        return parts.groupBy("row").agg(F.sum("weight").alias("gain"))
+
+
+def _with_parents(events: DataFrame, previous: DataFrame, depth: int, width: int) -> DataFrame:
+    """Add what the parent predicts for each event, and how often the event's context was seen."""
+    gram = F.col("gram")
+    parents = previous.select(gram.alias("parent"), F.col("probability").alias("inherited"))
+    contexts = previous.select(gram.alias("context"), F.col("count").alias("sightings"))
+    return (
+        events.withColumn("parent", F.substring(gram, width + 1, depth * width))
+        .join(parents, "parent")
+        .withColumn("context", F.substring(gram, 1, depth * width))
+        .join(contexts, "context")
+        .drop("parent")
+    )
+
+
+def _smoothed(smoothing: float) -> Column:
+    return (F.col("count") + smoothing * F.col("inherited")) / (F.col("sightings") + smoothing)
+
+
+def _retained_contexts(events: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The contexts that pass the test. `backoff` is the weight of the symbols without an event."""
+
+    def rest(probabilities: Column) -> Column:
+        return F.greatest(1 - F.sum(probabilities), F.lit(_TINY))
+
+    sightings, inherited = F.col("sightings"), F.col("inherited")
+    seen = F.col("count") / sightings
+    divergence = F.sum(seen * F.log(seen / inherited))
+    divergence += rest(seen) * F.log(rest(seen) / rest(inherited))
+    price = F.count("*") * F.log(sightings) / 2
+    tested = events.groupBy("context", "sightings").agg(
+        (sightings * divergence > settings.strictness * price).alias("is_retained"),
+        F.log10(rest(_smoothed(settings.smoothing)) / rest(inherited)).alias("backoff"),
+    )
+    return tested.where("is_retained").drop("is_retained")
+
+
+def _level(events: DataFrame, contexts: DataFrame, settings: TreeSettings) -> DataFrame:
+    is_retained, smoothed = F.col("backoff").isNotNull(), _smoothed(settings.smoothing)
+    return events.join(contexts.drop("sightings"), "context", "left").select(
+        "gram",
+        "context",
+        "count",
+        is_retained.alias("is_retained"),
+        F.when(is_retained, smoothed).otherwise(F.col("inherited")).alias("probability"),
+        (F.log10(smoothed / F.col("inherited")) - F.col("backoff")).alias("weight"),
+    )
+
+
+def _weigh_head(
+    step: grams.Sequences,
+    rows: int,
+    longest: int,
+    sieve: Sieve,
+    head: pa.Array,
+    weights: np.ndarray,
+) -> tuple[np.ndarray, pa.Array]:
+    """Per sequence: the weight of its grams in the head, and the others that may have a weight."""
+    candidates, owners = [], []
+    for length in range(1, longest + 1):
+        # A single symbol has weight only as a context, which the last of a sequence is not.
+        positions = np.flatnonzero(step.room >= max(length, 2))
+        positions = positions[sieve.passes(step.hashes(positions, length))]
+        candidates.append(step.grams(positions, length))
+        owners.append(step.owners[positions])
+    candidates, owners = pa.concat_arrays(candidates), np.concatenate(owners)
+    places = pc.index_in(candidates, head).fill_null(-1).to_numpy()
+    gains = np.bincount(owners[places >= 0], weights[places[places >= 0]], rows).astype(float)
+    others = np.flatnonzero(places < 0)
+    others = others[np.argsort(owners[others], kind="stable")]
+    counts = np.bincount(owners[others], minlength=rows)
+    return gains, arrays.as_lists(candidates.take(others), counts)

@@ -95,14 +95,29 @@ def test_long_contexts_are_retained_only_where_they_tell_more(spark, model):
     docs = table(spark, [(1, "red in the rose"), (2, "red in the sky")])
     right, wrong = rows_of(score_texts(docs, model))
     assert right[3] == pytest.approx(wrong[3], abs=0.2) and right[4] > wrong[4] + 1.5
-    candidates = model.tree.levels[2].is_context.sum()
-    assert 2 <= model.tree.levels[3].is_retained.sum() < candidates / 4
+    end = bytes(model.tree.width)
+    candidates = sum(not row.gram.endswith(end) for row in model.tree.levels[2].collect())
+    retained = model.tree.levels[3].where("is_retained").select("context").distinct()
+    assert 2 <= retained.count() < candidates / 4
 
 
-def test_a_level_never_outgrows_its_share(spark, training):
-    settings = TreeSettings(min_event_share=0.05, min_context_share=0.05)
-    tree = fit_language_model(table(spark, list(enumerate(training))), settings).tree
-    assert all(0 < len(level.events) <= 20 for level in tree.levels[1:])
+def test_a_phrase_seen_min_count_times_is_learnt_among_millions_of_tokens(spark):
+    texts = ["a " * 100_000] * 90 + ["red in the rose", "blue in the sky"] * 8
+    fitted = fit_language_model(table(spark, list(enumerate(texts))))
+    docs = table(spark, [(1, "red in the rose"), (2, "red in the sky")])
+    right, wrong = rows_of(score_texts(docs, fitted))
+    assert right[3] == pytest.approx(wrong[3])
+    assert right[4] > right[3] + 20 and right[4] > wrong[4] + 0.4
+
+
+@pytest.mark.parametrize("head_size", [0, 6])
+def test_words_and_contexts_outside_the_head_are_scored_exactly(spark, training, head_size):
+    settings = TreeSettings(head_size=head_size)
+    fitted = fit_language_model(table(spark, list(enumerate(training))), settings)
+    assert len(fitted.head.value.words) <= head_size < fitted.tree.weights.count()
+    assert fitted.tail_symbols.count() > 0
+    rows = odd_rows() + list(enumerate(training[:80], start=100))
+    assert_same_rows(score_texts(table(spark, rows), fitted), brute_force(training, rows, settings))
 
 
 def test_empty_tables_can_be_learnt_from_and_scored(spark, model):
