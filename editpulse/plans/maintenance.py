@@ -36,13 +36,19 @@ def define_warehouse_tables(
     dataset: str = "editpulse",
     domain_table: str = DOMAIN_TABLE,
     page_table: str = PAGE_TABLE,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """The statements that create the two warehouse tables, checked against all stored history."""
+    """The statements that create the two warehouse tables, checked against all stored history.
+
+    Rows that would not load are copied to `quarantine/domain` and `quarantine/page` below
+    `output_dir`, as a new version of these tables on every run.
+    """
+    quarantine = f"{output_folder(spark, output_dir, 'definitions')}/quarantine"
     expiry_days = maintenance.RETENTION.days
     domain, page = summary_definitions(dataset, expiry_days, domain_table, page_table)
     # The stored schemas are the ones under test, so none is declared here.
-    domain.check(spark.read.parquet(f"{data_dir}/domain_history.parquet"))
-    page.check(spark.read.parquet(f"{data_dir}/page_history.parquet"))
+    domain.check(spark.read.parquet(f"{data_dir}/domain_history.parquet"), f"{quarantine}/domain")
+    page.check(spark.read.parquet(f"{data_dir}/page_history.parquet"), f"{quarantine}/page")
     return domain.describe(spark, "domain").union(page.describe(spark, "page"))
 
 

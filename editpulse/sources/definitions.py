@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 
 from editpulse.functions.times import EPOCH, HOUR, in_micros
 from editpulse.schemas import INSTANT, INT, LONG, TEXT, record
+from editpulse.sources.segments import save_snapshot
 from editpulse.sources.tables import DOMAIN_MINUTES, DOMAIN_TABLE, PAGE_MINUTES, PAGE_TABLE, Layout
 
 log = logging.getLogger(__name__)
@@ -70,15 +71,20 @@ class TableDefinition:
         ]
         return spark.createDataFrame(rows, _COLUMN_DESCRIPTION)
 
-    def check(self, rows: DataFrame) -> int:
-        """Refuse `rows` with other columns or types, and count those that would not load."""
+    def check(self, rows: DataFrame, quarantine: str | None = None) -> int:
+        """Refuse `rows` with other columns or types, and count those that would not load.
+
+        These misfits, even if there are none, become the newest version of the table `quarantine`.
+        """
         wanted = {field.name: field.dataType for field in self.layout.schema}
         if {field.name: field.dataType for field in rows.schema} != wanted:
             raise ValueError(f"{self.name} cannot hold rows of {rows.schema.simpleString()}")
-        misfits = rows.where(F.greatest(*map(_is_misfit, self.layout.schema))).count()
-        if misfits:
-            log.warning("%d rows have a time or a text that %s cannot hold", misfits, self.name)
-        return misfits
+        misfits = rows.where(F.greatest(*map(_is_misfit, self.layout.schema)))
+        count = (save_snapshot(misfits, quarantine) if quarantine else misfits).count()
+        if count:
+            kept = f"; see {quarantine}" if quarantine else ""
+            log.warning("%d rows have a time or text that %s cannot hold%s", count, self.name, kept)
+        return count
 
 
 def _is_misfit(field: StructField) -> Column:

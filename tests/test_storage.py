@@ -17,6 +17,7 @@ from editpulse.plans.trends import domain_rollup
 from editpulse.session import configured
 from editpulse.sources import storage
 from editpulse.sources.definitions import summary_definitions
+from editpulse.sources.segments import Segments
 from editpulse.sources.tables import SummaryTables
 from editpulse.sources.workspace import Workspace, shared_folder
 from tests.captures import AVO, BRELO, at, domain_minute, edit, frame, page_minute, write_capture
@@ -153,6 +154,29 @@ def test_a_definition_notices_columns_values_and_names_that_do_not_fit(spark):
         summary_definitions("set` (x INT64); --", expiry_days=3)
 
 
+def test_rows_that_the_warehouse_cannot_hold_are_quarantined(spark, empty_dir, tmp_path):
+    # The far-off time and the broken title are made up for the test.
+    far_off, broken = F.timestamp_seconds(F.lit(10**12)), F.unhex(F.lit("FF")).cast("string")
+    domains = frame(spark, [domain_minute(0)] * 2, schemas.DOMAIN_MINUTE)
+    pages = frame(spark, [page_minute(0)], schemas.PAGE_MINUTE)
+    domains = domains.union(domains.withColumn("window_end", far_off))
+    pages = pages.union(pages.withColumn("page_title", broken))
+    domains.write.parquet(f"{tmp_path}/domain_history.parquet")
+    pages.write.parquet(f"{tmp_path}/page_history.parquet")
+    output = f"{tmp_path}/output"
+
+    def quarantined():
+        domain = Segments(spark, f"{output}/quarantine/domain").read_latest(domains.schema)
+        page = Segments(spark, f"{output}/quarantine/page").read_latest(pages.schema)
+        times = domain.select(F.unix_seconds("window_end"))
+        return rows_of(times), rows_of(page.select(F.hex("page_title")))
+
+    definitions = rows_of(define_warehouse_tables(spark, str(tmp_path), output_dir=output))
+    assert quarantined() == ([(10**12,)] * 2, [("FF",)])
+    assert rows_of(define_warehouse_tables(spark, empty_dir, output_dir=output)) == definitions
+    assert quarantined() == ([], [])
+
+
 def test_each_backlog_is_merged_once_and_other_hours_keep_their_files(spark, tables, tmp_path):
     history = [domain_minute(-60), domain_minute(0, None), domain_minute(60), domain_minute(None)]
     tables.domain.replace(frame(spark, history, schemas.DOMAIN_MINUTE))
