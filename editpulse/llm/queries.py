@@ -3,6 +3,8 @@
 They report compact digests of what the operator makes, so that runs can be compared row by row.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +46,14 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str, ledger_path: str | None = None) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds.
+
+    A span of a base kind is the whole match, so that of an assignment starts at its name.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    base_rules = [replace(rule, covers_lead_in=True) for rule in secret_scan.BASE_RULES]
+    base_kinds = [rule.kind for rule in base_rules]
+    rules = [*base_rules, *secret_scan.FORMAT_RULES]
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -55,7 +62,7 @@ def secret_spans(spark: SparkSession, data_dir: str, ledger_path: str | None = N
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(parts, ",")
 
-    return secret_scan.scan_secrets(docs, ledger_path).select(
+    return secret_scan.scan_secrets(docs, ledger_path, rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

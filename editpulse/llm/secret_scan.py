@@ -27,12 +27,14 @@ class SecretRule:
 
     Both are Java patterns without capturing groups, and `secret` must not match an empty text.
     Matches are leftmost and do not overlap. Those shorter than `min_length` are then dropped.
+    With `covers_lead_in` the span is the whole match, but `min_length` still measures the secret.
     """
 
     kind: str
     secret: str
     lead_in: str = ""
     min_length: int = 1
+    covers_lead_in: bool = False
 
     @property
     def pattern(self) -> str:
@@ -112,9 +114,10 @@ def scan_secrets(
     """Each row's `place_columns`, such as a path and a revision, and the `spans` of its secrets.
 
     A span has a `kind`, a `start` and an exclusive `end`, in code points, and covers the secret
-    without its lead-in. Spans are ordered by start, then as the rules are. A null, empty or clean
-    text has none. Places may be null or repeated, other columns are ignored, and an empty table
-    gives no rows. Without `ledger_path`, the scan starts a new ledger in the shared folder.
+    without its lead-in, unless the rule `covers_lead_in`. Spans are ordered by start, then as the
+    rules are. A null, empty or clean text has none. Places may be null or repeated, other columns
+    are ignored, and an empty table gives no rows. Without `ledger_path`, the scan starts a new
+    ledger in the shared folder.
     """
     if not rules or len(set(rules)) < len(rules):
         raise ValueError("give at least one rule, and none twice")
@@ -172,13 +175,12 @@ def _matches(rule: SecretRule) -> Column:
     )
 
     def step(part: Column, number: Column) -> Column:
-        length = F.length(part["secret"])
         return F.struct(
             F.lit(rule.version).alias("version"),
             number.alias("number"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
-            length.alias("length"),
-            (length >= rule.min_length).alias("is_long_enough"),
+            F.length(part["match" if rule.covers_lead_in else "secret"]).alias("length"),
+            (F.length(part["secret"]) >= rule.min_length).alias("is_long_enough"),
         )
 
     is_due = F.array_contains("versions", rule.version) & F.col("text").rlike(rule.pattern)

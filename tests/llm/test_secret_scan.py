@@ -23,9 +23,9 @@ HISTORY = "path string, revision int, text string"
 BY_VERSION = {"place_columns": ["path", "revision"]}
 
 
-def base_spans(text):
+def base_spans(text, group=1):
     spans = [
-        {"kind": kind, "start": match.start(1), "end": match.end(1)}
+        {"kind": kind, "start": match.start(group), "end": match.end(group)}
         for kind, pattern, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -95,7 +95,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_counts_and_digests_the_base_spans(spark, sample_dir):
     def reported(doc_id, text):
-        spans = base_spans(text)
+        spans = base_spans(text, group=0)
         counts = (sum(span["kind"] == kind for span in spans) for kind, _, _ in PLAIN_RULES)
         listed = ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
@@ -103,3 +103,19 @@ def test_the_query_counts_and_digests_the_base_spans(spark, sample_dir):
     expected = [reported(*row) for row in stored_rows(sample_dir, "documents", "doc_id", "text")]
     assert any(row[-1] for row in expected)
     assert_same_rows(queries.secret_spans(spark, sample_dir), expected)
+
+
+def test_the_query_reports_a_whole_assignment_but_measures_only_its_value(spark, tmp_path):
+    cases = [
+        (f'🙂 Token = "{HEX}"', (1, 0, 1), "assign:2:27,hex:11:27"),
+        (f"apikey:{ACCESS}", (1, 1, 0), "assign:0:27,access:7:27"),
+        ("password = made-up-one passwd=made-up-four", (1, 0, 0), "assign:23:42"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = table(spark, [(number, case[0]) for number, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (number, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for number, (_, counts, listed) in enumerate(cases)
+    ]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
