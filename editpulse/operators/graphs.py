@@ -1,8 +1,8 @@
 """Components, distances and PageRank over many separate graphs at once, as repeated joins.
 
 Edges have the text columns `graph`, `source` and `target`, none of them null. Nodes are numbered
-first, so iterations shuffle integers instead of titles. Progress is written to shared storage every
-few steps, which keeps plans short and makes the loss of an executor cheap.
+first, so iterations shuffle integers instead of titles. Progress is written to shared storage at
+least every few steps, which keeps plans short and makes the loss of an executor cheap.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.operators.components import component_roots, with_roots
@@ -21,6 +21,9 @@ from editpulse.sources.workspace import Workspace
 # A node's outgoing edges are dealt into lanes of about this many, so a hub spans many tasks.
 EDGES_PER_LANE = 100_000
 
+# A larger graph gets more partitions, which bounds the nodes that one task holds in a join.
+EDGES_PER_TASK = 1_000_000
+
 STEPS_PER_SAVE = 5
 
 
@@ -70,46 +73,27 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Each node's `score` after exactly `iterations` of PageRank along edges with a `weight`.
 
     All graphs form one ranking: random jumps, and the scores of nodes without outgoing edges,
-    are spread over all their nodes. The iteration is linear, so it is enough to follow where one
-    unit per node has flowed after every step: the scores are a weighted sum of those flows. No
-    step has to wait for a total over all nodes, which lets several steps run as one job.
+    are spread over all their nodes. A score is thus an even part plus what the node has received
+    along its edges. Only the latter is stored, after every iteration, so that each costs one join.
     """
     workspace = Workspace(edges.sparkSession, "page-rank")
     nodes, links = _numbered(edges, workspace)
-    flows = _flows(nodes, links, iterations, workspace)
-    totals = dict(flows.groupBy("step").sum("amount").collect())
-    steps = range(iterations + 1)
-    shares = _step_weights([totals.get(step, 0.0) * damping**step for step in steps])
-    weight = F.lit([shares[step] * damping**step for step in steps])[F.col("step")]
-    scores = flows.groupBy("id").agg(F.sum(F.col("amount") * weight).alias("score"))
-    return workspace.finish(scores.join(nodes, "id").select("graph", "node", "score"))
-
-
-def _flows(nodes: DataFrame, links: DataFrame, steps: int, workspace: Workspace) -> DataFrame:
-    """Put one unit on every node, and give the `amount` that each holds after every `step`."""
-    passed_on = F.sum(F.col("amount") * F.col("share")).alias("amount")
-    history = [nodes.select("id", "lanes", F.lit(0).alias("step"), F.lit(1.0).alias("amount"))]
-    with _outgoing(links) as leaving:
-        for done in range(0, steps, STEPS_PER_SAVE):
-            held, stretch = history[-1].where(F.col("step") == done), []
-            for step in range(done + 1, min(done + STEPS_PER_SAVE, steps) + 1):
-                arrivals = leaving(held).groupBy("id", "lanes")
-                stretch.append(held := arrivals.agg(F.lit(step).alias("step"), passed_on))
-            history.append(workspace.save(reduce(DataFrame.union, stretch)))
-    return reduce(DataFrame.union, history)
-
-
-def _step_weights(totals: list[float]) -> list[float]:
-    """The even amount that every node was given 0, 1, 2, ... iterations before the end.
-
-    Each iteration hands out whatever the earlier amounts, having flowed on, fall short of 1.
-    """
-    nodes, *remaining = totals
-    newest_first: list[float] = []
-    for _ in totals:
-        flowing = sum(amount * total for amount, total in zip(newest_first, remaining))
-        newest_first.insert(0, (1 - flowing) / max(nodes, 1))
-    return newest_first
+    size = max(nodes.count(), 1)
+    received = workspace.save(nodes.select("id", "lanes", F.lit(0.0).alias("amount")).limit(0))
+    with _outgoing(links, "left") as leaving:
+        for _ in range(iterations):
+            passed_on = F.sum(_score(received, size, damping) * F.col("share")).alias("amount")
+            spent = received
+            received = workspace.save(leaving(spent).groupBy("id", "lanes").agg(passed_on))
+            workspace.discard(spent)
+    score = _score(received, size, damping).alias("score")
+    return workspace.finish(nodes.join(received, "id", "left").select("graph", "node", score))
+
+
+def _score(received: DataFrame, size: int, damping: float) -> Column:
+    """A node's damped `amount`, and an even part of whatever all those amounts fall short of 1."""
+    (total,) = received.agg(F.zeroifnull(F.sum("amount"))).first()
+    return damping * F.zeroifnull("amount") + (1 - damping * total) / size
 
 
 def _unweighted(edges: DataFrame) -> DataFrame:
@@ -149,17 +133,21 @@ def _numbered(edges: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFr
 
 
 @contextmanager
-def _outgoing(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _outgoing(links: DataFrame, how: str = "inner") -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a function that moves rows with an `id` and `lanes` along all edges that leave them.
 
-    The edges are partitioned and sorted once, so each join shuffles only the nodes.
+    A `left` join also gives the edges that leave any other node. The edges are partitioned once,
+    so each join shuffles only the nodes, and hashes them instead of sorting them.
     """
     key = ["source", "lane"]
-    partitioned = links.repartition(shuffle_partitions(links.sparkSession), *key)
-    with cached(partitioned.sortWithinPartitions(*key)) as arranged:
+    partitions = max(shuffle_partitions(links.sparkSession), links.count() // EDGES_PER_TASK)
+    with cached(links.repartition(partitions, *key)) as arranged:
 
         def leaving(nodes: DataFrame) -> DataFrame:
             in_lanes = nodes.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-            return arranged.join(in_lanes.withColumnRenamed("id", "source").drop("lanes"), key)
+            sources = in_lanes.withColumnRenamed("id", "source").drop("lanes")
+            return arranged.join(sources.hint("shuffle_hash"), key, how)
 
+        # Until the cache is filled, Spark does not know its partitioning and shuffles it again.
+        arranged.count()
         yield leaving

@@ -103,6 +103,13 @@ def test_a_hub_is_split_into_lanes_without_changing_results(spark, monkeypatch):
     assert_same_rows(found, plain_page_rank(edges))
 
 
+def test_page_rank_joins_the_edges_once_per_iteration(spark, monkeypatch, capsys):
+    save = Workspace.save
+    monkeypatch.setattr(Workspace, "save", lambda *call: call[1].explain() or save(*call))
+    graphs.page_rank(frame(spark, tangle(), EDGE), iterations=5)
+    assert capsys.readouterr().out.count("InMemoryTableScan") == 5
+
+
 def test_a_long_chain_is_searched_with_few_writes_and_leaves_only_its_result(spark, monkeypatch):
     saves, save = [], Workspace.save
     monkeypatch.setattr(Workspace, "save", lambda *call: saves.append(call[0]) or save(*call))
