@@ -16,7 +16,7 @@ from editpulse.plans.defaults import (
     REPAIR_START,
     RESTART_AT,
 )
-from editpulse.sources.capture import read_table, stream_table
+from editpulse.sources.capture import count_rows, read_table, stream_table
 from editpulse.sources.segments import empty_table
 from editpulse.sources.tables import SummaryTables
 from editpulse.sources.topics import FolderTopic, StartingPosition, open_topic
@@ -28,8 +28,10 @@ from editpulse.streaming.replay import Replay
 from editpulse.streaming.runtime import StreamRun, catch_up, stopping
 
 
-def _tables_and_run(spark: SparkSession, root: str) -> tuple[SummaryTables, StreamRun]:
-    return SummaryTables.under(spark, root), StreamRun(f"{root}/checkpoint")
+def _tables_and_run(
+    spark: SparkSession, root: str, backlog: int = 0
+) -> tuple[SummaryTables, StreamRun]:
+    return SummaryTables.under(spark, root), StreamRun(f"{root}/checkpoint", backlog=backlog)
 
 
 def stream_domain_stats(
@@ -46,7 +48,8 @@ def stream_hot_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the topic into the page table: pages edited at least twice in a closed minute."""
-    tables, run = _tables_and_run(spark, output_folder(spark, output_dir, "page-counts"))
+    root = output_folder(spark, output_dir, "page-counts")
+    tables, run = _tables_and_run(spark, root, count_rows(spark, data_dir, "topic_messages"))
     messages = stream_table(spark, data_dir, "topic_messages")
     run.wait(processor.start_page_counts(messages, tables.page, run))
     return tables.page.read().drop("window_hour")
@@ -56,7 +59,8 @@ def run_stream_processor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill both summary tables from the topic at the same time."""
-    tables, run = _tables_and_run(spark, output_folder(spark, output_dir, "processor"))
+    root = output_folder(spark, output_dir, "processor")
+    tables, run = _tables_and_run(spark, root, count_rows(spark, data_dir, "topic_messages"))
     processor.run_processor(stream_table(spark, data_dir, "topic_messages"), *tables, run)
     return stack_summaries(tables.domain.read(), tables.page.read())
 
@@ -69,7 +73,8 @@ def restart_stream_processor(
     The first run ends after the messages that arrived before `restart_at`.
     """
     workspace = Workspace(spark, "restart")
-    tables, run = _tables_and_run(spark, workspace.root)
+    backlog = count_rows(spark, data_dir, "topic_messages")
+    tables, run = _tables_and_run(spark, workspace.root, backlog)
     run_number = F.when(F.col("arrived_at") < restart_at, 1).otherwise(2)
     replay = Replay(read_table(spark, data_dir, "topic_messages"), run_number, workspace)
     with closing(replay):
@@ -91,7 +96,8 @@ def repair_live_tables(
     resumed processor adds nothing to them, not even the minutes that it still held open.
     """
     workspace = Workspace(spark, "repair")
-    tables, run = _tables_and_run(spark, workspace.root)
+    backlog = count_rows(spark, data_dir, "article_edits")
+    tables, run = _tables_and_run(spark, workspace.root, backlog)
     archive = read_table(spark, data_dir, "article_edits")
     replay = Replay(archive, F.when(F.col("arrived_at") < stopped_at, 1).otherwise(2), workspace)
     with closing(replay):
@@ -140,7 +146,8 @@ def live_topic_to_warehouse(
     """
     if topic and not checkpoint:
         raise ValueError("a live topic needs a lasting checkpoint")
-    run = StreamRun(output_folder(spark, checkpoint, "live-checkpoint"), interval=timedelta(0))
+    backlog = 0 if topic else count_rows(spark, data_dir, "topic_messages")
+    run = StreamRun(output_folder(spark, checkpoint, "live-checkpoint"), timedelta(0), backlog)
     targets = open_tables(spark, tables) if tables else _stand_in_warehouse(spark)
     if topic:
         messages = open_topic(spark, topic).stream(run.checkpoint, starting)
@@ -183,7 +190,7 @@ def feed_to_top_pages(
 ) -> DataFrame:
     """All stages in a row: raw feed, topic, page table, and each domain's ten hottest pages."""
     root = output_folder(spark, output_dir, "feed-to-pages")
-    tables, run = _tables_and_run(spark, root)
+    tables, run = _tables_and_run(spark, root, count_rows(spark, data_dir, "feed_lines"))
     messages = _ingested_feed(spark, data_dir, root, run)
     run.wait(processor.start_page_counts(messages, tables.page, run))
     totals = reports.page_totals(tables.page.read(), as_of)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from editpulse.functions.edits import is_article_change
 from editpulse.operators import domain_trends, minutes
 from editpulse.plans.defaults import REPLAY_BATCH_SPAN
-from editpulse.sources.capture import read_table, stream_table
+from editpulse.sources.capture import count_rows, read_table, stream_table
 from editpulse.sources.segments import save_snapshot
 from editpulse.sources.tables import SummaryTables
 from editpulse.sources.workspace import Workspace, output_folder
@@ -16,7 +16,7 @@ from editpulse.streaming.guards import LateEditRouter, run_clock_guard
 from editpulse.streaming.live_tables import HourlyCounts, PageLeaderboard
 from editpulse.streaming.processor import start_appending, start_distinct_page_counts
 from editpulse.streaming.replay import replay_by_arrival
-from editpulse.streaming.runtime import StreamRun, drain_to_log
+from editpulse.streaming.runtime import StreamRun, drain_to_log, reading_in_shares
 
 
 def _archived_edits(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -68,8 +68,11 @@ def stream_dedup_hot_pages(
 ) -> DataFrame:
     """The page table from a stream in which a redelivered edit cannot make a page hot."""
     root = output_folder(spark, output_dir, "distinct-page-counts")
-    table, run = SummaryTables.under(spark, root).page, StreamRun(f"{root}/checkpoint")
-    run.wait(start_distinct_page_counts(stream_table(spark, data_dir, "article_edits"), table, run))
+    table = SummaryTables.under(spark, root).page
+    run = StreamRun(f"{root}/checkpoint", backlog=count_rows(spark, data_dir, "article_edits"))
+    edits = stream_table(spark, data_dir, "article_edits")
+    with reading_in_shares(spark, run.backlog):
+        run.wait(start_distinct_page_counts(edits, table, run))
     return table.read().drop("window_hour")
 
 
@@ -108,7 +111,8 @@ def stream_page_bursts(
 ) -> DataFrame:
     """Flurries of five or more edits to a page, also across the boundaries of minutes."""
     bursts = signals.page_bursts(stream_table(spark, data_dir, "article_edits"))
-    return drain_to_log(bursts, output_folder(spark, output_dir, "bursts"))
+    backlog = count_rows(spark, data_dir, "article_edits")
+    return drain_to_log(bursts, output_folder(spark, output_dir, "bursts"), backlog)
 
 
 def stream_surge_alerts(

@@ -23,6 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def count_rows(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The size of a captured table, which Parquet tells without reading any column."""
+    return read_table(spark, data_dir, name).count()
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:

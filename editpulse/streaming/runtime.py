@@ -1,7 +1,8 @@
 """Starting streaming queries in one consistent way, and watching over them."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from uuid import uuid4
@@ -28,6 +29,16 @@ _STREAM_DEFAULTS = {
     **PARQUET_SETTINGS,
 }
 
+# A task holds all groups of its partition in memory, so a backlog is cut into shares of this size.
+ROWS_PER_STATE_PARTITION = 250_000
+
+# With more partitions than cores, most stores of an executor are idle and must not hold memory.
+# Without a change log they write their buffers out at every commit, and they share one cache.
+_MANY_STORES_DEFAULTS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 # A mounted disk renames atomically anyway, and the usual manager starts processes for each rename.
 _MOUNTED_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -58,10 +69,14 @@ class StreamRun:
 
     Without an `interval` it works off what is waiting and then ends. With one it runs until it is
     stopped, starting a batch at most that often.
+
+    `backlog` is about how many rows are waiting. Give it if the state grows with the rows, and a
+    new checkpoint gets enough partitions to keep each task's share of them bounded.
     """
 
     checkpoint: str
     interval: timedelta | None = None
+    backlog: int = 0
 
     def branch(self, name: str) -> "StreamRun":
         """The same run for one of several queries, with a checkpoint of its own."""
@@ -101,15 +116,29 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=as_duration(self.interval))
-        with configured(spark, _stream_settings(spark, self.checkpoint)):
+        with configured(spark, _stream_settings(spark, self.checkpoint, self.backlog)):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-def _stream_settings(spark: SparkSession, checkpoint: str) -> Mapping[str, str]:
+def _stream_settings(spark: SparkSession, checkpoint: str, backlog: int) -> Mapping[str, str]:
     on_disk = _MOUNTED_DISK_DEFAULTS if storage.is_mounted_disk(spark, checkpoint) else {}
-    defaults = {**_STREAM_DEFAULTS, **on_disk}
+    usual, needed = state_partitions(spark), _shares(backlog)
+    defaults = {**_STREAM_DEFAULTS, **on_disk, **(_MANY_STORES_DEFAULTS if needed > usual else {})}
     settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
-    return {**settings, SHUFFLE_PARTITIONS: str(state_partitions(spark))}
+    return {**settings, SHUFFLE_PARTITIONS: str(max(usual, needed))}
+
+
+def _shares(backlog: int) -> int:
+    return math.ceil(backlog / ROWS_PER_STATE_PARTITION)
+
+
+def reading_in_shares(spark: SparkSession, backlog: int) -> AbstractContextManager[None]:
+    """Split a backlog's files as finely as its state, since the tasks that read them group too.
+
+    A file stream asks its own session at every batch, so hold this until the stream has ended.
+    """
+    splits = max(spark.sparkContext.defaultParallelism, _shares(backlog))
+    return configured(spark, {"spark.sql.files.minPartitionNum": str(splits)})
 
 
 def state_partitions(spark: SparkSession) -> int:
@@ -153,8 +182,8 @@ def catch_up(queries: Sequence[StreamingQuery]) -> None:
         query.processAllAvailable()
 
 
-def drain_to_log(rows: DataFrame, root: str) -> DataFrame:
+def drain_to_log(rows: DataFrame, root: str, backlog: int = 0) -> DataFrame:
     """Append a stream's waiting output to a table below `root`, and read the table back."""
-    run = StreamRun(f"{root}/checkpoint")
+    run = StreamRun(f"{root}/checkpoint", backlog=backlog)
     run.wait(run.start_log(rows, f"{root}/rows"))
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/rows")

@@ -18,7 +18,7 @@ from editpulse.sources.segments import empty_table
 from editpulse.sources.tables import SummaryTables
 from editpulse.sources.topics import FolderTopic, KafkaTopic
 from editpulse.sources.warehouse import WarehouseTable
-from editpulse.streaming import processor, signals
+from editpulse.streaming import processor, runtime, signals
 from editpulse.streaming.guards import LateEditRouter, run_clock_guard
 from editpulse.streaming.live_tables import HourlyCounts, PageLeaderboard
 from editpulse.streaming.runtime import Batch, StreamRun, catch_up, state_partitions, stopping
@@ -127,6 +127,17 @@ def test_state_is_sized_to_the_cores_unless_told_otherwise(master, cores, settin
     assert state_partitions(session) == partitions
 
 
+@pytest.mark.parametrize("pages", [50, 100])
+def test_a_larger_backlog_is_spread_over_more_state_partitions(spark, tmp_path, monkeypatch, pages):
+    monkeypatch.setattr(runtime, "ROWS_PER_STATE_PARTITION", 15)
+    rows = [edit(0, str(page), edit_id=number) for page in range(pages) for number in (1, 2, 2)]
+    edits = as_arrow([*rows, edit(500)], schemas.EDIT)
+    pq.write_table(edits, tmp_path / "article_edits.parquet")
+    hot = streams.stream_dedup_hot_pages(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(hot, [(at(0), at(60), AVO, str(page), 2) for page in range(pages)])
+    assert len(list(tmp_path.glob("out/checkpoint/state/0/[0-9]*"))) == pages // 5 + 1
+
+
 class FailingOnce:
     """A table whose first append stores only one domain's rows and then fails."""
 
