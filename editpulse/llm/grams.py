@@ -10,16 +10,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from editpulse.llm import arrays
+from editpulse.llm.lookups import Sieve
 from editpulse.llm.tasks import Columns, map_batches, map_groups
 from editpulse.session import shuffle_partitions
 
 _SYMBOLS_PER_STEP = 1 << 20
 _SYMBOLS_PER_BUCKET = 1 << 20
 
+# Hashing makes many passes over its arrays, so it takes as many grams as the processor can cache.
+_GRAMS_PER_STRETCH = 1 << 14
+
+# Grams of one length as integers, with one array for every eight of their bytes.
+Keys = list[np.ndarray]
+
 
 def packed(symbols: np.ndarray, width: int) -> np.ndarray:
     """A row of bytes for each symbol."""
@@ -36,41 +43,150 @@ def hashes_of(grams: pa.Array) -> np.ndarray:
     data, offsets = arrays.bytes_of(grams)
     sizes, hashes = np.diff(offsets), np.zeros(len(grams), np.uint64)
     for size in np.unique(sizes).tolist():
-        hashes[sizes == size] = _hashes_at(data, offsets[:-1][sizes == size], size)
+        keys = _keys_at(_padded(data, size), 1, offsets[:-1][sizes == size], size)
+        hashes[sizes == size] = _hashed(keys, size)
     return hashes
 
 
+def bucket_count(spark: SparkSession, total: int) -> int:
+    """Enough buckets for `total` grams, so that a task can hold any one of them."""
+    return max(total // _SYMBOLS_PER_BUCKET, 8 * shuffle_partitions(spark))
+
+
+def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash. It rises with the hash's upper half."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+
+
+@dataclass(frozen=True)
+class Parcels:
+    """Grams of one length with their repeats folded, and laid end to end for each bucket."""
+
+    buckets: np.ndarray
+    grams: pa.Array
+    offsets: np.ndarray
+    """How many grams come before each parcel, and how many there are in all."""
+    counts: np.ndarray
+    positions: np.ndarray
+    """Where the grams were seen: as many positions for each in turn as `counts` says."""
+
+
 @dataclass(frozen=True)
 class Sequences:
-    """Some sequences laid end to end. Positions and lengths count symbols."""
+    """Some sequences laid end to end, and padded. Positions, offsets and lengths count symbols."""
 
     data: np.ndarray
     width: int
-    owners: np.ndarray
-    room: np.ndarray
-    """For each position, the length of the longest gram that starts there."""
+    offsets: np.ndarray
 
-    def hashes(self, positions: np.ndarray, length: int) -> np.ndarray:
-        """The hashes of the grams that start at `positions`."""
-        return _hashes_at(self.data, positions * self.width, length * self.width)
+    def has_room(self, length: int) -> np.ndarray:
+        """For each position, whether its sequence has `length` symbols from there on."""
+        fits = np.ones(self.offsets[-1], bool)
+        for short in range(1, length):
+            fits[self.offsets[self.offsets >= short] - short] = False
+        return fits
 
-    def grams(self, positions: np.ndarray, length: int) -> pa.Array:
+    def keys(self, positions: np.ndarray | slice, length: int) -> Keys:
         """The grams that start at `positions`."""
-        size = length * self.width
-        windows = np.ndarray(max(len(self.data) - size + 1, 0), f"V{size}", self.data, strides=1)
-        chosen = windows[positions * self.width].view(np.uint8)
-        return arrays.as_binary(chosen, np.arange(len(positions) + 1) * size)
+        return _keys_at(self.data, self.width, positions, length * self.width)
 
+    def hashes(self, positions: np.ndarray | slice, length: int) -> np.ndarray:
+        """The hashes of the grams that start at `positions`."""
+        return _hashed(self.keys(positions, length), length * self.width)
+
+    def passing(self, sieve: Sieve, length: int) -> np.ndarray:
+        """For each position, whether a gram starts there that passes `sieve`."""
+        passes = self.has_room(length)
+        for stretch in stretches(len(passes)):
+            passes[stretch] &= sieve.passes(self.hashes(stretch, length))
+        return passes
+
+    def parcels(self, positions: np.ndarray, length: int, buckets: int) -> Parcels:
+        """Sort the grams at `positions` by hash, and fold the neighbours that have equal bytes.
+
+        Grams whose hashes clash can be left in several entries, whose counts still add up.
+        """
+        lower_half, size = np.uint64(0xFFFFFFFF), length * self.width
+        tagged = positions.astype(np.uint64)
+        for stretch in stretches(len(positions)):
+            tagged[stretch] |= self.hashes(positions[stretch], length) & ~lower_half
+        tagged.sort()
+        positions = (tagged & lower_half).view(np.int64)
+        is_first = np.zeros(len(positions), bool)
+        is_first[:1] = True
+        for stretch in stretches(len(positions) - 1):
+            for part in self.keys(positions[stretch.start : stretch.stop + 1], length):
+                is_first[1:][stretch] |= part[1:] != part[:-1]
+        firsts = np.flatnonzero(is_first)
+        sizes = np.bincount(bucket_of(tagged[firsts], buckets))
+        offsets = arrays.offsets_of(sizes[sizes > 0])
+        windows = np.ndarray(self.offsets[-1], f"V{size}", self.data, strides=self.width)
+        grams = arrays.as_binary(windows[positions[firsts]].view(np.uint8), offsets * size)
+        counts = np.diff(firsts, append=len(positions))
+        return Parcels(np.flatnonzero(sizes), grams, offsets, counts, positions)
 
-def steps(batch: pa.RecordBatch, width: int) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
-    """Cut a batch between rows into parts of bounded size, each with its column `symbols` read."""
+
+@dataclass(frozen=True)
+class GramIndex:
+    """A hash table from grams of `size` bytes to `values`, built once and then only probed."""
+
+    size: int
+    offsets: np.ndarray
+    keys: Keys
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, grams: pa.Array, values: np.ndarray, size: int) -> "GramIndex":
+        """Index those of `grams` that have `size` bytes."""
+        data, offsets = arrays.bytes_of(grams)
+        chosen = np.flatnonzero(np.diff(offsets) == size)
+        keys, cells = _keys_at(_padded(data, size), 1, offsets[chosen], size), 2 * len(chosen) + 1
+        cell = bucket_of(_hashed(keys, size), cells)
+        order = np.argsort(cell)
+        starts = arrays.offsets_of(np.bincount(cell, minlength=cells)).astype(np.int32)
+        return cls(size, starts, [part[order] for part in keys], values[chosen[order]])
+
+    def places(self, keys: Keys) -> np.ndarray:
+        """Where each gram's value is, or -1 if it has none."""
+        cell = bucket_of(_hashed(keys, self.size), len(self.offsets) - 1)
+        start, end = self.offsets[cell], self.offsets[cell + 1]
+        places, sought = np.full(len(cell), -1), np.flatnonzero(start < end)
+        at = start[sought].astype(np.int64)
+        while len(sought):
+            differs = np.zeros(len(sought), bool)
+            for own, given in zip(self.keys, keys):
+                differs |= own[at] != given[sought]
+            places[sought] = np.where(differs, -1, at)
+            go_on = np.flatnonzero(differs & (at + 1 < end[sought]))
+            sought, at = sought[go_on], at[go_on] + 1
+        return places
+
+
+def steps(
+    batch: pa.RecordBatch, width: int, longest: int
+) -> Iterator[tuple[pa.RecordBatch, Sequences]]:
+    """Cut a batch between rows into parts of bounded size, each with its column `symbols` read.
+
+    The parts can be asked for grams of up to `longest` symbols.
+    """
     data, offsets = arrays.bytes_of(batch["symbols"])
     _, firsts = np.unique(offsets[:-1] // (width * _SYMBOLS_PER_STEP), return_index=True)
     for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-        lengths = np.diff(offsets[first : end + 1]) // width
-        owners, places = arrays.unfold(lengths)
-        part = data[offsets[first] : offsets[end]]
-        yield batch[first:end], Sequences(part, width, owners, lengths[owners] - places)
+        part = _padded(data[offsets[first] : offsets[end]], longest * width)
+        starts = (offsets[first : end + 1] - offsets[first]) // width
+        yield batch[first:end], Sequences(part, width, starts)
+
+
+def stretches(count: int) -> Iterator[slice]:
+    """Cut so many grams into the portions in which they are best hashed."""
+    for start in range(0, count, _GRAMS_PER_STRETCH):
+        yield slice(start, min(start + _GRAMS_PER_STRETCH, count))
+
+
+def unpacked(parcels: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The grams of `size` bytes in all parcels, and the offsets of the parcels among them."""
+    data, offsets = arrays.bytes_of(parcels)
+    return arrays.as_binary(data, np.arange(0, len(data) + 1, size)), offsets // size
 
 
 def count_grams(
@@ -82,30 +198,20 @@ def count_grams(
     pass `shorter`, a sieve of the grams one shorter. Tallies travel in one parcel per bucket, and
     the number of buckets grows with `total`, the number of symbols in all sequences.
     """
-    partitions = shuffle_partitions(sequences.sparkSession)
-    buckets = max(total // _SYMBOLS_PER_BUCKET, 8 * partitions)
-    size = length * width
+    buckets = bucket_count(sequences.sparkSession, total)
 
     def tally(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for _, step in steps(batch, width):
-            parts = np.flatnonzero(step.room >= length - 1)
-            passes = np.zeros(len(step.room) + 1, bool)
-            passes[parts] = shorter.value.passes(step.hashes(parts, length - 1))
-            positions = np.flatnonzero((step.room >= length) & passes[:-1] & passes[1:])
-            grams, counts = step.grams(positions, length).value_counts().flatten()
-            bucket = (hashes_of(grams) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            used, sizes = np.unique(bucket[order].astype(np.int64), return_counts=True)
-            data, _ = arrays.bytes_of(grams.take(order))
-            offsets = arrays.offsets_of(sizes)
-            parcels = arrays.as_binary(data, offsets * size)
-            yield used, parcels, arrays.as_binary(counts.to_numpy()[order], offsets * 8)
+        for _, step in steps(batch, width, length):
+            passes = step.passing(shorter.value, length - 1)
+            positions = np.flatnonzero(step.has_room(length)[:-1] & passes[:-1] & passes[1:])
+            seen = step.parcels(positions, length, buckets)
+            counts = arrays.as_binary(seen.counts.astype(np.uint32), seen.offsets * 4)
+            yield seen.buckets, seen.grams, counts
 
     def add_up(parcels: pa.RecordBatch) -> Columns:
-        data, _ = arrays.bytes_of(parcels["grams"])
-        coded = arrays.as_binary(data, np.arange(0, len(data) + 1, size)).dictionary_encode()
+        coded = unpacked(parcels["grams"], length * width)[0].dictionary_encode()
         counts = np.zeros(len(coded.dictionary), np.int64)
-        tallies = arrays.bytes_of(parcels["counts"])[0].view(np.int64)
+        tallies = arrays.bytes_of(parcels["counts"])[0].view(np.uint32).astype(np.int64)
         np.add.at(counts, coded.indices.to_numpy(), tallies)
         return coded.dictionary.filter(counts >= min_count), counts[counts >= min_count]
 
@@ -113,12 +219,23 @@ def count_grams(
     return map_groups(parcels, ["bucket"], add_up, "gram binary, count long")
 
 
-def _hashes_at(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=1)
-    hashes = np.full(len(starts), size, np.uint64)
+def _padded(data: np.ndarray, size: int) -> np.ndarray:
+    """Leave room to read a gram of `size` bytes, eight at a time, from anywhere in `data`."""
+    return np.concatenate([data, np.zeros(size + 8, np.uint8)])
+
+
+def _keys_at(padded: np.ndarray, stride: int, positions: np.ndarray | slice, size: int) -> Keys:
+    keys = []
     for offset in range(0, size, 8):
+        count = (len(padded) - offset - 8) // stride + 1
+        eight_bytes_at = np.ndarray(count, "<u8", padded, offset, strides=stride)
         within_gram = np.uint64((1 << 8 * min(size - offset, 8)) - 1)
-        part = eight_bytes_at[starts + offset] & within_gram
+        keys.append(eight_bytes_at[positions] & within_gram)
+    return keys
+
+
+def _hashed(keys: Keys, size: int) -> np.ndarray:
+    hashes = np.full(len(keys[0]), size, np.uint64)
+    for part in keys:
         hashes = arrays.mix(hashes * arrays.GOLDEN + part)
     return hashes

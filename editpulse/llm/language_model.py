@@ -10,14 +10,14 @@ entries, the *head*, are broadcast, and the others are applied by joins.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.llm import arrays, grams
@@ -43,6 +43,7 @@ _ENCODED = (
     "symbols binary, pending array<struct<position: long, word: string>>, "
     "n_tokens long, head_score double, n_others long, other_words array<string>"
 )
+_FOR_SCORING = ["id", "n_tokens", "head_score", "n_others", "other_words"]
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,16 @@ class _Head:
     width: int
 
 
+@dataclass(frozen=True)
+class _Corpus:
+    """The id and text `columns` of `docs`, as they were encoded while the model was fitted."""
+
+    docs: DataFrame
+    columns: tuple[str, str]
+    encoded: DataFrame
+    sequences: DataFrame
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted model. `word_counts` is the whole vocabulary, as a table of `word` and `count`."""
@@ -71,18 +82,28 @@ class LanguageModel:
     train_tokens: int
     smoothed_total: float
     settings: TreeSettings
+    corpus: _Corpus | None = None
 
 
 def fit_language_model(
-    docs: DataFrame, settings: TreeSettings = TreeSettings(), *, text_column: str = "text"
+    docs: DataFrame,
+    settings: TreeSettings = TreeSettings(),
+    *,
+    text_column: str = "text",
+    learn_from: Column | None = None,
+    id_column: str = "doc_id",
 ) -> LanguageModel:
     """Count every token of every row, repeats included. A null text is just its end.
 
+    With `learn_from`, only the rows that meet that condition are counted. The model then keeps all
+    rows encoded, with their `id_column`, so that scoring the same `docs` need not read them again.
+
     A model of an empty table knows one outcome, the unknown token, and gives it probability 1.
     """
     spark = docs.sparkSession
     workspace = Workspace(spark, "language-model")
-    texts = docs.select(text_of(text_column).alias("text"))
+    training = docs if learn_from is None else docs.where(learn_from)
+    texts = training.select(text_of(text_column).alias("text"))
     tallies = gather_from_texts(texts, _tally_words, "word string, count long", _BYTES_PER_STEP)
     word_counts = workspace.save(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     count, is_end = F.col("count"), F.col("word") == _END_TOKEN
@@ -114,10 +135,18 @@ def fit_language_model(
             width,
         )
     )
-    encoded, completed, sequences = _encode(texts, head, tail, workspace, [])
+    if learn_from is None:
+        *spent, sequences = _encode(texts, head, tail, workspace, [])
+        corpus = None
+    else:
+        ids, text = F.col(id_column).alias("id"), text_of(text_column).alias("text")
+        texts = docs.select(ids, text, learn_from.alias("learnt"))
+        encoded, _, sequences = _encode(texts, head, tail, workspace, _FOR_SCORING, ["learnt"])
+        spent, corpus = [], _Corpus(docs, (id_column, text_column), encoded, sequences)
+        sequences = sequences.where("learnt")
     tree = SuffixTree.grow(sequences, root, width, tokens, settings)
-    workspace.discard(encoded, completed)
-    return LanguageModel(tree, head, tail, word_counts, tokens, smoothed_total, settings)
+    workspace.discard(*spent)
+    return LanguageModel(tree, head, tail, word_counts, tokens, smoothed_total, settings, corpus)
 
 
 def score_texts(
@@ -131,10 +160,16 @@ def score_texts(
     and an empty table gives no rows.
     """
     workspace = Workspace(docs.sparkSession, "language-scores")
-    texts = ids_and_texts(docs, id_column, text_column)
-    kept = ["id", "n_tokens", "head_score", "n_others", "other_words"]
-    encoded, _, sequences = _encode(texts, model.head, model.tail_symbols, workspace, kept)
-    gains = model.tree.gains(sequences, model.settings.head_size, workspace)
+    corpus = model.corpus
+    if corpus and corpus.docs is docs and corpus.columns == (id_column, text_column):
+        encoded, sequences = corpus.encoded, corpus.sequences
+    else:
+        texts = ids_and_texts(docs, id_column, text_column)
+        encoded, _, sequences = _encode(
+            texts, model.head, model.tail_symbols, workspace, _FOR_SCORING
+        )
+    (tokens,) = encoded.agg(F.zeroifnull(F.sum("n_tokens"))).first()
+    gains = model.tree.gains(sequences, tokens, model.settings.head_size, workspace)
 
     # The head never reaches this join, so none of its keys was hot in training.
     other_words = encoded.select("row", F.explode("other_words").alias("word"))
@@ -171,19 +206,25 @@ def _with_symbols(words: DataFrame, workspace: Workspace) -> tuple[DataFrame, in
 
 
 def _encode(
-    texts: DataFrame, head: Broadcast, tail: DataFrame, workspace: Workspace, kept: list[str]
+    texts: DataFrame,
+    head: Broadcast,
+    tail: DataFrame,
+    workspace: Workspace,
+    kept: Sequence[str],
+    tags: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Turn texts into symbols: by the head where it has the word, and by a join with `tail` if not.
 
     Returns two saved steps, and each text's `row` and `symbols`, which are read from them. The
     first step has every `row` with the columns `kept`, and the second those that took the join.
+    All three carry the columns `tags`.
     """
     width = head.value.width
     encoded = map_texts(
         texts, lambda step: _apply_head(step, head.value), _ENCODED, _BYTES_PER_STEP
     )
     row = F.monotonically_increasing_id().alias("row")
-    encoded = workspace.save(encoded.select(row, "symbols", "pending", *kept))
+    encoded = workspace.save(encoded.select(row, "symbols", "pending", *kept, *tags))
 
     def fill_in(batch: pa.RecordBatch) -> Iterator[Columns]:
         data, offsets = arrays.bytes_of(batch["symbols"])
@@ -191,14 +232,15 @@ def _encode(
         owners = arrays.owners_of(batch["found"].value_lengths().fill_null(0).to_numpy())
         filled = data.reshape(-1, width).copy()
         filled[offsets[owners] // width + positions] = grams.packed(symbols, width)
-        yield batch["row"], arrays.as_binary(filled.ravel(), offsets)
+        yield batch["row"], arrays.as_binary(filled.ravel(), offsets), *batch.select(tags).columns
 
     found = encoded.select("row", F.inline("pending")).join(tail, "word").groupBy("row")
     found = found.agg(F.collect_list(F.struct("position", "symbol")).alias("found"))
     is_open = F.size("pending") > 0
-    open_rows = encoded.where(is_open).select("row", "symbols").join(found, "row", "left")
-    completed = workspace.save(map_batches(open_rows, fill_in, "row long, symbols binary"))
-    return encoded, completed, encoded.where(~is_open).select("row", "symbols").union(completed)
+    settled = encoded.where(~is_open).select("row", "symbols", *tags)
+    open_rows = encoded.where(is_open).select(settled.columns).join(found, "row", "left")
+    completed = workspace.save(map_batches(open_rows, fill_in, settled.schema))
+    return encoded, completed, settled.union(completed)
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -231,7 +273,8 @@ def _apply_head(texts: pa.Array, head: _Head) -> list:
 
     others = np.flatnonzero(places < 0)
     other_words, other_counts = words.take(others), np.bincount(text[others], minlength=len(texts))
-    asked = others[head.tail.passes(_word_hashes(other_words))]
+    has_tail = head.tail.slots.any()
+    asked = others[head.tail.passes(_word_hashes(other_words))] if has_tail else others[:0]
     fields = [pa.array(positions[asked] - offsets[text[asked]]), words.take(asked)]
     pending = pa.StructArray.from_arrays(fields, ["position", "word"])
     return [

@@ -135,7 +135,7 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability, by a model that has not seen the held-out ones."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = is_held_out(LANGUAGE_FOLDS)
-    model = language_model.fit_language_model(docs.where(~held_out))
+    model = language_model.fit_language_model(docs, learn_from=~held_out)
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return language_model.score_texts(docs, model).select(
         "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from editpulse.llm import arrays, grams
 from editpulse.llm.lookups import Sieve, split_head
-from editpulse.llm.tasks import Columns, map_batches
+from editpulse.llm.tasks import Columns, map_batches, map_groups
 from editpulse.sources.workspace import Workspace
 
 END = 0
@@ -32,6 +32,12 @@ END = 0
 # Keeps the logarithm finite where a context's stored symbols leave no probability to others.
 _TINY = 1e-15
 
+_WEIGHED = (
+    "origin long, length long, bucket long, grams binary, row long, weight double, uses binary"
+)
+_STORED = "length long, bucket long, grams binary, weight double"
+_ANSWERS = "origin long, length long, bucket long, weights binary"
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -91,25 +97,42 @@ class SuffixTree:
         merged = weights.groupBy("gram", "count").agg(F.sum("weight").alias("weight"))
         return cls(tuple(levels), workspace.save(merged), width)
 
-    def gains(self, sequences: DataFrame, head_size: int, workspace: Workspace) -> DataFrame:
-        """For each `row`, the `gain` of its `symbols` in log probability over the root."""
+    def gains(
+        self, sequences: DataFrame, total: int, head_size: int, workspace: Workspace
+    ) -> DataFrame:
+        """For each `row`, the `gain` of its `symbols` in log probability over the root.
+
+        Each step of rows, known by its first row or `origin`, asks once for every gram outside the
+        head, however often it uses it. Questions and answers travel in one parcel per bucket, and
+        the number of buckets grows with the weights and with `total`, the number of symbols.
+        """
+        spark, width, longest = sequences.sparkSession, self.width, len(self.levels)
         head, tail = split_head(self.weights, head_size)
+        entries = head["gram"].combine_chunks(), head["weight"].to_numpy()
+        indexes = [grams.GramIndex.of(*entries, n * width) for n in range(1, longest + 1)]
         sieve = Sieve.of(self.weights.select("gram"), grams.hashes_of)
-        shared = sequences.sparkSession.sparkContext.broadcast(
-            (sieve, head["gram"].combine_chunks(), head["weight"].to_numpy())
-        )
-        width, longest = self.width, len(self.levels)
+        shared = spark.sparkContext.broadcast((sieve, indexes))
+        buckets = grams.bucket_count(spark, total + self.weights.count())
 
         def weigh(batch: pa.RecordBatch) -> Iterator[Columns]:
-            for rows, step in grams.steps(batch, width):
-                yield rows["row"], *_weigh_head(step, len(rows), longest, *shared.value)
-
-        schema = "row long, weight double, others array<binary>"
-        weighed = workspace.save(map_batches(sequences.select("row", "symbols"), weigh, schema))
-        # The head never reaches this join, so none of the keys that it finds was hot in training.
-        others = weighed.select("row", F.explode("others").alias("gram")).join(tail, "gram")
-        parts = weighed.select("row", "weight").union(others.select("row", "weight"))
-        return parts.groupBy("row").agg(F.sum("weight").alias("gain"))
+            for rows, step in grams.steps(batch, width, longest):
+                yield from _weigh_head(rows["row"], step, buckets, *shared.value)
+
+        def shelve(batch: pa.RecordBatch) -> Iterator[Columns]:
+            length = pc.binary_length(batch["gram"]).to_numpy().astype(np.int64) // width
+            bucket = grams.bucket_of(grams.hashes_of(batch["gram"]), buckets)
+            yield length, bucket, batch["gram"], batch["weight"]
+
+        weighed = workspace.save(map_batches(sequences.select("row", "symbols"), weigh, _WEIGHED))
+        questions = weighed.where(F.isnull("row")).select("origin", "length", "bucket", "grams")
+        stored = map_batches(tail.select("gram", "weight"), shelve, _STORED)
+        asked = questions.unionByName(stored, allowMissingColumns=True)
+        answers = map_groups(
+            asked, ["bucket", "length"], lambda bucket: _answer(bucket, width), _ANSWERS
+        )
+        rows = weighed.where(F.isnotnull("row")).select("origin", "row", "weight", "uses")
+        answered = rows.unionByName(answers, allowMissingColumns=True)
+        return map_groups(answered, ["origin"], _add_answers, "row long, gain double")
 
 
 def _with_parents(events: DataFrame, previous: DataFrame, depth: int, width: int) -> DataFrame:
@@ -161,25 +184,55 @@ def _level(events: DataFrame, contexts: DataFrame, settings: TreeSettings) -> Da
 
 
 def _weigh_head(
-    step: grams.Sequences,
-    rows: int,
-    longest: int,
-    sieve: Sieve,
-    head: pa.Array,
-    weights: np.ndarray,
-) -> tuple[np.ndarray, pa.Array]:
-    """Per sequence: the weight of its grams in the head, and the others that may have a weight."""
-    candidates, owners = [], []
-    for length in range(1, longest + 1):
-        # A single symbol has weight only as a context, which the last of a sequence is not.
-        positions = np.flatnonzero(step.room >= max(length, 2))
-        positions = positions[sieve.passes(step.hashes(positions, length))]
-        candidates.append(step.grams(positions, length))
-        owners.append(step.owners[positions])
-    candidates, owners = pa.concat_arrays(candidates), np.concatenate(owners)
-    places = pc.index_in(candidates, head).fill_null(-1).to_numpy()
-    gains = np.bincount(owners[places >= 0], weights[places[places >= 0]], rows).astype(float)
-    others = np.flatnonzero(places < 0)
-    others = others[np.argsort(owners[others], kind="stable")]
-    counts = np.bincount(owners[others], minlength=rows)
-    return gains, arrays.as_lists(candidates.take(others), counts)
+    rows: pa.Array, step: grams.Sequences, buckets: int, sieve: Sieve, head: list[grams.GramIndex]
+) -> Iterator[Columns]:
+    """Parcels of the grams outside the head that may have a weight, and then the rows.
+
+    A row has the weight of its grams in the head, and `uses`: the others' places in the parcels.
+    """
+    origin, gains = rows[0].as_py(), np.zeros(step.offsets[-1])
+    positions, uses, asked = np.empty(0, np.int64), [], 0
+    for length, index in enumerate(head, start=1):
+        if 1 < length == len(head):
+            # The longest grams have weight only as events, whose contexts have a weight too.
+            positions = positions.compress(step.has_room(length)[positions])
+            positions = positions.compress(sieve.passes(step.hashes(positions, length)))
+        else:
+            # A single symbol has weight only as a context, which the last of a sequence is not.
+            positions = np.flatnonzero(step.passing(sieve, length) & step.has_room(2))
+        in_head = np.zeros(len(positions), bool)
+        for stretch in grams.stretches(len(positions)):
+            places = index.places(step.keys(positions[stretch], length))
+            in_head[stretch] = found = places >= 0
+            gains[positions[stretch].compress(found)] += index.values[places.compress(found)]
+        others = step.parcels(positions.compress(~in_head), length, buckets)
+        uses.append(others.positions << 32 | asked + arrays.owners_of(others.counts))
+        asked += len(others.counts)
+        size = len(others.buckets)
+        questions = np.full(size, origin), np.full(size, length), others.buckets, others.grams
+        yield *questions, *[pa.nulls(size)] * 3
+    uses = np.sort(np.concatenate(uses))
+    per_row = arrays.as_binary(uses.astype(np.uint32), uses.searchsorted(step.offsets << 32) * 4)
+    weights = np.add.reduceat(gains, step.offsets[:-1])
+    yield np.full(len(rows), origin), *[pa.nulls(len(rows))] * 3, rows, weights, per_row
+
+
+def _answer(bucket: pa.RecordBatch, width: int) -> Columns:
+    """For each parcel of questions, the weights that the bucket stores for its grams, or zeros."""
+    stored = bucket.filter(bucket["origin"].is_null())
+    questions = bucket.filter(bucket["origin"].is_valid())
+    asked, offsets = grams.unpacked(questions["grams"], bucket["length"][0].as_py() * width)
+    places = pc.index_in(asked, stored["grams"].cast(asked.type))
+    weights = arrays.as_binary(stored["weight"].take(places).fill_null(0).to_numpy(), offsets * 8)
+    return questions["origin"], questions["length"], questions["bucket"], weights
+
+
+def _add_answers(step: pa.RecordBatch) -> Columns:
+    """The whole gain of each of a step's rows, from its weight in the head and the answers."""
+    rows, answers = step.filter(step["row"].is_valid()), step.filter(step["row"].is_null())
+    answers = answers.sort_by([("length", "ascending"), ("bucket", "ascending")])
+    weights = arrays.bytes_of(answers["weights"])[0].view(np.float64)
+    uses, offsets = arrays.bytes_of(rows["uses"])
+    owners = arrays.owners_of(np.diff(offsets) // 4)
+    gains = np.bincount(owners, weights[uses.view(np.uint32)], len(rows))
+    return rows["row"], rows["weight"].to_numpy() + gains

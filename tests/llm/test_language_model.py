@@ -3,12 +3,14 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from editpulse.llm import queries
+from editpulse.llm import grams, queries
 from editpulse.llm.language_model import TreeSettings, fit_language_model, score_texts
 from editpulse.llm.sql import statement
+from editpulse.sources.workspace import Workspace
 from tests.comparing import assert_same_rows, assert_same_table, ordered_rows, rows_of
 from tests.llm.corpora import (
     fold_of,
@@ -120,6 +122,42 @@ def test_words_and_contexts_outside_the_head_are_scored_exactly(spark, training,
     assert_same_rows(score_texts(table(spark, rows), fitted), brute_force(training, rows, settings))
 
 
+def test_texts_encoded_for_fitting_are_scored_without_reading_them_again(
+    spark, training, monkeypatch
+):
+    settings, rows = TreeSettings(head_size=6), odd_rows() + list(enumerate(training, start=1000))
+    docs = with_clashing_columns(table(spark, rows))
+    fitted = fit_language_model(docs, settings, learn_from=docs.doc_id.between(1000, 1299))
+    monkeypatch.delattr("editpulse.llm.language_model.map_texts")
+    assert_same_rows(score_texts(docs, fitted), brute_force(training[:300], rows, settings))
+
+
+def test_a_gram_outside_the_head_is_asked_for_once_however_often_it_is_used(spark, model):
+    width = model.tree.width
+    gram = max((bytes(row.gram) for row in model.tree.weights.collect()), key=len)
+    rows = [(row, bytes(width) + gram * 100 + bytes(width)) for row in range(50)]
+    sequences = table(spark, rows, "row long, symbols binary").coalesce(1)
+    workspace = Workspace(spark, "asking")
+    gains = model.tree.gains(sequences, 20_000, 0, workspace)
+    parcels = spark.read.parquet(workspace.path("step-0")).where(f"length = {len(gram) // width}")
+    asked, _ = grams.unpacked(parcels.toArrow()["grams"].combine_chunks(), len(gram))
+    assert asked.to_pylist().count(gram) == 1
+    assert_same_rows(gains, model.tree.gains(sequences, 20_000, 10_000, workspace))
+
+
+def test_grams_whose_hashes_clash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(grams, "_hashed", lambda keys, size: np.zeros(len(keys[0]), np.uint64))
+    texts = [b"123456789", b"123456789", b"12345678x", b"123456789", b"023456789"]
+    [(_, step)] = grams.steps(pa.record_batch({"symbols": texts}), 3, 3)
+    positions = np.flatnonzero(step.has_room(3))
+    seen = step.parcels(positions, 3, 4)
+    found = zip(grams.unpacked(seen.grams, 9)[0].to_pylist(), seen.counts, strict=True)
+    assert sorted(gram for gram, count in found for _ in range(count)) == sorted(texts)
+    index = grams.GramIndex.of(pa.array([b"123", *texts[1:3]]), np.array([1.0, 2.0, 3.0]), 9)
+    places = index.places(step.keys(positions, 3))
+    assert index.values[places[:4]].tolist() == [2, 2, 3, 2] and places[4] == -1
+
+
 def test_empty_tables_can_be_learnt_from_and_scored(spark, model):
     ignorant = fit_language_model(table(spark, []))
     [row] = ordered_rows(score_texts(table(spark, [(1, "a b")]), ignorant))
