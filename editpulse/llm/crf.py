@@ -27,7 +27,8 @@ class ChainModel:
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The probability of label 1 at each position of chains with these positive lengths."""
-        scores = features @ self.weights
+        # A matrix product can round equal rows differently, by their place in the batch.
+        scores = (features * self.weights).sum(axis=1)
         from_left, from_right = _forward_backward(scores, lengths, self.transitions)
         return _sigmoid(from_left + scores + from_right)
 
