edit_wars: shuffle an ordinary page's edits once

Symptom: edit_wars wrote about eleven times its input to shuffle files.
Evidence: Every page was cut into ten-minute slices, which only busy pages need. Of 2.4 million edits nearly all crossed four shuffles: 151 MB to drop copies, 201 and 161 MB for the slices, and 152 MB to bridge them.
Fix: with_previous counts keys in hash buckets and slices only the busy ones, whose broadcast list holds fewer than ten numbers per shuffle partition. Other keys are shuffled once, and one sort both drops copies and finds neighbours. The attention and news queries share this helper.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 663 -> 390 s, shuffle 7.03 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.65 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 336 -> 269 MB; at 6 GB of input CPU 2815 -> 1440 s, shuffle 42.18 -> 8.45 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 9.90 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 597 -> 471 s, shuffle 7.07 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.63 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 269 MB.

@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from editpulse.functions.times import MINUTE, slot_of
+from editpulse.session import shuffle_partitions
 
-# Every key is worked on in slices of this length.
+# A busy key is worked on in slices of this length.
 TIME_SLICE = 10 * MINUTE
 
+# A key is busy if it would fill more than this share of an average shuffle partition.
+_BUSY_SHARE = 0.1
+
+# Keys are counted in hash buckets, so many that an average bucket is far from busy.
+_BUCKETS_PER_PARTITION = 100
+
 
 def per_key(*keys: str) -> WindowSpec:
     """A window over each combination of `keys`, which are given from coarse to fine.
@@ -29,18 +36,54 @@ def with_previous(
     """The distinct values of `keys` and `order`, with structs `previous_1` to `previous_<depth>`.
 
     This is `lag` of the `carry` columns over `keys` in `order`, which must start with a time that
-    is never null. A key is cut into slices of time that are worked on separately. Only the first
-    and last `depth` events of each slice then meet in one task, to bridge the cuts.
+    is never null. An ordinary key goes to one task whole, so its events are shuffled once. Only
+    busy keys pay for being cut into slices of time. `events` is read up to three times.
+    """
+    ordinary, busy = _split_off_busy(events.select(*keys, *order), keys)
+    in_key = per_key(*keys).orderBy(*order)
+    # Copies tie in the order that `lag` needs anyway, whereas `distinct` would shuffle again.
+    is_first_copy = F.row_number().over(in_key) == F.rank().over(in_key)
+    distinct = ordinary.withColumn("is_first", is_first_copy).where("is_first").drop("is_first")
+    whole = distinct.withColumns(_lags(carry, depth, in_key))
+    return whole.unionByName(_with_previous_in_slices(busy, keys, order, carry, depth))
+
+
+def _split_off_busy(events: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The events of ordinary keys, and those of keys in a busy bucket.
+
+    However many events there are, fewer than `1 / _BUSY_SHARE` buckets for each shuffle partition
+    can be busy, so their numbers are safe to broadcast.
     """
+    partitions = shuffle_partitions(events.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    partition_size = F.sum("count").over(Window.partitionBy()) / partitions
+    busy = F.broadcast(
+        events.groupBy(bucket.alias("bucket"))
+        .count()
+        .withColumn("share", F.col("count") / partition_size)
+        .where(F.col("share") > _BUSY_SHARE)
+        .select("bucket")
+    )
+    is_busy = bucket == F.col("bucket")
+    return events.join(busy, is_busy, "left_anti"), events.join(busy, is_busy, "left_semi")
 
-    def lags(window: WindowSpec) -> dict[str, Column]:
-        steps = range(1, depth + 1)
-        return {f"previous_{n}": F.lag(F.struct(*carry), n).over(window) for n in steps}
 
+def _with_previous_in_slices(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str], depth: int
+) -> DataFrame:
+    """Work on each slice of a key separately, and bridge the cuts.
+
+    Only the first and last `depth` events of each slice meet in one task for that.
+    """
     time, in_key, in_slice = order[0], per_key(*keys), per_key(*keys, "slice").orderBy(*order)
     opens, closes = (step(time, depth).over(in_slice).isNull() for step in (F.lag, F.lead))
-    slices = events.select(*keys, *order).distinct().withColumn("slice", slot_of(time, TIME_SLICE))
-    slices = slices.withColumns({**lags(in_slice), "opens": opens, "closes": closes})
+    slices = events.distinct().withColumn("slice", slot_of(time, TIME_SLICE))
+    slices = slices.withColumns({**_lags(carry, depth, in_slice), "opens": opens, "closes": closes})
     ends = slices.where("opens OR closes")
-    bridged = ends.withColumns(lags(in_key.orderBy(*order))).where("opens")
+    bridged = ends.withColumns(_lags(carry, depth, in_key.orderBy(*order))).where("opens")
     return slices.where("NOT opens").unionByName(bridged).drop("slice", "opens", "closes")
+
+
+def _lags(carry: Sequence[str], depth: int, window: WindowSpec) -> dict[str, Column]:
+    steps = range(1, depth + 1)
+    return {f"previous_{n}": F.lag(F.struct(*carry), n).over(window) for n in steps}

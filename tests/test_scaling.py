@@ -1,6 +1,7 @@
 """Plans have the shape that large data needs, and the ways around busy keys change no result."""
 
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -8,14 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from editpulse import schemas
-from editpulse.operators import editors, ingest, reports
+from editpulse.operators import editors, ingest, reports, sequences
 from editpulse.operators.sequences import with_previous
 from editpulse.plans.catalog import all_queries
 from editpulse.plans.sql import equivalent_sql
 from editpulse.session import configured
 from editpulse.sources.capture import read_table
 from editpulse.sources.tables import SummaryTables
-from tests.captures import at, domain_minute, edit, frame
+from tests.captures import AVO, at, domain_minute, edit, frame
 from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_sql
 
 JOINING_QUERIES = [
@@ -36,6 +37,20 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffles_of(capsys):
+    """Run a query, and give the keys of each shuffle in the plan that it ended with."""
+
+    def run(rows):
+        rows.collect()
+        rows.explain()
+        final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        shuffles = re.findall(r"- Exchange hashpartitioning\((.*)\)", final_plan)
+        return [set(re.findall(r"(\w+)#", keys)) for keys in shuffles]
+
+    return run
+
+
 def test_a_report_opens_no_file_of_an_earlier_hour(spark, tmp_path):
     table = SummaryTables.under(spark, str(tmp_path)).domain
     table.replace(frame(spark, [domain_minute(-60), domain_minute(600)], schemas.DOMAIN_MINUTE))
@@ -98,6 +113,37 @@ def test_slicing_a_key_finds_the_same_neighbours(spark, data_dir, depth):
     assert_same_rows(sliced.select(*edits.columns, *found), edits.distinct().select("*", *earlier))
 
 
+def taking_turns(title, turns):
+    return [edit(60 * turn, title, user="AB"[turn % 2], edit_id=turn) for turn in range(turns)]
+
+
+def test_ordinary_pages_are_shuffled_once_and_only_a_busy_one_is_sliced(spark, shuffles_of):
+    rows = [row for page in range(1000) for row in taking_turns(str(page), 5)]
+    assert shuffles_of(editors.edit_wars(frame(spark, rows, schemas.EDIT))) == [set(editors.PAGE)]
+
+    wars = editors.edit_wars(frame(spark, rows + taking_turns("Busy", 1250), schemas.EDIT))
+    assert {*editors.PAGE, "slice"} in shuffles_of(wars)
+    expected = [("Busy", 1248), *((str(page), 3) for page in range(1000))]
+    assert_same_rows(wars.select("title", "comebacks"), expected)
+
+
+@pytest.mark.parametrize("busy_share", [0, 2, 1000], ids=["all busy", "one busy", "none busy"])
+def test_nulls_copies_and_repeated_ids_keep_their_neighbours(spark, monkeypatch, busy_share):
+    monkeypatch.setattr(sequences, "_BUSY_SHARE", busy_share)
+    rows = [
+        edit(seconds, title, domain, user=user, edit_id=edit_id)
+        for title, domain, copies in [(None, None, 9), (None, AVO, 2), ("", AVO, 1), ("A", None, 2)]
+        for seconds in (-1, 0, 1, 599, 600, 9000)
+        for user, edit_id in [("Ana", 1), ("Bo", 1), (None, 1), ("Ana", None)] * copies
+    ]
+    order = ["event_time", "edit_id", "user_name"]
+    edits = frame(spark, rows, schemas.EDIT).select(*editors.PAGE, *order)
+    page = Window.partitionBy(*editors.PAGE).orderBy(*order)
+    earlier = [F.lag(F.struct(*order), back).over(page) for back in (1, 2)]
+    found = with_previous(edits, editors.PAGE, order, carry=order, depth=2)
+    assert Counter(found.collect()) == Counter(edits.distinct().select("*", *earlier).collect())
+
+
 def test_slicing_an_editor_finds_the_same_sessions(spark, data_dir):
     sliced = editors.sessions(read_table(spark, data_dir, "article_edits"))
     assert_same_table(sliced.toArrow(), run_sql(data_dir, equivalent_sql()["editor_sessions"]))
