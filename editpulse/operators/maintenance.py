repair_live_tables: compute the rebuilt hours once

Symptom: repair_live_tables read almost eight rows for every edit in its archive.
Evidence: The repair scanned and deduplicated the archive four times, at 2.15 million rows and 23.5 MB of shuffle each. Both tables computed their minutes once to find the hours left empty, and again to write them.
Fix: The distinct edits of the range and each table's new minutes are computed once and held on the executors' disks until they are written. Stored rows are read only for the hours left empty, which also removes a join. A backfill into a new table keeps nothing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1354 -> 1252 s, shuffle 2.37 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.48 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5988 -> 5164 s, shuffle 14.56 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 21.22 -> 14.79 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1372 -> 1124 s, shuffle 2.35 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.39 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -67,7 +68,11 @@ def repair(tables: SummaryTables, archive: DataFrame, start: datetime, end: date
         raise ValueError("a repair must start and end on whole UTC hours")
     hours = set(range(in_micros(start - EPOCH), in_micros(end - EPOCH), in_micros(HOUR)))
     edits = archive.where((F.col("event_time") >= start) & (F.col("event_time") < end))
-    backfill(tables, edits.drop("arrived_at").distinct(), hours)
+    edits = edits.drop("arrived_at").distinct().select("event_time", "server_name", "title", "bot")
+    with cached(edits, StorageLevel.DISK_ONLY):
+        # Fill the cache first, or the two tables' jobs would race to compute the same partitions.
+        edits.count()
+        backfill(tables, edits, hours)
 
 
 def describe_hours(tables: SummaryTables) -> DataFrame:

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -19,7 +19,9 @@ SESSION_SETTINGS = {
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+# Lets adaptive execution size the partitions of cached rows, as it does for other plans.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def build_session(
@@ -58,11 +60,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep `rows` cached for the length of a block. Lost blocks are recomputed from lineage."""
-    # Lets adaptive execution size the partitions of the cached rows, as it does for other plans.
-    with configured(rows.sparkSession, {_ADAPTIVE_CACHE: "true"}):
-        rows.persist()
+    with configured(rows.sparkSession, CACHE_SETTINGS):
+        rows.persist(level)
     try:
         yield rows
     finally:

@@ -6,13 +6,14 @@ from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from editpulse import schemas
 from editpulse.functions.times import HOUR, floor_to
-from editpulse.session import configured
+from editpulse.session import CACHE_SETTINGS, cached, configured
 from editpulse.sources import storage
 from editpulse.sources.segments import PARQUET_SETTINGS, Segments, empty_table
 
@@ -38,7 +39,7 @@ _READ_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "256
 
 def table_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Hold the settings that tables need, so that no thread inside undoes them for another."""
-    return configured(spark, {**_WRITE_SETTINGS, **_READ_SETTINGS})
+    return configured(spark, {**_WRITE_SETTINGS, **_READ_SETTINGS, **CACHE_SETTINGS})
 
 
 @dataclass(frozen=True)
@@ -138,10 +139,15 @@ class TimeTable:
                 storage.write_note(self.spark, f"{folder}/{_PERIODS_NOTE}", note)
         partition = self.layout.partition_column
         rows = self._with_partition(rows.where(self.layout.is_in(periods)))
-        occupied = self._with_partition(self.read_periods(periods)).select(partition).distinct()
-        placeholders = occupied.join(rows.select(partition).distinct(), partition, "left_anti")
-        filled = rows.unionByName(placeholders, allowMissingColumns=True)
-        self._write(filled, self._current_version(), "overwrite")
+        if self.versions.latest() is None:
+            # A new table has nothing to clear, so `rows` is needed only once.
+            self._write(rows, self._current_version(), "overwrite")
+            return
+        with cached(rows, StorageLevel.DISK_ONLY):
+            stale = self.read_periods(periods - self.periods_of(rows))
+            placeholders = self._with_partition(stale).select(partition).distinct()
+            filled = rows.unionByName(placeholders, allowMissingColumns=True)
+            self._write(filled, self._current_version(), "overwrite")
 
     def partition_folders(self) -> dict[str, str]:
         """The folder of each stored partition, by the UTC time in its name."""

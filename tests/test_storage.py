@@ -110,6 +110,49 @@ def test_a_repair_clears_its_silent_hours_and_counts_a_redelivery_once(spark, ta
         maintenance.repair(tables, archive, at(60), at(7200))
 
 
+def tallied(rows):
+    """The same rows, and a tally of how many of them Spark has read so far."""
+    tally = rows.sparkSession.sparkContext.accumulator(0)
+
+    def note(row):
+        tally.add(1)
+        return row
+
+    return rows.rdd.map(note).toDF(rows.schema), tally
+
+
+def test_a_repair_reads_its_archive_once_and_leaves_nothing_cached(spark, tables):
+    archive, tally = tallied(frame(spark, [edit(0), edit(1), edit(3600)], schemas.EDIT))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for repairs in (1, 2):
+        maintenance.repair(tables, archive, at(0), at(7200))
+        assert tally.value == 3 * repairs
+        assert stored(tables.page) == [page_minute(0)]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_a_rebuild_computes_its_rows_once(spark, tables):
+    tables.page.replace(frame(spark, [page_minute(60), page_minute(3600)], schemas.PAGE_MINUTE))
+    rows, tally = tallied(frame(spark, [page_minute(0)], schemas.PAGE_MINUTE))
+    tables.page.rebuild(tables.page.periods_of(tables.page.read()), rows)
+    assert (stored(tables.page), tally.value) == ([page_minute(0)], 1)
+
+
+def test_a_repair_keeps_null_keys_and_different_edits_that_share_an_id(spark, tables):
+    nameless = [edit(0, None, None, bot=None, user=user) for user in (None, None, "Ana")]
+    archive = frame(spark, [*nameless, edit(0), edit(0, bot=True), edit(None)], schemas.EDIT)
+    maintenance.repair(tables, archive, at(0), at(7200))
+    assert stored(tables.domain) == [
+        domain_minute(0, total=2, bots=1, humans=1),
+        domain_minute(0, None, total=2, humans=0),
+    ]
+    assert stored(tables.page) == [page_minute(0), page_minute(0, None, None)]
+
+    maintenance.repair(tables, archive.limit(0), at(0), at(7200))
+    for table in tables:
+        assert (stored(table), list(table.partition_folders())) == ([], ["2024-03-05 00:00:00"])
+
+
 def test_the_slower_of_two_parallel_writes_stores_times_alike(spark, tables, tmp_path, monkeypatch):
     write, replace_pages = DataFrameWriter.parquet, tables.page.replace
 
