@@ -7,7 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from editpulse.functions.edits import edit_counts
-from editpulse.functions.times import DAY, MINUTE, as_duration, in_micros, shifted
+from editpulse.functions.times import (
+    DAY,
+    MINUTE,
+    as_duration,
+    in_micros,
+    shifted,
+    slot_of,
+    slot_start,
+)
 
 # The edits that make a page hot within one minute.
 HOT_THRESHOLD = 2
@@ -36,6 +44,17 @@ class Windowing:
         ahead = F.timestamp_micros(F.try_add(F.unix_micros(time), F.lit(in_micros(_CLOCK_LEAD))))
         return edits.withColumn(time, ahead).withWatermark(time, as_duration(self.delay))
 
+    def count(self, edits: DataFrame, *keys: Column | str) -> DataFrame:
+        """The `count` of timed edits for each `window` and `keys`."""
+        edits = self.watermarked(edits)
+        if edits.isStreaming:
+            return edits.groupBy(self.window(), *keys).count()
+        # A table has no windows to close, so it shuffles their numbers and adds the bounds after.
+        number = slot_of("event_time", self.length).alias("window")
+        counts = edits.dropna(subset="event_time").groupBy(*keys, number).count()
+        start, end = (slot_start(F.col("window") + step, self.length) for step in (0, 1))
+        return counts.withColumn("window", F.struct(start.alias("start"), end.alias("end")))
+
 
 BY_MINUTE = Windowing()
 
@@ -62,8 +81,7 @@ def page_minutes(
 ) -> DataFrame:
     """Count edits per window and page, and keep the pages that reach `threshold` in a window."""
     page = ("server_name", F.col("title").alias("page_title"))
-    groups = windowing.watermarked(edits).groupBy(windowing.window(), *page)
-    counts = groups.agg(F.count("*").alias("edit_count"))
+    counts = windowing.count(edits, *page).withColumnRenamed("count", "edit_count")
     return with_window_bounds(counts.where(F.col("edit_count") >= threshold))
 
 
@@ -76,7 +94,10 @@ def distinct_edits(edits: DataFrame, windowing: Windowing = BY_MINUTE) -> DataFr
     identity = ("server_name", "title", "edit_id")
     # As a number, because a stream's grouping may hold only one event-time column: the window.
     micros = F.unix_micros("event_time").alias("micros")
-    copies = windowing.watermarked(edits).groupBy(windowing.window(), *identity, micros).count()
+    windowed = windowing.watermarked(edits).select(*identity, micros, windowing.window())
+    # A window's last instant is enough to close it, and is less to shuffle than its two bounds.
+    timed = windowed.withColumn("last_instant", F.window_time("window"))
+    copies = timed.groupBy(*identity, "micros", "last_instant").count()
     return copies.select(*identity, true_time(F.timestamp_micros("micros")).alias("event_time"))
 
 

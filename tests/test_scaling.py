@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from editpulse import schemas
-from editpulse.operators import editors, ingest, reports, sequences
+from editpulse.operators import editors, ingest, minutes, reports, sequences
 from editpulse.operators.sequences import with_previous
 from editpulse.plans.catalog import all_queries
 from editpulse.plans.sql import equivalent_sql
@@ -93,6 +93,13 @@ def test_ingest_neither_shuffles_nor_parses_once_per_test(spark, awkward_dir, pl
     assert plan.count("StructField(namespace") == 1
 
 
+@pytest.mark.parametrize("step", [minutes.distinct_edits, minutes.page_minutes])
+def test_edits_are_shuffled_without_the_bounds_of_their_window(spark, awkward_dir, capsys, step):
+    step(read_table(spark, awkward_dir, "article_edits")).explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "struct(start" not in before_shuffle
+
+
 @pytest.mark.parametrize("name", ["editor_sessions", "edit_wars", "decode_messages"])
 def test_one_lazy_plan_serves_every_size(spark, sized_dirs, plan_of, name):
     jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from editpulse import schemas
 from editpulse.operators.maintenance import backfill, merge_backlog
-from editpulse.operators.minutes import domain_minutes
+from editpulse.operators.minutes import Windowing, domain_minutes, page_minutes
 from editpulse.plans import streams
 from editpulse.plans.processor import live_topic_to_warehouse
 from editpulse.sources.capture import read_table
@@ -109,6 +109,37 @@ def test_a_copy_in_a_later_batch_counts_once_and_is_then_forgotten(feed, tables,
     assert rows_of(tables.page.read()) == [(at(0), at(60), AVO, "Real", 2, at(0))]
 
 
+def test_distinct_edits_wait_for_the_very_end_of_their_minute(feed, tables, live):
+    nameless = [edit(seconds, None, None, edit_id=None) for seconds in (0, 0, 59.999999)]
+    shared_id = [edit(1, "A"), edit(1, "B"), edit(1, "B", user="Bo"), edit(None, "A")]
+    closed = [(at(0), at(60), AVO, "A", 2, at(0)), (at(0), at(60), None, None, 2, at(0))]
+    steps = [
+        ([], []),
+        ([*nameless, *shared_id, edit(119.999999)], []),
+        ([*nameless, edit(2, "A")], []),
+        ([edit(120)], closed),
+        ([*nameless, edit(3, "B"), edit(4, "B")], closed),
+    ]
+    query = processor.start_distinct_page_counts(feed.stream, tables.page, live)
+    with stopping([query]):
+        for rows, stored in steps:
+            feed.add(*rows)
+            catch_up([query])
+            assert rows_of(tables.page.read()) == stored
+        assert state_rows(query) == 2
+
+
+@pytest.mark.parametrize("length", [60, 17])
+def test_a_table_is_counted_in_the_same_windows_as_a_stream(spark, feed, emitted, length):
+    windowing = Windowing(timedelta(seconds=length))
+    times = (-2e9, -0.000001, 0, 16, 17, 59.999999, 60, None)
+    rows = [edit(seconds, title) for seconds in times for title in ("A", "A", None, None, "")]
+    feed.add(*rows, edit(900))
+    streamed, _ = emitted(page_minutes(feed.stream, windowing))
+    assert streamed
+    assert_same_rows(page_minutes(frame(spark, rows, schemas.EDIT), windowing), streamed)
+
+
 @pytest.mark.parametrize(
     ("master", "cores", "settings", "partitions"),
     [
